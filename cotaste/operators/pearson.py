@@ -43,7 +43,7 @@ def both_directions(weights: DataFrame) -> DataFrame:
 
 def _user_postings(train: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Attach to each rating its user's summary, with ``top``, the most popular item they rated."""
-    popularity = train.groupBy("item_id").agg(F.expr("count(*) AS n_raters")).where("n_raters > 1")
+    popularity = train.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
     rated = store(lookup(train, {"item_id": popularity}))
     users = (
         rated.groupBy("user_id")

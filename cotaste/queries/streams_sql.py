@@ -20,7 +20,8 @@ _TAGS = "list_filter(string_split(post_text, ' '), lambda word: starts_with(word
 
 
 def _window_start(time: str, slides_back: str) -> str:
-    return f"make_timestamp((epoch_us({time}) // 2000000 - {slides_back}) * 2000000) AS window_start"
+    pane = f"time_bucket(INTERVAL 2 SECOND, make_timestamp(epoch_us({time})))"
+    return f"{pane} - to_seconds(2 * {slides_back}) AS window_start"
 
 
 def _tag_counts(posts: str, time: str = "received_at") -> str:
