@@ -10,6 +10,7 @@ from cotaste.operators.evaluation import error_report, join_predictions
 from cotaste.operators.ratings import PAIR, training_ratings
 from cotaste.operators.similarity import DEFAULT_THRESHOLD, similar_items_jaccard
 from cotaste.plans.scratch import store
+from cotaste.plans.tasks import side_by_side
 from cotaste.sources.filesystem import Location, join_path
 from cotaste.sources.readers import read_holdout, read_item_pairs, read_ratings
 from cotaste.sources.writers import write_scored_pairs
@@ -25,8 +26,11 @@ def read_split(spark: SparkSession, ratings_path: str, holdout_path: str) -> tup
 
 def publish_predictions(predictions: DataFrame, holdout: DataFrame, output: str) -> JobResult:
     """Write stored predictions as ``user,item,prediction`` lines and report their held-out error."""
-    write_scored_pairs(predictions.select(*PAIR, "prediction"), output)
-    report = error_report(join_predictions(holdout, predictions)).first().asDict()
+    _, report = side_by_side(
+        predictions.sparkSession,
+        lambda: write_scored_pairs(predictions.select(*PAIR, "prediction"), output),
+        lambda: error_report(join_predictions(holdout, predictions)).first().asDict(),
+    )
     logger.info("Held-out error of %s: %s", output, report)
     return JobResult(predictions, report)
 

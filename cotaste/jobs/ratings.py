@@ -58,7 +58,8 @@ def upsert_ratings(spark: SparkSession, ratings_path: str, files_path: str, outp
         table.upsert(ratings.current_ratings(read_ratings(spark, ratings_path)))
     stored = table.read()
     delivered = rating_files.good_rows(_classified(spark, files_path), "ratings")
-    changes = store(ratings.rating_changes(stored, ratings.current_ratings(delivered)))
+    delivered = store(ratings.current_ratings(delivered))
+    changes = store(ratings.rating_changes(table.read_matching(delivered), delivered))
     table.upsert(changes.drop("outcome"))
     kept = stored.join(changes, list(ratings.PAIR), "left_anti")
     return JobResult(changes.unionByName(kept.selectExpr("*", "'kept' AS outcome")))

@@ -25,7 +25,7 @@ def product_rating_report(spark: SparkSession, reviews_path: str, output: str) -
     if Location(spark, output).exists():
         raise FileExistsError(f"The output folder {output} already exists.")
     means = store(reviews.avg_rating_by_item(read_reviews(spark, reviews_path)))
-    write_csv_table(means, output, ["asin"], mode="errorifexists", single_file=True)
+    write_csv_table(means, output, ["asin"], single_file=True)
     return JobResult(means)
 
 
@@ -35,7 +35,7 @@ def brand_rating_report(
     """Write each brand's mean rating as one CSV file, in place of any earlier output."""
     inputs = read_reviews(spark, reviews_path), read_products(spark, products_path)
     means = store(reviews.avg_rating_by_brand(*inputs))
-    write_csv_table(means, output, ["brand"], mode="overwrite", single_file=True)
+    write_csv_table(means, output, ["brand"], single_file=True)
     return JobResult(means)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.graph.edges import arcs, simple_edges
 from cotaste.plans.scratch import store, store_counted, store_measured
-from cotaste.plans.skew import cluster_by, lookup
+from cotaste.plans.skew import cluster_by, lookup, store_if_large
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,7 +69,9 @@ def _contract(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
             ids, root = ends[first_seen], _lowest_connected(len(priority), *np.split(places, 2))
             yield pa.record_batch({"vertex": ids, "root": ids[root], "priority": priority[root]})
 
-    return edges.mapInArrow(contract, "vertex bigint, root bigint, priority bigint")
+    # Sorting keeps a vertex's edges in one share, and makes a retried task cut the same shares.
+    in_order = edges.sortWithinPartitions(*edges.columns)
+    return in_order.mapInArrow(contract, "vertex bigint, root bigint, priority bigint")
 
 
 def _labels(edges: DataFrame, n_edges: int, task_edges: int, depth: int = 0) -> DataFrame:
@@ -95,7 +97,7 @@ def _labels(edges: DataFrame, n_edges: int, task_edges: int, depth: int = 0) ->
     ties = roots.where("root != leader").selectExpr("root AS src", "leader AS dst").distinct()
     merged = _labels(ties, counts["n_ties"], task_edges, depth + 1).toDF("leader", "label")
     labelled = lookup(leaders, {"leader": merged}, "left")
-    return store(labelled.selectExpr("vertex", "coalesce(label, leader) AS label"))
+    return store_if_large(labelled.selectExpr("vertex", "coalesce(label, leader) AS label"))
 
 
 def _components(edges: DataFrame, n_edges: int, task_edges: int) -> DataFrame:

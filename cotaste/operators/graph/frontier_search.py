@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.operators.graph.edges import arcs
-from cotaste.plans.scratch import scratch_folder, scratch_path, store, store_counted
+from cotaste.plans.scratch import scratch_path, scratch_scope, store, store_counted
 from cotaste.plans.skew import balanced_join
 from cotaste.sources.filesystem import join_path
 
@@ -20,7 +20,7 @@ STATES_PER_WAVE = 10_000_000_000
 _STATE = ["root", "vertex"]
 
 
-def _levels(steps: DataFrame, roots: DataFrame, folder: str) -> list[DataFrame]:
+def _levels(steps: DataFrame, roots: DataFrame) -> list[DataFrame]:
     """List, by distance, the ``root, vertex, n_paths`` tables of all that the roots reach."""
     levels = [roots.selectExpr("root", "root AS vertex", "1d AS n_paths")]
     while True:
@@ -31,31 +31,29 @@ def _levels(steps: DataFrame, roots: DataFrame, folder: str) -> list[DataFrame]:
         )
         # In an undirected graph, a step leads back by one level at the most.
         behind = reduce(DataFrame.union, levels[-2:])
-        level, size = store_counted(reached.join(behind, _STATE, "left_anti"), folder)
+        level, size = store_counted(reached.join(behind, _STATE, "left_anti"))
         if not size:
             return levels
         levels.append(level)
 
 
-def _count_paths(steps: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+def _count_paths(steps: DataFrame, roots: DataFrame) -> DataFrame:
     tables = (
         level.selectExpr(*_STATE, f"{distance} AS distance", "n_paths")
-        for distance, level in enumerate(_levels(steps, roots, folder))
+        for distance, level in enumerate(_levels(steps, roots))
     )
     return reduce(DataFrame.union, tables)
 
 
-def _credit_edges(steps: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
-    *upper, deepest = _levels(steps, roots, folder)
+def _credit_edges(steps: DataFrame, roots: DataFrame) -> DataFrame:
+    *upper, deepest = _levels(steps, roots)
     senders = deepest.selectExpr(*_STATE, "1 / n_paths AS per_path")
     flows = [steps.selectExpr("vertex AS child", "neighbour AS vertex", "0d AS flow").limit(0)]
     for parents in reversed(upper):
         sent = balanced_join(senders, steps, "vertex").selectExpr(
             "root", "vertex AS child", "neighbour AS vertex", "per_path"
         )
-        arrived = store(
-            parents.join(sent, _STATE, "left").selectExpr("*", "per_path * n_paths AS flow"), folder
-        )
+        arrived = store(parents.join(sent, _STATE, "left").selectExpr("*", "per_path * n_paths AS flow"))
         passed_on = F.expr("(1 + coalesce(sum(flow), 0)) / max(n_paths) AS per_path")
         senders = arrived.groupBy(*_STATE).agg(passed_on)
         flows.append(arrived.where("child IS NOT NULL").select("child", "vertex", "flow"))
@@ -67,14 +65,14 @@ def _credit_edges(steps: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
 
 
 def _in_waves(
-    edges: DataFrame, roots: DataFrame, search: Callable[[DataFrame, DataFrame, str], DataFrame]
+    edges: DataFrame, roots: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     spark = edges.sparkSession
     n_waves = int(roots.selectExpr("sum(double(n_members))").first()[0] or 0) // STATES_PER_WAVE + 1
     steps, results = store(arcs(edges)), scratch_path(spark)
     for wave in range(n_waves):
-        with scratch_folder(spark) as folder:
-            found = search(steps, roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}"), folder)
+        with scratch_scope(spark):
+            found = search(steps, roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}"))
             found.write.parquet(join_path(results, f"wave={wave}"))
     return spark.read.parquet(results).drop("wave")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.graph.components import Graph, connected_components
 from cotaste.plans.ordering import rank_within
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.skew import fan_out, lookup
+from cotaste.plans.skew import fan_out, lookup, store_if_large
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -91,7 +91,7 @@ def _whole_components(graph: Graph, ranked: DataFrame) -> DataFrame:
     A vertex is named after the end of its last edge, negated. That leaves the positive numbers
     free to name a contracted node after the step that completed it.
     """
-    ends = store(
+    ends = store_if_large(
         ranked.join(graph.edges, ["src", "dst"]).selectExpr(
             "component", "step", "posexplode(array(src, dst)) AS (side, vertex)"
         )

@@ -1,9 +1,11 @@
 """Gapless indexes for sparse ids, and the binary item-by-user matrix over them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.operators.ratings import distinct_pairs
+from cotaste.operators.ratings import PAIR, distinct_pairs
 from cotaste.plans.ordering import number_rows
 from cotaste.plans.scratch import store
 from cotaste.plans.skew import lookup
@@ -18,9 +20,7 @@ def dense_id_index(rows: DataFrame, column: str) -> DataFrame:
 
 def user_and_item_indexes(ratings: DataFrame) -> list[DataFrame]:
     """Give the dense index of the users and that of the items."""
-    return side_by_side(
-        ratings.sparkSession, lambda side: dense_id_index(ratings, side), ["user_id", "item_id"]
-    )
+    return side_by_side(ratings.sparkSession, *(partial(dense_id_index, ratings, side) for side in PAIR))
 
 
 def interaction_matrix(ratings: DataFrame) -> DataFrame:

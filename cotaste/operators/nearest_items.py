@@ -16,7 +16,7 @@ from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.skew import balanced_join, block_join, lookup
 
-LIGHT_USER_ITEMS = 128
+LIGHT_USER_ITEMS = 1024
 
 _SIMILARITY = f"{rounded_fraction('(n_common / sqrt(double(size_a) * size_b))')} AS similarity"
 _CLOSEST_FIRST = "similarity DESC, similar_id"

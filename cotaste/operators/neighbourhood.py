@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import rounded
 from cotaste.operators.overlap import intersect_lists
-from cotaste.operators.pearson import both_directions, pearson_items, pearson_users
+from cotaste.operators.pearson import pearson_items, pearson_with_raters
 from cotaste.operators.predictions import bound_ratings, fill_fallback, mean_blend
 from cotaste.operators.ratings import PAIR, distinct_pairs, user_means, with_other_mean
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store
 from cotaste.plans.skew import lookup, store_if_large
+from cotaste.plans.tasks import side_by_side
 
 N_NEIGHBOURS = 7
 
@@ -29,9 +30,7 @@ def _strongest(candidates: DataFrame, k: int) -> DataFrame:
 def _correlated_raters(train: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per wanted pair, give the item's raters that have a ``weight`` to the user, with ``rating``."""
     pairs = store_if_large(distinct_pairs(wanted))
-    weights = both_directions(pearson_users(train, wanted)).selectExpr(
-        "id_a AS user_id", "id_b AS neighbour_id", "weight"
-    )
+    weights = pearson_with_raters(train, pairs).selectExpr("id_a user_id", "id_b neighbour_id", "weight")
     raters = train.withColumnRenamed("user_id", "neighbour_id")
     return intersect_lists(pairs, store(weights), raters, PAIR, "neighbour_id")
 
@@ -44,7 +43,7 @@ def top_k_neighbours(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS)
 
 
 def _around_user_mean(offsets: DataFrame, train: DataFrame) -> DataFrame:
-    with_means = offsets.join(store_if_large(user_means(train)), "user_id")
+    with_means = lookup(store_if_large(offsets), {"user_id": user_means(train)})
     return with_means.selectExpr(*PAIR, f"{rounded('mean + offset')} AS score")
 
 
@@ -119,8 +118,12 @@ def user_based_cf(
 ) -> DataFrame:
     """Give every wanted pair a ``prediction`` from its neighbours, or else from blended means."""
     train = _usable(train, legacy)
-    scores = (legacy_user_cf_scores if legacy else user_cf_scores)(train, wanted, k)
-    return fill_fallback(bound_ratings(scores, legacy=legacy), mean_blend(train, wanted))
+    scores, fallback = side_by_side(
+        train.sparkSession,
+        lambda: (legacy_user_cf_scores if legacy else user_cf_scores)(train, wanted, k),
+        lambda: store(mean_blend(train, wanted)),
+    )
+    return fill_fallback(bound_ratings(scores, legacy=legacy), fallback)
 
 
 def item_based_cf(
@@ -128,5 +131,9 @@ def item_based_cf(
 ) -> DataFrame:
     """Give every wanted pair a ``prediction`` from related items, or else from the item's mean."""
     train = _usable(train, legacy)
-    scores = bound_ratings(item_cf_scores(train, wanted, related), legacy=legacy)
-    return fill_fallback(scores, mean_blend(train, wanted, item_weight=1.0, user_weight=0.0))
+    scores, fallback = side_by_side(
+        train.sparkSession,
+        lambda: item_cf_scores(train, wanted, related),
+        lambda: store(mean_blend(train, wanted, item_weight=1.0, user_weight=0.0)),
+    )
+    return fill_fallback(bound_ratings(scores, legacy=legacy), fallback)

@@ -108,7 +108,7 @@ def _postings(members: DataFrame, measure: Measure) -> DataFrame:
         return f"if(size > {LARGEST_SORTED_SET}, 0, least(n_widespread, {allowed}))"
 
     return (
-        lookup(members, {"set_id": summaries, "member": spread})
+        lookup(members, {"member": spread, "set_id": summaries})
         .selectExpr("*", f"pmod(xxhash64(member), ceil(size / {LARGEST_SORTED_SET})) AS piece")
         .selectExpr(
             "*",

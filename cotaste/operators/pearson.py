@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from cotaste.functions.bitmaps import bitmap_of, may_overlap, most_shared
 from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators.overlap import intersect_lists
-from cotaste.plans.scratch import store
+from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.skew import block_join, lookup, store_if_large
 
+# Looking a rating up through a shuffle costs about as much as this many comparisons inside a join,
+# and up to FREE_REACH comparisons per user are not worth avoiding.
+LOOKUP_COST = 4
+FREE_REACH = 10_000
+
 # What one point (x, y) adds to each of the sums that a correlation is made of.
-_TERMS = {"sx": "{x}", "sy": "{y}", "sxy": "{x} * {y}", "sxx": "{x} * {x}", "syy": "{y} * {y}"}
+_TERMS = {"sx": "x", "sy": "y", "sxy": "x * y", "sxx": "x * x", "syy": "y * y"}
+_MAY_SHARE_TWO = f"{most_shared('a', 'b')} >= 2"
 
 
 def _sums(points: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.expr(f"sum({term.format(x='x', y='y')}) AS {name}") for name, term in _TERMS.items())
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items())
     return points.groupBy(*keys).agg(F.expr("count(*) AS n"), *sums)
 
 
@@ -36,78 +42,101 @@ def _weights(sums: DataFrame) -> DataFrame:
     )
 
 
-def both_directions(weights: DataFrame) -> DataFrame:
-    """Follow each weight by its mirror image."""
-    return weights.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "n_common", "weight")
-
-
-def _user_postings(train: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Attach to each rating its user's summary, with ``top``, the most popular item they rated."""
-    popularity = train.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
-    rated = store(lookup(train, {"item_id": popularity}))
-    users = (
-        rated.groupBy("user_id")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"{bitmap_of('item_id')} AS bitmap"),
-            F.expr("max(struct(n_raters, item_id, rating)) AS top"),
-            F.expr("min(rating) < max(rating) AS varies"),
-        )
-        .where("varies")
+def _correlate_pairs(train: DataFrame, pairs: DataFrame, entity: str, over: str) -> DataFrame:
+    first = train.selectExpr(f"{entity} AS id_a", over, "rating AS x")
+    second = train.selectExpr(f"{entity} AS id_b", over, "rating AS y")
+    points = intersect_lists(pairs, first, second, ("id_a", "id_b"), over)
+    return _weights(_sums(points, "id_a", "id_b"))
+
+
+def pearson_items(train: DataFrame, related: DataFrame) -> DataFrame:
+    """Correlate the ``related`` items over their common raters, in both directions.
+
+    Only rows with ``id_a < id_b`` link two items; a supplied score plays no part.
+    """
+    links = store_if_large(related.where("id_a < id_b").select("id_a", "id_b").distinct())
+    return _correlate_pairs(train, links, "item_id", over="user_id").selectExpr(
+        "stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "n_common", "weight"
     )
-    if wanted is not None:
-        wishes = wanted.groupBy("user_id").agg(F.expr(f"{bitmap_of('item_id')} AS wanted"))
-        users = users.join(wishes, "user_id", "left")
-    return lookup(rated, {"user_id": store(users.drop("varies"))})
 
 
-def pearson_users(train: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Correlate users over the items that both rated, as ``id_a < id_b``.
+def _popularity(train: DataFrame) -> DataFrame:
+    return train.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
+
+
+def _user_summaries(rated: DataFrame) -> DataFrame:
+    """Describe the users whose ratings vary.
+
+    ``top_item`` is the most popular item that a user rated, and ``reach`` counts the ratings of all
+    their other items. The fraction added to the popularity only separates equally popular items.
+    """
+    popularity = "n_raters + xxhash64(item_id) / 2e19"
+    summaries = rated.groupBy("user_id").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"{bitmap_of('item_id')} AS bitmap"),
+        F.expr(f"max_by(item_id, {popularity}) AS top_item"),
+        F.expr(f"max_by(rating, {popularity}) AS top_rating"),
+        F.expr("sum(n_raters) - max(n_raters) AS reach"),
+        F.expr("min(rating) < max(rating) AS varies"),
+    )
+    return summaries.where("varies").drop("varies")
 
-    A weight takes two shared items, so two users need not meet on an item that is the most popular
-    one of both: they meet on another, and that item is added afterwards. The raters of a
-    bestseller are thus never paired off with each other.
 
-    With ``wanted`` (``user_id, item_id``), pairs may be left out in which neither user rated an
-    item that is wanted for the other.
+def _through_own_items(train: DataFrame, seekers: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+    """Correlate each user ``a`` with the other raters ``b`` of their items.
+
+    A weight takes two shared items, so a user finds all partners without their top item, which is
+    then looked up for these partners alone. A bestseller's raters are thus never paired off.
     """
-    postings = _user_postings(train, wanted)
-    condition = f"(a.user_id < b.user_id OR b.item_id = b.top.item_id) AND {most_shared('a', 'b')} > 1"
-    if wanted is not None:
-        condition += f" AND ({may_overlap('a.wanted', 'b.bitmap')} OR {may_overlap('b.wanted', 'a.bitmap')})"
-
-    def lower_user_first(field: str, names: tuple[str, str], when: str = "true") -> list[str]:
-        choices = (f"a.{field}, b.{field}", f"b.{field}, a.{field}")
-        return [
-            f"if({when}, if(a.user_id < b.user_id, {choice}), NULL) AS {name}"
-            for choice, name in zip(choices, names, strict=True)
-        ]
-
-    below_top = postings.where("item_id != top.item_id")
-    points = block_join(below_top, postings, "item_id", "n_raters", condition).selectExpr(
-        *lower_user_first("user_id", ("id_a", "id_b")),
-        *lower_user_first("rating", ("x", "y")),
-        *lower_user_first("top.rating", ("top_x", "top_y"), when="a.top.item_id = b.top.item_id"),
+    below_top = seekers.where("item_id != top_item")
+    points = block_join(below_top, others, "item_id", "n_raters", f"{condition} AND {_MAY_SHARE_TWO}")
+    points = points.selectExpr(
+        "a.user_id AS id_a",
+        "b.user_id AS id_b",
+        "a.rating AS x",
+        "b.rating AS y",
+        "a.top_item",
+        "a.top_rating",
     )
-    with_top = (
-        f"{name} + coalesce({term.format(x='top_x', y='top_y')}, 0) AS {name}"
-        for name, term in _TERMS.items()
+    with_top = (f"if(y IS NULL, {name}, {name} + {term}) AS {name}" for name, term in _TERMS.items())
+    return _weights(
+        _sums(points, "id_a", "id_b", "top_item", "top_rating")
+        .withColumnRenamed("top_rating", "x")
+        .join(train.selectExpr("user_id id_b", "item_id top_item", "rating y"), ["id_b", "top_item"], "left")
+        .selectExpr("id_a", "id_b", "n + int(y IS NOT NULL) AS n", *with_top)
     )
-    sums = _sums(points, "id_a", "id_b", "top_x", "top_y")
-    return _weights(sums.selectExpr("id_a", "id_b", "n + int(top_x IS NOT NULL) AS n", *with_top))
 
 
-def pearson_items(train: DataFrame, related: DataFrame) -> DataFrame:
-    """Correlate the ``related`` items over their common raters, in both directions.
+def pearson_users(train: DataFrame) -> DataFrame:
+    """Correlate all users over the items that both rated, as ``id_a < id_b``."""
+    rated = store_if_large(lookup(train, {"item_id": _popularity(train)}))
+    postings = lookup(rated, {"user_id": store(_user_summaries(rated))})
+    return _through_own_items(train, postings, postings, "a.user_id < b.user_id")
 
-    Only rows with ``id_a < id_b`` link two items; a supplied score plays no part.
+
+def pearson_with_raters(train: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Correlate the user ``id_a`` of each wanted pair with at least all raters ``id_b`` of its item.
+
+    These can be reached from the user's own items or from the wanted ones. Each user takes the
+    cheaper way, so one who rated several bestsellers does not meet all of their raters.
     """
-    links = store_if_large(related.where("id_a < id_b").select("id_a", "id_b").distinct())
-    points = intersect_lists(
-        links,
-        train.selectExpr("item_id AS id_a", "user_id", "rating AS x"),
-        train.selectExpr("item_id AS id_b", "user_id", "rating AS y"),
-        keys=("id_a", "id_b"),
-        member="user_id",
+    popularity = {"item_id": store_if_large(_popularity(train))}
+    rated, wishes = store_if_large(lookup(train, popularity)), store_if_large(lookup(wanted, popularity))
+    wish_lists = wishes.groupBy("user_id").agg(
+        F.expr(f"{bitmap_of('item_id')} AS wanted"), F.expr("double(sum(n_raters)) AS wanted_reach")
+    )
+    users, counts = store_measured(
+        _user_summaries(rated)
+        .join(wish_lists, "user_id", "left")
+        .selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
+        "count_if(from_wanted) AS from_wanted",
     )
-    return both_directions(_weights(_sums(points, "id_a", "id_b")))
+    postings = lookup(rated, {"user_id": users})
+    is_useful = f"a.user_id != b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
+    weights = _through_own_items(train, postings.where("NOT from_wanted"), postings, is_useful)
+    if not counts["from_wanted"]:
+        return weights
+    seekers = lookup(wishes, {"user_id": users.where("from_wanted")})
+    raters = block_join(seekers, postings, "item_id", "n_raters", f"{is_useful} AND {_MAY_SHARE_TWO}")
+    pairs = store(raters.selectExpr("a.user_id AS id_a", "b.user_id AS id_b").distinct())
+    return weights.union(_correlate_pairs(train, pairs, "user_id", over="item_id"))

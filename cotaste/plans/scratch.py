@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cotaste.sources.filesystem import OwnFolder, join_path
 
+# A thread's current scope is a local property, which the threads that work for it inherit.
+_SCOPE = "cotaste.scratch.scope"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, and make sure that MLlib checkpoints there too.
@@ -42,41 +45,44 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """Return an unused path that lasts as long as the application."""
-    folder = _application_folder(spark, checkpoint_folder(spark))
+    """Return an unused path that lasts as long as the current scope, or else the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = scope or _application_folder(spark, checkpoint_folder(spark))
     return join_path(folder, f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Provide a new folder for short-lived tables, and remove it afterwards."""
-    path = scratch_path(spark, "folder")
-    folder = OwnFolder(spark, path)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables that are made inside the block when it ends.
+
+    DataFrames that operators return read such tables, so they must be consumed within the block.
+    """
+    context, path = spark.sparkContext, scratch_path(spark, "scope")
+    folder, outer = OwnFolder(spark, path), context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, path)
     try:
-        yield path
+        yield
     finally:
+        context.setLocalProperty(_SCOPE, outer)
         folder.remove()
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = join_path(folder, uuid.uuid4().hex) if folder else scratch_path(spark)
+    path = scratch_path(rows.sparkSession)
     # Without dictionaries, the file size that decides on a broadcast is near the size in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_measured(
-    rows: DataFrame, *aggregates: str, folder: str | None = None
-) -> tuple[DataFrame, dict]:
+def store_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
     """Store ``rows`` and evaluate named SQL aggregates over them in the same pass."""
     observation = Observation()
-    stored = store(rows.observe(observation, *map(F.expr, aggregates)), folder)
+    stored = store(rows.observe(observation, *map(F.expr, aggregates)))
     return stored, observation.get
 
 
-def store_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store ``rows`` and count them in the same pass."""
-    stored, measures = store_measured(rows, "count(*) AS n", folder=folder)
+    stored, measures = store_measured(rows, "count(*) AS n")
     return stored, measures["n"]

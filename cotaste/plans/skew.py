@@ -26,15 +26,23 @@ BLOCK_ROWS = 512
 MAX_BLOCKS = 4096
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the optimiser's size estimate is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+
+
+def _has_small_inputs(rows: DataFrame) -> bool:
+    inputs, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows)
+    return all(inputs.apply(no).stats().sizeInBytes() <= limit for no in range(inputs.size()))
 
 
 def store_if_large(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for several readers: store them unless recomputing them is cheaper."""
-    return rows if is_small(rows) else store(rows)
+    """Prepare ``rows`` for several readers: store them, unless their inputs are cheap to read again."""
+    return rows if _has_small_inputs(rows) else store(rows)
 
 
 def _columns(key: Key) -> list[str]:
@@ -141,6 +149,6 @@ def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if not is_small(rows):
+    if not _has_small_inputs(rows):
         n_tasks = max(n_tasks, _shuffle_partitions(rows))
     return rows.repartition(n_tasks, *columns)

@@ -1,25 +1,19 @@
 """Submitting independent Spark jobs side by side, and shipping Python code with tasks."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Argument = TypeVar("Argument")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 4
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument]
-) -> list[Result]:
-    """Run an eager ``action`` per argument concurrently, within the caller's job group."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run eager actions concurrently, within the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [run.result() for run in runs]
 
 

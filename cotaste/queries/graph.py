@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.jobs import graph as jobs
 from cotaste.operators.graph import communities, components, edges, paths
 from cotaste.operators.graph.components import Graph
-from cotaste.operators.graph.modularity import DENOMINATORS, CutScores
+from cotaste.operators.graph.modularity import DENOMINATORS, CutScores, modularity
 from cotaste.plans.scratch import scratch_path, store
 from cotaste.queries.tables import rating_log, table_path
 
@@ -37,6 +37,12 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(edges.cooccurrence_graph(rating_log(spark, data_dir)))
 
 
+def uncut_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both modularity measures of the plain components: the score that any cut has to beat."""
+    graph = _graph(spark, data_dir)
+    return modularity(graph.edges, graph.vertices.withColumnRenamed("component", "community"))
+
+
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and the number of shortest paths between all connected users."""
     return paths.shortest_path_counts(_graph(spark, data_dir))

@@ -77,6 +77,16 @@ FROM arcs GROUP BY vertex"""
 CONNECTED_COMPONENTS = f"""WITH RECURSIVE {_PATHS}
 SELECT vertex, min(root) AS component, count(*) AS n_members FROM paths GROUP BY vertex"""
 
+UNCUT_MODULARITY = f"""WITH RECURSIVE {_PATHS},
+degrees AS (SELECT vertex, count(*) AS d, sum(count(*)) OVER () AS two_m FROM arcs GROUP BY vertex),
+terms AS (
+    SELECT root < paths.vertex AS is_ordered,
+           ((neighbour IS NOT NULL)::INT - a.d * b.d / a.two_m) / a.two_m AS term
+    FROM paths JOIN degrees a ON a.vertex = root JOIN degrees b ON b.vertex = paths.vertex
+    LEFT JOIN arcs ON arcs.vertex = root AND neighbour = paths.vertex
+)
+SELECT sum(term) FILTER (is_ordered) AS residual_modularity, sum(term) AS standard_modularity FROM terms"""
+
 SHORTEST_PATH_COUNTS = f"WITH RECURSIVE {_PATHS} SELECT * FROM paths"
 
 EDGE_BETWEENNESS = f"WITH RECURSIVE {_RANKED} SELECT * FROM scored"

@@ -1,6 +1,7 @@
 """Queries on user-based and item-based collaborative filtering."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,11 @@ def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.top_k_neighbours(*train_and_holdout(spark, data_dir))
 
 
+def user_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw user-based scores, which show how many predictions are bounded or filled in."""
+    return neighbourhood.user_cf_scores(*train_and_holdout(spark, data_dir))
+
+
 def mean_blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from means alone: the baseline to beat."""
     return predictions.mean_blend(*train_and_holdout(spark, data_dir))
@@ -96,7 +102,7 @@ def _compare_predictors(
     def verdict(predict: Callable[[], DataFrame]) -> DataFrame:
         return store(judge(evaluation.join_predictions(holdout, predict())))
 
-    verdicts = side_by_side(spark, verdict, predictors.values())
+    verdicts = side_by_side(spark, *(partial(verdict, predict) for predict in predictors.values()))
     return labelled_union("predictor", dict(zip(predictors, verdicts, strict=True)))
 
 

@@ -83,6 +83,8 @@ TOP_K_NEIGHBOURS = f"""WITH {TRAINING_RATINGS}, {_MEANS}, {_RATERS}
 SELECT user_id, item_id, ({_STRENGTH})::INT AS neighbour_rank, neighbour_id, weight, rating
 FROM correlated QUALIFY neighbour_rank <= 7"""
 
+USER_CF_SCORES = f"WITH {TRAINING_RATINGS}, {_MEANS}, {_USER_SCORES} SELECT * FROM user_scores"
+
 MEAN_BLEND_PREDICTIONS = f"""WITH {TRAINING_RATINGS}, {_MEANS}
 SELECT user_id, item_id,
        CASE WHEN user_mean IS NULL AND item_mean IS NULL THEN 'overall'

@@ -59,6 +59,12 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.interaction_matrix(rating_log(spark, data_dir))
 
 
+def interaction_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of that matrix as sparse vectors, in segments of bounded size."""
+    vectors = indexing.interaction_vectors(rating_log(spark, data_dir))
+    return vectors.selectExpr("* EXCEPT (users)", "array_join(CAST(users AS array<string>), ',') AS users")
+
+
 def translate_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied item pairs with the matrix indexes of both items."""
     index = indexing.dense_id_index(rating_log(spark, data_dir), "item_id")

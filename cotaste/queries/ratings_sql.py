@@ -83,6 +83,11 @@ SELECT items.idx AS item_idx, users.idx AS user_idx, count(*) OVER (PARTITION BY
 FROM (SELECT DISTINCT user_id, item_id FROM ratings)
 JOIN users ON users.id = user_id JOIN items ON items.id = item_id"""
 
+INTERACTION_VECTORS = f"""
+SELECT item_idx, n_raters, user_idx // 65536 AS segment,
+       string_agg(user_idx::VARCHAR, ',' ORDER BY user_idx) AS users
+FROM ({INTERACTION_MATRIX}) GROUP BY ALL"""
+
 TRANSLATE_PAIR_IDS = f"""WITH {_INDEXES}
 SELECT a.idx AS idx_a, b.idx AS idx_b, id_a, id_b, score
 FROM item_pairs JOIN items a ON a.id = id_a JOIN items b ON b.id = id_b"""

@@ -63,7 +63,7 @@ def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_quality(ratings: DataFrame, approximate: Search, exact: Search) -> DataFrame:
-    found, truth = side_by_side(ratings.sparkSession, ratings.transform, [approximate, exact])
+    found, truth = side_by_side(ratings.sparkSession, lambda: approximate(ratings), lambda: exact(ratings))
     return pair_precision_recall(found, truth)
 
 

@@ -24,6 +24,8 @@ class KeyedTable:
         self._path = path
         self._key = list(key)
         self._schema = schema
+        committed = (version for version in reversed(self._versions()) if self._mark(version).exists())
+        self._n_committed = next(committed, -1) + 1
 
     def _folder(self, version: int) -> str:
         return join_path(self._path, f"version={version}")
@@ -37,8 +39,9 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """Return the number of upserts committed so far."""
-        committed = (each for each in reversed(self._versions()) if self._mark(each).exists())
-        return next(committed, -1) + 1
+        while self._mark(self._n_committed).exists():
+            self._n_committed += 1
+        return self._n_committed
 
     def _live_versions(self) -> range:
         end = self.next_version()
@@ -63,6 +66,10 @@ class KeyedTable:
         )
         return self._overlay(full_copy, latest)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """Return the current rows with the keys of ``rows``; if those are few, without a shuffle."""
+        return self.read().join(rows, self._key, "left_semi")
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self._key, "left_anti").unionByName(changes)
 

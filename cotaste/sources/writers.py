@@ -1,7 +1,8 @@
 """Output tables and text layouts.
 
 Every output is a folder. Sorted text is written by many tasks, one range each, so the part files
-read in the order of their names are the whole text.
+read in the order of their names are the whole text. A writer replaces an earlier output of this
+library, which it knows by a mark, and refuses any other folder that holds data.
 """
 
 from collections.abc import Sequence
@@ -11,41 +12,47 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.text import itemset_label
 from cotaste.plans.ordering import comma_lists
+from cotaste.sources.filesystem import Location, join_path
+
+OUTPUT_MARK = "_COTASTE_OUTPUT"
+# What Spark leaves behind when a write is interrupted.
+_UNFINISHED_WRITE = "_temporary"
+
+
+def _save(rows: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
+    spark = rows.sparkSession
+    mark, unfinished = (Location(spark, join_path(path, name)) for name in (OUTPUT_MARK, _UNFINISHED_WRITE))
+    if Location(spark, path).first_file_name() and not (mark.exists() or unfinished.exists()):
+        raise FileExistsError(f"{path} holds data that no job of this library wrote.")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+    mark.touch()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return a scan of it."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write a Parquet table and return a scan of it."""
+    _save(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv_table(
-    rows: DataFrame, path: str, order: Sequence[str], mode: str, single_file: bool = False
-) -> None:
+def write_csv_table(rows: DataFrame, path: str, order: Sequence[str], single_file: bool = False) -> None:
     """Write sorted CSV with a header; commas, quotes and padding in values are preserved.
 
     With ``single_file`` one task writes all rows, which suits aggregated reports only.
     """
     ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.sort(*order)
-    ordered.write.csv(
-        path,
-        mode=mode,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    _save(ordered, path, "csv", header=True, escape='"', **keep_padding)
 
 
 def write_scored_pairs(pairs: DataFrame, path: str) -> None:
     """Write headerless ``a,b`` or ``a,b,score`` lines, sorted by the first two columns."""
-    pairs.sort(*pairs.columns[:2]).write.csv(path, mode="overwrite")
+    _save(pairs.sort(*pairs.columns[:2]), path, "csv")
 
 
 def write_edge_scores(edges: DataFrame, path: str) -> None:
     """Write ``(src,dst,betweenness)`` lines, sorted by both ends."""
     lines = edges.sort("src", "dst").selectExpr("concat('(', src, ',', dst, ',', betweenness, ')')")
-    lines.write.mode("overwrite").text(path)
+    _save(lines, path, "text")
 
 
 def write_communities(members: DataFrame, path: str) -> None:
@@ -54,7 +61,7 @@ def write_communities(members: DataFrame, path: str) -> None:
     A community's label is its smallest member, so the labels give the order of the lines.
     """
     lists = comma_lists(members, ["community"], "vertex").sort("community")
-    lists.selectExpr("concat('[', text, ']')").write.mode("overwrite").text(path)
+    _save(lists.selectExpr("concat('[', text, ']')"), path, "text")
 
 
 def write_itemsets(itemsets: DataFrame, path: str, one_per_line: bool = False) -> None:
@@ -64,19 +71,18 @@ def write_itemsets(itemsets: DataFrame, path: str, one_per_line: bool = False) -
     that starts with the separator due before it, and its closing bracket serves as the record
     terminator. ``one_per_line`` gives the layout that line-based tools prefer for large results.
     """
-    sets = itemsets.selectExpr("size(items) AS size", "sort_array(CAST(items AS array<string>)) items")
+    sets = itemsets.selectExpr("size(items) AS size", "sort_array(CAST(items AS array<string>)) AS items")
     label = itemset_label("items")
     if one_per_line:
-        sets.sort("size", "items").selectExpr(label).write.mode("overwrite").text(path)
+        _save(sets.sort("size", "items").selectExpr(label), path, "text")
         return
-    # One row per size; a set of size n implies 2**n sets, so there are only a few dozen.
+    # Frequent sets come with all their subsets: sizes start at 1, and there are a few dozen at most.
     firsts = F.broadcast(sets.groupBy("size").agg(F.expr("min(items) AS first")))
-    separator = r"CASE WHEN items != first THEN ',' WHEN size > smallest THEN '\n\n' ELSE '' END"
+    separator = r"CASE WHEN items != first THEN ',' WHEN size > 1 THEN '\n\n' ELSE '' END"
     records = (
         sets.join(firsts, "size")
-        .withColumn("smallest", sets.selectExpr("min(size)").scalar())
         .selectExpr("size", "items", f"concat({separator}, {label}) AS record")
         .sort("size", "items")
         .selectExpr("left(record, length(record) - 1)")
     )
-    records.write.mode("overwrite").text(path, lineSep=")")
+    _save(records, path, "text", lineSep=")")

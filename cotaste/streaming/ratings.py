@@ -28,7 +28,7 @@ class BrandRatings:
         if self._brands.next_version() > batch_id:
             return
         added = rating_totals_by_brand(reviews, self._listings)
-        before = self._brands.read().toDF("brand", "n_before", "sum_before")
+        before = self._brands.read_matching(added).toDF("brand", "n_before", "sum_before")
         self._brands.upsert(
             added.join(before, "brand", "left").selectExpr(
                 "brand",
@@ -47,6 +47,8 @@ class ItemMeans:
     """Each item's mean over its users' current ratings; the highest ``line_id`` of a pair counts.
 
     A changed item's mean is taken afresh rather than adjusted, so a replaced rating leaves no trace.
+    Like a MERGE, a batch writes only what changed but scans the stored ratings, so a large table
+    calls for an interval of minutes rather than seconds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -58,8 +60,9 @@ class ItemMeans:
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of the rating log."""
         if self._ratings.next_version() <= batch_id:
-            stored = self._ratings.read().selectExpr(*PAIR, "line_id AS stored_line")
-            known = latest_ratings(ratings).join(stored, list(PAIR), "left")
+            latest = latest_ratings(ratings)
+            stored = self._ratings.read_matching(latest).selectExpr(*PAIR, "line_id AS stored_line")
+            known = latest.join(stored, list(PAIR), "left")
             self._ratings.upsert(known.where("(line_id <= stored_line) IS NOT TRUE").drop("stored_line"))
         if self._means.next_version() <= batch_id:
             items = {"item_id": ratings.select("item_id").distinct()}

@@ -56,9 +56,14 @@ class PeriodTable:
         """Replace the whole periods that the rows fall in by their epoch ``second``."""
         self._overwrite(rows.selectExpr("*", f"{self.period_of(second)} AS period"), "period")
 
-    def append(self, rows: DataFrame, second: str, batch_id: int) -> list[int]:
-        """Add a batch's rows, replacing those of an earlier try, and return the periods touched."""
+    def append(self, rows: DataFrame, second: str, batch_id: int, reach: int = 0) -> list[int]:
+        """Add a batch's rows, replacing those of an earlier try, and return the periods touched.
+
+        A row touches its own period, and the one that lies ``reach`` seconds before it.
+        """
         touched = Observation()
+        reached = self.period_of(f"{second} - {reach}")
+        periods = F.expr(f"array_union(collect_set(period), collect_set({reached})) AS periods")
         placed = rows.selectExpr("*", f"{self.period_of(second)} AS period", f"{batch_id} AS batch")
-        self._overwrite(placed.observe(touched, F.expr("collect_set(period) AS all")), "period", "batch")
-        return sorted(touched.get["all"])
+        self._overwrite(placed.observe(touched, periods), "period", "batch")
+        return sorted(touched.get["periods"])

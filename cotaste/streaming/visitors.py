@@ -7,7 +7,7 @@ from cotaste.functions.numeric import trailing_zero_bits
 from cotaste.functions.text import strict_integer
 from cotaste.sources.filesystem import join_path
 from cotaste.streaming.tables import PeriodTable, read_table
-from cotaste.streaming.windows import Windows, WindowStatistic
+from cotaste.streaming.windows import SHORTEST_PERIOD_SECONDS, Windows, WindowStatistic
 
 # 2**14 HyperLogLog registers take 16 KB at the most and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -53,15 +53,16 @@ class RunningVisitors:
     """Visits and different visitors since the feed began, as the table ``folder/totals``.
 
     Each minute's row keeps its running sketch, so a batch starts from the last row before the
-    earliest hour that it touches. The ordered pass sees one row per minute, whatever the traffic.
+    earliest period that it touches. The ordered pass sees one row per minute, whatever the traffic.
     """
 
     _TOTALS = "minute_start timestamp, n_lines bigint, estimate bigint, sketch binary"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._minutes = PeriodTable(spark, join_path(folder, "minutes"), period_seconds=3600)
-        self._totals = PeriodTable(spark, join_path(folder, "totals"), period_seconds=3600)
+        self._minutes = PeriodTable(spark, join_path(folder, "minutes"), SHORTEST_PERIOD_SECONDS)
+        self._totals = PeriodTable(spark, join_path(folder, "totals"), SHORTEST_PERIOD_SECONDS)
+        self._periods = self._minutes.periods()
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of visits and publish the minutes that it can have changed."""
@@ -70,15 +71,15 @@ class RunningVisitors:
         touched = self._minutes.append(added, "unix_seconds(minute_start)", batch_id)
         if not touched:
             return
-        hours = self._minutes.periods()
-        n_settled = hours.index(touched[0])
+        self._periods = sorted({*self._periods, *touched})
+        n_settled = self._periods.index(touched[0])
         minutes = (
-            self._minutes.read(hours[n_settled:], added.schema)
+            self._minutes.read(self._periods[n_settled:], added.schema)
             .groupBy("minute_start")
             .agg(F.expr("sum(n_lines) AS n_lines"), F.expr("hll_union_agg(sketch) AS sketch"))
         )
         if n_settled:
-            settled = self._totals.read([hours[n_settled - 1]], self._TOTALS)
+            settled = self._totals.read([self._periods[n_settled - 1]], self._TOTALS)
             minutes = minutes.union(settled.select(*minutes.columns).sort(F.desc("minute_start")).limit(1))
         totals = minutes.selectExpr(
             "minute_start",

@@ -105,19 +105,18 @@ class WindowTable:
     def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic):
         self._spark = spark
         self._statistic = statistic
-        self._period = statistic.windows.period
-        self._panes = PeriodTable(spark, join_path(folder, "panes"), self._period)
-        self._windows = PeriodTable(spark, join_path(folder, "windows"), self._period)
+        self._panes = PeriodTable(spark, join_path(folder, "panes"), statistic.windows.period)
+        self._windows = PeriodTable(spark, join_path(folder, "windows"), statistic.windows.period)
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch and publish the windows that it can have changed."""
         panes = self._statistic.panes(events)
-        touched = self._panes.append(panes, "pane", batch_id)
-        if not touched:
+        windows = self._statistic.windows
+        stale = self._panes.append(panes, "pane", batch_id, reach=windows.length - windows.slide)
+        if not stale:
             return
         # A window can start in one period and end in the next.
-        stale = {period - back for period in touched for back in (0, self._period)}
-        needed = {period + ahead for period in stale for ahead in (0, self._period)}
+        needed = {*stale, *(period + windows.period for period in stale)}
         fresh = self._statistic.from_panes(self._panes.read(needed, panes.schema), stale)
         self._windows.replace(fresh, "unix_seconds(window_start)")
 

@@ -90,6 +90,20 @@ def test_the_raters_of_a_bestseller_are_not_paired_off(spark):
     assert pearson.pearson_users(spark.range(200_000).selectExpr("id AS user_id", rated)).count() == 100_000
 
 
+def test_neighbours_are_the_same_from_either_side(frame, as_if_large, monkeypatch):
+    rows = random_ratings(60, 15, stars=[1.0, 2.0, 3.5, 5.0])
+    wanted, rows = [row[:2] for row in rows[::4]], [row for no, row in enumerate(rows) if no % 4]
+    by_user, expected = nested(rows), []
+    for user, item in wanted:
+        raters = [(brute_force.pearson(by_user[user], by_user[u]), u, r) for u, i, r in rows if i == item]
+        best = sorted(((abs(w), u, w, r) for w, u, r in raters if w), reverse=True)[:3]
+        expected += [(user, item, rank, *neighbour[1:]) for rank, neighbour in enumerate(best, start=1)]
+    monkeypatch.setattr(pearson, "FREE_REACH", 0)
+    for lookup_cost in (0, 0.4, 100):
+        monkeypatch.setattr(pearson, "LOOKUP_COST", lookup_cost)
+        assert_rows(neighbourhood.top_k_neighbours(frame(RATINGS, rows), frame(CELLS, wanted), 3), expected)
+
+
 @pytest.mark.parametrize("hub_share", [0.001, 0.1, 1.0])
 def test_recommendations_do_not_depend_on_which_items_are_hubs(frame, as_if_large, monkeypatch, hub_share):
     monkeypatch.setattr(item_recommendations, "HUB_SHARE", hub_share)

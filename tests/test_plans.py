@@ -3,11 +3,13 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from cotaste.plans import ordering, scratch, skew
+from cotaste.plans.tasks import side_by_side
 from cotaste.sources.filesystem import OwnFolder
 from tests.support import assert_rows, tuples
 
@@ -36,9 +38,14 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_only_folders_made_in_this_run_can_be_removed(spark, tmp_path):
-    with scratch.scratch_folder(spark) as folder:
-        scratch.store(spark.range(3), folder)
-    assert not Path(folder.removeprefix("file:")).exists()
+    def stored_file():
+        return Path(urlparse(scratch.store(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch.scratch_scope(spark):
+        inside = [stored_file(), *side_by_side(spark, stored_file)]
+    assert before.exists() and stored_file().exists()
+    assert not any(file.exists() for file in inside)
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
 

@@ -104,6 +104,14 @@ def test_loading_twice_leaves_the_same_tables(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "products")), [(1, "a", "X")])
 
 
+def test_a_folder_with_other_data_is_not_replaced(spark, tmp_path):
+    path = json_lines(tmp_path / "products.json", ("asin", "brand"), [("a", "X")])
+    for output in (str(tmp_path), path):
+        with pytest.raises(FileExistsError):
+            jobs.load_branded_products(spark, path, output)
+    assert (tmp_path / "products.json").is_file()
+
+
 def test_any_json_table_can_be_read_with_an_inferred_schema(spark, tmp_path):
     path = json_lines(tmp_path / "lines.json", ("asin", "price"), [("a", 1.5)])
     assert_rows(read_json_table(spark, path), [("a", 1.5)])

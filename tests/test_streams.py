@@ -90,7 +90,7 @@ def test_late_rows_and_a_replayed_batch_change_nothing(spark, odd_folder, tmp_pa
     assert_matches_sql(deliver_and_run(third=rows[:3], empty=rows[:0]), expected, odd_folder)
 
 
-def test_running_totals_continue_from_earlier_hours(spark, frame, tmp_path):
+def test_running_totals_continue_from_earlier_periods(spark, frame, tmp_path):
     table = visitors.RunningVisitors(spark, str(tmp_path))
     for batch_id, (hour, user_id) in enumerate([(9, 1), (15, 2), (12, 1), (15, 3)]):
         table.update(frame("ts timestamp, user_id bigint", [(NOON.replace(hour=hour), user_id)]), batch_id)
