@@ -8,6 +8,7 @@ from dataclasses import fields, is_dataclass, replace
 
 from cotaste.jobs import factor_model, graph, itemsets, prediction, ratings, reviews, similarity, streams
 from cotaste.jobs.result import StreamJob
+from cotaste.queries.catalogue import run_query
 from cotaste.session import session_builder
 from cotaste.streaming.feeds import DEFAULT_INTERVAL, Feed
 
@@ -24,6 +25,7 @@ JOBS = {
     "frequent-itemsets": itemsets.frequent_itemsets,
     "similar-items-jaccard": similarity.similar_items_jaccard,
     "similar-items-cosine": similarity.similar_items_cosine,
+    "score-item-pairs": similarity.score_item_pairs,
     "exact-similar-items": similarity.exact_similar_items,
     "user-based-cf": prediction.user_based_cf,
     "item-based-cf": prediction.item_based_cf,
@@ -48,6 +50,7 @@ JOBS = {
     "stream-running-visitors": streams.running_visitors,
     "stream-brand-ratings": streams.brand_ratings,
     "stream-item-means": streams.item_means,
+    "run-query": run_query,
 }
 
 

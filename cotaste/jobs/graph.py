@@ -34,7 +34,7 @@ def edge_betweenness(
     spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON_ITEMS
 ) -> JobResult:
     """Write how many shortest paths cross each edge."""
-    scores = store(paths.edge_betweenness(read_graph(spark, ratings_path, min_common)))
+    scores = store(paths.edge_betweenness(read_graph(spark, ratings_path, min_common)).drop("component"))
     write_edge_scores(scores, output)
     return JobResult(scores)
 

@@ -8,7 +8,7 @@ from cotaste.operators.evaluation import pair_precision_recall
 from cotaste.operators.similarity import DEFAULT_THRESHOLD
 from cotaste.plans.scratch import store
 from cotaste.sources.readers import read_item_pairs, read_ratings
-from cotaste.sources.writers import write_scored_pairs
+from cotaste.sources.writers import write_scored_pairs, write_table
 
 EXACT_SEARCHES = {"jaccard": similarity.exact_jaccard_pairs, "cosine": similarity.exact_cosine_pairs}
 
@@ -46,6 +46,12 @@ def similar_items_cosine(
     return _publish(pairs, output, truth_path)
 
 
+def score_item_pairs(spark: SparkSession, ratings_path: str, pairs_path: str, output: str) -> JobResult:
+    """Write the real audience overlap of every pair in a pair file to a table."""
+    inputs = read_ratings(spark, ratings_path), read_item_pairs(spark, pairs_path)
+    return JobResult(write_table(similarity.jaccard_similarity(*inputs), output))
+
+
 def exact_similar_items(
     spark: SparkSession, measure: str, ratings_path: str, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> JobResult:

@@ -5,6 +5,7 @@ stopped, and neither loses nor doubles a row.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,13 +64,9 @@ def keyword_posts(spark: SparkSession, feed: Feed, output: str, keywords: Keywor
 def hashtag_log(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
     """Append every single use of a hashtag to the table ``tags``."""
     path = join_path(output, "tags")
-    return _start(
-        posts.extract_hashtags(_posts(spark, feed)).withColumnRenamed("ts", "received_at"),
-        feed,
-        output,
-        update=lambda uses, batch_id: append_batch(uses, path, batch_id),
-        read=lambda: read_table(spark, path, "post_id bigint, received_at timestamp, tag_no int, tag string"),
-    )
+    uses = posts.extract_hashtags(_posts(spark, feed)).withColumnRenamed("ts", "received_at")
+    query = feeds.write_stream(uses, "parquet", join_path(output, "checkpoint"), feed.interval, path=path)
+    return StreamJob(query, lambda: read_table(spark, path, uses.schema.toDDL()))
 
 
 def hashtag_counts(spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING) -> StreamJob:
@@ -126,11 +123,11 @@ def post_length(spark: SparkSession, feed: Feed, output: str, windows: Windows =
 
 def visitor_ids(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
     """Append the lines that are ids to the table ``ids``, and all others to ``quarantine``."""
-    path = join_path(output, "ids")
+    path, quarantine = join_path(output, "ids"), join_path(output, "quarantine")
 
     def update(lines: DataFrame, batch_id: int) -> None:
         append_batch(lines.where("user_id IS NOT NULL").drop("line"), path, batch_id)
-        append_batch(lines.where("user_id IS NULL").drop("user_id"), join_path(output, "quarantine"), batch_id)
+        append_batch(lines.where("user_id IS NULL").drop("user_id"), quarantine, batch_id)
 
     return _start(
         visitors.parse_ids(_visitor_lines(spark, feed)),
@@ -164,7 +161,9 @@ def running_visitors(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
 def brand_ratings(spark: SparkSession, feed: Feed, products_path: str, output: str) -> StreamJob:
     """Keep each brand's mean rating current from a feed of JSON-lines reviews."""
     table = BrandRatings(spark, output, read_products(spark, products_path))
-    reviews = parse_reviews(feeds.read_text_stream(spark, feed, feeds.LINE_SCHEMA))
+    # JSON files are taken as plain lines, so that the same strict rules apply as in a batch.
+    lines = replace(feed, format="text") if feed.format == "json" else feed
+    reviews = parse_reviews(feeds.read_text_stream(spark, lines, feeds.LINE_SCHEMA))
     return _start(reviews.select("asin", "overall"), feed, output, table.update, table.read)
 
 

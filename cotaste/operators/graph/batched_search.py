@@ -4,11 +4,12 @@ Each task gets one component's edges and a batch of its roots, and advances thos
 in NumPy. The state of a search never leaves the task, whatever the component's diameter.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cotaste.plans.skew import fan_out, lookup
@@ -22,65 +23,76 @@ STATES_PER_BATCH = 4_000_000
 # Searches advance together for as long as all their arcs fit the processor's cache.
 ARCS_AT_ONCE = 500_000
 
+_PATHS = pa.schema({"root": "int64", "vertex": "int64", "distance": "int32", "n_paths": "double"})
+
+
+class _Level(NamedTuple):
+    """All steps that shortest paths take from one distance to the next."""
+
+    parent: np.ndarray
+    child: np.ndarray
+    edge: np.ndarray
+
 
 class _Component:
-    """Arcs sorted by tail. The state of search s at vertex v has the index ``s * size + v``."""
+    """A component's arcs, sorted by tail. Search s at vertex v has the state ``s * size + v``."""
 
     def __init__(self, edges: pa.Table):
         ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
         self.ids, tails = np.unique(ends, return_inverse=True)
         self.size = len(self.ids)
-        order = np.argsort(tails, kind="stable")
-        self.arc_edge = order % len(edges)
-        self.arc_jump = (np.roll(tails, len(edges)) - tails)[order]
-        self.degree = np.bincount(tails)
-        self.arcs_end = np.cumsum(self.degree)
-
-    def searches(self, roots: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple]]]:
-        """Yield root ids, path counts per state, and per level its (parent, arc, child) steps."""
-        root_ids, at_once = roots["root"].to_numpy(), max(ARCS_AT_ONCE // len(self.arc_edge), 1)
-        for start in range(0, len(root_ids), at_once):
-            some = root_ids[start : start + at_once]
-            yield some, *self._search(np.searchsorted(self.ids, some))
-
-    def _search(self, roots: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        frontier = np.arange(len(roots)) * self.size + roots
-        paths = np.zeros(len(roots) * self.size)
+        heads, order = np.roll(tails, len(edges)), np.argsort(tails)
+        self._arc_edge = order % len(edges)
+        self._arc_jump = (heads - tails)[order]
+        self._degree = np.bincount(tails)
+        self._arcs_end = np.cumsum(self._degree)
+
+    def groups_of(self, roots: pa.Table) -> list[np.ndarray]:
+        """Divide the roots into groups that are searched together."""
+        ids, at_once = roots["root"].to_numpy(), max(ARCS_AT_ONCE // len(self._arc_edge), 1)
+        return [ids[start : start + at_once] for start in range(0, len(ids), at_once)]
+
+    def search(self, root_ids: np.ndarray) -> tuple[np.ndarray, list[_Level]]:
+        """Return the number of shortest paths to every state, and the levels that lead there."""
+        frontier = np.arange(len(root_ids)) * self.size + np.searchsorted(self.ids, root_ids)
+        paths, levels = np.zeros(len(root_ids) * self.size), []
         paths[frontier] = 1
-        levels = []
         while len(frontier):
             vertex = frontier % self.size
-            degree = self.degree[vertex]
+            degree = self._degree[vertex]
             parent = np.repeat(frontier, degree)
-            arc = np.repeat(self.arcs_end[vertex] - np.cumsum(degree), degree) + np.arange(len(parent))
-            child = parent + self.arc_jump[arc]
+            arc = np.repeat(self._arcs_end[vertex] - np.cumsum(degree), degree) + np.arange(len(parent))
+            child = parent + self._arc_jump[arc]
             is_new = paths[child] == 0
-            parent, arc, child = parent[is_new], arc[is_new], child[is_new]
-            np.add.at(paths, child, paths[parent])
-            levels.append((parent, arc, child))
-            frontier = np.flatnonzero(np.bincount(child)) if 16 * len(child) > len(paths) else np.unique(child)
+            level = _Level(parent[is_new], child[is_new], self._arc_edge[arc[is_new]])
+            np.add.at(paths, level.child, paths[level.parent])
+            levels.append(level)
+            reached = np.sort(level.child)
+            frontier = reached[np.diff(reached, prepend=-1) > 0]
         return paths, levels
 
 
 def _count_paths(edges: pa.Table, roots: pa.Table) -> pa.Table:
-    component, parts = _Component(edges), []
-    for root_ids, paths, levels in component.searches(roots):
-        distance = np.zeros(len(paths), np.int32)
-        for level, (_, _, child) in enumerate(levels, start=1):
-            distance[child] = level
-        parts.append([root_ids.repeat(component.size), np.tile(component.ids, len(root_ids)), distance, paths])
-    schema = pa.schema({"root": "int64", "vertex": "int64", "distance": "int32", "n_paths": "double"})
-    return pa.Table.from_batches([pa.record_batch(part, schema=schema) for part in parts], schema)
+    component, batches = _Component(edges), []
+    for root_ids in component.groups_of(roots):
+        paths, levels = component.search(root_ids)
+        distances = np.zeros(len(paths), np.int32)
+        for distance, level in enumerate(levels, start=1):
+            distances[level.child] = distance
+        ends = root_ids.repeat(component.size), np.tile(component.ids, len(root_ids))
+        batches.append(pa.record_batch([*ends, distances, paths], schema=_PATHS))
+    return pa.Table.from_batches(batches, _PATHS)
 
 
 def _credit_edges(edges: pa.Table, roots: pa.Table) -> pa.Table:
     component, credit = _Component(edges), np.zeros(len(edges))
-    for _, paths, levels in component.searches(roots):
+    for root_ids in component.groups_of(roots):
+        paths, levels = component.search(root_ids)
         received = np.zeros(len(paths))
-        for parent, arc, child in reversed(levels):
+        for parent, child, edge in reversed(levels):
             flow = paths[parent] / paths[child] * (1 + received[child])
             np.add.at(received, parent, flow)
-            np.add.at(credit, component.arc_edge[arc], flow)
+            np.add.at(credit, edge, flow)
     return pa.table({"src": edges["src"], "dst": edges["dst"], "credit": credit})
 
 
@@ -88,20 +100,24 @@ def _per_batch(
     edges: DataFrame, roots: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     batch_size = f"least({ROOTS_PER_BATCH}, ceil({STATES_PER_BATCH} / max(n_members)))"
-    batches = {"component": roots.groupBy("component").agg(F.expr(f"ceil(count(*) / {batch_size}) n"))}
-    copies = lookup(edges, batches).selectExpr(
-        "component", "explode(sequence(0, n - 1)) AS batch", "src", "dst"
+    batches = roots.groupBy("component").agg(F.expr(f"ceil(count(*) / {batch_size}) AS n_batches"))
+
+    def by_batch(rows: DataFrame, batch: str, *columns: str) -> GroupedData:
+        dealt = lookup(rows, {"component": batches}).selectExpr("component", f"{batch} AS batch", *columns)
+        return fan_out(dealt, "component", "batch").groupBy("component", "batch")
+
+    return (
+        by_batch(edges, "explode(sequence(0, n_batches - 1))", "src", "dst")
+        .cogroup(by_batch(roots, "pmod(xxhash64(root), n_batches)", "root"))
+        .applyInArrow(search, schema)
     )
-    dealt = lookup(roots, batches).selectExpr("component", "pmod(xxhash64(root), n) AS batch", "root")
-    copies, dealt = (fan_out(side, "component", "batch").groupBy("component", "batch") for side in (copies, dealt))
-    return copies.cogroup(dealt).applyInArrow(search, schema)
 
 
 def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give ``root, vertex, distance, n_paths`` for all that the roots reach."""
-    return _per_batch(edges, roots, _count_paths, "root long, vertex long, distance int, n_paths double")
+    return _per_batch(edges, roots, _count_paths, "root bigint, vertex bigint, distance int, n_paths double")
 
 
 def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give ``src, dst, credit`` rows that add up to the share of the roots' paths on each edge."""
-    return _per_batch(edges, roots, _credit_edges, "src long, dst long, credit double")
+    return _per_batch(edges, roots, _credit_edges, "src bigint, dst bigint, credit double")

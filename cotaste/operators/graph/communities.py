@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.operators.graph.components import Graph, connected_components
+from cotaste.operators.graph.components import Graph
 from cotaste.operators.graph.edges import degrees
 from cotaste.operators.graph.modularity import CutScores, check_formula
 from cotaste.operators.graph.paths import edge_betweenness
@@ -21,15 +21,20 @@ def rank_edges(scored_edges: DataFrame) -> DataFrame:
     return number_rows(store(rounded), "betweenness DESC, src DESC, dst DESC", "step", start=1)
 
 
+def removal_order(graph: Graph) -> DataFrame:
+    """Give all edges of a graph as ``src, dst, betweenness, component, step``."""
+    return rank_edges(edge_betweenness(graph))
+
+
 def cut_edges(ranked: DataFrame, n_removed: int) -> DataFrame:
     """Give the edges that remain after the first ``n_removed`` steps."""
-    return ranked.where(f"step > {n_removed}").select("src", "dst")
+    return ranked.where(f"step > {n_removed}")
 
 
 def components_after_cut(graph: Graph, ranked: DataFrame, n_removed: int) -> DataFrame:
     """Give ``vertex, community, n_members, degree`` after a cut; every vertex stays."""
     remaining = cut_edges(ranked, n_removed)
-    components = connected_components(remaining, graph.vertices, graph.task_edges)
+    components = graph.components_with(remaining)
     return components.join(degrees(remaining), "vertex", "left").selectExpr(
         "vertex", "component AS community", "n_members", "coalesce(degree, 0) AS degree"
     )
@@ -42,7 +47,7 @@ def detect_communities(graph: Graph, formula: str = "residual", tolerance: float
     is named after its smallest member. At least one edge is always removed.
     """
     check_formula(formula)
-    ranked = rank_edges(edge_betweenness(graph))
+    ranked = removal_order(graph)
     cut = CutScores(graph, ranked).best(formula, tolerance)
     members = components_after_cut(graph, ranked, cut.n_removed).drop("degree")
     return members.withColumns(

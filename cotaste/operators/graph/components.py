@@ -74,35 +74,38 @@ def _contract(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
     return in_order.mapInArrow(contract, "vertex bigint, root bigint, priority bigint")
 
 
-def _labels(edges: DataFrame, n_edges: int, task_edges: int, depth: int = 0) -> DataFrame:
-    """Give ``vertex, label``, where the label is some member of the vertex's component."""
-    if depth and n_edges <= task_edges:
-        return _contract(edges.repartition(1), task_edges, depth).selectExpr("vertex", "root AS label")
-    n_tasks = max(2 * n_edges // task_edges + 1, edges.sparkSession.sparkContext.defaultParallelism)
-    roots = _contract(cluster_by(arcs(edges), "vertex", n_tasks), task_edges, depth)
+def _spread(rows: DataFrame, key: str, n_rows: int, task_edges: int) -> DataFrame:
+    n_tasks = max(n_rows // task_edges + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return cluster_by(rows, key, n_tasks)
+
+
+def _labels(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:
+    """Give ``vertex, label`` from edges that are spread over tasks; a label is any fellow member."""
     # A vertex has one row per share that it occurs in.
     of_vertex = "PARTITION BY vertex ORDER BY priority"
-    roots, counts = store_measured(
-        roots.selectExpr(
-            "vertex",
-            "root",
-            f"first(root) OVER ({of_vertex}) AS leader",
-            f"row_number() OVER ({of_vertex}) AS place",
-        ),
-        "count_if(root != leader) AS n_ties",
+    roots = _contract(edges, task_edges, seed=depth).selectExpr(
+        "vertex",
+        "root",
+        f"first(root) OVER ({of_vertex}) AS leader",
+        f"row_number() OVER ({of_vertex}) AS place",
     )
-    leaders = roots.where("place = 1").select("vertex", "leader")
-    if not counts["n_ties"]:
+    roots, counts = store_measured(roots, "count_if(root != leader) AS n_ties")
+    leaders, n_ties = roots.where("place = 1").select("vertex", "leader"), counts["n_ties"]
+    if not n_ties:
         return leaders.toDF("vertex", "label")
+
     ties = roots.where("root != leader").selectExpr("root AS src", "leader AS dst").distinct()
-    merged = _labels(ties, counts["n_ties"], task_edges, depth + 1).toDF("leader", "label")
-    labelled = lookup(leaders, {"leader": merged}, "left")
+    if n_ties <= task_edges:
+        merged = _contract(ties.repartition(1), task_edges, seed=depth).drop("priority")
+    else:
+        merged = _labels(_spread(arcs(ties), "vertex", 2 * n_ties, task_edges), task_edges, depth + 1)
+    labelled = lookup(leaders, {"leader": merged.toDF("leader", "label")}, "left")
     return store_if_large(labelled.selectExpr("vertex", "coalesce(label, leader) AS label"))
 
 
-def _components(edges: DataFrame, n_edges: int, task_edges: int) -> DataFrame:
-    labels = _labels(edges, n_edges, task_edges)
-    names = labels.groupBy("label").agg(F.expr("min(vertex) component"), F.expr("count(*) n_members"))
+def _components(edges: DataFrame, task_edges: int) -> DataFrame:
+    labels = _labels(edges, task_edges)
+    names = labels.groupBy("label").agg(F.expr("min(vertex) AS component"), F.expr("count(*) AS n_members"))
     return lookup(labels, {"label": names}).drop("label")
 
 
@@ -116,7 +119,8 @@ def connected_components(
     edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").dropna()
     if vertices is not None:
         edges = edges.union(vertices.select("vertex", "vertex"))
-    return _components(*store_counted(edges), task_edges)
+    edges, n_edges = store_counted(edges)
+    return _components(_spread(arcs(edges), "vertex", 2 * n_edges, task_edges), task_edges)
 
 
 @dataclass(frozen=True)
@@ -129,6 +133,7 @@ class Graph:
 
     vertices: DataFrame
     edges: DataFrame
+    n_vertices: int
     n_edges: int
     task_edges: int
 
@@ -136,6 +141,17 @@ class Graph:
     def of(cls, edges: DataFrame, task_edges: int = TASK_EDGES) -> "Graph":
         """Prepare any ``src, dst`` rows; direction, repeats and loops are ignored."""
         edges, n_edges = store_counted(simple_edges(edges))
-        vertices = store(_components(edges, n_edges, task_edges))
-        edges = lookup(edges, {"src": vertices.withColumnRenamed("vertex", "src")})
-        return cls(vertices, store(edges), n_edges, task_edges)
+        by_vertex = _spread(arcs(edges), "vertex", 2 * n_edges, task_edges)
+        vertices, n_vertices = store_counted(_components(by_vertex, task_edges))
+        edges = store(lookup(edges, {"src": vertices.withColumnRenamed("vertex", "src")}))
+        return cls(vertices, edges, n_vertices, n_edges, task_edges)
+
+    def components_with(self, remaining: DataFrame) -> DataFrame:
+        """Give the components that are left if only these of ``edges`` remain; every vertex stays.
+
+        Each old component goes to one task where it fits, so one contraction is usually enough.
+        """
+        loops = self.vertices.select("vertex", "vertex", "component")
+        rows = remaining.select("src", "dst", "component").union(loops)
+        by_component = _spread(rows, "component", self.n_edges + self.n_vertices, self.task_edges)
+        return _components(by_component.drop("component"), self.task_edges)

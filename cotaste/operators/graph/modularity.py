@@ -96,7 +96,7 @@ class CutScores:
         self._strides = sorted(self._changes.groupBy("stride").agg(*map(F.expr, sums + rises)).collect())
         # After the last step every vertex is alone, which anchors all three running totals.
         at_end = {
-            "n_components": graph.vertices.count(),
+            "n_components": graph.n_vertices,
             "residual": 0,
             "standard": -sum(self._per_stride("vertex_squares")),
         }

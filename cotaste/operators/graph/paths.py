@@ -6,6 +6,7 @@ checked to fit one, and with joins otherwise.
 
 from functools import reduce
 from types import ModuleType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,46 +20,61 @@ from cotaste.plans.skew import lookup
 SAMPLED_ROOTS = 512
 
 
-def _roots(graph: Graph, sources: DataFrame | None) -> DataFrame:
+class _Search(NamedTuple):
+    """Some whole components, and the module that searches them."""
+
+    method: ModuleType
+    edges: DataFrame
+    roots: DataFrame
+
+
+def _roots(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
     chosen = graph.vertices
     if sources is not None:
         chosen = store(chosen.join(sources, "vertex", "left_semi"))
     return chosen.withColumnRenamed("vertex", "root")
 
 
-def _by_method(graph: Graph, roots: DataFrame) -> list[tuple[ModuleType, DataFrame, DataFrame]]:
-    """Divide edges and roots between the two ways of searching."""
-    if graph.n_edges > graph.task_edges:
-        sizes = graph.edges.groupBy("component").count()
-        large, n_large = store_counted(sizes.where(f"count > {graph.task_edges}"))
-        if n_large:
-            return [
-                (method, *(store(lookup(rows, {"component": large}, how)) for rows in (graph.edges, roots)))
-                for method, how in ((batched_search, "left_anti"), (frontier_search, "left_semi"))
-            ]
-    return [(batched_search, graph.edges, roots)]
+def _searches(graph: Graph, roots: DataFrame) -> list[_Search]:
+    all_in_tasks = [_Search(batched_search, graph.edges, roots)]
+    if graph.n_edges <= graph.task_edges:
+        return all_in_tasks
+    sizes = graph.edges.groupBy("component").count()
+    large, n_large = store_counted(sizes.where(f"count > {graph.task_edges}"))
+    if not n_large:
+        return all_in_tasks
+
+    def part(method: ModuleType, how: str) -> _Search:
+        chosen = {"component": large}
+        return _Search(method, store(lookup(graph.edges, chosen, how)), store(lookup(roots, chosen, how)))
+
+    return [part(batched_search, "left_anti"), part(frontier_search, "left_semi")]
 
 
 def shortest_path_counts(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
     """Give ``root, vertex, distance, n_paths`` from every vertex, or from those in ``sources``."""
-    parts = _by_method(graph, _roots(graph, sources))
-    return reduce(DataFrame.union, (method.path_counts(edges, roots) for method, edges, roots in parts))
+    searches = _searches(graph, _roots(graph, sources))
+    return reduce(DataFrame.union, (method.path_counts(edges, roots) for method, edges, roots in searches))
 
 
 def _betweenness(graph: Graph, roots: DataFrame) -> DataFrame:
-    credits = graph.edges.selectExpr("src", "dst", "n_members", "0d AS credit")
-    for method, edges, some_roots in _by_method(graph, roots):
-        credits = credits.unionByName(method.edge_credits(edges, some_roots), allowMissingColumns=True)
-    # Every path is found from both of its ends.
-    return credits.groupBy("src", "dst").agg(
-        F.expr("sum(credit) / 2 AS betweenness"), F.expr("max(n_members) AS n_members")
+    credited = graph.edges.selectExpr("*", "0d AS credit")
+    for search in _searches(graph, roots):
+        found = search.method.edge_credits(search.edges, search.roots)
+        credited = credited.unionByName(found, allowMissingColumns=True)
+    return credited.groupBy("src", "dst").agg(
+        # Every path is found from both of its ends.
+        F.expr("sum(credit) / 2 AS betweenness"),
+        F.expr("max(component) AS component"),
+        F.expr("max(n_members) AS n_members"),
     )
 
 
 def edge_betweenness(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
-    """Give ``src, dst, betweenness``: over all vertex pairs, the share of shortest paths on it.
+    """Give ``src, dst, betweenness, component`` for every edge.
 
-    With ``sources``, only the searches from those vertices contribute.
+    Betweenness adds up, over all pairs of vertices, the share of their shortest paths that use the
+    edge. With ``sources``, only the searches from those vertices contribute.
     """
     return _betweenness(graph, _roots(graph, sources)).drop("n_members")
 
@@ -70,7 +86,7 @@ def approximate_betweenness(graph: Graph, n_roots: int = SAMPLED_ROOTS, seed: in
     vertices. In larger ones its standard error is below ``0.5 / sqrt(n_roots)`` of the number of
     vertex pairs, and half of that for a bridge.
     """
-    sample = top_k(_roots(graph, None), ["component"], f"xxhash64({seed}, root), root", n_roots, "draw")
+    sample = top_k(_roots(graph), ["component"], f"xxhash64({seed}, root), root", n_roots, "draw")
     return _betweenness(graph, store(sample)).selectExpr(
         "src", "dst", f"betweenness * greatest(n_members / {n_roots}, 1) AS estimate"
     )

@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from cotaste.operators.graph.components import Graph, connected_components
 from cotaste.plans.ordering import rank_within
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.skew import fan_out, lookup, store_if_large
+from cotaste.plans.skew import fan_out, lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A row of a span takes about this many times the memory of an edge in an array.
+SPAN_ROW_WEIGHT = 4
+
 _INSERTION = ("step", "end_degrees", "u", "u_left", "u_total", "v", "v_left", "v_total")
 _OUTCOME = ("step", "end_degrees", "n_splits", "n_links", "left_a", "total_a", "left_b", "total_b")
 
@@ -85,17 +88,13 @@ def _replay(span: pa.Table) -> pa.Table:
     return pa.table(list(zip(*outcomes, strict=True)), names=_OUTCOME)
 
 
-def _whole_components(graph: Graph, ranked: DataFrame) -> DataFrame:
+def _whole_components(ranked: DataFrame) -> DataFrame:
     """Make one span per component.
 
     A vertex is named after the end of its last edge, negated. That leaves the positive numbers
     free to name a contracted node after the step that completed it.
     """
-    ends = store_if_large(
-        ranked.join(graph.edges, ["src", "dst"]).selectExpr(
-            "component", "step", "posexplode(array(src, dst)) AS (side, vertex)"
-        )
-    )
+    ends = ranked.selectExpr("component", "step", "posexplode(array(src, dst)) AS (side, vertex)")
     vertices = ends.groupBy("vertex").agg(F.expr("-max(2 * step + side) node"), F.expr("count(*) degree"))
     ends = lookup(rank_within(ends, "vertex", "step DESC", "degree_before"), {"vertex": vertices})
     columns = ["0L AS span", "1L AS n_links", "sum(degree_before - 1) AS end_degrees"]
@@ -154,7 +153,7 @@ def _halve_until_they_fit(spans: DataFrame, task_edges: int) -> DataFrame:
     while True:
         spans = store(spans)
         sizes = spans.groupBy(*key).agg(
-            F.expr(f"count(*) > {task_edges} AND count(step) > 1 AS is_large"),
+            F.expr(f"{SPAN_ROW_WEIGHT} * count(*) > {task_edges} AND count(step) > 1 AS is_large"),
             F.expr("(min(step) + max(step)) DIV 2 AS middle"),
         )
         large, n_large = store_counted(sizes.where("is_large").drop("is_large"))
@@ -167,13 +166,15 @@ def _halve_until_they_fit(spans: DataFrame, task_edges: int) -> DataFrame:
 def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
     """For every ``step`` of ``ranked``, give by how much the removal changes five exact sums.
 
-    It raises the number of components by ``splits``. It lowers ``inside``, the edges of the uncut
-    graph that lie within components; ``vertex_squares``, the sum of squared remaining degrees; and
+    ``ranked`` holds all of the graph's edges with their ``component`` and their step, from 1.
+
+    A removal raises the number of components by ``splits``. It lowers ``inside``, the edges of the
+    uncut graph that lie within components; ``vertex_squares``, the sum of squared remaining degrees; and
     ``left_squares`` and ``total_squares``, the sums of the components' squared degree sums in the
     remaining and in the uncut graph.
     """
-    spans = _whole_components(graph, ranked)
-    if graph.n_edges > graph.task_edges:
+    spans = _whole_components(ranked)
+    if SPAN_ROW_WEIGHT * graph.n_edges > graph.task_edges:
         spans = _halve_until_they_fit(spans, graph.task_edges)
     outcomes = (
         fan_out(spans, "component", "span")

@@ -14,7 +14,7 @@ from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_measured
-from cotaste.plans.skew import balanced_join, block_join, lookup
+from cotaste.plans.skew import balanced_join, block_join, lookup, store_if_large
 
 LIGHT_USER_ITEMS = 1024
 
@@ -40,11 +40,8 @@ def _through_light_users(light: DataFrame, club_overlaps: DataFrame | None) -> D
     pairs = encounters.groupBy(*map(F.expr, ends)).agg(F.expr("count(*) AS n_common"))
     if club_overlaps is not None:
         in_clubs = "club_a IS NOT NULL AND club_b IS NOT NULL"
-        completed = (
-            pairs.where(in_clubs)
-            .join(club_overlaps, ["club_a", "club_b"], "left")
-            .withColumn("n_common", F.expr("n_common + coalesce(n_heavy, 0)"))
-        )
+        completed = lookup(store(pairs.where(in_clubs)), {("club_a", "club_b"): club_overlaps}, "left")
+        completed = completed.withColumn("n_common", F.expr("n_common + coalesce(n_heavy, 0)"))
         pairs = pairs.where(f"NOT ({in_clubs})").unionByName(completed.drop("n_heavy"))
     return pairs.selectExpr("item_id_a", "item_id_b", _SIMILARITY).selectExpr(
         "stack(2, item_id_a, item_id_b, item_id_b, item_id_a) AS (item_id, similar_id)", "similarity"
@@ -57,11 +54,9 @@ def _through_heavy_users(items: DataFrame, club_overlaps: DataFrame, length: int
         "club AS club_b", "size AS size_b", "item_id AS similar_id"
     )
     seekers = items.selectExpr("club AS club_a", "size AS size_a", "item_id")
-    offers = (
-        balanced_join(club_overlaps.withColumnRenamed("n_heavy", "n_common"), offered, "club_b")
-        .join(seekers.select("club_a", "size_a").distinct(), "club_a")
-        .selectExpr("club_a", "size_a", "similar_id", _SIMILARITY)
-    )
+    offers = balanced_join(club_overlaps.withColumnRenamed("n_heavy", "n_common"), offered, "club_b")
+    offers = balanced_join(store_if_large(offers), seekers.select("club_a", "size_a").distinct(), "club_a")
+    offers = offers.selectExpr("club_a", "size_a", "similar_id", _SIMILARITY)
     shortlists = store(top_k(offers, ["club_a", "size_a"], _CLOSEST_FIRST, length, "place"))
     return lookup(seekers, {("club_a", "size_a"): shortlists}).select(
         "item_id", "similar_id", "similarity"

@@ -18,12 +18,8 @@ from cotaste.plans.skew import lookup, store_if_large
 DEFAULT_THRESHOLD = 0.5
 
 
-def _raters(ratings: DataFrame) -> DataFrame:
-    return ratings.selectExpr("item_id AS set_id", "user_id AS member")
-
-
 def _audiences(ratings: DataFrame) -> DataFrame:
-    return store(_raters(ratings).distinct())
+    return store(ratings.selectExpr("item_id AS set_id", "user_id AS member").distinct())
 
 
 def _scored(overlaps: DataFrame, measure: Measure) -> DataFrame:
@@ -45,7 +41,7 @@ def minhash_signatures(
     ratings: DataFrame, hashes: Sequence[tuple[int, int]] = LINEAR_HASHES, modulus: int | None = None
 ) -> DataFrame:
     """Give ``item_id, signature`` under linear hashes of the users' gapless numbers."""
-    signatures = minhash.linear_signatures(_raters(ratings), hashes, modulus)
+    signatures = minhash.linear_signatures(_audiences(ratings), hashes, modulus)
     return signatures.selectExpr("set_id AS item_id", "signature")
 
 

@@ -18,6 +18,11 @@ from cotaste.sources.filesystem import OwnFolder, join_path
 
 # A thread's current scope is a local property, which the threads that work for it inherit.
 _SCOPE = "cotaste.scratch.scope"
+_WRITE_OPTIONS = {
+    # Without dictionaries, the file size that decides on a broadcast is near the size in memory.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -70,8 +75,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     path = scratch_path(rows.sparkSession)
-    # Without dictionaries, the file size that decides on a broadcast is near the size in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

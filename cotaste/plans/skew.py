@@ -2,8 +2,10 @@
 
 A side that is small enough is broadcast by Spark, and then no key matters. Otherwise one pass
 with a fixed-size sketch finds the hot keys, and only their rows are salted: each hot key is cut
-into as many pieces as its share of the rows calls for. Salts are hashes of the row, so a retried
-task sends every row to the same place.
+into as many pieces as its share of the rows calls for.
+
+Operators use these helpers wherever a single id is the key. Their joins on a pair of ids spread
+by themselves, and are left to Spark's adaptive skew join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -76,7 +78,8 @@ def pieces_per_key(rows: DataFrame, *keys: Key) -> list[str | None]:
 
 
 def _salt(rows: DataFrame, pieces: str) -> str:
-    return f"int(pmod({_hash(rows.columns)}, {pieces}))"
+    """The input partition parts exact copies of a row; unlike a random salt, a retry repeats it."""
+    return f"int(pmod(xxhash64({_hash(rows.columns)}, spark_partition_id()), {pieces}))"
 
 
 def _split(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
@@ -93,7 +96,7 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner")
     ``how`` is an inner or a left join type. ``rows`` is scanned once more if a table is too large
     to broadcast, so it should be stored or cheap to compute.
     """
-    shuffled = [key for key, table in tables.items() if not is_small(table)]
+    shuffled = [key for key, table in tables.items() if not (is_small(table) or is_small(rows))]
     pieces = dict(zip(shuffled, pieces_per_key(rows, *shuffled), strict=True)) if shuffled else {}
     for key, table in tables.items():
         if pieces.get(key):

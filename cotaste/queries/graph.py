@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.jobs import graph as jobs
 from cotaste.operators.graph import communities, components, edges, paths
+from cotaste.operators.graph.communities import removal_order
 from cotaste.operators.graph.components import Graph
 from cotaste.operators.graph.modularity import DENOMINATORS, CutScores, modularity
 from cotaste.plans.scratch import scratch_path, store
@@ -18,10 +19,6 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of(edges.cooccurrence_graph(rating_log(spark, data_dir)))
 
 
-def _removal_order(graph: Graph) -> DataFrame:
-    return communities.rank_edges(paths.edge_betweenness(graph))
-
-
 def corating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges, each with the number of items that its users share."""
     return jobs.corating_graph(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
@@ -60,14 +57,14 @@ def approximate_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_removal_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All edges in the order in which community detection removes them."""
-    return _removal_order(_graph(spark, data_dir))
+    return removal_order(_graph(spark, data_dir)).drop("component")
 
 
 def components_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that remain when the most central twentieth of the edges is removed."""
     graph = _graph(spark, data_dir)
     n_removed = -(-graph.n_edges // CUT_ONE_EDGE_IN)
-    return communities.components_after_cut(graph, _removal_order(graph), n_removed).drop("n_members")
+    return communities.components_after_cut(graph, removal_order(graph), n_removed).drop("n_members")
 
 
 def modularity_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +74,7 @@ def modularity_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
         f"round({formula}_modularity, {MODULARITY_DECIMALS}) AS {formula}_modularity"
         for formula in DENOMINATORS
     )
-    return CutScores(graph, _removal_order(graph)).by_cut().selectExpr("step", "n_components", *scores)
+    return CutScores(graph, removal_order(graph)).by_cut().selectExpr("step", "n_components", *scores)
 
 
 def detect_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def user_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.user_based_cf(spark, *split_paths(data_dir), scratch_path(spark)).rows
 
 
-def legacy_user_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_based_cf_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based predictions in the legacy arithmetic, to compare with while migrating."""
     return neighbourhood.user_based_cf(*train_and_holdout(spark, data_dir), legacy=True)
 
@@ -63,7 +63,7 @@ def item_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.item_based_cf(spark, *paths, scratch_path(spark)).rows
 
 
-def legacy_item_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_based_cf_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based predictions in the legacy arithmetic, to compare with while migrating."""
     train, holdout = train_and_holdout(spark, data_dir)
     return neighbourhood.item_based_cf(train, holdout, related_items(spark, data_dir), legacy=True)

@@ -97,7 +97,7 @@ FROM means"""
 USER_BASED_CF = f"""WITH {TRAINING_RATINGS}, {_MEANS}, {_USER_SCORES}
 {_predictions("user_scores", "blend")}"""
 
-LEGACY_USER_BASED_CF = f"""WITH {_NON_ZERO_TRAINING_RATINGS}, {_MEANS}, {_RATERS}, chosen AS (
+USER_BASED_CF_AS_WRITTEN = f"""WITH {_NON_ZERO_TRAINING_RATINGS}, {_MEANS}, {_RATERS}, chosen AS (
     SELECT user_id, item_id, weight, count(*) OVER of_pair AS n_candidates,
            arg_max(other_mean, neighbour_id) OVER of_pair AS centre,
            arg_max(rating, neighbour_id) OVER (PARTITION BY user_id, item_id, weight) AS stand_in
@@ -115,7 +115,7 @@ LEGACY_USER_BASED_CF = f"""WITH {_NON_ZERO_TRAINING_RATINGS}, {_MEANS}, {_RATERS
 ITEM_BASED_CF = f"""WITH {TRAINING_RATINGS}, {_MEANS}, {_SUPPLIED_ITEM_SCORES}
 {_predictions("item_scores", "item_first")}"""
 
-LEGACY_ITEM_BASED_CF = f"""WITH {_NON_ZERO_TRAINING_RATINGS}, {_MEANS}, {_SUPPLIED_ITEM_SCORES}
+ITEM_BASED_CF_AS_WRITTEN = f"""WITH {_NON_ZERO_TRAINING_RATINGS}, {_MEANS}, {_SUPPLIED_ITEM_SCORES}
 {_predictions("item_scores", "item_first", in_range="NULL")}"""
 
 ITEM_CF_TOP_K_SCORES = f"""WITH {TRAINING_RATINGS}, {_item_weights("item_pairs")}, scores AS (

@@ -54,7 +54,8 @@ def exact_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real audience overlap of every supplied pair."""
-    return similarity.jaccard_similarity(rating_log(spark, data_dir), related_items(spark, data_dir))
+    paths = table_path(data_dir, "ratings"), table_path(data_dir, "item_pairs")
+    return jobs.score_item_pairs(spark, *paths, scratch_path(spark)).rows
 
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,14 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def first_file_name(self) -> str | None:
-        """Return the name of one data file at or below this location."""
+        """Return the name of one data file at or below this location; hidden ones are no data."""
         for match in self._fs.globStatus(self._path) or []:
+            depth = match.getPath().toString().count("/")
             files = self._fs.listFiles(match.getPath(), True)
             while files.hasNext():
-                name = files.next().getPath().getName()
-                if not name.startswith(("_", ".")):
-                    return name
+                names = files.next().getPath().toString().split("/")
+                if not any(name.startswith(("_", ".")) for name in [*names[depth + 1 :], names[-1]]):
+                    return names[-1]
         return None
 
     def make_folder(self) -> None:

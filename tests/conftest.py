@@ -17,7 +17,10 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from cotaste import cli
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, write_lines, written_text
 
 
@@ -24,6 +25,14 @@ def test_a_batch_job_takes_options_and_prints_its_report(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["pair_recall"] == 1
 
 
+def test_any_ready_made_query_can_be_run(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", {"ratings": [(1, 7, 8, 3.0), (2, 7, 8, None)]})
+    cli.main(["run-query", "distinct_entities", folder, str(tmp_path / "out")])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 1, 1, 2)])
+    with pytest.raises(ValueError, match="Choose from: als_evaluation"):
+        cli.main(["run-query", "unknown", folder, str(tmp_path / "out")])
+
+
 def test_a_stream_job_can_take_what_is_there_and_stop(spark, tmp_path):
     source = write_lines(tmp_path / "ids.txt", ["12", "40", "not an id"])
     options = ["--format", "text", "--once", "--length", "10", "--slide", "5", "--option", "latestFirst=true"]

@@ -9,6 +9,7 @@ from cotaste.jobs import graph as jobs
 from cotaste.operators.graph import batched_search, communities, frontier_search, modularity, paths
 from cotaste.operators.graph.components import TASK_EDGES, Graph, connected_components
 from cotaste.operators.graph.modularity import CutScores
+from cotaste.operators.graph.sweep import SPAN_ROW_WEIGHT
 from cotaste.queries import graph as queries
 from cotaste.queries import graph_sql
 from tests import brute_force
@@ -31,8 +32,8 @@ def clustered_edges(n_clusters, cluster_size, seed=1):
 
 def test_worked_example(frame):
     graph = Graph.of(frame(EDGES, [*EXAMPLE, (4, 2), (4, 4), (None, 1)]))
-    ranked = communities.rank_edges(paths.edge_betweenness(graph))
-    assert_rows(ranked, [(*edge, score, step) for step, (edge, score) in enumerate(EXAMPLE.items(), start=1)])
+    ranked = communities.removal_order(graph)
+    assert_rows(ranked, [(*edge, EXAMPLE[edge], 1, step) for step, edge in enumerate(EXAMPLE, start=1)])
     from_five = paths.shortest_path_counts(graph, frame("vertex bigint", [(5,), (99,)]))
     assert_rows(from_five.where("vertex = 7"), [(5, 7, 2, 2.0)])
 
@@ -54,6 +55,13 @@ def test_components_of_long_paths_a_hub_and_lone_vertices(frame, as_if_large, ta
     assert_rows(sizes, [(-7, 1, 1), (0, 501, 501), (1000, 500, 500), (2000, 501, 501)])
 
 
+def test_a_cut_splits_a_component_that_fits_no_task(frame, as_if_large):
+    graph = Graph.of(frame(EDGES, [(no, no + 1) for no in range(299)]), task_edges=40)
+    parts = graph.components_with(graph.edges.where("dst NOT IN (100, 299)"))
+    sizes = parts.groupBy("component", "n_members").count()
+    assert_rows(sizes, [(0, 100, 100), (100, 199, 199), (299, 1, 1)])
+
+
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 10])
 def test_paths_and_betweenness_are_the_same_by_either_method(frame, monkeypatch, task_edges):
     monkeypatch.setattr(batched_search, "ROOTS_PER_BATCH", 4)
@@ -62,7 +70,8 @@ def test_paths_and_betweenness_are_the_same_by_either_method(frame, monkeypatch,
     graph = Graph.of(frame(EDGES, edges), task_edges)
     expected_paths = [(*ends, *found) for ends, found in brute_force.shortest_paths(edges).items()]
     assert_rows(paths.shortest_path_counts(graph), [(*row[:3], float(row[3])) for row in expected_paths])
-    assert_rows(paths.edge_betweenness(graph), [(*e, score) for e, score in brute_force.betweenness(edges).items()])
+    expected_scores = [(*edge, score) for edge, score in brute_force.betweenness(edges).items()]
+    assert_rows(paths.edge_betweenness(graph).drop("component"), expected_scores)
 
 
 def test_path_counts_may_outgrow_integers(frame):
@@ -82,13 +91,14 @@ def test_sampled_betweenness_is_close_in_large_components_and_exact_in_small_one
         assert part["estimate"].sum() == pytest.approx(part["betweenness"].sum(), rel=0.05)
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 16])
+@pytest.mark.parametrize("task_edges", [TASK_EDGES, 16 * SPAN_ROW_WEIGHT])
 def test_every_cut_is_scored_as_defined_whether_or_not_spans_are_halved(frame, monkeypatch, task_edges):
     monkeypatch.setattr(modularity, "N_STRIDES", 7)
     edges = clustered_edges(4, 6)
     order = random.Random(2).sample(edges, len(edges))
     ranked = frame(f"{EDGES}, step bigint", [(*edge, step) for step, edge in enumerate(order, start=1)])
-    scores = CutScores(Graph.of(ranked, task_edges), ranked)
+    graph = Graph.of(ranked, task_edges)
+    scores = CutScores(graph, ranked.join(graph.edges, ["src", "dst"]))
     expected = brute_force.modularity_by_cut(order)
     assert_rows(scores.by_cut(), [(*row[:2], *map(float, row[2:])) for row in expected])
     for place, formula in enumerate(modularity.DENOMINATORS, start=2):
@@ -111,7 +121,7 @@ def test_approximate_communities_on_the_sample(spark, data_root):
 
 
 def test_jobs_write_their_layouts_from_ratings_or_from_an_edge_table(spark, tmp_path):
-    cells = [(5 * end, 10 * no + copy) for no, edge in enumerate(EXAMPLE) for end in edge for copy in range(7)]
+    cells = [(5 * end, 10 * no + i) for no, edge in enumerate(EXAMPLE) for end in edge for i in range(7)]
     cells += [(user, item) for user in (5, 35) for item in range(900, 906)]
     path = write_lines(tmp_path / "r.csv", ["u,i,r,t", *(f"{user},{item},3,0" for user, item in cells)])
     jobs.corating_graph(spark, path, str(tmp_path / "edges"))

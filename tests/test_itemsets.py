@@ -22,8 +22,9 @@ def pairs_path(tmp_path):
 def test_sets_do_not_depend_on_where_branches_are_finished(frame, max_branch_rows):
     rng = random.Random(1)
     contents = [rng.sample(range(-3, 8), rng.randint(1, 7)) for _ in range(50)] + [range(5)] * 4
-    rows = frame("basket_id int, item bigint", [(no, item) for no, items in enumerate(contents) for item in items])
-    assert_rows(itemsets.frequent_itemsets(rows, 5, max_branch_rows), brute_force.frequent_itemsets(contents, 5))
+    rows = [(no, item) for no, items in enumerate(contents) for item in items]
+    found = itemsets.frequent_itemsets(frame("basket_id int, item bigint", rows), 5, max_branch_rows)
+    assert_rows(found, brute_force.frequent_itemsets(contents, 5))
 
 
 def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
@@ -36,7 +37,8 @@ def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
 def test_report_has_one_line_per_size_even_when_many_tasks_write_it(spark, pairs_path, tmp_path, as_if_large):
     run_job(spark, 1, pairs_path, 2, str(tmp_path / "out"))
     assert len(part_files(tmp_path / "out")) > 1
-    assert written_text(tmp_path / "out") == "('a'),('b'),('c')\n\n('a','b'),('a','c'),('b','c')\n\n('a','b','c')"
+    lines = ["('a'),('b'),('c')", "", "('a','b'),('a','c'),('b','c')", "", "('a','b','c')"]
+    assert written_text(tmp_path / "out") == "\n".join(lines)
 
 
 def test_user_sets_sort_as_text_and_can_be_written_one_per_line(spark, pairs_path, tmp_path):

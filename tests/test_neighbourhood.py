@@ -20,7 +20,8 @@ ALL_PAIRS = list(combinations(range(4), 2))
 def random_ratings(n_users, n_items, stars):
     """Items 0 and 1 are bestsellers."""
     rng = random.Random(1)
-    cells = [(u, i) for u in range(n_users) for i in range(n_items) if rng.random() < (0.7 if i < 2 else 0.15)]
+    shares = [0.7, 0.7] + [0.15] * (n_items - 2)
+    cells = [(u, i) for u in range(n_users) for i in range(n_items) if rng.random() < shares[i]]
     return [(*cell, rng.choice(stars)) for cell in cells]
 
 

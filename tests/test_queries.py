@@ -2,21 +2,20 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from cotaste.queries.catalogue import QUERIES
 from tests.odd_tables import SCHEMAS, odd_tables, write_tables
 from tests.support import assert_matches_sql
 
-AREAS = ("reviews", "ratings", "itemsets", "similarity", "neighbourhood", "graph", "streams")
-
 
 def _queries_with_sql():
-    for area in AREAS:
-        queries, statements = (import_module(f"cotaste.queries.{area}{end}") for end in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if callable(query) and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in QUERIES.items():
+        statements = f"{query.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), query.__name__.upper(), "")):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module")

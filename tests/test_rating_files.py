@@ -85,7 +85,8 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, tmp_path):
     merged = [(1, 1, 2.0, "kept"), (1, 2, 5.0, "updated"), (1, 3, 4.0, "kept"), (2, 2, 2.0, "inserted")]
     output = str(tmp_path / "table")
     assert_rows(jobs.upsert_ratings(spark, log, delivered, output).rows, merged)
-    assert_rows(jobs.upsert_ratings(spark, log, delivered, output).rows, [(*row[:3], "kept") for row in merged])
+    again = jobs.upsert_ratings(spark, log, delivered, output)
+    assert_rows(again.rows, [(*row[:3], "kept") for row in merged])
     assert_rows(jobs.current_ratings_table(spark, output).read(), [row[:3] for row in merged])
 
 

@@ -68,7 +68,8 @@ def test_field_profile_counts_top_level_kinds(frame):
 
 
 def test_product_report_is_one_sorted_file_and_is_never_replaced(spark, tmp_path):
-    path = json_lines(tmp_path / "reviews.json", ("asin", "overall"), [("b", 1), ("a", 5), ("a", 3), ("c", None)])
+    stars = [("b", 1), ("a", 5), ("a", 3), ("c", None)]
+    path = json_lines(tmp_path / "reviews.json", ("asin", "overall"), stars)
     jobs.product_rating_report(spark, path, str(tmp_path / "out"))
     with pytest.raises(FileExistsError):
         jobs.product_rating_report(spark, path, str(tmp_path / "out"))
@@ -100,7 +101,10 @@ def test_loading_twice_leaves_the_same_tables(spark, tmp_path):
         jobs.load_branded_products(spark, path, str(tmp_path / "products"))
     assert_rows(spark.read.parquet(str(tmp_path / "out/reviews")), [(1, "a", None, 4.0, None)])
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert_rows(quarantine.selectExpr("line_id", "left(line, 7)", "status"), [(2, '{"asin"', "no_rating"), (3, "{broken", "malformed")])
+    assert_rows(
+        quarantine.selectExpr("line_id", "left(line, 7)", "status"),
+        [(2, '{"asin"', "no_rating"), (3, "{broken", "malformed")],
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "products")), [(1, "a", "X")])
 
 

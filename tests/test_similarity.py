@@ -59,7 +59,8 @@ def test_overlap_is_exact_whichever_members_are_deferred(frame, rows, threshold)
         patch.setattr(overlap, "RARE_MEMBER_SETS", 2)
         found = overlap.overlap_join(frame("set_id long, member long", rows), overlap.shared_count(threshold))
     expected = brute_force.similar_pairs(brute_force.grouped(rows), lambda a, b: len(a & b), threshold)
-    assert_rows(found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "n_common"), [row[:3] for row in expected])
+    ordered = found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "n_common")
+    assert_rows(ordered, [row[:3] for row in expected])
 
 
 def test_a_user_who_rated_everything_does_not_pair_off_all_items(spark):

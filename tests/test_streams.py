@@ -57,7 +57,6 @@ def fail_once_after_second_batch(monkeypatch):
     ("job", "table", "expected"),
     [
         (jobs.keyword_posts, "posts", sql.KEYWORD_POSTS),
-        (jobs.hashtag_log, "posts", sql.HASHTAG_LOG),
         (jobs.hashtag_counts, "posts", sql.HASHTAG_COUNTS),
         (jobs.top_hashtags, "posts", sql.TRACKED_TOP_HASHTAGS),
         (jobs.event_time_hashtags, "posts", sql.EVENT_TIME_HASHTAGS),
@@ -90,6 +89,35 @@ def test_late_rows_and_a_replayed_batch_change_nothing(spark, odd_folder, tmp_pa
     assert_matches_sql(deliver_and_run(third=rows[:3], empty=rows[:0]), expected, odd_folder)
 
 
+def test_the_hashtag_log_resumes_after_a_batch_that_failed(spark, odd_folder, tmp_path):
+    rows, inbox = pq.read_table(table_path(odd_folder, "posts")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run():
+        return jobs.hashtag_log(spark, Feed(str(inbox), interval=None), str(tmp_path / "out")).finish()
+
+    pq.write_table(rows[:50], inbox / "first.parquet")
+    run()
+    # A delivery that is corrupted on purpose, and then repaired.
+    (inbox / "second.parquet").write_text("this is not a Parquet file")
+    with pytest.raises(StreamingQueryException):
+        run()
+    pq.write_table(rows[50:], inbox / "second.parquet")
+    assert_matches_sql(run(), sql.HASHTAG_LOG, odd_folder)
+
+
+def test_brand_ratings_follow_json_files(spark, tmp_path):
+    products = write_lines(tmp_path / "products.json", ['{"asin": "a", "brand": "X"}'])
+    write_lines(tmp_path / "inbox/1.json", ['{"asin": "a", "overall": 4}', '{"asin": "a", "overall": "1"}'])
+    feed = Feed(str(tmp_path / "inbox"), "json", interval=None)
+    assert_rows(jobs.brand_ratings(spark, feed, products, str(tmp_path / "out")).finish(), [("X", 1, 4.0)])
+
+
+def test_a_source_without_a_path_brings_its_own_timestamps(spark, tmp_path):
+    feed = Feed(None, "rate-micro-batch", {"rowsPerBatch": "20", "startTimestamp": "5000"}, interval=None)
+    assert_rows(jobs.visitor_estimate(spark, feed, str(tmp_path)).finish(), [(4_000_000, 16)])
+
+
 def test_running_totals_continue_from_earlier_periods(spark, frame, tmp_path):
     table = visitors.RunningVisitors(spark, str(tmp_path))
     for batch_id, (hour, user_id) in enumerate([(9, 1), (15, 2), (12, 1), (15, 3)]):
@@ -98,7 +126,8 @@ def test_running_totals_continue_from_earlier_periods(spark, frame, tmp_path):
 
 
 def test_late_and_undated_posts_are_set_aside(spark, odd_folder, tmp_path):
-    jobs.event_time_hashtags(spark, Feed(table_path(odd_folder, "posts"), interval=None), str(tmp_path)).finish()
+    feed = Feed(table_path(odd_folder, "posts"), interval=None)
+    jobs.event_time_hashtags(spark, feed, str(tmp_path)).finish()
     expected = """SELECT post_id, if(posted_at IS NULL, 'undated', 'late') AS reason FROM posts
                   WHERE posted_at IS NULL OR epoch_us(received_at) - epoch_us(posted_at) > 120e6"""
     set_aside = spark.read.parquet(str(tmp_path / "set_aside")).select("post_id", "reason")
@@ -121,7 +150,8 @@ def test_the_state_store_gives_the_batch_result_within_its_watermark(spark, data
     folder, statistic = str(data_root / "sf0.001"), posts.hashtag_counts(Windows())
     stream = feeds.read_text_stream(spark, Feed(table_path(folder, "posts")), feeds.POST_SCHEMA)
     counts = statistic.over_stream(posts.extract_hashtags(stream), watermark="1 hour")
-    feeds.write_stream(counts, "memory", str(tmp_path), None, outputMode="complete", queryName="tags").awaitTermination()
+    query = feeds.write_stream(counts, "memory", str(tmp_path), None, outputMode="complete", queryName="tags")
+    query.awaitTermination()
     assert_matches_sql(spark.table("tags"), sql.HASHTAG_COUNTS, folder)
     stored = posts.extract_hashtags(spark.read.parquet(table_path(folder, "posts")))
     assert_matches_sql(statistic.over_batch(stored), sql.HASHTAG_COUNTS, folder)
@@ -129,7 +159,10 @@ def test_the_state_store_gives_the_batch_result_within_its_watermark(spark, data
 
 @pytest.mark.parametrize(
     ("query", "truth"),
-    [(queries.distinct_visitors, EXACT_DISTINCT_VISITORS), (queries.running_visitors, EXACT_RUNNING_VISITORS)],
+    [
+        (queries.distinct_visitors, EXACT_DISTINCT_VISITORS),
+        (queries.running_visitors, EXACT_RUNNING_VISITORS),
+    ],
     ids=["windows", "running"],
 )
 def test_visitor_estimates_are_within_five_percent(spark, data_root, query, truth):
@@ -156,7 +189,8 @@ def test_length_counts_utf16_units_or_code_points(frame):
 def test_keywords_match_whole_words_in_any_case(frame, max_listed):
     matching = ["WORD word", "x Été", "x Été", "ΟΔΟΣ", "İz", "Key", "a.c"]
     others = ["#word", "word,", "a\tword", "two words", "οδοσ", "iz", "abc", "", None]
-    terms = frame("term string", [(t,) for t in ("Word", "word", "éTÉ", "οδος", "i̇z", "key", "a.c", "two words", "", None)])
+    keywords = ["Word", "word", "éTÉ", "οδος", "i̇z", "key", "a.c", "two words", "", None]
+    terms = frame("term string", [(keyword,) for keyword in keywords])
     feed = frame(POSTS, [(1, NOON, text) for text in matching + others])
     assert_rows(posts.keyword_filter(terms, max_listed)(feed).select("post_text"), [(t,) for t in matching])
     assert posts.keyword_filter(["", None])(feed).count() == feed.count()
