@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 
 from cotaste.jobs import factor_model, graph, itemsets, prediction, ratings, reviews, similarity, streams
-from cotaste.jobs.result import StreamJob
+from cotaste.jobs.result import JobResult, StreamJob
 from cotaste.queries.catalogue import run_query
 from cotaste.session import session_builder
 from cotaste.streaming.feeds import DEFAULT_INTERVAL, Feed
@@ -120,14 +120,17 @@ def _value(parameter: inspect.Parameter, given: argparse.Namespace) -> object:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A batch job then prints its first rows, and its report as a line of JSON."""
-    given = build_parser().parse_args(arguments)
+    """Run one job, then print its first rows and, if it has one, its report as a line of JSON."""
+    parser = build_parser()
+    given = parser.parse_args(arguments)
     job = JOBS[given.job]
-    values = [_value(parameter, given) for parameter in _parameters(job)]
-    result = job(session_builder(f"cotaste {given.job}").getOrCreate(), *values)
+    try:
+        values = [_value(parameter, given) for parameter in _parameters(job)]
+        result = job(session_builder(f"cotaste {given.job}").getOrCreate(), *values)
+    except (ValueError, FileExistsError) as mistake:
+        parser.exit(1, f"cotaste {given.job}: {mistake}\n")
     if isinstance(result, StreamJob):
-        result.query.awaitTermination()
-        return
+        result = JobResult(result.finish())
     result.rows.show()
     if result.report:
         print(json.dumps(result.report))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators.graph import communities, paths
 from cotaste.operators.graph.components import Graph
@@ -22,6 +23,7 @@ def read_graph(spark: SparkSession, path: str, min_common: int = MIN_COMMON_ITEM
     return Graph.of(cooccurrence_graph(read_ratings(spark, path), min_common))
 
 
+@replaces("output")
 def corating_graph(
     spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON_ITEMS
 ) -> JobResult:
@@ -30,6 +32,7 @@ def corating_graph(
     return JobResult(write_table(edges, output))
 
 
+@replaces("output")
 def edge_betweenness(
     spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON_ITEMS
 ) -> JobResult:
@@ -39,6 +42,7 @@ def edge_betweenness(
     return JobResult(scores)
 
 
+@replaces("output")
 def detect_communities(
     spark: SparkSession,
     ratings_path: str,

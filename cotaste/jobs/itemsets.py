@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import baskets, itemsets
 from cotaste.plans.scratch import store
@@ -9,6 +10,7 @@ from cotaste.sources.readers import read_basket_pairs
 from cotaste.sources.writers import write_itemsets
 
 
+@replaces("output")
 def frequent_itemsets(
     spark: SparkSession, case: int, pairs_path: str, support: int, output: str, one_per_line: bool = False
 ) -> JobResult:

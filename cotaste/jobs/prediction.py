@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import neighbourhood
 from cotaste.operators.evaluation import error_report, join_predictions
@@ -35,6 +36,7 @@ def publish_predictions(predictions: DataFrame, holdout: DataFrame, output: str)
     return JobResult(predictions, report)
 
 
+@replaces("output")
 def user_based_cf(
     spark: SparkSession,
     ratings_path: str,
@@ -49,6 +51,7 @@ def user_based_cf(
     return publish_predictions(store(predictions), holdout, output)
 
 
+@replaces("output")
 def item_based_cf(
     spark: SparkSession,
     ratings_path: str,

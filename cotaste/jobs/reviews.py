@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import reviews
 from cotaste.plans.scratch import store
@@ -29,6 +30,7 @@ def product_rating_report(spark: SparkSession, reviews_path: str, output: str) -
     return JobResult(means)
 
 
+@replaces("output")
 def brand_rating_report(
     spark: SparkSession, reviews_path: str, products_path: str, output: str
 ) -> JobResult:

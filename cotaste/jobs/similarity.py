@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import similarity
 from cotaste.operators.evaluation import pair_precision_recall
@@ -22,6 +23,7 @@ def _publish(pairs: DataFrame, output: str, truth_path: str | None) -> JobResult
     return JobResult(pairs, quality.first().asDict())
 
 
+@replaces("output")
 def similar_items_jaccard(
     spark: SparkSession,
     ratings_path: str,
@@ -34,6 +36,7 @@ def similar_items_jaccard(
     return _publish(pairs, output, truth_path)
 
 
+@replaces("output")
 def similar_items_cosine(
     spark: SparkSession,
     ratings_path: str,
@@ -46,12 +49,14 @@ def similar_items_cosine(
     return _publish(pairs, output, truth_path)
 
 
+@replaces("output")
 def score_item_pairs(spark: SparkSession, ratings_path: str, pairs_path: str, output: str) -> JobResult:
     """Write the real audience overlap of every pair in a pair file to a table."""
     inputs = read_ratings(spark, ratings_path), read_item_pairs(spark, pairs_path)
     return JobResult(write_table(similarity.jaccard_similarity(*inputs), output))
 
 
+@replaces("output")
 def exact_similar_items(
     spark: SparkSession, measure: str, ratings_path: str, output: str, threshold: float = DEFAULT_THRESHOLD
 ) -> JobResult:

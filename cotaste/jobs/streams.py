@@ -36,8 +36,8 @@ def _start(
     return StreamJob(query, read)
 
 
-def _publish(events: DataFrame, statistic: WindowStatistic, feed: Feed, output: str) -> StreamJob:
-    table = WindowTable(events.sparkSession, output, statistic)
+def _publish(events: DataFrame, statistic: WindowStatistic, feed: Feed, output: str, echo: bool) -> StreamJob:
+    table = WindowTable(events.sparkSession, output, statistic, echo)
     return _start(events, feed, output, table.update, table.read)
 
 
@@ -69,9 +69,12 @@ def hashtag_log(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
     return StreamJob(query, lambda: read_table(spark, path, uses.schema.toDDL()))
 
 
-def hashtag_counts(spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING) -> StreamJob:
+def hashtag_counts(
+    spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING, echo: bool = False
+) -> StreamJob:
     """Publish every hashtag's count in every window of arrival time."""
-    return _publish(posts.extract_hashtags(_posts(spark, feed)), posts.hashtag_counts(windows), feed, output)
+    uses = posts.extract_hashtags(_posts(spark, feed))
+    return _publish(uses, posts.hashtag_counts(windows), feed, output, echo)
 
 
 def top_hashtags(
@@ -81,10 +84,11 @@ def top_hashtags(
     keywords: Keywords = (),
     k: int = posts.TOP_HASHTAGS,
     windows: Windows = SLIDING,
+    echo: bool = False,
 ) -> StreamJob:
     """Publish each window's most used hashtags, among all posts or those that mention a keyword."""
     matching = posts.keyword_filter(keywords)
-    table = WindowTable(spark, output, posts.top_hashtags(windows, k))
+    table = WindowTable(spark, output, posts.top_hashtags(windows, k), echo)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table.update(posts.extract_hashtags(matching(batch)), batch_id)
@@ -99,13 +103,14 @@ def event_time_hashtags(
     max_delay: int = posts.MAX_DELAY_SECONDS,
     k: int = posts.TOP_HASHTAGS,
     windows: Windows = SLIDING,
+    echo: bool = False,
 ) -> StreamJob:
     """Publish top hashtags by the time of posting, counting each post once.
 
     Posts without a time, or that took over ``max_delay`` seconds, go to the table ``set_aside``.
     """
     first_deliveries = posts.FirstDeliveries(spark, join_path(output, "seen"))
-    table = WindowTable(spark, output, posts.top_hashtags(windows, k))
+    table = WindowTable(spark, output, posts.top_hashtags(windows, k), echo)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         on_time, others = posts.split_late_posts(batch, max_delay)
@@ -116,9 +121,11 @@ def event_time_hashtags(
     return _start(_posts(spark, feed), feed, output, update, table.read)
 
 
-def post_length(spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING) -> StreamJob:
+def post_length(
+    spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING, echo: bool = False
+) -> StreamJob:
     """Publish the number and the mean length of the posts in every window."""
-    return _publish(posts.post_lengths(_posts(spark, feed)), posts.mean_length(windows), feed, output)
+    return _publish(posts.post_lengths(_posts(spark, feed)), posts.mean_length(windows), feed, output, echo)
 
 
 def visitor_ids(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
@@ -139,17 +146,24 @@ def visitor_ids(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
 
 
 def visitor_estimate(
-    spark: SparkSession, feed: Feed, output: str, hashed: bool = False, windows: Windows = TUMBLING
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    hashed: bool = False,
+    windows: Windows = TUMBLING,
+    echo: bool = False,
 ) -> StreamJob:
     """Publish the Flajolet-Martin estimate of the different visitors in every window."""
     statistic = visitors.fm_distinct_estimate(windows, hashed)
-    return _publish(visitors.visits(_visitor_lines(spark, feed)), statistic, feed, output)
+    return _publish(visitors.visits(_visitor_lines(spark, feed)), statistic, feed, output, echo)
 
 
-def distinct_visitors(spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING) -> StreamJob:
+def distinct_visitors(
+    spark: SparkSession, feed: Feed, output: str, windows: Windows = SLIDING, echo: bool = False
+) -> StreamJob:
     """Publish a close estimate of the different visitors in every window."""
     statistic = visitors.distinct_visitors(windows)
-    return _publish(visitors.visits(_visitor_lines(spark, feed)), statistic, feed, output)
+    return _publish(visitors.visits(_visitor_lines(spark, feed)), statistic, feed, output, echo)
 
 
 def running_visitors(spark: SparkSession, feed: Feed, output: str) -> StreamJob:

@@ -24,57 +24,78 @@ from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A branch is finished in one task if it has at most this many rows and frequent partners.
-MAX_BRANCH_ROWS = 100_000
+# A branch is finished in one task if it has at most this many partners and different baskets.
 MAX_BRANCH_PARTNERS = 32
+MAX_BRANCH_BASKETS = 50_000
 SETS_PER_BATCH = 10_000
 
 
-def _grow(prefix: list, partners: list[tuple], min_support: int) -> Iterator[dict]:
-    """Yield the frequent sets of ``prefix`` and two or more ``(item, bitset of baskets)``."""
-    for place, (item, baskets) in enumerate(partners):
-        together = [(other, baskets & others) for other, others in partners[place + 1 :]]
-        frequent = [(other, both) for other, both in together if both.bit_count() >= min_support]
-        for other, both in frequent:
-            yield {"items": [*prefix, item, other], "support": both.bit_count()}
-        yield from _grow([*prefix, item], frequent, min_support)
+class _Branch:
+    """The different baskets of a branch as bit positions, each standing for ``n`` equal baskets."""
 
+    def __init__(self, baskets: list[dict]):
+        self.holders, self._with_count = defaultdict(int), defaultdict(int)
+        for position, basket in enumerate(baskets):
+            for item in basket["items"]:
+                self.holders[item] |= 1 << position
+            for power in range(basket["n"].bit_length()):
+                self._with_count[power] |= (basket["n"] >> power & 1) << position
 
-def _mine_branches(branches: pa.RecordBatch, min_support: int) -> Iterator[dict]:
+    def support(self, holders: int) -> int:
+        """Add up the counts of some baskets, one binary digit at a time."""
+        return sum((holders & digit).bit_count() << power for power, digit in self._with_count.items())
+
+    def grow(self, prefix: list, partners: list[tuple], min_support: int) -> Iterator[dict]:
+        """Yield the frequent sets of ``prefix`` and two or more of the ``(item, holders)``."""
+        for place, (item, holders) in enumerate(partners):
+            frequent = []
+            for other, others in partners[place + 1 :]:
+                if (support := self.support(holders & others)) >= min_support:
+                    frequent.append((other, holders & others))
+                    yield {"items": [*prefix, item, other], "support": support}
+            yield from self.grow([*prefix, item], frequent, min_support)
+
+
+def _mine(branches: pa.RecordBatch, min_support: int) -> Iterator[dict]:
     for prefix, baskets in zip(branches["prefix"], branches["baskets"], strict=True):
-        bitsets = defaultdict(int)
-        for number, basket in enumerate(baskets.as_py()):
-            for item in basket:
-                bitsets[item] |= 1 << number
-        yield from _grow(prefix.as_py(), list(bitsets.items()), min_support)
+        branch = _Branch(baskets.as_py())
+        yield from branch.grow(prefix.as_py(), list(branch.holders.items()), min_support)
 
 
 def _finish_branches(rows: DataFrame, min_support: int) -> DataFrame:
-    """Mine small branches, given as ``prefix, member, partner`` rows, to their ends."""
+    """Mine small branches, given as ``prefix, member, partner`` rows, to their ends.
+
+    Baskets that hold the same partners are merged first, which makes even a bestseller's branch small.
+    """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             schema = pa.schema({"items": batch["prefix"].type, "support": pa.int64()})
-            sets = _mine_branches(batch, min_support)
+            sets = _mine(batch, min_support)
             while chunk := list(islice(sets, SETS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    item_type = rows.schema["partner"].dataType.simpleString()
+    different_baskets = (
+        rows.groupBy("prefix", "member")
+        .agg(F.expr("sort_array(collect_list(partner)) AS items"))
+        .where("size(items) > 1")
+        .groupBy("prefix", "items")
+        .agg(F.expr("count(*) AS n"))
+    )
     return (
-        fan_out(rows, "prefix")
-        .groupBy("prefix", "member")
-        .agg(F.expr("collect_list(partner) AS basket"))
-        .where("size(basket) > 1")
+        fan_out(different_baskets, "prefix")
         .groupBy("prefix")
-        .agg(F.expr("collect_list(basket) AS baskets"))
-        .where(f"size(baskets) >= {min_support}")
-        .mapInArrow(mine, f"items array<{item_type}>, support bigint")
+        .agg(F.expr("collect_list(struct(items, n)) AS baskets"), F.expr("sum(n) AS n"))
+        .where(f"n >= {min_support}")
+        .mapInArrow(mine, f"items {rows.schema['prefix'].dataType.simpleString()}, support bigint")
     )
 
 
-def _larger_sets(baskets: DataFrame, min_support: int, max_branch_rows: int) -> Iterator[DataFrame]:
+def _larger_sets(baskets: DataFrame, min_support: int, max_branch_baskets: int) -> Iterator[DataFrame]:
+    # The overlap join names its sets by a bare item at first, and by an array of items further down.
     members, as_array = baskets.selectExpr("item AS set_id", "basket_id AS member"), "array({})"
-    is_small = f"count(*) <= {MAX_BRANCH_PARTNERS} AND sum(n_common) <= {max_branch_rows}"
+    most_baskets = "least(sum(n_common) / 2, pow(2, count(*)))"
+    is_small = f"count(*) <= {MAX_BRANCH_PARTNERS} AND {most_baskets} <= {max_branch_baskets}"
     while True:
         pairs = store(
             overlap_join(members, shared_count(min_support)).selectExpr(
@@ -85,7 +106,7 @@ def _larger_sets(baskets: DataFrame, min_support: int, max_branch_rows: int) ->
         )
         yield pairs.selectExpr("array_append(prefix, partner) AS items", "n_common AS support")
 
-        branches = pairs.groupBy("id_a").agg(F.expr("count(*) n"), F.expr(f"{is_small} AS is_small"))
+        branches = pairs.groupBy("id_a").agg(F.expr("count(*) AS n"), F.expr(f"{is_small} AS is_small"))
         pairs, counts = store_measured(
             lookup(pairs, {"id_a": branches.where("n > 1")}),
             "count_if(is_small) AS small",
@@ -104,15 +125,15 @@ def _larger_sets(baskets: DataFrame, min_support: int, max_branch_rows: int) ->
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: int, max_branch_rows: int = MAX_BRANCH_ROWS
+    baskets: DataFrame, min_support: int, max_branch_baskets: int = MAX_BRANCH_BASKETS
 ) -> DataFrame:
     """Give sorted ``items`` and ``support`` of all sets found in at least ``min_support`` baskets.
 
-    ``baskets`` is read several times and should be stored. ``max_branch_rows`` changes the work,
+    ``baskets`` is read several times and should be stored. ``max_branch_baskets`` changes the work,
     never the result.
     """
     singles = frequent_items(baskets, min_support).selectExpr("array(item) AS items", "support")
-    found = reduce(DataFrame.union, _larger_sets(baskets, min_support, max_branch_rows), singles)
+    found = reduce(DataFrame.union, _larger_sets(baskets, min_support, max_branch_baskets), singles)
     return found.selectExpr("sort_array(items) AS items", "support")
 
 

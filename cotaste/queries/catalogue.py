@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.queries import (
     factor_model,
@@ -27,6 +28,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+@replaces("output")
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResult:
     """Run any ready-made query over a folder of tables, and write its result to a table."""
     if name not in QUERIES:

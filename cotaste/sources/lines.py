@@ -1,5 +1,9 @@
 """Raw lines, from text files or from a Parquet table that holds them unparsed."""
 
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +25,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def _split_offsets(text: DataFrame) -> DataFrame:
+    """Give every input split its ``file_name``, and the ``shift`` from its places to line numbers.
+
+    One row per split is collected, which is no more than Spark itself holds to plan the scan.
+    """
+    sizes = text.groupBy("path", "split", "name").agg(F.expr("max(place) AS last"), F.expr("count(*) AS n"))
+    splits = sizes.toArrow().sort_by([("path", "ascending"), ("split", "ascending")])
+    files = list(zip(splits["name"].to_pylist(), splits["path"].to_pylist(), strict=True))
+    namesakes = Counter(name for name, _ in set(files))
+    names = pa.array([name if namesakes[name] == 1 else f"{name} ({path})" for name, path in files], "string")
+    shifts = pc.subtract(pc.cumulative_sum(splits["n"]), splits["last"])
+    offsets = {"path": splits["path"], "split": splits["split"], "file_name": names, "shift": shifts}
+    return text.sparkSession.createDataFrame(pa.table(offsets))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``line_id, file_name, line``; a table of lines is returned as it is.
 
-    Text lines are numbered from 1 through all files in the order of their paths. Large files are
-    still read in parallel splits, and only the line count of each split is added up centrally.
-    Where two files have the same name, ``file_name`` is followed by the path.
+    Text lines are numbered from 1 through all files in the order of their paths, while large files
+    are still read in parallel. Where two files have the same name, it is followed by the path.
     """
     if holds_parquet(spark, path):
         return spark.read.parquet(path)
@@ -39,17 +57,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line",
         )
     )
-    splits = (
-        text.groupBy("path", "name", "split")
-        .agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS n"))
-        .selectExpr(
-            "path",
-            "split",
-            "sum(n) OVER (ORDER BY path, split) - last_place AS shift",
-            """if(min(path) OVER (PARTITION BY name) = max(path) OVER (PARTITION BY name),
-                  name, concat(name, ' (', path, ')')) AS file_name""",
-        )
-    )
-    return text.join(splits, ["path", "split"]).selectExpr(
-        "place + shift AS line_id", "file_name", "line"
-    )
+    placed = text.join(_split_offsets(text), ["path", "split"])
+    return placed.selectExpr("place + shift AS line_id", "file_name", "line")

@@ -7,7 +7,7 @@ library, which it knows by a mark, and refuses any other folder that holds data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.functions.text import itemset_label
@@ -19,13 +19,17 @@ OUTPUT_MARK = "_COTASTE_OUTPUT"
 _UNFINISHED_WRITE = "_temporary"
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if writing to the path would replace anything but an earlier output."""
+    signs = (Location(spark, join_path(path, name)) for name in (OUTPUT_MARK, _UNFINISHED_WRITE))
+    if Location(spark, path).first_file_name() and not any(sign.exists() for sign in signs):
+        raise FileExistsError(f"The output path {path!r} holds data that no job of this library wrote.")
+
+
 def _save(rows: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
-    spark = rows.sparkSession
-    mark, unfinished = (Location(spark, join_path(path, name)) for name in (OUTPUT_MARK, _UNFINISHED_WRITE))
-    if Location(spark, path).first_file_name() and not (mark.exists() or unfinished.exists()):
-        raise FileExistsError(f"{path} holds data that no job of this library wrote.")
+    require_replaceable(rows.sparkSession, path)
     rows.write.save(path, file_format, mode="overwrite", **options)
-    mark.touch()
+    Location(rows.sparkSession, join_path(path, OUTPUT_MARK)).touch()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

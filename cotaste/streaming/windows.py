@@ -99,11 +99,13 @@ class WindowTable:
     """A statistic's current value for every window, kept as the Parquet table ``folder/windows``.
 
     The state is a log of pane summaries on shared storage, not in memory. So it needs no watermark:
-    however late an event comes, its windows are computed again and replaced.
+    however late an event comes, its windows are computed again and replaced. With ``echo``, every
+    batch also prints the window that ends with its newest events.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic):
+    def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic, echo: bool = False):
         self._spark = spark
+        self._echo = echo
         self._statistic = statistic
         self._panes = PeriodTable(spark, join_path(folder, "panes"), statistic.windows.period)
         self._windows = PeriodTable(spark, join_path(folder, "windows"), statistic.windows.period)
@@ -119,6 +121,14 @@ class WindowTable:
         needed = {*stale, *(period + windows.period for period in stale)}
         fresh = self._statistic.from_panes(self._panes.read(needed, panes.schema), stale)
         self._windows.replace(fresh, "unix_seconds(window_start)")
+        if self._echo:
+            self._show_newest(stale)
+
+    def _show_newest(self, periods: list[int]) -> None:
+        windows = self._statistic.windows
+        published = self._windows.read(periods, self._statistic.schema).drop("period")
+        start = published.selectExpr(f"max(window_start) - INTERVAL {windows.length - windows.slide} SECONDS")
+        published.where(F.col("window_start") == start.scalar()).sort(published.columns).show(truncate=False)
 
     def read(self) -> DataFrame:
         """Return all windows as published so far, including those that are still open."""

@@ -29,12 +29,24 @@ def test_any_ready_made_query_can_be_run(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", {"ratings": [(1, 7, 8, 3.0), (2, 7, 8, None)]})
     cli.main(["run-query", "distinct_entities", folder, str(tmp_path / "out")])
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 1, 1, 2)])
-    with pytest.raises(ValueError, match="Choose from: als_evaluation"):
-        cli.main(["run-query", "unknown", folder, str(tmp_path / "out")])
 
 
-def test_a_stream_job_can_take_what_is_there_and_stop(spark, tmp_path):
+@pytest.mark.usefixtures("spark")
+def test_mistakes_end_the_run_with_a_message(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run-query", "unknown", str(tmp_path), str(tmp_path / "out")])
+    assert "Choose from: als_evaluation" in capsys.readouterr().err
+
+    notes = write_lines(tmp_path / "notes.txt", ["keep me"])
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["edge-betweenness", str(tmp_path / "never read"), notes])
+    assert "holds data that no job of this library wrote" in capsys.readouterr().err
+
+
+def test_a_stream_job_can_take_what_is_there_and_stop(spark, tmp_path, capsys):
     source = write_lines(tmp_path / "ids.txt", ["12", "40", "not an id"])
     options = ["--format", "text", "--once", "--length", "10", "--slide", "5", "--option", "latestFirst=true"]
-    cli.main(["stream-visitor-estimate", source, str(tmp_path / "out"), *options])
+    cli.main(["stream-visitor-estimate", source, str(tmp_path / "out"), "--echo", *options])
+    echoed, _ = capsys.readouterr().out.split("window_start")[1:]
+    assert echoed.count("|8 ") == 1
     assert_rows(spark.read.parquet(str(tmp_path / "out/windows")).select("estimate"), [(8,), (8,)])

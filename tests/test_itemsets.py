@@ -18,12 +18,12 @@ def pairs_path(tmp_path):
     return write_lines(tmp_path / "pairs.csv", ["user,item", *lines])
 
 
-@pytest.mark.parametrize("max_branch_rows", [0, 60, 10_000])
-def test_sets_do_not_depend_on_where_branches_are_finished(frame, max_branch_rows):
+@pytest.mark.parametrize("max_branch_baskets", [0, 60, 10_000])
+def test_sets_do_not_depend_on_where_branches_are_finished(frame, max_branch_baskets):
     rng = random.Random(1)
     contents = [rng.sample(range(-3, 8), rng.randint(1, 7)) for _ in range(50)] + [range(5)] * 4
     rows = [(no, item) for no, items in enumerate(contents) for item in items]
-    found = itemsets.frequent_itemsets(frame("basket_id int, item bigint", rows), 5, max_branch_rows)
+    found = itemsets.frequent_itemsets(frame("basket_id int, item bigint", rows), 5, max_branch_baskets)
     assert_rows(found, brute_force.frequent_itemsets(contents, 5))
 
 
@@ -34,6 +34,12 @@ def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
     assert_rows(found.selectExpr("size(items) AS n").groupBy("n").count(), [(1, 100_000), (2, 50_000)])
 
 
+def test_equal_baskets_are_mined_once(spark):
+    """One row per set and basket would make half a billion rows."""
+    copies = spark.range(120_000).selectExpr("id AS basket_id", "explode(sequence(1, 12)) AS item")
+    assert_rows(itemsets.frequent_itemsets(copies, 10).groupBy("support").count(), [(120_000, 2**12 - 1)])
+
+
 def test_report_has_one_line_per_size_even_when_many_tasks_write_it(spark, pairs_path, tmp_path, as_if_large):
     run_job(spark, 1, pairs_path, 2, str(tmp_path / "out"))
     assert len(part_files(tmp_path / "out")) > 1

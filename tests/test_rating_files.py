@@ -24,6 +24,10 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, configu
     assert_rows(lines.select("line_id", "line"), [(no, str(no)) for no in range(1, 503)])
 
 
+def test_an_empty_file_has_no_ratings(spark, tmp_path):
+    assert_rows(readers.read_ratings(spark, write_lines(tmp_path / "empty.csv", [])), [])
+
+
 def test_files_of_the_same_name_each_have_their_own_header(spark, tmp_path):
     write_lines(tmp_path / "monday/pairs.csv", ["who,what", "u,1"])
     write_lines(tmp_path / "tuesday/pairs.csv", ["who,what", '"v", 02,x', "who,what", ",3", "w"])
