@@ -31,7 +31,7 @@ def load_rating_files(spark: SparkSession, files_path: str, output: str) -> JobR
     lines = store(_classified(spark, files_path).selectExpr("* EXCEPT (line)", bad_text))
     for kind in rating_files.FIELD_COUNTS:
         write_table(rating_files.good_rows(lines, kind), join_path(output, kind))
-    bad = lines.where(rating_files.IS_BAD).selectExpr("line_id", "file_name", "line", "status reason")
+    bad = lines.where(rating_files.IS_BAD).selectExpr("line_id", "file_name", "line", "status AS reason")
     write_table(bad, join_path(output, "quarantine"))
     return JobResult(lines.where("status = 'good'").select("line_id", "kind", *ratings.PAIR, "rating"))
 

@@ -177,8 +177,13 @@ def brand_ratings(spark: SparkSession, feed: Feed, products_path: str, output: s
     table = BrandRatings(spark, output, read_products(spark, products_path))
     # JSON files are taken as plain lines, so that the same strict rules apply as in a batch.
     lines = replace(feed, format="text") if feed.format == "json" else feed
-    reviews = parse_reviews(feeds.read_text_stream(spark, lines, feeds.LINE_SCHEMA))
-    return _start(reviews.select("asin", "overall"), feed, output, table.update, table.read)
+    return _start(
+        feeds.read_text_stream(spark, lines, feeds.LINE_SCHEMA),
+        feed,
+        output,
+        update=lambda batch, batch_id: table.update(parse_reviews(batch), batch_id),
+        read=table.read,
+    )
 
 
 def item_means(spark: SparkSession, feed: Feed, output: str) -> StreamJob:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cotaste.functions.bitmaps import bitmap_of, may_contain
 from cotaste.plans.ordering import comma_lists
 from cotaste.plans.scratch import store
-from cotaste.plans.skew import balanced_join, lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import balanced_join, lookup
 
 # For each case, the column that names a basket and the column that fills it.
 BASKET_CASES = {1: ("user_id", "item_id"), 2: ("item_id", "user_id")}

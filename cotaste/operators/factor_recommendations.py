@@ -18,7 +18,8 @@ from cotaste.operators.factorization import FactorModel
 from cotaste.operators.ratings import PAIR
 from cotaste.plans.ordering import number_rows, top_k
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.skew import fan_out, lookup
+from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,20 +38,27 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
+def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Remove each row's ``k`` highest scores, ties from the left, and return their places and values."""
+    rows = np.arange(len(scores))
+    places, values = np.empty((len(scores), k), np.int64), np.empty((len(scores), k))
+    for rank in range(k):
+        places[:, rank] = scores.argmax(axis=1)
+        values[:, rank] = scores[rows, places[:, rank]]
+        scores[rows, places[:, rank]] = -np.inf
+    return places, values
+
+
 def _best_unrated(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Pick up to ``k`` of a bounded set of items per user, skipping those in column ``rated``."""
     items = items.sort_by("item_id")
-    item_ids, item_vectors = items["item_id"].to_numpy(), _matrix(items["item_factors"]).T
+    item_ids, item_vectors = items["item_id"].to_numpy(), _matrix(items["item_factors"])
     picks = []
-    for batch in users.to_batches(USERS_PER_PRODUCT) if len(users) else []:
-        scores = _matrix(batch["user_factors"]) @ item_vectors
+    for batch in filter(len, users.to_batches(USERS_PER_PRODUCT)):
+        scores = _matrix(batch["user_factors"]) @ item_vectors.T
         rated_places = np.searchsorted(item_ids, pc.list_flatten(batch["rated"]))
         scores[pc.list_parent_indices(batch["rated"]), rated_places] = -np.inf
-        rows = np.arange(len(batch))
-        places, best = np.empty((len(batch), k), np.int64), np.empty((len(batch), k))
-        for rank in range(k):
-            places[:, rank] = place = scores.argmax(axis=1)
-            best[:, rank], scores[rows, place] = scores[rows, place], -np.inf
+        places, best = _take_best(scores, k)
         row, rank = np.nonzero(best > -np.inf)
         columns = [batch["user_id"].take(row), rank + 1, item_ids[places[row, rank]], best[row, rank]]
         picks.append(pa.record_batch(columns, schema=_ARROW_PICKS))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cotaste.plans.skew import fan_out, lookup
+from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)

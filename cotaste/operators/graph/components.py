@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.graph.edges import arcs, simple_edges
 from cotaste.plans.scratch import store, store_counted, store_measured
-from cotaste.plans.skew import cluster_by, lookup, store_if_large
+from cotaste.plans.sizing import core_count, store_if_large
+from cotaste.plans.skew import cluster_by, lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,8 +76,7 @@ def _contract(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
 
 
 def _spread(rows: DataFrame, key: str, n_rows: int, task_edges: int) -> DataFrame:
-    n_tasks = max(n_rows // task_edges + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    return cluster_by(rows, key, n_tasks)
+    return cluster_by(rows, key, n_tasks=max(n_rows // task_edges + 1, core_count(rows)))
 
 
 def _labels(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:

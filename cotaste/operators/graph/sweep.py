@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from cotaste.operators.graph.components import Graph, connected_components
 from cotaste.plans.ordering import rank_within
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.skew import fan_out, lookup
+from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -95,7 +96,9 @@ def _whole_components(ranked: DataFrame) -> DataFrame:
     free to name a contracted node after the step that completed it.
     """
     ends = ranked.selectExpr("component", "step", "posexplode(array(src, dst)) AS (side, vertex)")
-    vertices = ends.groupBy("vertex").agg(F.expr("-max(2 * step + side) node"), F.expr("count(*) degree"))
+    vertices = ends.groupBy("vertex").agg(
+        F.expr("-max(2 * step + side) AS node"), F.expr("count(*) AS degree")
+    )
     ends = lookup(rank_within(ends, "vertex", "step DESC", "degree_before"), {"vertex": vertices})
     columns = ["0L AS span", "1L AS n_links", "sum(degree_before - 1) AS end_degrees"]
     for side, end in enumerate("uv"):

@@ -13,7 +13,9 @@ from cotaste.functions.numeric import rounded
 from cotaste.operators.pearson import pearson_items
 from cotaste.plans.ordering import rank_within, top_k
 from cotaste.plans.scratch import store
-from cotaste.plans.skew import balanced_join, lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import balanced_join, lookup
+from cotaste.plans.tasks import side_by_side
 
 # A hub accounts for more than this share of all (rating, link) combinations: under 50 can exist.
 HUB_SHARE = 0.02
@@ -39,31 +41,50 @@ def _votes(ratings: DataFrame, links: DataFrame, voter: str) -> DataFrame:
 
 def _own_votes(ratings: DataFrame, links: DataFrame) -> DataFrame:
     """Add up each user's votes per candidate; every item they rated appears too, as ``is_rated``."""
+    rated = ratings.selectExpr("user_id", "item_id AS candidate")
     return (
         _votes(ratings, links, "user_id")
-        .unionByName(ratings.selectExpr("user_id", "item_id AS candidate"), allowMissingColumns=True)
+        .unionByName(rated, allowMissingColumns=True)
         .groupBy("user_id", "candidate")
-        .agg(F.expr("sum(vote) vote"), F.expr("sum(mass) mass"), F.expr("any(vote IS NULL) is_rated"))
+        .agg(
+            F.expr("sum(vote) AS vote"),
+            F.expr("sum(mass) AS mass"),
+            F.expr("any(vote IS NULL) AS is_rated"),
+        )
     )
 
 
-def _scores_with_hubs(ratings: DataFrame, links: DataFrame, hubs: list, k: int) -> DataFrame:
-    is_hub = F.col("item_id").isin(hubs)
+def _tastes(hub_ratings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return every user's ``taste``, and the votes of every taste per candidate."""
     tastes = store(
-        ratings.where(is_hub)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(item_id, rating))) AS hub_ratings"))
-        .selectExpr("*", "string(hub_ratings) AS taste")
+        hub_ratings.groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(item_id, rating))) AS ratings"))
+        .selectExpr("*", "string(ratings) AS taste")
+    )
+    votes = _votes(tastes.selectExpr("taste", "inline(ratings)").distinct(), links, "taste")
+    totals = votes.groupBy("taste", "candidate").agg(F.expr("sum(vote) AS vote"), F.expr("sum(mass) AS mass"))
+    return tastes.select("user_id", "taste"), store(totals)
+
+
+def _from_rankings(tastes: DataFrame, hub_votes: DataFrame, skipped: DataFrame, k: int) -> DataFrame:
+    """Give each user the best ``k`` candidates of their taste, apart from their ``skipped`` ones."""
+    ranking = rank_within(hub_votes.selectExpr("taste", "candidate", _SCORE), "taste", _BEST_FIRST, "place")
+    places = tastes.join(skipped.groupBy("user_id").count(), "user_id", "left").selectExpr(
+        "user_id", "taste", f"explode(sequence(1L, {k} + coalesce(count, 0))) AS place"
     )
-    hub_votes = store(
-        _votes(tastes.selectExpr("taste", "inline(hub_ratings)").distinct(), links, "taste")
-        .groupBy("taste", "candidate")
-        .agg(F.expr("sum(vote) AS vote"), F.expr("sum(mass) AS mass"))
+    offered = lookup(places, {("taste", "place"): store_if_large(ranking)})
+    return offered.join(skipped, ["user_id", "candidate"], "left_anti").drop("taste", "place")
+
+
+def _scores_with_hubs(ratings: DataFrame, links: DataFrame, hubs: list, k: int) -> DataFrame:
+    is_hub = F.col("item_id").isin(hubs)
+    (tastes, hub_votes), own_votes = side_by_side(
+        ratings.sparkSession,
+        lambda: _tastes(ratings.where(is_hub), links),
+        lambda: store_if_large(_own_votes(ratings, links.where(~is_hub))),
     )
-    tastes = tastes.select("user_id", "taste")
-    own = store(
-        _own_votes(ratings, links.where(~is_hub))
-        .join(tastes, "user_id", "left")
+    combined = store(
+        lookup(own_votes, {"user_id": tastes}, "left")
         .join(hub_votes.toDF("taste", "candidate", "hub_vote", "hub_mass"), ["taste", "candidate"], "left")
         .selectExpr(
             "user_id",
@@ -74,17 +95,8 @@ def _scores_with_hubs(ratings: DataFrame, links: DataFrame, hubs: list, k: int)
             "hub_mass IS NOT NULL AS is_ranked",
         )
     )
-    skipped = own.where("is_ranked").select("user_id", "candidate")
-    places = tastes.join(skipped.groupBy("user_id").count(), "user_id", "left").selectExpr(
-        "user_id", "taste", f"explode(sequence(1L, {k} + coalesce(count, 0))) AS place"
-    )
-    ranking = rank_within(hub_votes.selectExpr("taste", "candidate", _SCORE), "taste", _BEST_FIRST, "place")
-    from_ranking = (
-        lookup(places, {("taste", "place"): store_if_large(ranking)})
-        .join(skipped, ["user_id", "candidate"], "left_anti")
-        .select("user_id", "candidate", "score")
-    )
-    return own.where("NOT is_rated").selectExpr("user_id", "candidate", _SCORE).union(from_ranking)
+    individual = combined.where("NOT is_rated").selectExpr("user_id", "candidate", _SCORE)
+    return individual.unionByName(_from_rankings(tastes, hub_votes, combined.where("is_ranked"), k))
 
 
 def item_cf_recommendations(ratings: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:

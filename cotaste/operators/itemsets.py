@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cotaste.operators.baskets import basket_count, frequent_items
 from cotaste.operators.overlap import members_in_both, overlap_join, shared_count
 from cotaste.plans.scratch import store, store_counted, store_measured
-from cotaste.plans.skew import BLOCK_ROWS, fan_out, lookup
+from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import BLOCK_ROWS, lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -158,8 +159,7 @@ def extend_itemsets(frequent: DataFrame) -> DataFrame:
     )
     visits = sets.selectExpr("items", f"explode(sequence(0L, {n_blocks - 1})) AS block")
     return (
-        fan_out(visits, "items", "block")
-        .join(blocks, "block")
+        lookup(fan_out(visits, "items", "block"), {"block": blocks})
         .selectExpr("items", "explode(array_except(additions, items)) AS item")
         .selectExpr("sort_array(array_append(items, item)) AS items")
         .groupBy("items")

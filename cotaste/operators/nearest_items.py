@@ -14,7 +14,8 @@ from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_measured
-from cotaste.plans.skew import balanced_join, block_join, lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import balanced_join, block_join, lookup
 
 LIGHT_USER_ITEMS = 1024
 

@@ -7,6 +7,8 @@ The ``legacy`` switches reproduce an older, less accurate arithmetic, so that a
 can match its existing predictions first and change the formula second.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,17 @@ from cotaste.functions.numeric import rounded
 from cotaste.operators.overlap import intersect_lists
 from cotaste.operators.pearson import pearson_items, pearson_with_raters
 from cotaste.operators.predictions import bound_ratings, fill_fallback, mean_blend
-from cotaste.operators.ratings import PAIR, distinct_pairs, user_means, with_other_mean
+from cotaste.operators.ratings import PAIR, distinct_pairs, user_totals, with_other_mean
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store
-from cotaste.plans.skew import lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import side_by_side
 
 N_NEIGHBOURS = 7
 
+_MEAN_DEVIATION = "sum(weight * (rating - other_mean)) / sum(abs(weight))"
+
 
 def _strongest(candidates: DataFrame, k: int) -> DataFrame:
     return top_k(candidates, PAIR, "abs(weight) DESC, neighbour_id DESC", k, "neighbour_rank")
@@ -30,7 +35,7 @@ def _strongest(candidates: DataFrame, k: int) -> DataFrame:
 def _correlated_raters(train: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per wanted pair, give the item's raters that have a ``weight`` to the user, with ``rating``."""
     pairs = store_if_large(distinct_pairs(wanted))
-    weights = pearson_with_raters(train, pairs).selectExpr("id_a user_id", "id_b neighbour_id", "weight")
+    weights = pearson_with_raters(train, pairs).drop("n_common").toDF("user_id", "neighbour_id", "weight")
     raters = train.withColumnRenamed("user_id", "neighbour_id")
     return intersect_lists(pairs, store(weights), raters, PAIR, "neighbour_id")
 
@@ -42,9 +47,14 @@ def top_k_neighbours(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS)
     )
 
 
-def _around_user_mean(offsets: DataFrame, train: DataFrame) -> DataFrame:
-    with_means = lookup(store_if_large(offsets), {"user_id": user_means(train)})
-    return with_means.selectExpr(*PAIR, f"{rounded('mean + offset')} AS score")
+def _stored_with_totals(train: DataFrame, search: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Store the result of a neighbour search, and meanwhile the totals of all users."""
+    return side_by_side(train.sparkSession, lambda: store(search()), lambda: store(user_totals(train)))
+
+
+def _around_user_mean(offsets: DataFrame, totals: DataFrame) -> DataFrame:
+    with_totals = lookup(store_if_large(offsets), {"user_id": totals})
+    return with_totals.selectExpr(*PAIR, f"{rounded('total / n + offset')} AS score")
 
 
 def user_cf_scores(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
@@ -53,11 +63,9 @@ def user_cf_scores(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS) -
     It is the user's mean, plus the weighted mean of how far each neighbour's rating lies from that
     neighbour's mean over their other items.
     """
-    neighbours = with_other_mean(store(top_k_neighbours(train, wanted, k)), train, "neighbour_id")
-    offsets = neighbours.groupBy(*PAIR).agg(
-        F.expr("sum(weight * (rating - other_mean)) / sum(abs(weight)) AS offset")
-    )
-    return _around_user_mean(offsets, train)
+    neighbours, totals = _stored_with_totals(train, lambda: top_k_neighbours(train, wanted, k))
+    centred = with_other_mean(neighbours, totals, "neighbour_id")
+    return _around_user_mean(centred.groupBy(*PAIR).agg(F.expr(f"{_MEAN_DEVIATION} AS offset")), totals)
 
 
 def legacy_user_cf_scores(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
@@ -67,23 +75,24 @@ def legacy_user_cf_scores(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHB
     user's mean. Neighbours of equal weight all contribute the rating of the highest id among them.
     And all ratings are centred on the mean of the one rater with the highest id.
     """
-    candidates = store(_correlated_raters(train, wanted).where("neighbour_id > user_id"))
+    candidates, totals = _stored_with_totals(
+        train, lambda: _correlated_raters(train, wanted).where("neighbour_id > user_id")
+    )
     last_raters = candidates.groupBy(*PAIR).agg(
         F.expr("count(*) AS n_candidates"),
         F.expr("max(neighbour_id) AS last_id"),
         F.expr("max_by(rating, neighbour_id) AS rating"),
     )
-    centres = with_other_mean(store_if_large(last_raters), train, "last_id").drop("rating")
+    centres = with_other_mean(store_if_large(last_raters), totals, "last_id").drop("rating")
     of_weight = "PARTITION BY user_id, item_id, weight ORDER BY neighbour_id DESC"
-    deviation = "sum(weight * (rating - other_mean)) / sum(abs(weight))"
     offsets = (
         _strongest(candidates, k)
         .selectExpr(*PAIR, "weight", f"first(rating) OVER ({of_weight}) AS rating")
         .join(centres, list(PAIR))
         .groupBy(*PAIR)
-        .agg(F.expr(f"if(max(n_candidates) > {k}, {deviation}, 0) AS offset"))
+        .agg(F.expr(f"if(max(n_candidates) > {k}, {_MEAN_DEVIATION}, 0) AS offset"))
     )
-    return _around_user_mean(offsets, train)
+    return _around_user_mean(offsets, totals)
 
 
 def item_cf_scores(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.bitmaps import bitmap_of, most_shared
 from cotaste.plans.scratch import store
+from cotaste.plans.sizing import store_if_large
 from cotaste.plans.skew import balanced_join, block_join, lookup
 
 # A member of at most this many sets costs less to join on than to look up afterwards.
@@ -137,8 +138,7 @@ def _add_deferred_members(candidates: DataFrame, postings: DataFrame) -> DataFra
                    deferred_by_larger AND NOT deferred_by_other)"""
     both_ways = "stack(2, id_a, id_b, true, id_b, id_a, false) AS (set_id, other, is_smaller)"
     return (
-        candidates.selectExpr("*", both_ways)
-        .join(deferred, "set_id", "left")
+        lookup(store_if_large(candidates).selectExpr("*", both_ways), {"set_id": deferred}, "left")
         .join(held, ["other", "member"], "left")
         .groupBy("id_a", "id_b", "size_a", "size_b")
         .agg(F.expr(f"max(n_matched) + count_if({is_new}) AS n_common"))

@@ -11,7 +11,8 @@ from cotaste.functions.bitmaps import bitmap_of, may_overlap, most_shared
 from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators.overlap import intersect_lists
 from cotaste.plans.scratch import store, store_measured
-from cotaste.plans.skew import block_join, lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import block_join, lookup
 
 # Looking a rating up through a shuffle costs about as much as this many comparisons inside a join,
 # and up to FREE_REACH comparisons per user are not worth avoiding.
@@ -99,10 +100,11 @@ def _through_own_items(train: DataFrame, seekers: DataFrame, others: DataFrame,
         "a.top_rating",
     )
     with_top = (f"if(y IS NULL, {name}, {name} + {term}) AS {name}" for name, term in _TERMS.items())
+    partner_ratings = train.selectExpr("user_id AS id_b", "item_id AS top_item", "rating AS y")
     return _weights(
         _sums(points, "id_a", "id_b", "top_item", "top_rating")
         .withColumnRenamed("top_rating", "x")
-        .join(train.selectExpr("user_id id_b", "item_id top_item", "rating y"), ["id_b", "top_item"], "left")
+        .join(partner_ratings, ["id_b", "top_item"], "left")
         .selectExpr("id_a", "id_b", "n + int(y IS NOT NULL) AS n", *with_top)
     )
 

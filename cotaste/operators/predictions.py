@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.ratings import PAIR, distinct_pairs, item_means, user_means
 from cotaste.plans.scratch import store_measured
-from cotaste.plans.skew import lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import lookup
 
 # The star scale, the score above which a prediction counts as full marks, and the blend of means.
 LOWEST_STARS = 1.0

@@ -56,7 +56,7 @@ def distinct_entities(ratings: DataFrame) -> DataFrame:
     """Give one row with the exact ``n_users, n_items, n_pairs, n_rows``."""
     cells = ratings.groupBy(*PAIR).agg(F.expr("count(*) AS n_rows"))
     ends = cells.selectExpr("n_rows", "posexplode(array(user_id, item_id)) AS (side, id)")
-    ids = ends.groupBy("side", "id").agg(F.expr("count(*) AS n_pairs"), F.expr("sum(n_rows) n_rows"))
+    ids = ends.groupBy("side", "id").agg(F.expr("count(*) AS n_pairs"), F.expr("sum(n_rows) AS n_rows"))
     return ids.selectExpr(
         "count_if(side = 0) AS n_users",
         "count_if(side = 1) AS n_items",
@@ -79,19 +79,21 @@ def item_means(train: DataFrame) -> DataFrame:
     return _means(train, "item_id")
 
 
-def with_other_mean(rows: DataFrame, train: DataFrame, user: str) -> DataFrame:
-    """Add ``other_mean``: the training mean of column ``user`` without the row's own ``rating``."""
-    totals = train.groupBy(F.expr(f"user_id AS {user}")).agg(
-        F.expr("sum(rating) AS _total"), F.expr("count(*) AS _n")
-    )
-    return lookup(rows, {user: totals}).selectExpr(
-        "* EXCEPT (_total, _n)", "try_divide(_total - rating, _n - 1) AS other_mean"
+def user_totals(train: DataFrame) -> DataFrame:
+    """Give ``user_id, n, total``, from which a mean with or without one rating follows."""
+    return train.groupBy("user_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
+
+
+def with_other_mean(rows: DataFrame, totals: DataFrame, user: str) -> DataFrame:
+    """Add ``other_mean``: the mean of the user in column ``user`` without the row's own ``rating``."""
+    return lookup(rows, {user: totals.toDF(user, "_n", "_total")}).selectExpr(
+        "* EXCEPT (_n, _total)", "try_divide(_total - rating, _n - 1) AS other_mean"
     )
 
 
 def leave_one_out_means(train: DataFrame) -> DataFrame:
     """Add to each rating its user's mean over all other items; null if there are none."""
-    return with_other_mean(train, train, "user_id")
+    return with_other_mean(train, user_totals(train), "user_id")
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.json_lines import field_kinds, parse_fields
-from cotaste.plans.skew import balanced_join, lookup, store_if_large
+from cotaste.plans.sizing import store_if_large, widen_scan
+from cotaste.plans.skew import balanced_join, lookup
 
 REVIEW_SCHEMA = {"asin": "string", "reviewer": "string", "overall": "double", "unix_time": "bigint"}
 PRODUCT_SCHEMA = {"asin": "string", "brand": "string"}
@@ -15,7 +16,7 @@ BLANK_BRANDS = ("", " ")
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """Add the review fields and a ``status`` (ok, malformed, no_asin, no_rating) to JSON lines."""
-    return parse_fields(lines, REVIEW_SCHEMA).selectExpr(
+    return parse_fields(widen_scan(lines), REVIEW_SCHEMA).selectExpr(
         "* EXCEPT (is_object)",
         """CASE WHEN NOT is_object THEN 'malformed'
                 WHEN asin IS NULL THEN 'no_asin'
@@ -26,7 +27,7 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
 
 def parse_products(lines: DataFrame) -> DataFrame:
     """Replace JSON lines of product metadata by their ``asin`` and ``brand``."""
-    return parse_fields(lines, PRODUCT_SCHEMA).drop("line", "is_object")
+    return parse_fields(widen_scan(lines), PRODUCT_SCHEMA).drop("line", "is_object")
 
 
 def filter_valid_brand(products: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def filter_valid_brand(products: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Count the JSON lines in which each top-level field has each kind of value."""
-    return field_kinds(lines).groupBy("field_name", "kind").agg(F.expr("count(*) AS n_lines"))
+    return field_kinds(widen_scan(lines)).groupBy("field_name", "kind").agg(F.expr("count(*) AS n_lines"))
 
 
 def join_reviews_metadata(reviews: DataFrame, products: DataFrame) -> DataFrame:

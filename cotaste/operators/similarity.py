@@ -13,7 +13,8 @@ from cotaste.operators import minhash
 from cotaste.operators.minhash import LINEAR_HASHES, Banding
 from cotaste.operators.overlap import Measure, cosine, count_shared, jaccard, overlap_join
 from cotaste.plans.scratch import store
-from cotaste.plans.skew import lookup, store_if_large
+from cotaste.plans.sizing import store_if_large
+from cotaste.plans.skew import lookup
 
 DEFAULT_THRESHOLD = 0.5
 

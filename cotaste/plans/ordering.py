@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.plans.scratch import store_measured
-from cotaste.plans.skew import is_small, pieces_per_key
+from cotaste.plans.sizing import is_small
+from cotaste.plans.skew import pieces_per_key
 
 # monotonically_increasing_id keeps the partition number above these bits and the row number in them.
 ROW_BITS = 33

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.plans.scratch import store
+from cotaste.plans.sizing import is_small, shuffle_partitions
 
 Key = str | tuple[str, ...]
 
@@ -28,25 +28,6 @@ BLOCK_ROWS = 512
 MAX_BLOCKS = 4096
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether the optimiser's size estimate is within the session's broadcast limit."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
-
-
-def _has_small_inputs(rows: DataFrame) -> bool:
-    inputs, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows)
-    return all(inputs.apply(no).stats().sizeInBytes() <= limit for no in range(inputs.size()))
-
-
-def store_if_large(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for several readers: store them, unless their inputs are cheap to read again."""
-    return rows if _has_small_inputs(rows) else store(rows)
-
-
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -56,16 +37,12 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({quoted})"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def pieces_per_key(rows: DataFrame, *keys: Key) -> list[str | None]:
     """For each key, give SQL for the number of pieces its value is cut into; None if none is hot."""
     hashes = [_hash(_columns(key)) for key in keys]
     sketches = [f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for hashed in hashes]
     n_rows, *leaders = rows.selectExpr("count(*)", *sketches).first()
-    piece_rows = n_rows // (PIECES_PER_PARTITION * _shuffle_partitions(rows)) + 1
+    piece_rows = n_rows // (PIECES_PER_PARTITION * shuffle_partitions(rows)) + 1
 
     def pieces(hashed: str, counts: Sequence[tuple[int, int]]) -> str | None:
         hot = {f"{value}L": n // piece_rows + 1 for value, n in counts if n > piece_rows}
@@ -78,8 +55,13 @@ def pieces_per_key(rows: DataFrame, *keys: Key) -> list[str | None]:
 
 
 def _salt(rows: DataFrame, pieces: str) -> str:
-    """The input partition parts exact copies of a row; unlike a random salt, a retry repeats it."""
-    return f"int(pmod(xxhash64({_hash(rows.columns)}, spark_partition_id()), {pieces}))"
+    """Pick a row's piece such that a retried task picks the same one.
+
+    That rules out random numbers, and floats, whose last bits depend on the order of a sum. The
+    input partition takes part so that exact copies of a row are spread too.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return f"int(pmod(xxhash64({_hash(exact)}, spark_partition_id()), {pieces}))"
 
 
 def _split(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
@@ -144,14 +126,3 @@ def cluster_by(rows: DataFrame, key: Key, n_tasks: int) -> DataFrame:
     (pieces,) = [None] if is_small(rows) else pieces_per_key(rows, key)
     salt = [F.expr(_salt(rows, pieces))] if pieces else []
     return rows.repartition(n_tasks, *_columns(key), *salt)
-
-
-def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
-    """Spread rows over all cores before a step whose work far exceeds the size of its input.
-
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
-    """
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if not _has_small_inputs(rows):
-        n_tasks = max(n_tasks, _shuffle_partitions(rows))
-    return rows.repartition(n_tasks, *columns)

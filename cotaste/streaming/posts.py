@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.text import hashtags, utf16_length, words
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store
+from cotaste.plans.skew import lookup
 from cotaste.streaming.tables import PeriodTable
 from cotaste.streaming.windows import SHORTEST_PERIOD_SECONDS, Windows, WindowStatistic
 
@@ -34,8 +35,8 @@ def _filter_by_join(terms: DataFrame) -> PostFilter:
     def matching(posts: DataFrame) -> DataFrame:
         keyed = posts.selectExpr("*", "sha2(post_text, 256) AS _text_key")
         used = keyed.selectExpr("_text_key", f"explode({words('lower(post_text)')}) AS word")
-        hits = used.join(lowered, "word", "left_semi")
-        return keyed.join(hits, "_text_key", "left_semi").select(*posts.columns)
+        hits = lookup(used, {"word": lowered}, "left_semi").select("_text_key").distinct()
+        return lookup(keyed, {"_text_key": hits}, "left_semi").select(*posts.columns)
 
     return matching
 
@@ -102,7 +103,7 @@ def split_late_posts(posts: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> tu
     """Part the posts that arrived within ``max_delay`` seconds from the late and the undated."""
     on_time = f"unix_micros(received_at) - unix_micros(posted_at) <= {max_delay * 1_000_000}"
     others = posts.where(f"({on_time}) IS NOT TRUE")
-    return posts.where(on_time), others.selectExpr("*", "if(posted_at IS NULL, 'undated', 'late') reason")
+    return posts.where(on_time), others.selectExpr("*", "if(posted_at IS NULL, 'undated', 'late') AS reason")
 
 
 class FirstDeliveries:

@@ -45,7 +45,7 @@ def distinct_visitors(windows: Windows) -> WindowStatistic:
         windows,
         _ESTIMATES,
         {"sketch": (_SKETCH, "hll_union_agg")},
-        finish=lambda merged: merged.selectExpr("window_start", "hll_sketch_estimate(sketch) estimate"),
+        finish=lambda merged: merged.selectExpr("window_start", "hll_sketch_estimate(sketch) AS estimate"),
     )
 
 
@@ -66,7 +66,7 @@ class RunningVisitors:
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of visits and publish the minutes that it can have changed."""
-        minute = F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 60)) minute_start")
+        minute = F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 60)) AS minute_start")
         added = events.groupBy(minute).agg(F.expr("count(*) AS n_lines"), F.expr(f"{_SKETCH} AS sketch"))
         touched = self._minutes.append(added, "unix_seconds(minute_start)", batch_id)
         if not touched:

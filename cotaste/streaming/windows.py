@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.plans.skew import fan_out
+from cotaste.plans.sizing import fan_out
 from cotaste.sources.filesystem import join_path
 from cotaste.streaming.tables import PeriodTable, read_table
 

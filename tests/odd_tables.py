@@ -112,7 +112,8 @@ def _feed_tables(rng):
     def moment():
         return rng.choice([0, 600, 3600, 1_717_200_000]) * 10**6 + rng.randrange(-150, 150) * 500_000
 
-    words = ["#a", "#a", "#A", "#a,", "#", "##", "x#y", "#😀", "#￮", "＃b", "#c\t#d", "", "ÉTÉ", "é #e"]
+    words = ["#a", "#a", "#A", "#a,", "#", "##", "x#y", "#c\t#d", ""]
+    words += ["#😀", "😀#f", "#￮", "＃b", "ÉTÉ", "é\N{NO-BREAK SPACE}#e"]
     posts = []
     for post_id in range(90):
         arrival, delay = moment(), rng.choice([0, 0, 5 * 10**6, -(10**6), 120 * 10**6, 120 * 10**6 + 1])
