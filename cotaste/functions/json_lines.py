@@ -11,7 +11,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "string(xxhash64(line))"
 
 # For each declared column type, the test on a variant's type that lets a value in.
@@ -23,10 +22,11 @@ _ACCEPTED = {
 }
 
 
-def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
+def _with_object(lines: DataFrame, text: str, object_type: str, single_quotes: bool = False) -> DataFrame:
     """Add column ``_object``: ``text`` parsed, or null unless it is exactly one JSON object."""
     marked = f"""concat('[', {text}, ',{{"_end":', {_END_MARK}, '}}]')"""
-    parsed = f"from_json({marked}, 'array<{object_type}>', {_STRICT})"
+    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
+    parsed = f"from_json({marked}, 'array<{object_type}>', {options})"
     is_whole = f"size(_parsed) = 2 AND get(_parsed, 1)['_end'] = {_END_MARK}"
     # Coming out of a generator, the line is parsed once, not again for every filter on it.
     return lines.selectExpr("*", f"explode(array({parsed})) AS _parsed").selectExpr(
@@ -34,10 +34,11 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     )
 
 
-def parse_fields(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: bool = False) -> DataFrame:
     """Add ``is_object`` and the declared top-level fields of column ``line``.
 
     A field that is missing or of another JSON type is null; a repeated field has its last value.
+    ``single_quotes`` also accepts strings quoted that way, as in dumps of Python dictionaries.
     """
     declared = ", ".join(f"`{name}`: variant" for name in schema)
     fields = [
@@ -45,7 +46,7 @@ def parse_fields(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         f" try_variant_get(_object.`{name}`, '$', '{kind}'), NULL) AS `{name}`"
         for name, kind in schema.items()
     ]
-    return _with_object(lines, "line", f"struct<{declared}, _end: string>").selectExpr(
+    return _with_object(lines, "line", f"struct<{declared}, _end: string>", single_quotes).selectExpr(
         "* EXCEPT (_object)", "_object IS NOT NULL AS is_object", *fields
     )
 

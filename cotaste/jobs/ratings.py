@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import ratings
 from cotaste.plans.scratch import store
 from cotaste.sources import rating_files
-from cotaste.sources.filesystem import join_path
 from cotaste.sources.keyed_table import KeyedTable
 from cotaste.sources.lines import read_numbered_lines
 from cotaste.sources.readers import read_holdout, read_ratings
-from cotaste.sources.writers import write_table
+from cotaste.sources.writers import write_table, write_tables
 
 
 def _classified(spark: SparkSession, files_path: str) -> DataFrame:
@@ -29,13 +29,17 @@ def load_rating_files(spark: SparkSession, files_path: str, output: str) -> JobR
     """Load delivered files into the tables ``ratings`` and ``holdout``, bad lines into ``quarantine``."""
     bad_text = f"if({rating_files.IS_BAD}, line, NULL) AS line"
     lines = store(_classified(spark, files_path).selectExpr("* EXCEPT (line)", bad_text))
-    for kind in rating_files.FIELD_COUNTS:
-        write_table(rating_files.good_rows(lines, kind), join_path(output, kind))
-    bad = lines.where(rating_files.IS_BAD).selectExpr("line_id", "file_name", "line", "status AS reason")
-    write_table(bad, join_path(output, "quarantine"))
+    bad = lines.where(rating_files.IS_BAD)
+    write_tables(
+        output,
+        ratings=rating_files.good_rows(lines, "ratings"),
+        holdout=rating_files.good_rows(lines, "holdout"),
+        quarantine=bad.selectExpr("line_id", "file_name", "line", "status AS reason"),
+    )
     return JobResult(lines.where("status = 'good'").select("line_id", "kind", *ratings.PAIR, "rating"))
 
 
+@replaces("output")
 def load_basket_files(spark: SparkSession, files_path: str, output: str) -> JobResult:
     """Load the first two fields of delivered files into a table, in place of any earlier one."""
     pairs = rating_files.basket_rows(read_numbered_lines(spark, files_path))
@@ -65,6 +69,7 @@ def upsert_ratings(spark: SparkSession, ratings_path: str, files_path: str, outp
     return JobResult(changes.unionByName(kept.selectExpr("*", "'kept' AS outcome")))
 
 
+@replaces("output")
 def holdout_split(spark: SparkSession, ratings_path: str, holdout_path: str, output: str) -> JobResult:
     """Write the rating log without the held-out pairs, in place of any earlier training table."""
     train = ratings.holdout_split(read_ratings(spark, ratings_path), read_holdout(spark, holdout_path))

@@ -1,4 +1,7 @@
-"""Jobs on JSON-lines reviews and product metadata."""
+"""Jobs on JSON-lines reviews and product metadata.
+
+Lines must be strict JSON, unless ``single_quotes`` allows strings to be quoted that way too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,54 +9,62 @@ from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import reviews
 from cotaste.plans.scratch import store
-from cotaste.sources.filesystem import Location, join_path
+from cotaste.sources.filesystem import Location
 from cotaste.sources.lines import read_lines, read_numbered_lines
-from cotaste.sources.writers import write_csv_table, write_table
+from cotaste.sources.writers import write_csv_table, write_table, write_tables
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str, single_quotes: bool = False) -> DataFrame:
     """Read the declared fields of every review line, with its ``status``."""
-    return reviews.parse_reviews(read_lines(spark, path)).drop("line")
+    return reviews.parse_reviews(read_lines(spark, path), single_quotes).drop("line")
 
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
+def read_products(spark: SparkSession, path: str, single_quotes: bool = False) -> DataFrame:
     """Read ``asin, brand`` of every product line."""
-    return reviews.parse_products(read_lines(spark, path))
+    return reviews.parse_products(read_lines(spark, path), single_quotes)
 
 
-def product_rating_report(spark: SparkSession, reviews_path: str, output: str) -> JobResult:
+def product_rating_report(
+    spark: SparkSession, reviews_path: str, output: str, single_quotes: bool = False
+) -> JobResult:
     """Write each product's mean rating as one CSV file. An existing output is never replaced."""
     if Location(spark, output).exists():
-        raise FileExistsError(f"The output folder {output} already exists.")
-    means = store(reviews.avg_rating_by_item(read_reviews(spark, reviews_path)))
+        raise FileExistsError(f"The output folder {output!r} already exists.")
+    means = store(reviews.avg_rating_by_item(read_reviews(spark, reviews_path, single_quotes)))
     write_csv_table(means, output, ["asin"], single_file=True)
     return JobResult(means)
 
 
 @replaces("output")
 def brand_rating_report(
-    spark: SparkSession, reviews_path: str, products_path: str, output: str
+    spark: SparkSession, reviews_path: str, products_path: str, output: str, single_quotes: bool = False
 ) -> JobResult:
     """Write each brand's mean rating as one CSV file, in place of any earlier output."""
-    inputs = read_reviews(spark, reviews_path), read_products(spark, products_path)
-    means = store(reviews.avg_rating_by_brand(*inputs))
+    rated = read_reviews(spark, reviews_path, single_quotes)
+    means = store(reviews.avg_rating_by_brand(rated, read_products(spark, products_path, single_quotes)))
     write_csv_table(means, output, ["brand"], single_file=True)
     return JobResult(means)
 
 
-def load_reviews(spark: SparkSession, reviews_path: str, output: str) -> JobResult:
+def load_reviews(
+    spark: SparkSession, reviews_path: str, output: str, single_quotes: bool = False
+) -> JobResult:
     """Load usable reviews into the table ``reviews``, and all other lines into ``quarantine``."""
-    parsed = reviews.parse_reviews(read_numbered_lines(spark, reviews_path))
+    parsed = reviews.parse_reviews(read_numbered_lines(spark, reviews_path), single_quotes)
     parsed = store(parsed.selectExpr("* EXCEPT (line)", "if(status = 'ok', NULL, line) AS line"))
-    usable = parsed.where("status = 'ok'").select("line_id", *reviews.REVIEW_SCHEMA)
-    write_table(usable, join_path(output, "reviews"))
-    unusable = parsed.where("status != 'ok'").drop(*reviews.REVIEW_SCHEMA)
-    write_table(unusable, join_path(output, "quarantine"))
+    write_tables(
+        output,
+        reviews=parsed.where("status = 'ok'").select("line_id", *reviews.REVIEW_SCHEMA),
+        quarantine=parsed.where("status != 'ok'").drop(*reviews.REVIEW_SCHEMA),
+    )
     return JobResult(parsed.select("line_id", "status", *reviews.REVIEW_SCHEMA))
 
 
-def load_branded_products(spark: SparkSession, products_path: str, output: str) -> JobResult:
+@replaces("output")
+def load_branded_products(
+    spark: SparkSession, products_path: str, output: str, single_quotes: bool = False
+) -> JobResult:
     """Load the products that have a brand into a table, in place of any earlier one."""
-    products = reviews.parse_products(read_numbered_lines(spark, products_path))
+    products = reviews.parse_products(read_numbered_lines(spark, products_path), single_quotes)
     branded = reviews.filter_valid_brand(products).select("line_id", "asin", "brand")
     return JobResult(write_table(branded, output))

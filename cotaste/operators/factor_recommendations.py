@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 BLOCK_ITEMS = 1024
 USERS_PER_TASK = 20_000
 USERS_PER_PRODUCT = 256
+# Bounds are loosened by this much, so that floating-point error never rules an item out.
+ROUNDING_SLACK = 1e-9
 
 _PICKS = "user_id bigint, item_rank int, item_id bigint, score double"
 _ARROW_PICKS = pa.schema(
@@ -50,7 +52,7 @@ def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_unrated(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Pick up to ``k`` of a bounded set of items per user, skipping those in column ``rated``."""
+    """Pick up to ``k`` of a bounded set of items per user: not ``rated``, and above ``to_beat``."""
     items = items.sort_by("item_id")
     item_ids, item_vectors = items["item_id"].to_numpy(), _matrix(items["item_factors"])
     picks = []
@@ -59,7 +61,7 @@ def _best_unrated(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
         rated_places = np.searchsorted(item_ids, pc.list_flatten(batch["rated"]))
         scores[pc.list_parent_indices(batch["rated"]), rated_places] = -np.inf
         places, best = _take_best(scores, k)
-        row, rank = np.nonzero(best > -np.inf)
+        row, rank = np.nonzero(best > batch["to_beat"].to_numpy()[:, None])
         columns = [batch["user_id"].take(row), rank + 1, item_ids[places[row, rank]], best[row, rank]]
         picks.append(pa.record_batch(columns, schema=_ARROW_PICKS))
     return pa.Table.from_batches(picks, _ARROW_PICKS)
@@ -72,7 +74,7 @@ def _with_length(model: FactorModel, side: str) -> DataFrame:
 
 def _bound(item_length: float) -> str:
     """SQL for the most that a user can score with an item of this length, rounding included."""
-    return f"user_length * {item_length * (1 + 1e-9)!r}d"
+    return f"user_length * {item_length * (1 + ROUNDING_SLACK)!r}d"
 
 
 def _search_shortlist(users: DataFrame, shortlist: pa.Table, rated: DataFrame, k: int) -> DataFrame:
@@ -83,7 +85,8 @@ def _search_shortlist(users: DataFrame, shortlist: pa.Table, rated: DataFrame, k
         for batch in batches:
             yield from _best_unrated(pa.table(batch), shortlist, k).combine_chunks().to_batches()
 
-    return fan_out(users, "user_id").join(seen, "user_id", "left").mapInArrow(pick, _PICKS)
+    seekers = fan_out(users, "user_id").join(seen, "user_id", "left")
+    return seekers.selectExpr("*", "double('-inf') AS to_beat").mapInArrow(pick, _PICKS)
 
 
 def _search_blocks(
@@ -141,10 +144,11 @@ def als_recommendations(
 
     bound = _bound(pc.min(longest["item_length"]).as_py())
     wins_ties = f"item_id <= {pc.max(lowest['item_id']).as_py()}L"
+    just_below_last_pick = f"coalesce(score - {ROUNDING_SLACK} * (1 + abs(score)), double('-inf'))"
     open_users, n_open = store_counted(
         users.join(picks.where(f"item_rank = {k}"), "user_id", "left")
         .where(f"(score > {bound} OR score = {bound} AND {wins_ties}) IS NOT TRUE")
-        .selectExpr("user_id", "user_factors", "user_length", "score AS to_beat")
+        .selectExpr("user_id", "user_factors", "user_length", f"{just_below_last_pick} AS to_beat")
     )
     if not n_open:
         return picks

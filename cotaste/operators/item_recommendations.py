@@ -59,7 +59,7 @@ def _tastes(hub_ratings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFr
     tastes = store(
         hub_ratings.groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(item_id, rating))) AS ratings"))
-        .selectExpr("*", "string(ratings) AS taste")
+        .selectExpr("*", "to_json(ratings) AS taste")
     )
     votes = _votes(tastes.selectExpr("taste", "inline(ratings)").distinct(), links, "taste")
     totals = votes.groupBy("taste", "candidate").agg(F.expr("sum(vote) AS vote"), F.expr("sum(mass) AS mass"))

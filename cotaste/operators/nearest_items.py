@@ -1,16 +1,20 @@
 """Each item's closest items by the cosine of their audiences, exactly and without a threshold.
 
-One shared rater is enough to be close, so no prefix filter applies, and a heavy user would pair
-off every item they rated. Items therefore meet directly only through light users, which is linear
-in the ratings. For the rest, items with the same heavy raters form a club. Items of one club and
-one audience size are interchangeable as far as heavy users go: they get one common shortlist, and
-only their lowest ids can appear on any shortlist.
+One shared rater is enough to be close, so no prefix filter applies. Two other facts limit the pairs.
+
+Each of an item's raters guarantees it some partners, and with them a floor under its last place.
+Pairs whose sizes and bitmaps cannot reach the floor of either item are rejected inside the join.
+
+A heavy user's items are not even compared. Items with the same heavy raters form a club, and those
+of one club and one audience size are interchangeable as far as heavy users go: they get one common
+shortlist, and only their lowest ids can appear on any shortlist.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.functions.numeric import rounded_fraction
+from cotaste.functions.bitmaps import bitmap_of, most_shared
+from cotaste.functions.numeric import DECIMALS, rounded_fraction
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_measured
@@ -23,6 +27,32 @@ _SIMILARITY = f"{rounded_fraction('(n_common / sqrt(double(size_a) * size_b))')}
 _CLOSEST_FIRST = "similarity DESC, similar_id"
 
 
+def _guaranteed_sizes(cells: DataFrame, k: int) -> DataFrame:
+    """Give each user's ``n_items``, and the audience size that ``k`` + 1 of those items stay within."""
+    sizes = cells.groupBy("item_id").agg(F.expr("count(*) AS size"))
+    return (
+        lookup(cells, {"item_id": sizes})
+        .groupBy("user_id", "size")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY user_id ORDER BY size) AS n_within")
+        .groupBy("user_id")
+        .agg(F.expr("sum(count) AS n_items"), F.expr(f"min(if(n_within > {k}, size, NULL)) AS partner_size"))
+    )
+
+
+def _item_summaries(cells: DataFrame, is_heavy: str) -> DataFrame:
+    """Give ``item_id, size, bitmap, floor, club``; a club is a 128-bit hash of the heavy raters."""
+    halves = [f"bit_xor(xxhash64({half}, user_id)) FILTER (WHERE {is_heavy})" for half in (0, 1)]
+    # The floor is lowered by more than rounding can move a similarity, so that it cuts no tie.
+    floor = f"coalesce(1 / sqrt(double(count(*)) * min(partner_size)) - 2e-{DECIMALS}, 0)"
+    return cells.groupBy("item_id").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"{bitmap_of('user_id')} AS bitmap"),
+        F.expr(f"{floor} AS floor"),
+        F.expr(f"concat({halves[0]}, ':', {halves[1]}) AS club"),
+    )
+
+
 def _club_overlaps(heavy: DataFrame) -> DataFrame:
     """Count the heavy raters that two clubs share; every club is also paired with itself."""
     clubs = heavy.select("club", "user_id", "n_items").distinct()
@@ -35,18 +65,19 @@ def _club_overlaps(heavy: DataFrame) -> DataFrame:
 
 
 def _through_light_users(light: DataFrame, club_overlaps: DataFrame | None) -> DataFrame:
-    """Give the exact similarity of all items that share a light user, in both directions."""
-    ends = [f"{end}.{name} AS {name}_{end}" for name in ("item_id", "size", "club") for end in "ab"]
-    encounters = block_join(light, light, "user_id", "n_items", "a.item_id < b.item_id")
+    """Give each item the partners that share a light user with it and reach its floor."""
+    may_reach = f"{most_shared('a', 'b')} >= least(a.floor, b.floor) * sqrt(double(a.size) * b.size)"
+    encounters = block_join(light, light, "user_id", "n_items", f"a.item_id < b.item_id AND {may_reach}")
+    ends = [f"{end}.{name} AS {name}_{end}" for name in ("item_id", "size", "floor", "club") for end in "ab"]
     pairs = encounters.groupBy(*map(F.expr, ends)).agg(F.expr("count(*) AS n_common"))
     if club_overlaps is not None:
         in_clubs = "club_a IS NOT NULL AND club_b IS NOT NULL"
         completed = lookup(store(pairs.where(in_clubs)), {("club_a", "club_b"): club_overlaps}, "left")
         completed = completed.withColumn("n_common", F.expr("n_common + coalesce(n_heavy, 0)"))
         pairs = pairs.where(f"NOT ({in_clubs})").unionByName(completed.drop("n_heavy"))
-    return pairs.selectExpr("item_id_a", "item_id_b", _SIMILARITY).selectExpr(
-        "stack(2, item_id_a, item_id_b, item_id_b, item_id_a) AS (item_id, similar_id)", "similarity"
-    )
+    both_ways = "stack(2, item_id_a, floor_a, item_id_b, item_id_b, floor_b, item_id_a)"
+    directed = pairs.selectExpr(f"{both_ways} AS (item_id, floor, similar_id)", _SIMILARITY)
+    return directed.where("similarity >= floor").drop("floor")
 
 
 def _through_heavy_users(items: DataFrame, club_overlaps: DataFrame, length: int) -> DataFrame:
@@ -59,30 +90,19 @@ def _through_heavy_users(items: DataFrame, club_overlaps: DataFrame, length: int
     offers = balanced_join(store_if_large(offers), seekers.select("club_a", "size_a").distinct(), "club_a")
     offers = offers.selectExpr("club_a", "size_a", "similar_id", _SIMILARITY)
     shortlists = store(top_k(offers, ["club_a", "size_a"], _CLOSEST_FIRST, length, "place"))
-    return lookup(seekers, {("club_a", "size_a"): shortlists}).select(
-        "item_id", "similar_id", "similarity"
-    )
+    return lookup(seekers, {("club_a", "size_a"): shortlists}).select("item_id", "similar_id", "similarity")
 
 
-def top_similar_items(
-    ratings: DataFrame, k: int = 10, light_user_items: int = LIGHT_USER_ITEMS
-) -> DataFrame:
+def top_similar_items(ratings: DataFrame, k: int = 10, light_user_items: int = LIGHT_USER_ITEMS) -> DataFrame:
     """Give ``item_id, item_rank, similar_id, similarity``; ties go to the lower id.
 
     ``light_user_items`` only divides the work between two exact methods.
     """
-    cells = store(distinct_pairs(ratings))
-    activity = cells.groupBy("user_id").agg(F.expr("count(*) AS n_items"))
-    cells = store(lookup(cells, {"user_id": activity}))
     is_heavy = f"n_items > {light_user_items}"
-    halves = [f"bit_xor(xxhash64({half}, user_id)) FILTER (WHERE {is_heavy})" for half in (0, 1)]
-    items, counts = store_measured(
-        cells.groupBy("item_id").agg(
-            F.expr("count(*) AS size"), F.expr(f"concat({halves[0]}, ':', {halves[1]}) AS club")
-        ),
-        "count(club) AS n_in_clubs",
-    )
-    cells = lookup(cells.where("n_items > 1"), {"item_id": items})
+    cells = store(distinct_pairs(ratings))
+    cells = store(lookup(cells, {"user_id": store(_guaranteed_sizes(cells, k))}))
+    items, counts = store_measured(_item_summaries(cells, is_heavy), "count(club) AS n_in_clubs")
+    cells = store_if_large(lookup(cells.where("n_items > 1").drop("partner_size"), {"item_id": items}))
 
     overlaps = store(_club_overlaps(cells.where(is_heavy))) if counts["n_in_clubs"] else None
     close = _through_light_users(cells.where(f"NOT {is_heavy}"), overlaps)
@@ -96,6 +116,5 @@ def top_similar_items(
             .groupBy("item_id", "similar_id")
             .agg(F.expr("max(similarity) AS similarity"))
         )
-    return top_k(close, ["item_id"], _CLOSEST_FIRST, k, "item_rank").select(
-        "item_id", "item_rank", "similar_id", "similarity"
-    )
+    ranked = top_k(close, ["item_id"], _CLOSEST_FIRST, k, "item_rank")
+    return ranked.select("item_id", "item_rank", "similar_id", "similarity")

@@ -112,7 +112,7 @@ def _through_own_items(train: DataFrame, seekers: DataFrame, others: DataFrame,
 def pearson_users(train: DataFrame) -> DataFrame:
     """Correlate all users over the items that both rated, as ``id_a < id_b``."""
     rated = store_if_large(lookup(train, {"item_id": _popularity(train)}))
-    postings = lookup(rated, {"user_id": store(_user_summaries(rated))})
+    postings = store_if_large(lookup(rated, {"user_id": store(_user_summaries(rated))}))
     return _through_own_items(train, postings, postings, "a.user_id < b.user_id")
 
 
@@ -133,7 +133,7 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame) -> DataFrame:
         .selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
         "count_if(from_wanted) AS from_wanted",
     )
-    postings = lookup(rated, {"user_id": users})
+    postings = store_if_large(lookup(rated, {"user_id": users}))
     is_useful = f"a.user_id != b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
     weights = _through_own_items(train, postings.where("NOT from_wanted"), postings, is_useful)
     if not counts["from_wanted"]:

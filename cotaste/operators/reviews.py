@@ -14,9 +14,9 @@ PRODUCT_SCHEMA = {"asin": "string", "brand": "string"}
 BLANK_BRANDS = ("", " ")
 
 
-def parse_reviews(lines: DataFrame) -> DataFrame:
+def parse_reviews(lines: DataFrame, single_quotes: bool = False) -> DataFrame:
     """Add the review fields and a ``status`` (ok, malformed, no_asin, no_rating) to JSON lines."""
-    return parse_fields(widen_scan(lines), REVIEW_SCHEMA).selectExpr(
+    return parse_fields(widen_scan(lines), REVIEW_SCHEMA, single_quotes).selectExpr(
         "* EXCEPT (is_object)",
         """CASE WHEN NOT is_object THEN 'malformed'
                 WHEN asin IS NULL THEN 'no_asin'
@@ -25,9 +25,9 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_products(lines: DataFrame) -> DataFrame:
+def parse_products(lines: DataFrame, single_quotes: bool = False) -> DataFrame:
     """Replace JSON lines of product metadata by their ``asin`` and ``brand``."""
-    return parse_fields(widen_scan(lines), PRODUCT_SCHEMA).drop("line", "is_object")
+    return parse_fields(widen_scan(lines), PRODUCT_SCHEMA, single_quotes).drop("line", "is_object")
 
 
 def filter_valid_brand(products: DataFrame) -> DataFrame:

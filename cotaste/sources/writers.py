@@ -6,12 +6,14 @@ library, which it knows by a mark, and refuses any other folder that holds data.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.functions.text import itemset_label
 from cotaste.plans.ordering import comma_lists
+from cotaste.plans.tasks import side_by_side
 from cotaste.sources.filesystem import Location, join_path
 
 OUTPUT_MARK = "_COTASTE_OUTPUT"
@@ -38,6 +40,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Write several Parquet tables at once, each under its name in the folder."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, join_path(folder, name)) for name, rows in tables.items())
+    side_by_side(spark, *writes)
+
+
 def write_csv_table(rows: DataFrame, path: str, order: Sequence[str], single_file: bool = False) -> None:
     """Write sorted CSV with a header; commas, quotes and padding in values are preserved.
 

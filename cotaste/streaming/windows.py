@@ -19,7 +19,8 @@ from cotaste.streaming.tables import PeriodTable, read_table
 WINDOW_SECONDS = 120
 SLIDE_SECONDS = 2
 
-SHORTEST_PERIOD_SECONDS = 600
+# A batch recomputes whole periods: shorter ones cost it less, longer ones make fewer files.
+SHORTEST_PERIOD_SECONDS = 240
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A join that loses its keys fails the test instead of becoming a Cartesian product.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",

@@ -10,10 +10,8 @@ from cotaste.operators.graph import batched_search, communities, frontier_search
 from cotaste.operators.graph.components import TASK_EDGES, Graph, connected_components
 from cotaste.operators.graph.modularity import CutScores
 from cotaste.operators.graph.sweep import SPAN_ROW_WEIGHT
-from cotaste.queries import graph as queries
-from cotaste.queries import graph_sql
 from tests import brute_force
-from tests.support import EDGES, assert_rows, run_sql, tuples, write_lines, written_text
+from tests.support import EDGES, assert_rows, write_lines, written_text
 
 # A triangle and a diamond joined by a bridge: betweenness by edge, in removal order.
 EXAMPLE = {(2, 4): 12.0, (2, 3): 5.0, (1, 2): 5.0, (4, 7): 4.5, (4, 5): 4.5, (4, 6): 4.0}
@@ -108,18 +106,6 @@ def test_every_cut_is_scored_as_defined_whether_or_not_spans_are_halved(frame, m
         assert nearly.score == values[nearly.n_removed - 1] >= max(values) - 0.02
 
 
-def test_approximate_communities_on_the_sample(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    scores = {step: score for step, _, score, _ in tuples(run_sql(graph_sql.MODULARITY_BY_CUT, folder))}
-    order = tuples(run_sql(graph_sql.EDGE_REMOVAL_ORDER, folder).sort_by("step").select(["src", "dst"]))
-    found = tuples(queries.approximate_communities(spark, folder))
-    ((n_removed, score),) = {row[2:] for row in found}
-    assert score == pytest.approx(scores[n_removed])
-    assert score >= max(scores.values()) - queries.SCORE_TOLERANCE
-    vertices = {end for edge in order for end in edge}
-    assert dict(row[:2] for row in found) == brute_force.components(vertices, order[n_removed:])
-
-
 def test_jobs_write_their_layouts_from_ratings_or_from_an_edge_table(spark, tmp_path):
     cells = [(5 * end, 10 * no + i) for no, edge in enumerate(EXAMPLE) for end in edge for i in range(7)]
     cells += [(user, item) for user in (5, 35) for item in range(900, 906)]

@@ -62,6 +62,14 @@ def test_item_based_worked_example(frame, example):
     assert only_value(neighbourhood.item_cf_scores(*example, related, k=1)) == 5.0
 
 
+def test_ids_may_be_text(frame):
+    schema = "user_id string, item_id string"
+    train = frame(f"{schema}, rating double", [(f"u{user}", f"i{item}", r) for user, item, r in TRAIN])
+    related = frame("id_a string, id_b string", [(f"i{a}", f"i{b}") for a, b in ALL_PAIRS])
+    assert only_value(neighbourhood.user_cf_scores(train, frame(schema, [("u0", "i3")]))) == 5.316987
+    assert only_value(item_recommendations.item_cf_recommendations(train, related)) == 2.208712
+
+
 def test_legacy_scores_borrow_the_rating_and_the_mean_of_higher_ids(frame):
     stars = {0: (1, 2, 1), 1: (2, 4, None), 2: (1, 2, 5), 3: (3, 5, 2), 4: (2, 3, 4), 5: (5, 2, 1)}
     rows = [(user, item, r) for user, row in stars.items() for item, r in enumerate(row) if r]

@@ -93,6 +93,13 @@ def test_brand_report_averages_reviews_and_preserves_awkward_names(spark, tmp_pa
     ]
 
 
+def test_single_quotes_are_accepted_on_request(spark, tmp_path):
+    path = write_lines(tmp_path / "dump.txt", [{"asin": "a", "overall": 2, "brand": "O'Hara"}])
+    for single_quotes, expected in ((False, []), (True, [("O'Hara", 2.0)])):
+        result = jobs.brand_rating_report(spark, path, path, str(tmp_path / "out"), single_quotes)
+        assert_rows(result.rows, expected)
+
+
 def test_loading_twice_leaves_the_same_tables(spark, tmp_path):
     rows = [("a", 4, "X"), ("b", None, " ")]
     path = json_lines(tmp_path / "lines.json", ("asin", "overall", "brand"), rows)
