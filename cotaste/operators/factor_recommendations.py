@@ -104,6 +104,7 @@ def _search_blocks(
     visits = users.selectExpr(
         "user_id",
         "user_factors",
+        "to_beat",
         f"pmod(xxhash64(user_id), {n_groups}) AS group_no",
         f"explode(sequence(0L, {depth} - 1)) AS block",
     )
