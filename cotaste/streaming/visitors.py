@@ -49,14 +49,37 @@ def distinct_visitors(windows: Windows) -> WindowStatistic:
     )
 
 
+def _merged(summaries: DataFrame, *keys: str) -> DataFrame:
+    merges = F.expr("sum(n_lines) AS n_lines"), F.expr("hll_union_agg(sketch) AS sketch")
+    return summaries.groupBy(*keys).agg(*merges)
+
+
+def _running_totals(minutes: DataFrame, start: int, end: int) -> DataFrame:
+    """Merge every minute between two epoch seconds with all before it, in parallel.
+
+    Time is halved again and again. The minutes before a given one are the left halves beside the
+    right halves that it lies in, so it needs only one summary per halving.
+    """
+    n_levels = ((end - start) // 60).bit_length()
+    half = f"shiftright((unix_seconds(minute_start) - {start}) DIV 60, level)"
+    placed = minutes.selectExpr("*", f"explode(sequence(0, {n_levels - 1})) AS level").selectExpr(
+        "*", f"{half} DIV 2 AS stretch", f"{half} % 2 = 1 AS is_right"
+    )
+    left_halves = _merged(placed.where("NOT is_right"), "level", "stretch")
+    in_right_halves = placed.where("is_right").select("minute_start", "level", "stretch")
+    earlier = in_right_halves.join(left_halves, ["level", "stretch"]).drop("level", "stretch")
+    return _merged(minutes.unionByName(earlier), "minute_start")
+
+
 class RunningVisitors:
     """Visits and different visitors since the feed began, as the table ``folder/totals``.
 
     Each minute's row keeps its running sketch, so a batch starts from the last row before the
-    earliest period that it touches. The ordered pass sees one row per minute, whatever the traffic.
+    earliest period that it touches.
     """
 
     _TOTALS = "minute_start timestamp, n_lines bigint, estimate bigint, sketch binary"
+    _SECOND = "unix_seconds(minute_start)"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -68,27 +91,19 @@ class RunningVisitors:
         """Take in one micro-batch of visits and publish the minutes that it can have changed."""
         minute = F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 60)) AS minute_start")
         added = events.groupBy(minute).agg(F.expr("count(*) AS n_lines"), F.expr(f"{_SKETCH} AS sketch"))
-        touched = self._minutes.append(added, "unix_seconds(minute_start)", batch_id)
+        touched = self._minutes.append(added, self._SECOND, batch_id)
         if not touched:
             return
         self._periods = sorted({*self._periods, *touched})
         n_settled = self._periods.index(touched[0])
-        minutes = (
-            self._minutes.read(self._periods[n_settled:], added.schema)
-            .groupBy("minute_start")
-            .agg(F.expr("sum(n_lines) AS n_lines"), F.expr("hll_union_agg(sketch) AS sketch"))
-        )
+        minutes = _merged(self._minutes.read(self._periods[n_settled:], added.schema), "minute_start")
+        start = self._periods[max(n_settled - 1, 0)]
         if n_settled:
-            settled = self._totals.read([self._periods[n_settled - 1]], self._TOTALS)
-            minutes = minutes.union(settled.select(*minutes.columns).sort(F.desc("minute_start")).limit(1))
-        totals = minutes.selectExpr(
-            "minute_start",
-            "sum(n_lines) OVER (ORDER BY minute_start) AS n_lines",
-            "hll_union_agg(sketch) OVER (ORDER BY minute_start) AS sketch",
-        ).where(f"unix_seconds(minute_start) >= {touched[0]}")
-        self._totals.replace(
-            totals.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate"), "unix_seconds(minute_start)"
-        )
+            settled = self._totals.read([start], self._TOTALS).select(*minutes.columns)
+            minutes = minutes.union(settled.sort(F.desc("minute_start")).limit(1))
+        totals = _running_totals(minutes, start, end=self._periods[-1] + SHORTEST_PERIOD_SECONDS)
+        changed = totals.where(f"{self._SECOND} >= {touched[0]}")
+        self._totals.replace(changed.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate"), self._SECOND)
 
     def read(self) -> DataFrame:
         """Return ``minute_start, n_lines, estimate`` for every minute that had a visit."""
