@@ -31,7 +31,7 @@ def similar_items_jaccard(
     truth_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> JobResult:
-    """Write the similar pairs that two fixed min-hashes find; judge them if a truth file is given."""
+    """Write the similar pairs that two fixed min-hashes find, and check them against any truth file."""
     pairs = similarity.similar_items_jaccard(read_ratings(spark, ratings_path), threshold)
     return _publish(pairs, output, truth_path)
 
@@ -44,7 +44,7 @@ def similar_items_cosine(
     truth_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> JobResult:
-    """Write the pairs that the approximate cosine search finds; judge them if a truth file is given."""
+    """Write the pairs that a cosine search finds, and check them against any truth file."""
     pairs = similarity.similar_items_cosine(read_ratings(spark, ratings_path), threshold)
     return _publish(pairs, output, truth_path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.operators.graph.edges import arcs
-from cotaste.plans.scratch import scratch_path, scratch_scope, store, store_counted
+from cotaste.plans.scratch import INTERMEDIATE, scratch_path, scratch_scope, store, store_counted
 from cotaste.plans.skew import balanced_join
 from cotaste.sources.filesystem import join_path
 
@@ -69,7 +69,7 @@ def _in_waves(
 ) -> DataFrame:
     spark = edges.sparkSession
     n_waves = int(roots.selectExpr("sum(double(n_members))").first()[0] or 0) // STATES_PER_WAVE + 1
-    steps, results = store(arcs(edges)), scratch_path(spark)
+    steps, results = store(arcs(edges)), scratch_path(spark, INTERMEDIATE)
     for wave in range(n_waves):
         with scratch_scope(spark):
             found = search(steps, roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}"))

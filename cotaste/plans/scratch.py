@@ -7,15 +7,18 @@ its real size. Each application works in a folder of its own, which is removed w
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.sources.filesystem import OwnFolder, join_path
 
+# The label of the scratch paths that hold intermediate tables rather than a job's output.
+INTERMEDIATE = "table"
+
 # A thread's current scope is a local property, which the threads that work for it inherit.
 _SCOPE = "cotaste.scratch.scope"
 _WRITE_OPTIONS = {
@@ -49,7 +52,7 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
+def scratch_path(spark: SparkSession, label: str = "output") -> str:
     """Return an unused path that lasts as long as the current scope, or else the application."""
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     folder = scope or _application_folder(spark, checkpoint_folder(spark))
@@ -57,24 +60,50 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove all scratch tables that are made inside the block when it ends.
-
-    DataFrames that operators return read such tables, so they must be consumed within the block.
-    """
+def _new_scope(spark: SparkSession) -> Iterator[OwnFolder]:
     context, path = spark.sparkContext, scratch_path(spark, "scope")
     folder, outer = OwnFolder(spark, path), context.getLocalProperty(_SCOPE)
     context.setLocalProperty(_SCOPE, path)
     try:
-        yield
+        yield folder
     finally:
         context.setLocalProperty(_SCOPE, outer)
-        folder.remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables that are made inside the block when it ends.
+
+    DataFrames that operators return read such tables, so they must be consumed within the block.
+    """
+    with _new_scope(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
+
+
+def frees_intermediates(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session remove the tables it stored that its result does not read."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with _new_scope(spark) as folder:
+            result = query(spark, *arguments, **options)
+        # inputFiles overlooks what a subquery reads, so a result with one keeps everything.
+        if result._jdf.queryExecution().analyzed().subqueriesAll().isEmpty():
+            in_use = {name for file in result.inputFiles() for name in file.split("/")}
+            for name in set(folder.names()) - in_use:
+                if name.startswith(INTERMEDIATE):
+                    folder.remove_entry(name)
+        return result
+
+    return run
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
-    path = scratch_path(rows.sparkSession)
+    path = scratch_path(rows.sparkSession, INTERMEDIATE)
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

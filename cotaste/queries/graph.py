@@ -7,7 +7,7 @@ from cotaste.operators.graph import communities, components, edges, paths
 from cotaste.operators.graph.communities import removal_order
 from cotaste.operators.graph.components import Graph
 from cotaste.operators.graph.modularity import DENOMINATORS, CutScores, modularity
-from cotaste.plans.scratch import scratch_path, store
+from cotaste.plans.scratch import frees_intermediates, scratch_path, store
 from cotaste.queries.tables import rating_log, table_path
 
 CUT_ONE_EDGE_IN = 20
@@ -19,47 +19,56 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of(edges.cooccurrence_graph(rating_log(spark, data_dir)))
 
 
+@frees_intermediates
 def corating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges, each with the number of items that its users share."""
     return jobs.corating_graph(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked user's degree and neighbours."""
     return edges.adjacency(store(edges.cooccurrence_graph(rating_log(spark, data_dir))))
 
 
+@frees_intermediates
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked user's component in the uncut graph."""
     return components.connected_components(edges.cooccurrence_graph(rating_log(spark, data_dir)))
 
 
+@frees_intermediates
 def uncut_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both modularity measures of the plain components: the score that any cut has to beat."""
     graph = _graph(spark, data_dir)
     return modularity(graph.edges, graph.vertices.withColumnRenamed("component", "community"))
 
 
+@frees_intermediates
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and the number of shortest paths between all connected users."""
     return paths.shortest_path_counts(_graph(spark, data_dir))
 
 
+@frees_intermediates
 def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shortest paths cross each edge."""
     return jobs.edge_betweenness(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def approximate_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge betweenness, estimated from a sample of roots in each component."""
     return paths.approximate_betweenness(_graph(spark, data_dir))
 
 
+@frees_intermediates
 def edge_removal_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All edges in the order in which community detection removes them."""
     return removal_order(_graph(spark, data_dir)).drop("component")
 
 
+@frees_intermediates
 def components_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that remain when the most central twentieth of the edges is removed."""
     graph = _graph(spark, data_dir)
@@ -67,6 +76,7 @@ def components_after_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.components_after_cut(graph, removal_order(graph), n_removed).drop("n_members")
 
 
+@frees_intermediates
 def modularity_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both modularity measures after every step of edge removal."""
     graph = _graph(spark, data_dir)
@@ -77,24 +87,28 @@ def modularity_by_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return CutScores(graph, removal_order(graph)).by_cut().selectExpr("step", "n_components", *scores)
 
 
+@frees_intermediates
 def detect_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked user's community at the cut with the highest residual modularity."""
     members = jobs.detect_communities(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
     return members.select("vertex", "community")
 
 
+@frees_intermediates
 def detect_communities_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked user's community at the cut with the highest textbook modularity."""
     members = communities.detect_communities(_graph(spark, data_dir), "standard")
     return members.selectExpr("vertex", "community", "score AS modularity")
 
 
+@frees_intermediates
 def approximate_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities at a nearly best cut, found without scoring most of the cuts."""
     members = communities.detect_communities(_graph(spark, data_dir), tolerance=SCORE_TOLERANCE)
     return members.drop("n_members")
 
 
+@frees_intermediates
 def community_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community, described by the five items that most of its members rated."""
     members = communities.detect_communities(_graph(spark, data_dir))

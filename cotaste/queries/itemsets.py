@@ -7,7 +7,7 @@ from cotaste.jobs import itemsets as jobs
 from cotaste.jobs.reviews import read_products, read_reviews
 from cotaste.operators import baskets, itemsets
 from cotaste.operators.reviews import brand_baskets
-from cotaste.plans.scratch import scratch_path, store
+from cotaste.plans.scratch import frees_intermediates, scratch_path, store
 from cotaste.queries.labels import labelled_union
 from cotaste.queries.tables import table_path
 from cotaste.sources.readers import read_basket_pairs
@@ -35,11 +35,13 @@ def _frequent_sets(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
     return _labelled(jobs.frequent_itemsets(spark, case, path, MIN_SUPPORT, scratch_path(spark)).rows)
 
 
+@frees_intermediates
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of products that at least ten users all bought."""
     return _frequent_sets(spark, data_dir, case=1)
 
 
+@frees_intermediates
 def frequent_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group of users who bought at least ten of the same products."""
     return _frequent_sets(spark, data_dir, case=2)
@@ -61,6 +63,7 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_items(filled, MIN_SUPPORT).toDF("item_id", "support")
 
 
+@frees_intermediates
 def extend_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate triples that grow from the pairs found in at least 2% of the baskets."""
     filled = _stored_baskets(spark, data_dir)
@@ -70,12 +73,14 @@ def extend_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_intermediates
 def itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplied bundle, the number of baskets that hold all of it."""
     bundles = spark.read.parquet(table_path(data_dir, "candidate_sets"))
     return baskets.itemset_support(_stored_baskets(spark, data_dir), bundles)
 
 
+@frees_intermediates
 def frequent_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of brands that at least five customers, and 1% of them, all wrote about."""
     reviews = read_reviews(spark, table_path(data_dir, "review_lines"))
@@ -84,6 +89,7 @@ def frequent_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(itemsets.frequent_itemsets(filled, support))
 
 
+@frees_intermediates
 def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that suggest one more product for a basket, with their confidence and lift."""
     filled = _stored_baskets(spark, data_dir)

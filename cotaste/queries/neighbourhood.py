@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.jobs import prediction as jobs
 from cotaste.operators import evaluation, item_recommendations, neighbourhood, pearson, predictions
 from cotaste.operators.ratings import current_ratings
-from cotaste.plans.scratch import scratch_path, store
+from cotaste.plans.scratch import frees_intermediates, scratch_path, store
 from cotaste.plans.tasks import side_by_side
 from cotaste.queries.labels import labelled_union
 from cotaste.queries.tables import (
@@ -20,55 +20,65 @@ from cotaste.queries.tables import (
 )
 
 
+@frees_intermediates
 def pearson_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating correlation of all user pairs that can be neighbours."""
     train, _ = train_and_holdout(spark, data_dir)
     return pearson.pearson_users(train)
 
 
+@frees_intermediates
 def pearson_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating correlation of the supplied item pairs, in both directions."""
     train, _ = train_and_holdout(spark, data_dir)
     return pearson.pearson_items(train, related_items(spark, data_dir))
 
 
+@frees_intermediates
 def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out pair, the seven users whose ratings decide its prediction."""
     return neighbourhood.top_k_neighbours(*train_and_holdout(spark, data_dir))
 
 
+@frees_intermediates
 def user_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw user-based scores, which show how many predictions are bounded or filled in."""
     return neighbourhood.user_cf_scores(*train_and_holdout(spark, data_dir))
 
 
+@frees_intermediates
 def mean_blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from means alone: the baseline to beat."""
     return predictions.mean_blend(*train_and_holdout(spark, data_dir))
 
 
+@frees_intermediates
 def user_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from each user's seven most correlated neighbours."""
     return jobs.user_based_cf(spark, *split_paths(data_dir), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def user_based_cf_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-based predictions in the legacy arithmetic, to compare with while migrating."""
     return neighbourhood.user_based_cf(*train_and_holdout(spark, data_dir), legacy=True)
 
 
+@frees_intermediates
 def item_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from each user's ratings of the supplied related items."""
     paths = *split_paths(data_dir), table_path(data_dir, "item_pairs")
     return jobs.item_based_cf(spark, *paths, scratch_path(spark)).rows
 
 
+@frees_intermediates
 def item_based_cf_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based predictions in the legacy arithmetic, to compare with while migrating."""
     train, holdout = train_and_holdout(spark, data_dir)
     return neighbourhood.item_based_cf(train, holdout, related_items(spark, data_dir), legacy=True)
 
 
+@frees_intermediates
 def item_cf_top_k_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out pairs scored from their seven strongest related items, also on the star scale."""
     train, holdout = train_and_holdout(spark, data_dir)
@@ -77,11 +87,13 @@ def item_cf_top_k_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.minmax_rescale(scores, "rescaled")
 
 
+@frees_intermediates
 def similar_items_to_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from the similar items found in the training data."""
     return jobs.similar_items_to_item_cf(spark, *split_paths(data_dir), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten unrated items that their ratings of related items speak for most."""
     ratings = store(current_ratings(rating_log(spark, data_dir)))
@@ -89,7 +101,7 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare_predictors(
-    spark: SparkSession, data_dir: str, judge: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, evaluate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     train, holdout = train_and_holdout(spark, data_dir)
     related = related_items(spark, data_dir)
@@ -99,18 +111,20 @@ def _compare_predictors(
         "mean_blend_predictions": lambda: predictions.mean_blend(train, holdout),
     }
 
-    def verdict(predict: Callable[[], DataFrame]) -> DataFrame:
-        return store(judge(evaluation.join_predictions(holdout, predict())))
+    def report(predict: Callable[[], DataFrame]) -> DataFrame:
+        return store(evaluate(evaluation.join_predictions(holdout, predict())))
 
-    verdicts = side_by_side(spark, *(partial(verdict, predict) for predict in predictors.values()))
-    return labelled_union("predictor", dict(zip(predictors, verdicts, strict=True)))
+    reports = side_by_side(spark, *(partial(report, predict) for predict in predictors.values()))
+    return labelled_union("predictor", dict(zip(predictors, reports, strict=True)))
 
 
+@frees_intermediates
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of both neighbourhood predictors and of the baseline."""
     return _compare_predictors(spark, data_dir, evaluation.rmse)
 
 
+@frees_intermediates
 def prediction_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the absolute errors of the same three predictors spread over five buckets."""
     return _compare_predictors(spark, data_dir, evaluation.error_histogram)

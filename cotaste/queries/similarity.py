@@ -1,4 +1,4 @@
-"""Queries that search for similar items and judge such searches."""
+"""Queries that search for similar items and evaluate such searches."""
 
 from collections.abc import Callable
 
@@ -7,57 +7,66 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.jobs import similarity as jobs
 from cotaste.operators import nearest_items, similarity
 from cotaste.operators.evaluation import pair_precision_recall
-from cotaste.plans.scratch import scratch_path
+from cotaste.plans.scratch import frees_intermediates, scratch_path
 from cotaste.plans.tasks import side_by_side
 from cotaste.queries.tables import rating_log, related_items, table_path
 
 Search = Callable[[DataFrame], DataFrame]
 
 
+@frees_intermediates
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's audience, summarised in two min-hashes."""
     signatures = similarity.minhash_signatures(rating_log(spark, data_dir))
     return signatures.selectExpr("item_id", "signature[0] AS h1", "signature[1] AS h2")
 
 
+@frees_intermediates
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pairs that agree on one of the two min-hashes."""
     return similarity.lsh_candidates(similarity.minhash_signatures(rating_log(spark, data_dir)))
 
 
+@frees_intermediates
 def similar_items_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs with a Jaccard similarity of at least one half that the two min-hashes find."""
     return jobs.similar_items_jaccard(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def similar_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of the pairs with a cosine similarity of at least one half."""
     return jobs.similar_items_cosine(spark, table_path(data_dir, "ratings"), scratch_path(spark)).rows
 
 
+@frees_intermediates
 def similar_items_high_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs with a Jaccard similarity of at least one half."""
     return similarity.similar_items_high_recall(rating_log(spark, data_dir)).drop("n_common")
 
 
+@frees_intermediates
 def exact_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with a Jaccard similarity of at least one half."""
     path = table_path(data_dir, "ratings")
     return jobs.exact_similar_items(spark, "jaccard", path, scratch_path(spark)).rows
 
 
+@frees_intermediates
 def exact_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with a cosine similarity of at least one half."""
     path = table_path(data_dir, "ratings")
     return jobs.exact_similar_items(spark, "cosine", path, scratch_path(spark)).rows
 
 
+@frees_intermediates
 def score_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real audience overlap of every supplied pair."""
     paths = table_path(data_dir, "ratings"), table_path(data_dir, "item_pairs")
     return jobs.score_item_pairs(spark, *paths, scratch_path(spark)).rows
 
 
+@frees_intermediates
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten closest items, for a "people also rated" list."""
     return nearest_items.top_similar_items(rating_log(spark, data_dir))
@@ -68,18 +77,21 @@ def _search_quality(ratings: DataFrame, approximate: Search, exact: Search) -> D
     return pair_precision_recall(found, truth)
 
 
+@frees_intermediates
 def jaccard_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the truly similar pairs the two min-hashes find."""
     searches = similarity.similar_items_jaccard, similarity.exact_jaccard_pairs
     return _search_quality(rating_log(spark, data_dir), *searches)
 
 
+@frees_intermediates
 def cosine_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the truly similar pairs the approximate cosine search finds."""
     searches = similarity.similar_items_cosine, similarity.exact_cosine_pairs
     return _search_quality(rating_log(spark, data_dir), *searches).selectExpr("tp + fn AS n_true", "*")
 
 
+@frees_intermediates
 def pair_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the supplied pairs match those whose audiences really are similar."""
     truth = similarity.exact_jaccard_pairs(rating_log(spark, data_dir))

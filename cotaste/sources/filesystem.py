@@ -62,6 +62,10 @@ class OwnFolder(Location):
         """Remove the folder with all it holds."""
         self._fs.delete(self._path, True)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the folder's own files or folders."""
+        self._fs.delete(self._path.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application's JVM ends."""
         self._fs.deleteOnExit(self._path)

@@ -76,9 +76,9 @@ def test_scores_and_their_errors_follow_from_the_vectors(spark, folder, factors)
     pairs = rows.drop(columns="rating").drop_duplicates()
     assert_rows(factor_model.model_based_cf(spark, folder), pairs.itertuples(index=False))
 
-    reports, judged = [], rows[np.isfinite(rows["rating"])]
+    reports, counted = [], rows[np.isfinite(rows["rating"])]
     for scoring in ("raw", "rescaled"):
-        errors = (judged["rating"] - judged[scoring]).abs().to_numpy()
+        errors = (counted["rating"] - counted[scoring]).abs().to_numpy()
         buckets = np.bincount(errors.clip(max=4).astype(int), minlength=5).tolist()
         reports.append((scoring, len(errors), float(np.sqrt(np.mean(errors**2))), *buckets))
     assert_rows(factor_model.als_evaluation(spark, folder), reports)

@@ -50,6 +50,21 @@ def test_only_folders_made_in_this_run_can_be_removed(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_a_query_keeps_only_the_tables_that_its_result_reads(spark):
+    first_tables = []
+
+    @scratch.frees_intermediates
+    def query(session, with_subquery):
+        first = scratch.store(session.range(3))
+        first_tables.append(Path(urlparse(first.inputFiles()[0]).path))
+        total = first.selectExpr("sum(id)").scalar() if with_subquery else F.lit(3)
+        return scratch.store(first.where("id = 1")).withColumn("total", total)
+
+    for with_subquery in (False, True):
+        assert_rows(query(spark, with_subquery), [(1, 3)])
+    assert [table.exists() for table in first_tables] == [False, True]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 400, 3).selectExpr("id AS key", "id * 2 AS value")

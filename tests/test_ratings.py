@@ -41,7 +41,7 @@ def test_errors_count_every_held_out_row_that_has_both_values(frame):
     assert_rows(evaluation.error_report(scored.limit(0)), [(0, None, 0, 0, 0, 0, 0)])
 
 
-def test_pairs_are_judged_regardless_of_order_and_repeats(frame):
+def test_pairs_are_compared_regardless_of_order_and_repeats(frame):
     found, truth = frame(PAIRS, [(2, 1), (1, 2), (3, 3), (4, 5)]), frame(PAIRS, [(1, 2), (7, 6), (8, 9)])
     assert_rows(evaluation.pair_precision_recall(found, truth), [(1, 1, 2, 0.5, 1 / 3)])
     assert_rows(evaluation.pair_precision_recall(found.limit(0), truth), [(0, 0, 3, None, 0.0)])

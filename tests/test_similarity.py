@@ -116,7 +116,7 @@ def test_closest_items_do_not_depend_on_who_counts_as_heavy(frame, light_user_it
     assert_rows(found, expected)
 
 
-def test_jobs_write_sorted_files_and_judge_them_against_a_truth_file(spark, tmp_path):
+def test_jobs_write_sorted_files_and_check_them_against_a_truth_file(spark, tmp_path):
     path = write_lines(tmp_path / "r.csv", ["u,i,r,t", *(f"{u},{i},3,0" for u, i in cells_of(AUDIENCES))])
     truth, output = str(tmp_path / "truth"), str(tmp_path / "pairs")
     jobs.exact_similar_items(spark, "jaccard", path, truth, threshold=0.25)
