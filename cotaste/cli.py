@@ -6,7 +6,17 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 
-from cotaste.jobs import factor_model, graph, itemsets, prediction, ratings, reviews, similarity, streams
+from cotaste.jobs import (
+    factor_model,
+    graph,
+    itemsets,
+    prediction,
+    ratings,
+    reviews,
+    similarity,
+    streams,
+    suggestions,
+)
 from cotaste.jobs.result import JobResult, StreamJob
 from cotaste.queries.catalogue import run_query
 from cotaste.session import session_builder
@@ -35,6 +45,9 @@ JOBS = {
     "score-with-model": factor_model.score_with_model,
     "search-model-settings": factor_model.search_model_settings,
     "recommend-with-model": factor_model.recommend_with_model,
+    "recommend-from-items": suggestions.recommend_from_items,
+    "top-similar-items": suggestions.top_similar_items,
+    "bought-together-rules": suggestions.bought_together_rules,
     "corating-graph": graph.corating_graph,
     "edge-betweenness": graph.edge_betweenness,
     "detect-communities": graph.detect_communities,

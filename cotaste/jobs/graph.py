@@ -34,10 +34,21 @@ def corating_graph(
 
 @replaces("output")
 def edge_betweenness(
-    spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON_ITEMS
+    spark: SparkSession,
+    ratings_path: str,
+    output: str,
+    min_common: int = MIN_COMMON_ITEMS,
+    sampled_roots: int = 0,
 ) -> JobResult:
-    """Write how many shortest paths cross each edge."""
-    scores = store(paths.edge_betweenness(read_graph(spark, ratings_path, min_common)).drop("component"))
+    """Write how many shortest paths cross each edge.
+
+    With ``sampled_roots``, that is estimated from so many vertices per component instead of from all.
+    """
+    graph = read_graph(spark, ratings_path, min_common)
+    if sampled_roots:
+        scores = store(paths.approximate_betweenness(graph, sampled_roots).toDF("src", "dst", "betweenness"))
+    else:
+        scores = store(paths.edge_betweenness(graph).drop("component"))
     write_edge_scores(scores, output)
     return JobResult(scores)
 

@@ -6,7 +6,7 @@ import pytest
 
 from cotaste import cli
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, write_lines, written_text
+from tests.support import EDGES, assert_rows, write_lines, written_text
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
@@ -25,6 +25,24 @@ def test_a_batch_job_takes_options_and_prints_its_report(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["pair_recall"] == 1
 
 
+def test_suggestion_jobs_write_tables(spark, tmp_path):
+    ratings = write_lines(tmp_path / "r.csv", ["u,i,r,t", "1,5,1,", "1,6,2,", "2,5,4,", "2,6,5,", "3,5,3,"])
+    output = str(tmp_path / "out")
+    cli.main(["top-similar-items", ratings, output, "--k", "1"])
+    assert_rows(spark.read.parquet(output), [(5, 1, 6, 0.816496581), (6, 1, 5, 0.816496581)])
+    cli.main(["recommend-from-items", ratings, write_lines(tmp_path / "pairs.csv", ["5,6"]), output])
+    assert_rows(spark.read.parquet(output), [(3, 1, 6, 3.0)])
+    cli.main(["bought-together-rules", ratings, "2", output])
+    assert_rows(spark.read.parquet(output), [(["5"], "6", 2, 2 / 3, 1.0), (["6"], "5", 2, 1.0, 1.0)])
+
+
+def test_betweenness_can_be_estimated_from_a_few_roots(frame, tmp_path):
+    edges, output = str(tmp_path / "edges"), str(tmp_path / "out")
+    frame(EDGES, [(1, 2)]).write.parquet(edges)
+    cli.main(["edge-betweenness", edges, output, "--sampled-roots", "1"])
+    assert written_text(output) == "(1,2,1.0)\n"
+
+
 def test_any_ready_made_query_can_be_run(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", {"ratings": [(1, 7, 8, 3.0), (2, 7, 8, None)]})
     cli.main(["run-query", "distinct_entities", folder, str(tmp_path / "out")])
