@@ -6,6 +6,7 @@ vectors. That settles every user whose last pick already beats the bound on all
 remaining users search as many further blocks of ever shorter vectors as the bound leaves open.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,24 +90,30 @@ def _search_shortlist(users: DataFrame, shortlist: pa.Table, rated: DataFrame, k
     return seekers.selectExpr("*", "double('-inf') AS to_beat").mapInArrow(pick, _PICKS)
 
 
+def _blocks_to_visit(items: DataFrame, block_items: int) -> str:
+    """SQL for the number of blocks that a user has to search, overestimated by a factor below 2.
+
+    It takes only the longest vectors of blocks 1, 2, 4, 8 and so on.
+    """
+    marks = items.where(f"place % {block_items} = 0 AND bit_count(block) = 1").select("block", "item_length")
+    enough = [f"if(to_beat > {_bound(length)}, {block}, NULL)" for block, length in sorted(marks.collect())]
+    n_blocks = math.ceil(items.count() / block_items)
+    return f"coalesce({', '.join([*enough, str(n_blocks)])})"
+
+
 def _search_blocks(
     users: DataFrame, n_users: int, items: DataFrame, rated: DataFrame, k: int, block_items: int
 ) -> DataFrame:
-    """Score each user against all blocks that could hold an item as good as their ``to_beat``."""
+    """Score each user against all blocks that could hold an item better than their ``to_beat``."""
     items = number_rows(items, "item_length DESC, item_id", "place")
     items = items.selectExpr("*", f"place DIV {block_items} AS block")
-    n_blocks = -(-items.count() // block_items)
-    # The longest vectors of blocks 1, 2, 4, 8 and so on tell a user's depth within a factor of 2.
-    marks = items.where(f"place % {block_items} = 0 AND bit_count(block) = 1").sort("block").collect()
-    depths = [f"if(to_beat > {_bound(mark.item_length)}, {mark.block}, NULL)" for mark in marks]
-    depth = f"coalesce({', '.join([*depths, str(n_blocks)])})"
     n_groups = n_users // USERS_PER_TASK + 1
     visits = users.selectExpr(
         "user_id",
         "user_factors",
         "to_beat",
         f"pmod(xxhash64(user_id), {n_groups}) AS group_no",
-        f"explode(sequence(0L, {depth} - 1)) AS block",
+        f"explode(sequence(0L, {_blocks_to_visit(items, block_items)} - 1)) AS block",
     )
     seen = (
         lookup(rated, {"user_id": users.select("user_id"), "item_id": items.select("item_id", "block")})

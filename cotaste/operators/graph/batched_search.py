@@ -4,7 +4,7 @@ Each task gets one component's edges and a batch of its roots, and advances thos
 in NumPy. The state of a search never leaves the task, whatever the component's diameter.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,10 +48,10 @@ class _Component:
         self._degree = np.bincount(tails)
         self._arcs_end = np.cumsum(self._degree)
 
-    def groups_of(self, roots: pa.Table) -> list[np.ndarray]:
-        """Divide the roots into groups that are searched together."""
-        ids, at_once = roots["root"].to_numpy(), max(ARCS_AT_ONCE // len(self._arc_edge), 1)
-        return [ids[start : start + at_once] for start in range(0, len(ids), at_once)]
+    def groups_of(self, roots: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the ids and weights of the roots, in groups that are searched together."""
+        for group in filter(len, roots.to_batches(max(ARCS_AT_ONCE // len(self._arc_edge), 1))):
+            yield group["root"].to_numpy(), group["weight"].to_numpy()
 
     def search(self, root_ids: np.ndarray) -> tuple[np.ndarray, list[_Level]]:
         """Return the number of shortest paths to every state, and the levels that lead there."""
@@ -75,7 +75,7 @@ class _Component:
 
 def _count_paths(edges: pa.Table, roots: pa.Table) -> pa.Table:
     component, batches = _Component(edges), []
-    for root_ids in component.groups_of(roots):
+    for root_ids, _ in component.groups_of(roots):
         paths, levels = component.search(root_ids)
         distances = np.zeros(len(paths), np.int32)
         for distance, level in enumerate(levels, start=1):
@@ -87,12 +87,12 @@ def _count_paths(edges: pa.Table, roots: pa.Table) -> pa.Table:
 
 def _credit_edges(edges: pa.Table, roots: pa.Table) -> pa.Table:
     component, credit = _Component(edges), np.zeros(len(edges))
-    for root_ids in component.groups_of(roots):
+    for root_ids, weights in component.groups_of(roots):
         paths, levels = component.search(root_ids)
-        received = np.zeros(len(paths))
+        load = weights.repeat(component.size)
         for parent, child, edge in reversed(levels):
-            flow = paths[parent] / paths[child] * (1 + received[child])
-            np.add.at(received, parent, flow)
+            flow = paths[parent] / paths[child] * load[child]
+            np.add.at(load, parent, flow)
             np.add.at(credit, edge, flow)
     return pa.table({"src": edges["src"], "dst": edges["dst"], "credit": credit})
 
@@ -109,7 +109,7 @@ def _per_batch(
 
     return (
         by_batch(edges, "explode(sequence(0, n_batches - 1))", "src", "dst")
-        .cogroup(by_batch(roots, "pmod(xxhash64(root), n_batches)", "root"))
+        .cogroup(by_batch(roots, "pmod(xxhash64(root), n_batches)", "root", "weight"))
         .applyInArrow(search, schema)
     )
 
@@ -120,5 +120,5 @@ def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give ``src, dst, credit`` rows that add up to the share of the roots' paths on each edge."""
+    """Give ``src, dst, credit`` rows that add up to the weighted roots' paths on each edge."""
     return _per_batch(edges, roots, _credit_edges, "src bigint, dst bigint, credit double")

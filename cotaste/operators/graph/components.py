@@ -135,6 +135,7 @@ class Graph:
     edges: DataFrame
     n_vertices: int
     n_edges: int
+    largest_component: int
     task_edges: int
 
     @classmethod
@@ -142,9 +143,11 @@ class Graph:
         """Prepare any ``src, dst`` rows; direction, repeats and loops are ignored."""
         edges, n_edges = store_counted(simple_edges(edges))
         by_vertex = _spread(arcs(edges), "vertex", 2 * n_edges, task_edges)
-        vertices, n_vertices = store_counted(_components(by_vertex, task_edges))
+        vertices, sizes = store_measured(
+            _components(by_vertex, task_edges), "count(*) AS all", "coalesce(max(n_members), 0) AS largest"
+        )
         edges = store(lookup(edges, {"src": vertices.withColumnRenamed("vertex", "src")}))
-        return cls(vertices, edges, n_vertices, n_edges, task_edges)
+        return cls(vertices, edges, sizes["all"], n_edges, sizes["largest"], task_edges)
 
     def components_with(self, remaining: DataFrame) -> DataFrame:
         """Give the components that are left if only these of ``edges`` remain; every vertex stays.

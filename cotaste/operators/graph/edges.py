@@ -24,9 +24,9 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return ordered.where("src < dst").distinct()
 
 
-def arcs(edges: DataFrame) -> DataFrame:
-    """Give every edge from both of its ends, as ``vertex, neighbour``."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (vertex, neighbour)")
+def arcs(edges: DataFrame, *kept: str) -> DataFrame:
+    """Give every edge from both of its ends, as ``vertex, neighbour`` and any ``kept`` columns."""
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (vertex, neighbour)", *kept)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -17,20 +17,22 @@ from cotaste.sources.filesystem import join_path
 
 STATES_PER_WAVE = 10_000_000_000
 
-_STATE = ["root", "vertex"]
+# The component is part of a vertex's name, because a hub has a copy in several.
+_PLACE = ("component", "vertex")
+_STATE = ["component", "root", "weight", "vertex"]
 
 
 def _levels(steps: DataFrame, roots: DataFrame) -> list[DataFrame]:
-    """List, by distance, the ``root, vertex, n_paths`` tables of all that the roots reach."""
-    levels = [roots.selectExpr("root", "root AS vertex", "1d AS n_paths")]
+    """List, by distance, the states that the roots reach with their ``n_paths``."""
+    levels = [roots.selectExpr("component", "root", "weight", "root AS vertex", "1d AS n_paths")]
     while True:
         reached = (
-            balanced_join(levels[-1], steps, "vertex")
-            .groupBy("root", F.expr("neighbour AS vertex"))
+            balanced_join(levels[-1], steps, _PLACE)
+            .groupBy("component", "root", "weight", F.expr("neighbour AS vertex"))
             .agg(F.expr("sum(n_paths) AS n_paths"))
         )
         # In an undirected graph, a step leads back by one level at the most.
-        behind = reduce(DataFrame.union, levels[-2:])
+        behind = reduce(DataFrame.unionByName, levels[-2:])
         level, size = store_counted(reached.join(behind, _STATE, "left_anti"))
         if not size:
             return levels
@@ -39,7 +41,7 @@ def _levels(steps: DataFrame, roots: DataFrame) -> list[DataFrame]:
 
 def _count_paths(steps: DataFrame, roots: DataFrame) -> DataFrame:
     tables = (
-        level.selectExpr(*_STATE, f"{distance} AS distance", "n_paths")
+        level.selectExpr("root", "vertex", f"{distance} AS distance", "n_paths")
         for distance, level in enumerate(_levels(steps, roots))
     )
     return reduce(DataFrame.union, tables)
@@ -47,14 +49,14 @@ def _count_paths(steps: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _credit_edges(steps: DataFrame, roots: DataFrame) -> DataFrame:
     *upper, deepest = _levels(steps, roots)
-    senders = deepest.selectExpr(*_STATE, "1 / n_paths AS per_path")
+    senders = deepest.selectExpr(*_STATE, "weight / n_paths AS per_path")
     flows = [steps.selectExpr("vertex AS child", "neighbour AS vertex", "0d AS flow").limit(0)]
     for parents in reversed(upper):
-        sent = balanced_join(senders, steps, "vertex").selectExpr(
-            "root", "vertex AS child", "neighbour AS vertex", "per_path"
+        sent = balanced_join(senders, steps, _PLACE).selectExpr(
+            "* EXCEPT (vertex, neighbour)", "vertex AS child", "neighbour AS vertex"
         )
         arrived = store(parents.join(sent, _STATE, "left").selectExpr("*", "per_path * n_paths AS flow"))
-        passed_on = F.expr("(1 + coalesce(sum(flow), 0)) / max(n_paths) AS per_path")
+        passed_on = F.expr("(weight + coalesce(sum(flow), 0)) / max(n_paths) AS per_path")
         senders = arrived.groupBy(*_STATE).agg(passed_on)
         flows.append(arrived.where("child IS NOT NULL").select("child", "vertex", "flow"))
     return (
@@ -69,7 +71,7 @@ def _in_waves(
 ) -> DataFrame:
     spark = edges.sparkSession
     n_waves = int(roots.selectExpr("sum(double(n_members))").first()[0] or 0) // STATES_PER_WAVE + 1
-    steps, results = store(arcs(edges)), scratch_path(spark, INTERMEDIATE)
+    steps, results = store(arcs(edges, "component")), scratch_path(spark, INTERMEDIATE)
     for wave in range(n_waves):
         with scratch_scope(spark):
             found = search(steps, roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}"))
@@ -83,5 +85,5 @@ def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give ``src, dst, credit`` rows that add up to the share of the roots' paths on each edge."""
+    """Give ``src, dst, credit`` rows that add up to the weighted roots' paths on each edge."""
     return _in_waves(edges, roots, _credit_edges)

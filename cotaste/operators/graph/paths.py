@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.graph import batched_search, frontier_search
 from cotaste.operators.graph.components import Graph
+from cotaste.operators.graph.hubs import split_at_hubs
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_counted
 from cotaste.plans.skew import lookup
@@ -32,41 +33,38 @@ def _roots(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
     chosen = graph.vertices
     if sources is not None:
         chosen = store(chosen.join(sources, "vertex", "left_semi"))
-    return chosen.withColumnRenamed("vertex", "root")
+    return chosen.selectExpr("vertex AS root", "component", "n_members", "1d AS weight")
 
 
-def _searches(graph: Graph, roots: DataFrame) -> list[_Search]:
-    all_in_tasks = [_Search(batched_search, graph.edges, roots)]
+def _searches(graph: Graph, edges: DataFrame, roots: DataFrame) -> list[_Search]:
+    all_in_tasks = [_Search(batched_search, edges, roots)]
     if graph.n_edges <= graph.task_edges:
         return all_in_tasks
-    sizes = graph.edges.groupBy("component").count()
-    large, n_large = store_counted(sizes.where(f"count > {graph.task_edges}"))
+    large, n_large = store_counted(edges.groupBy("component").count().where(f"count > {graph.task_edges}"))
     if not n_large:
         return all_in_tasks
 
     def part(method: ModuleType, how: str) -> _Search:
         chosen = {"component": large}
-        return _Search(method, store(lookup(graph.edges, chosen, how)), store(lookup(roots, chosen, how)))
+        return _Search(method, store(lookup(edges, chosen, how)), store(lookup(roots, chosen, how)))
 
     return [part(batched_search, "left_anti"), part(frontier_search, "left_semi")]
 
 
 def shortest_path_counts(graph: Graph, sources: DataFrame | None = None) -> DataFrame:
     """Give ``root, vertex, distance, n_paths`` from every vertex, or from those in ``sources``."""
-    searches = _searches(graph, _roots(graph, sources))
+    searches = _searches(graph, graph.edges, _roots(graph, sources))
     return reduce(DataFrame.union, (method.path_counts(edges, roots) for method, edges, roots in searches))
 
 
-def _betweenness(graph: Graph, roots: DataFrame) -> DataFrame:
-    credited = graph.edges.selectExpr("*", "0d AS credit")
-    for search in _searches(graph, roots):
+def _betweenness(graph: Graph, edges: DataFrame, roots: DataFrame) -> DataFrame:
+    credited = graph.edges.selectExpr("src", "dst", "component", "0d AS credit")
+    for search in _searches(graph, edges, roots):
         found = search.method.edge_credits(search.edges, search.roots)
         credited = credited.unionByName(found, allowMissingColumns=True)
+    # Every path is found from both of its ends.
     return credited.groupBy("src", "dst").agg(
-        # Every path is found from both of its ends.
-        F.expr("sum(credit) / 2 AS betweenness"),
-        F.expr("max(component) AS component"),
-        F.expr("max(n_members) AS n_members"),
+        F.expr("sum(credit) / 2 AS betweenness"), F.expr("max(component) AS component")
     )
 
 
@@ -76,7 +74,9 @@ def edge_betweenness(graph: Graph, sources: DataFrame | None = None) -> DataFram
     Betweenness adds up, over all pairs of vertices, the share of their shortest paths that use the
     edge. With ``sources``, only the searches from those vertices contribute.
     """
-    return _betweenness(graph, _roots(graph, sources)).drop("n_members")
+    if sources is None:
+        return _betweenness(graph, *split_at_hubs(graph))
+    return _betweenness(graph, graph.edges, _roots(graph, sources))
 
 
 def approximate_betweenness(graph: Graph, n_roots: int = SAMPLED_ROOTS, seed: int = 1) -> DataFrame:
@@ -87,6 +87,5 @@ def approximate_betweenness(graph: Graph, n_roots: int = SAMPLED_ROOTS, seed: in
     vertex pairs, and half of that for a bridge.
     """
     sample = top_k(_roots(graph), ["component"], f"xxhash64({seed}, root), root", n_roots, "draw")
-    return _betweenness(graph, store(sample)).selectExpr(
-        "src", "dst", f"betweenness * greatest(n_members / {n_roots}, 1) AS estimate"
-    )
+    scaled = store(sample.withColumn("weight", F.expr(f"greatest(n_members / {n_roots}, 1)")))
+    return _betweenness(graph, graph.edges, scaled).selectExpr("src", "dst", "betweenness AS estimate")

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from cotaste.jobs import graph as jobs
-from cotaste.operators.graph import batched_search, communities, frontier_search, modularity, paths
+from cotaste.operators.graph import batched_search, communities, frontier_search, hubs, modularity, paths
 from cotaste.operators.graph.components import TASK_EDGES, Graph, connected_components
 from cotaste.operators.graph.modularity import CutScores
 from cotaste.operators.graph.sweep import SPAN_ROW_WEIGHT
@@ -72,6 +72,26 @@ def test_paths_and_betweenness_are_the_same_by_either_method(frame, monkeypatch,
     assert_rows(paths.edge_betweenness(graph).drop("component"), expected_scores)
 
 
+@pytest.mark.parametrize("task_edges", [TASK_EDGES, 12])
+def test_splitting_at_a_hub_changes_no_betweenness(frame, monkeypatch, task_edges):
+    monkeypatch.setattr(hubs, "HUB_DEGREE", 8)
+    monkeypatch.setattr(hubs, "PIECE_VERTICES", 2)
+    edges = sorted({*clustered_edges(2, 5), *clustered_edges(2, 5, seed=2)})
+    linked = sorted({vertex for edge in edges for vertex in edge if 0 < vertex < 10**12})[::3]
+    edges += [(-5, vertex) for vertex in linked] + [(leaf, -5) for leaf in range(-30, -20)]
+    graph = Graph.of(frame(EDGES, edges), task_edges)
+    assert hubs.split_at_hubs(graph)[0].groupBy("component").count().where("count > 12").count() == 2
+    expected = [(*edge, score) for edge, score in brute_force.betweenness(edges).items()]
+    assert_rows(paths.edge_betweenness(graph).drop("component"), expected)
+
+
+def test_a_hub_does_not_make_betweenness_quadratic(spark):
+    """Searching these 100,000 triangles on one hub from every vertex would take 10**11 steps."""
+    triangles = spark.range(200_000).selectExpr("id AS src", "explode(array(-1, id ^ 1)) AS dst")
+    scores = paths.edge_betweenness(Graph.of(triangles))
+    assert_rows(scores.groupBy("betweenness").count(), [(1.0, 100_000), (199_999.0, 200_000)])
+
+
 def test_path_counts_may_outgrow_integers(frame):
     diamonds = [(3 * no + end, 3 * no + middle) for no in range(70) for end in (0, 3) for middle in (1, 2)]
     found = paths.shortest_path_counts(Graph.of(frame(EDGES, diamonds)), frame("vertex bigint", [(0,)]))
