@@ -171,10 +171,12 @@ def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
 
     ``ranked`` holds all of the graph's edges with their ``component`` and their step, from 1.
 
-    A removal raises the number of components by ``splits``. It lowers ``inside``, the edges of the
-    uncut graph that lie within components; ``vertex_squares``, the sum of squared remaining degrees; and
-    ``left_squares`` and ``total_squares``, the sums of the components' squared degree sums in the
-    remaining and in the uncut graph.
+    A removal raises the number of components by ``splits``, and lowers these:
+
+    - ``inside``: the edges of the uncut graph that lie within a component.
+    - ``vertex_squares``: the squared remaining degrees of all vertices.
+    - ``left_squares``: the squared degree sums of all components, in what remains of the graph.
+    - ``total_squares``: the same with the degrees of the uncut graph.
     """
     spans = _whole_components(ranked)
     if SPAN_ROW_WEIGHT * graph.n_edges > graph.task_edges:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.plans.sizing import fan_out
-from cotaste.sources.filesystem import join_path
+from cotaste.sources.filesystem import Location, join_path
 from cotaste.streaming.tables import PeriodTable, read_table
 
 # The default window length and the time between two window starts.
@@ -96,6 +96,17 @@ class WindowStatistic:
         return self.finish(merged.selectExpr("window.start AS window_start", *self.keys, *self.summaries))
 
 
+def _claim(spark: SparkSession, folder: str, statistic: WindowStatistic) -> None:
+    """Refuse to continue from panes that were summarised for another statistic or other windows."""
+    prefix, windows = "_STATISTIC_", statistic.windows
+    mark = prefix + "_".join([*statistic.keys, *statistic.summaries, str(windows.length), str(windows.slide)])
+    marks = [name for name in Location(spark, folder).names() if name.startswith(prefix)]
+    if not marks:
+        Location(spark, join_path(folder, mark)).touch()
+    elif marks != [mark]:
+        raise ValueError(f"{folder!r} was started with another statistic or other windows ({marks[0]}).")
+
+
 class WindowTable:
     """A statistic's current value for every window, kept as the Parquet table ``folder/windows``.
 
@@ -105,6 +116,7 @@ class WindowTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic, echo: bool = False):
+        _claim(spark, folder, statistic)
         self._spark = spark
         self._echo = echo
         self._statistic = statistic

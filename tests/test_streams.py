@@ -209,6 +209,13 @@ def test_hashing_rescues_the_estimate_from_patterned_ids(spark):
     assert 4096 / 16 <= estimate <= 4096 * 16
 
 
+def test_an_output_cannot_be_continued_with_other_windows(spark, odd_folder, tmp_path):
+    feed = Feed(table_path(odd_folder, "posts"), interval=None)
+    jobs.post_length(spark, feed, str(tmp_path)).finish()
+    with pytest.raises(ValueError, match="other windows"):
+        jobs.post_length(spark, feed, str(tmp_path), Windows(60, 3))
+
+
 def test_windows_must_consist_of_whole_slides():
     with pytest.raises(ValueError, match="multiple"):
         Windows(5, 2)
