@@ -27,7 +27,7 @@ def read_graph(spark: SparkSession, path: str, min_common: int = MIN_COMMON_ITEM
 def corating_graph(
     spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON_ITEMS
 ) -> JobResult:
-    """Write the edges to a table, which the other graph jobs accept in place of the ratings."""
+    """Link users who share many items, in a table that the other graph jobs accept instead of ratings."""
     edges = cooccurrence_graph(read_ratings(spark, ratings_path), min_common)
     return JobResult(write_table(edges, output))
 

@@ -44,7 +44,7 @@ def similar_items_cosine(
     truth_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> JobResult:
-    """Write the pairs that a cosine search finds, and check them against any truth file."""
+    """Write the pairs that an approximate cosine search finds, and check them against any truth file."""
     pairs = similarity.similar_items_cosine(read_ratings(spark, ratings_path), threshold)
     return _publish(pairs, output, truth_path)
 

@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from cotaste import cli
+from cotaste.queries.catalogue import QUERIES
 from tests.odd_tables import write_tables
 from tests.support import EDGES, assert_rows, write_lines, written_text
 
@@ -16,6 +18,11 @@ def test_every_job_describes_itself(name, capsys):
     assert f"cotaste {name}" in capsys.readouterr().out
 
 
+def test_the_catalogue_lists_every_job_and_query():
+    text = (Path(__file__).parents[1] / "docs/catalogue.md").read_text(encoding="utf-8")
+    assert [name for name in [*cli.JOBS, *QUERIES] if f"| `{name}` |" not in text] == []
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_batch_job_takes_options_and_prints_its_report(tmp_path, capsys):
     ratings = write_lines(tmp_path / "r.csv", ["u,i,r,t", "1,5,3,0", "1,6,3,0"])
