@@ -1,17 +1,18 @@
 """Strict reading of JSON lines.
 
-Spark's JSON parser is lenient in two ways that would let dirt through. It converts between types,
-so fields are first read as variants, which keep their JSON type. And it ignores whatever follows
-the first value, so each line is parsed as the array ``[line, end mark]``: the line is exactly one
-object if that gives two elements and the second is the mark. The mark is the line's own hash,
-which a line cannot contain.
+Spark's JSON parser is lenient in three ways that would let dirt through:
+
+- It converts between types. So fields are first read as variants, which keep their JSON type.
+- It ignores whatever follows the first value. So a line is parsed as ``[mark, line, mark]``, which
+  must give exactly those three elements. The mark is the line's own hash, which no line contains.
+- It recovers from an error inside a field. So its error column is checked as well.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-_END_MARK = "string(xxhash64(line))"
+_MARK = "string(xxhash64(line))"
 
 # For each declared column type, the test on a variant's type that lets a value in.
 _ACCEPTED = {
@@ -22,16 +23,26 @@ _ACCEPTED = {
 }
 
 
+def _parse(text: str, object_type: str, single_quotes: bool) -> str:
+    marked = f"""concat('{{"trio":[{{"_mark":', {_MARK}, '}},', {text}, ',{{"_mark":', {_MARK}, '}}]}}')"""
+    options = f"""map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'error')"""
+    return f"from_json({marked}, 'trio array<{object_type}>, error string', {options})"
+
+
 def _with_object(lines: DataFrame, text: str, object_type: str, single_quotes: bool = False) -> DataFrame:
     """Add column ``_object``: ``text`` parsed, or null unless it is exactly one JSON object."""
-    marked = f"""concat('[', {text}, ',{{"_end":', {_END_MARK}, '}}]')"""
-    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({marked}, 'array<{object_type}>', {options})"
-    is_whole = f"size(_parsed) = 2 AND get(_parsed, 1)['_end'] = {_END_MARK}"
-    # Coming out of a generator, the line is parsed once, not again for every filter on it.
-    return lines.selectExpr("*", f"explode(array({parsed})) AS _parsed").selectExpr(
-        "* EXCEPT (_parsed)", f"if({is_whole}, get(_parsed, 0), NULL) AS _object"
-    )
+    # A variant also fails on a repeated key, which is valid JSON, so an error gets a second look.
+    syntax_only = _parse(text, "struct<_mark: string>", single_quotes)
+    checks = [
+        "size(_parsed.trio) = 3",
+        *(f"get(_parsed.trio, {place})['_mark'] = {_MARK}" for place in (0, 2)),
+        f"(_parsed.error IS NULL OR {syntax_only}.error IS NULL)",
+    ]
+    # Coming out of generators, these are evaluated once, not again for every filter on a field.
+    parsed = lines.selectExpr("*", f"explode(array({_parse(text, object_type, single_quotes)})) AS _parsed")
+    checked = f"if({' AND '.join(checks)}, get(_parsed.trio, 1), NULL)"
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array({checked})) AS _object")
 
 
 def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: bool = False) -> DataFrame:
@@ -46,7 +57,7 @@ def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: boo
         f" try_variant_get(_object.`{name}`, '$', '{kind}'), NULL) AS `{name}`"
         for name, kind in schema.items()
     ]
-    return _with_object(lines, "line", f"struct<{declared}, _end: string>", single_quotes).selectExpr(
+    return _with_object(lines, "line", f"struct<{declared}, _mark: string>", single_quotes).selectExpr(
         "* EXCEPT (_object)", "_object IS NOT NULL AS is_object", *fields
     )
 

@@ -27,6 +27,9 @@ NOT_ONE_OBJECT = [
     '{"asin": "a", "overall": 01}',
     '{"asin": "raw\ttab", "overall": 1}',
     '{"asin": "a", "body": "raw\ttab"}',
+    '{"asin": "a", "overall": 4, "reviewer": "\\ub"}',
+    '{"asin": "a", "overall": 4, "unix_time": [+1]}',
+    '{"asin": "a"}], "trio": [{}, {"asin": "b"}',
     '{"asin": "bad \\q escape", "overall": 1}',
 ]
 
