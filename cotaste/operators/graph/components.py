@@ -34,7 +34,7 @@ def _priorities(ids: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _lowest_connected(n_vertices: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def lowest_connected(n_vertices: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Map each of the vertices 0 to n - 1 to the lowest one that the edges connect it with."""
     root = np.arange(n_vertices)
     while len(first):
@@ -67,7 +67,7 @@ def _contract(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
             priority, first_seen, places = np.unique(
                 _priorities(ends, seed), return_index=True, return_inverse=True
             )
-            ids, root = ends[first_seen], _lowest_connected(len(priority), *np.split(places, 2))
+            ids, root = ends[first_seen], lowest_connected(len(priority), *np.split(places, 2))
             yield pa.record_batch({"vertex": ids, "root": ids[root], "priority": priority[root]})
 
     # Sorting keeps a vertex's edges in one share, and makes a retried task cut the same shares.

@@ -29,20 +29,16 @@ _WRITE_OPTIONS = {
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, and make sure that MLlib checkpoints there too.
+    """Return the shared checkpoint folder.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session without separate executors may leave it unset; it then gets the temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="cotaste-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return tempfile.gettempdir()
 
 
 @cache
@@ -52,10 +48,14 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def application_folder(spark: SparkSession) -> str:
+    """Return the shared folder whose contents last until the application ends."""
+    return _application_folder(spark, checkpoint_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str = "output") -> str:
     """Return an unused path that lasts as long as the current scope, or else the application."""
-    scope = spark.sparkContext.getLocalProperty(_SCOPE)
-    folder = scope or _application_folder(spark, checkpoint_folder(spark))
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
     return join_path(folder, f"{label}-{uuid.uuid4().hex}")
 
 

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +50,15 @@ class Location:
         """Create an empty file."""
         self._fs.create(self._path).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a file with this content."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(content)
+
+    def uri(self) -> str:
+        """Return the location with its scheme, so that every machine reads it alike."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
 
 class OwnFolder(Location):
     """A folder created by this very object, and for that reason safe to remove."""
