@@ -41,11 +41,12 @@ class Detector(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A finding, in code points; the end is exclusive."""
+    """A finding, in code points; the end is exclusive. What is sensitive begins at ``value_start``."""
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def _assigned(names: str, value: str) -> str:
@@ -93,7 +94,7 @@ KINDS = (*STRONG_KINDS, IDENTIFIER, SECRET, ENDPOINT)
 
 # A text can only have findings if it has a strong part or a candidate for a secret.
 _ANY_LEAD = "|".join(each.pattern for each in (*STRONG, *WEAK) if each in STRONG or each.role == SECRET)
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct(dict.fromkeys(Span._fields, pa.int64()) | {"kind": pa.string()}))
 
 
 class _Intervals:
@@ -111,9 +112,10 @@ class _Intervals:
         return self._farthest[bisect_right(self._starts, span.start)] >= span.end
 
 
-def _detect(text: str, detectors: Iterable[Detector]) -> dict[Span, str]:
+def _detect(text: str, detectors: Iterable[Detector], group: int) -> dict[Span, str]:
+    """Map each finding, which spans the given group of its match, to its role."""
     return {
-        Span(detector.kind, *match.span(1)): detector.role
+        Span(detector.kind, *match.span(group), match.start(1)): detector.role
         for detector in detectors
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if len(match[1]) >= detector.min_length and detector.is_plausible(match[1])
@@ -122,7 +124,7 @@ def _detect(text: str, detectors: Iterable[Detector]) -> dict[Span, str]:
 
 def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     """List one text's findings by start, then in the order of ``KINDS``."""
-    strong, weak = _detect(text, STRONG), _detect(text, WEAK)
+    strong, weak = _detect(text, STRONG, group=0), _detect(text, WEAK, group=1)
     parts, reported = strong | weak, _Intervals(strong)
     partners = {
         role: _Intervals(span for span in parts if parts[span] in wanted)
@@ -141,10 +143,10 @@ def find_secrets(text: str, reach: int = REACH) -> list[Span]:
 
 def _redacted(text: str, spans: list[Span]) -> str:
     kept, done = [], 0
-    for span in spans:
-        if span.start > done or not kept:
-            kept.append(text[done : span.start])
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start > done or not kept:
+            kept.append(text[done:start])
+        done = max(done, end)
     return PLACEHOLDER.join([*kept, text[done:]])
 
 
@@ -163,8 +165,8 @@ def _for_suspects(inspect: Callable[[str], object], otherwise: object, kind: pa.
 def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Give ``doc_id, spans`` for every document; a null or empty text has no spans.
 
-    A span has ``kind, start, end``, in code points with an exclusive end, and spans may overlap.
-    Always reported are ``assign``, a value of six or more characters given to a password, secret,
+    A span has the fields of ``Span``, and spans may overlap. Always reported are ``assign``, from
+    the name to the end of a value of six or more characters that is given to a password, secret,
     token or API key; ``access``, a cloud access key id; and ``hex``, 24 or more hexadecimal digits.
     The kinds ``identifier`` and ``endpoint`` need a secret, and ``secret`` needs one of those two,
     at most ``reach`` characters away and with no blank line or section heading in between.
@@ -174,7 +176,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Replace all that ``scan_secrets`` finds by a placeholder, one for spans that overlap or touch.
+    """Replace the values that ``scan_secrets`` finds by a placeholder, one for any that overlap or touch.
 
     Every row stays. Texts without findings, null ones too, and all other columns are unchanged.
     """
