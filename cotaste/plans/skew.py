@@ -9,6 +9,7 @@ by themselves, and are left to Spark's adaptive skew join.
 """
 
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,15 @@ MAX_HOT_KEYS = 256
 SKETCH_SIZE = 16_384
 # One piece of a hot key fills at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# A key with fewer rows than this is never worth splitting.
+MIN_PIECE_ROWS = 16
 
 # Rows of one group that a task holds at a time while it compares that group's rows.
 BLOCK_ROWS = 512
 MAX_BLOCKS = 4096
 
+_SKETCHES: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -37,21 +42,29 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({quoted})"
 
 
+def _hottest(rows: DataFrame, hashes: Sequence[str]) -> list[tuple[int, Sequence[tuple[int, int]]]]:
+    """Give the number of rows and the most frequent values of each hash, sketching no table twice."""
+    known = _SKETCHES.setdefault(rows, {})
+    if missing := [hashed for hashed in hashes if hashed not in known]:
+        sketches = [f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for hashed in missing]
+        n_rows, *leaders = rows.selectExpr("count(*)", *sketches).first()
+        known.update({hashed: (n_rows, counts) for hashed, counts in zip(missing, leaders, strict=True)})
+    return [known[hashed] for hashed in hashes]
+
+
 def pieces_per_key(rows: DataFrame, *keys: Key) -> list[str | None]:
     """For each key, give SQL for the number of pieces its value is cut into; None if none is hot."""
     hashes = [_hash(_columns(key)) for key in keys]
-    sketches = [f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for hashed in hashes]
-    n_rows, *leaders = rows.selectExpr("count(*)", *sketches).first()
-    piece_rows = n_rows // (PIECES_PER_PARTITION * shuffle_partitions(rows)) + 1
 
-    def pieces(hashed: str, counts: Sequence[tuple[int, int]]) -> str | None:
+    def pieces(hashed: str, n_rows: int, counts: Sequence[tuple[int, int]]) -> str | None:
+        piece_rows = max(n_rows // (PIECES_PER_PARTITION * shuffle_partitions(rows)), MIN_PIECE_ROWS)
         hot = {f"{value}L": n // piece_rows + 1 for value, n in counts if n > piece_rows}
         if not hot:
             return None
         entries = ", ".join(f"{value}, {n}" for value, n in hot.items())
         return f"if({hashed} IN ({', '.join(hot)}), map({entries})[{hashed}], 1)"
 
-    return [pieces(hashed, counts) for hashed, counts in zip(hashes, leaders, strict=True)]
+    return [pieces(hashed, *sketch) for hashed, sketch in zip(hashes, _hottest(rows, hashes), strict=True)]
 
 
 def _salt(rows: DataFrame, pieces: str) -> str:

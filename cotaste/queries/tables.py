@@ -6,20 +6,6 @@ from cotaste.jobs.prediction import read_split
 from cotaste.sources.filesystem import join_path
 from cotaste.sources.readers import read_item_pairs, read_ratings
 
-TABLE_NAMES = (
-    "basket_pairs",
-    "candidate_sets",
-    "holdout_ratings",
-    "item_pairs",
-    "posts",
-    "product_lines",
-    "rating_lines",
-    "ratings",
-    "review_lines",
-    "track_terms",
-    "visitor_lines",
-)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return the path of a table, which may be one Parquet file or a folder of them."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from cotaste.queries.tables import TABLE_NAMES, table_path
+from cotaste.plans.scratch import store_counted
 
 LOG = "line_id bigint, user_id bigint, item_id bigint, rating double"
 RATINGS = "user_id bigint, item_id bigint, rating double"
@@ -44,9 +44,8 @@ def assert_rows(result, expected):
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            if Path(table_path(data_dir, name)).exists():
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -73,3 +72,17 @@ def write_lines(path, lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(path)
+
+
+def count_stored(monkeypatch, *modules):
+    """Return a list that gets the number of rows of every table that the modules store."""
+    counts = []
+
+    def store_and_count(rows):
+        stored, n_rows = store_counted(rows)
+        counts.append(n_rows)
+        return stored
+
+    for module in modules:
+        monkeypatch.setattr(module, "store", store_and_count)
+    return counts

@@ -113,3 +113,9 @@ def test_top_k_is_applied_before_the_shuffle(skewed, capsys):
 def test_comma_lists_keep_numeric_order_across_ranges(skewed, as_if_large):
     lists = ordering.comma_lists(skewed, ["key"], "id")
     assert (0, 2000, ",".join(map(str, range(0, 4000, 2)))) in tuples(lists)
+
+
+def test_a_table_is_sketched_only_once(skewed, monkeypatch):
+    first = skew.pieces_per_key(skewed, "key")
+    monkeypatch.setattr(type(skewed), "first", None)
+    assert skew.pieces_per_key(skewed, "key") == first
