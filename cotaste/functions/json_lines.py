@@ -6,6 +6,9 @@ Spark's JSON parser is lenient in three ways that would let dirt through:
 - It ignores whatever follows the first value. So a line is parsed as ``[mark, line, mark]``, which
   must give exactly those three elements. The mark is the line's own hash, which no line contains.
 - It recovers from an error inside a field. So its error column is checked as well.
+
+A variant also fails on a repeated key, which is valid JSON. Nothing of a parse that reported an error
+is used: such a line is read again as a map of texts, which is slower but takes any valid object.
 """
 
 from collections.abc import Mapping
@@ -30,19 +33,36 @@ def _parse(text: str, object_type: str, single_quotes: bool) -> str:
     return f"from_json({marked}, 'trio array<{object_type}>, error string', {options})"
 
 
-def _with_object(lines: DataFrame, text: str, object_type: str, single_quotes: bool = False) -> DataFrame:
-    """Add column ``_object``: ``text`` parsed, or null unless it is exactly one JSON object."""
-    # A variant also fails on a repeated key, which is valid JSON, so an error gets a second look.
-    syntax_only = _parse(text, "struct<_mark: string>", single_quotes)
-    checks = [
-        "size(_parsed.trio) = 3",
-        *(f"get(_parsed.trio, {place})['_mark'] = {_MARK}" for place in (0, 2)),
-        f"(_parsed.error IS NULL OR {syntax_only}.error IS NULL)",
-    ]
-    # Coming out of generators, these are evaluated once, not again for every filter on a field.
-    parsed = lines.selectExpr("*", f"explode(array({_parse(text, object_type, single_quotes)})) AS _parsed")
-    checked = f"if({' AND '.join(checks)}, get(_parsed.trio, 1), NULL)"
-    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array({checked})) AS _object")
+def _parse_as_map(single_quotes: bool) -> str:
+    """With an "s" put in front of every string, names too, a value's first character tells its kind."""
+    quotes = "\\x22\\x27" if single_quotes else "\\x22"
+    string = rf"([{quotes}])((?:[^{quotes}\\]++|\\.|(?!\1)[{quotes}])*+\1?)"
+    return _parse(f"regexp_replace(line, r'{string}', '$1s$2')", "map<string, string>", single_quotes)
+
+
+def _only_object(parsed: str) -> str:
+    """The object of a parsed line, or null unless the line is exactly one object and gave no error."""
+    marks = " AND ".join(f"get({parsed}.trio, {place})['_mark'] = {_MARK}" for place in (0, 2))
+    return f"if({parsed}.error IS NULL AND size({parsed}.trio) = 3 AND {marks}, get({parsed}.trio, 1), NULL)"
+
+
+def _with_once(lines: DataFrame, **values: str) -> DataFrame:
+    """Add columns through generators, so they are not evaluated again for every filter on a field."""
+    for name, value in values.items():
+        lines = lines.selectExpr("*", f"explode(array({value})) AS {name}")
+    return lines
+
+
+def _last_text(name: str) -> str:
+    entries = f"filter(map_entries(_texts), entry -> entry.key = {'s' + name!r})"
+    return f"try_element_at({entries}, -1).value"
+
+
+def _scalar_variant(text: str) -> str:
+    """A tagged text as a variant; null for objects and arrays. An infinite number comes in quotes."""
+    return f"""CASE WHEN startswith({text}, 's') THEN substring({text}, 2)::variant
+                    WHEN startswith({text}, '"') THEN double(trim('"' FROM {text}))::variant
+                    WHEN left({text}, 1) NOT IN ('{{', '[') THEN try_parse_json({text}) END"""
 
 
 def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: bool = False) -> DataFrame:
@@ -52,22 +72,28 @@ def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: boo
     ``single_quotes`` also accepts strings quoted that way, as in dumps of Python dictionaries.
     """
     declared = ", ".join(f"`{name}`: variant" for name in schema)
+    reread = ", ".join(f"{_scalar_variant(f'_lasts[{no}]')} AS `{name}`" for no, name in enumerate(schema))
+    steps = {
+        "_parsed": _parse("line", f"struct<{declared}, _mark: string>", single_quotes),
+        "_reparsed": f"if(_parsed.error IS NULL, NULL, {_parse_as_map(single_quotes)})",
+        "_texts": _only_object("_reparsed"),
+        "_lasts": f"array({', '.join(map(_last_text, schema))})",
+        "_object": f"if(_texts IS NULL, {_only_object('_parsed')}, struct({reread}, '' AS _mark))",
+    }
     fields = [
         f"if(schema_of_variant(_object.`{name}`) {_ACCEPTED[kind]},"
         f" try_variant_get(_object.`{name}`, '$', '{kind}'), NULL) AS `{name}`"
         for name, kind in schema.items()
     ]
-    return _with_object(lines, "line", f"struct<{declared}, _mark: string>", single_quotes).selectExpr(
-        "* EXCEPT (_object)", "_object IS NOT NULL AS is_object", *fields
+    return _with_once(lines, **steps).selectExpr(
+        f"* EXCEPT ({', '.join(steps)})", "_object IS NOT NULL AS is_object", *fields
     )
 
 
 def field_kinds(lines: DataFrame) -> DataFrame:
     """Give ``field_name, kind`` for every top-level field of every line that is one object."""
-    # With an "s" put in front of every string, the first character of a value tells its kind.
-    tagged = r"""regexp_replace(line, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
     return (
-        _with_object(lines, tagged, "map<string, string>")
+        _with_once(lines, _parsed=_parse_as_map(single_quotes=False), _object=_only_object("_parsed"))
         .selectExpr("reverse(map_keys(_object)) AS names", "reverse(map_values(_object)) AS texts")
         .selectExpr("names", "posexplode(texts) AS (place, text)")
         .where("array_position(names, names[place]) = place + 1")

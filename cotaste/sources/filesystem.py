@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,13 @@ class Location:
         """Create an empty file."""
         self._fs.create(self._path).close()
 
+    @contextmanager
+    def kept_until_done(self) -> Iterator[None]:
+        """Create an empty file, and remove it again only if the block ends well."""
+        self.touch()
+        yield
+        self._fs.delete(self._path, False)
+
     def write(self, content: bytes) -> None:
         """Create a file with this content."""
         with closing(self._fs.create(self._path)) as stream:

@@ -7,6 +7,7 @@ library, which it knows by a mark, and refuses any other folder that holds data.
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +18,30 @@ from cotaste.plans.tasks import side_by_side
 from cotaste.sources.filesystem import Location, join_path
 
 OUTPUT_MARK = "_COTASTE_OUTPUT"
-# What Spark leaves behind when a write is interrupted.
-_UNFINISHED_WRITE = "_temporary"
+
+
+def _writing_mark(spark: SparkSession, path: str) -> Location:
+    """The file that says a write is under way. It lies beside the folder, which the write clears."""
+    folder, _, name = Location(spark, path).uri().rstrip("/").rpartition("/")
+    return Location(spark, unquote(join_path(folder, f"{OUTPUT_MARK}_{name}")))
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if writing to the path would replace anything but an earlier output."""
-    signs = (Location(spark, join_path(path, name)) for name in (OUTPUT_MARK, _UNFINISHED_WRITE))
-    if Location(spark, path).first_file_name() and not any(sign.exists() for sign in signs):
+    target = Location(spark, path)
+    names = target.names()
+    by_spark = all(name.startswith(("part-", "_", ".")) for name in names)
+    was_interrupted = by_spark and _writing_mark(spark, path).exists()
+    if target.is_file() or names and OUTPUT_MARK not in names and not was_interrupted:
         raise FileExistsError(f"The output path {path!r} holds data that no job of this library wrote.")
 
 
 def _save(rows: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
-    require_replaceable(rows.sparkSession, path)
-    rows.write.save(path, file_format, mode="overwrite", **options)
-    Location(rows.sparkSession, join_path(path, OUTPUT_MARK)).touch()
+    spark = rows.sparkSession
+    require_replaceable(spark, path)
+    with _writing_mark(spark, path).kept_until_done():
+        rows.write.save(path, file_format, mode="overwrite", **options)
+        Location(spark, join_path(path, OUTPUT_MARK)).touch()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -68,11 +78,16 @@ def write_edge_scores(edges: DataFrame, path: str) -> None:
     _save(lines, path, "text")
 
 
-def write_communities(members: DataFrame, path: str) -> None:
+def write_communities(members: DataFrame, path: str, one_per_line: bool = False) -> None:
     """Write one ``[1,2,3]`` line per community, members and lines in numeric order.
 
-    A community's label is its smallest member, so the labels give the order of the lines.
+    A community's label is its smallest member, so the labels give the order of the lines. A line
+    is one value, and so holds some hundred million members at most. ``one_per_line`` has no such
+    limit: it writes a ``community,vertex`` record per member, in the same order.
     """
+    if one_per_line:
+        write_scored_pairs(members.select("community", "vertex"), path)
+        return
     lists = comma_lists(members, ["community"], "vertex").sort("community")
     _save(lists.selectExpr("concat('[', text, ']')"), path, "text")
 

@@ -4,10 +4,14 @@ import csv
 import json
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from cotaste.jobs import reviews as jobs
 from cotaste.operators import reviews
 from cotaste.sources.readers import read_json_table
+from cotaste.sources.writers import write_table
 from tests.support import assert_rows, part_files, write_lines, written_text
 
 NOT_ONE_OBJECT = [
@@ -52,11 +56,51 @@ def test_fields_keep_their_json_type_and_their_last_value(frame):
         '{"asin": "a", "asin": "b", "overall": 1, "overall": null}': ("b", None, None, None, "no_rating"),
         '{"ASIN": "a", "x": {"asin": "b", "asin": "c"}, "reviewer": "r"}': (None, "r", None, None, "no_asin"),
         '{"asin": {"x": 1, "x": 2}, "overall": 2.5}': (None, None, 2.5, None, "no_asin"),
+        '{"asin":"a","overall":4,"overall":{"x":1,"x":2}}': ("a", None, None, None, "no_rating"),
+        '{"reviewer":{"z":{"k":1,"k":2}},"asin":"d","overall":3}': ("d", None, 3.0, None, "ok"),
     }
     parsed = reviews.parse_reviews(frame("line string", [(line,) for line in expected]))
     assert_rows(parsed, [(line, *fields) for line, fields in expected.items()])
 
 
+def test_a_brand_that_is_replaced_by_an_object_is_gone(frame):
+    line = '{"asin":"e","brand":"Old","brand":{"x":1,"x":2}}'
+    lines = frame("line string", [(line,), (line.replace('"', "'").replace("'e'", """'"e'"""),)])
+    assert_rows(reviews.parse_products(lines), [("e", None), (None, None)])
+    assert_rows(reviews.parse_products(lines, single_quotes=True), [("e", None), ('"e', None)])
+
+
+def json_objects(values):
+    """Objects as text, with so few names that they often repeat."""
+    members = st.tuples(st.sampled_from([*reviews.REVIEW_SCHEMA, "x"]), values).map('"%s": %s'.__mod__)
+    return st.lists(members, max_size=6).map(lambda texts: "{" + ", ".join(texts) + "}")
+
+
+SCALARS = st.none() | st.booleans() | st.integers() | st.text('s"{[\\é1', max_size=4) | st.floats(-1e9, 1e9)
+VALUES = st.recursive(
+    SCALARS.map(json.dumps) | st.sampled_from(["1e999", "1E2", '{"x": 1, "x": 2}']),
+    lambda inner: json_objects(inner) | inner.map("[{}]".format),
+    max_leaves=5,
+)
+
+
+@given(st.lists(json_objects(VALUES), min_size=40, max_size=60))
+@settings(max_examples=8, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+def test_fields_equal_those_of_the_standard_parser_with_keys_repeated_at_any_depth(frame, lines):
+    def typed(value, kind):
+        if kind == "double":
+            return float(value) if type(value) in (int, float) else None
+        if kind == "bigint":
+            return value if type(value) is int and -(2**63) <= value < 2**63 else None
+        return value if type(value) is str else None
+
+    parsed = reviews.parse_reviews(frame("line string", [(line,) for line in lines]))
+    for row in parsed.toArrow().to_pylist():
+        fields = json.loads(row.pop("line"))
+        expected = {name: typed(fields.get(name), kind) for name, kind in reviews.REVIEW_SCHEMA.items()}
+        assert row.pop("status") != "malformed" and row == expected
+
+
 def test_field_profile_counts_top_level_kinds(frame):
     lines = [
         '{"a": "1", "a": 1, "b": {"c": 1, "c": 2}, "": null}',
@@ -126,6 +170,24 @@ def test_a_folder_with_other_data_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "products.json").is_file()
 
 
+@pytest.mark.parametrize("name", ["part-00000.parquet", "_temporary/0/part-00000.parquet"])
+def test_the_folder_of_another_spark_job_is_not_replaced(spark, tmp_path, name):
+    write_lines(tmp_path / "out" / name, ["keep me"])
+    (tmp_path / "out/_temporary").mkdir(exist_ok=True)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / "out"))
+    assert (tmp_path / "out" / name).is_file()
+
+
+def test_an_interrupted_write_can_be_repeated(spark, tmp_path):
+    output = tmp_path / "our table"
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        write_table(spark.range(1).selectExpr("int(raise_error('stopped by the test')) AS id"), str(output))
+    write_lines(output / "part-00000.parquet", ["left over from a half-finished commit"])
+    assert_rows(write_table(spark.range(1), str(output)), [(0,)])
+    assert list(tmp_path.iterdir()) == [output]
+
+
 def test_any_json_table_can_be_read_with_an_inferred_schema(spark, tmp_path):
     path = json_lines(tmp_path / "lines.json", ("asin", "price"), [("a", 1.5)])
     assert_rows(read_json_table(spark, path), [("a", 1.5)])
