@@ -1,6 +1,7 @@
 """Raw lines, from text files or from a Parquet table that holds them unparsed."""
 
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from cotaste.plans.scratch import store
 from cotaste.sources.filesystem import Location
 
+# Two code points that Unicode keeps out of all text, so that a line is a single field.
+_NO_SEPARATOR = "\ufdd0\ufdd1"
+
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Tell a Parquet table from text by the name of the path, or of a file in it."""
@@ -40,22 +44,30 @@ def _split_offsets(text: DataFrame) -> DataFrame:
     return text.sparkSession.createDataFrame(pa.table(offsets))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``line_id, file_name, line``; a table of lines is returned as it is.
+def read_lines_below_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Read column ``line`` of text files, without blank lines and each file's header; nothing is stored."""
+    return spark.read.csv(path, "line string", header=True, quote="", sep=_NO_SEPARATOR)
+
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Read ``line_id, file_name, line``, from text files or from a table of lines.
 
     Text lines are numbered from 1 through all files in the order of their paths, while large files
     are still read in parallel. Where two files have the same name, it is followed by the path.
+    The files are read once, and only what ``parse`` makes of each line is stored.
     """
     if holds_parquet(spark, path):
-        return spark.read.parquet(path)
-    text = store(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_name AS name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-        )
+        return parse(spark.read.parquet(path))
+    text = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_name AS name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
-    placed = text.join(_split_offsets(text), ["path", "split"])
-    return placed.selectExpr("place + shift AS line_id", "file_name", "line")
+    parsed = store(parse(text))
+    fields = parsed.drop("path", "name", "split", "place").columns
+    placed = parsed.join(_split_offsets(parsed), ["path", "split"])
+    return placed.selectExpr("place + shift AS line_id", "file_name", *fields)

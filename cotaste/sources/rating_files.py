@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.text import strict_decimal, strict_integer
+from cotaste.plans.sizing import store_if_large
 from cotaste.plans.skew import lookup
 
 FIELD_COUNTS = {"ratings": 4, "holdout": 3}
@@ -18,24 +19,18 @@ class MalformedLineError(ValueError):
     """A delivered file holds a line that a strict reader does not accept."""
 
 
-def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
-    """Add ``kind``, ``status`` and the parsed ``user_id, item_id, rating`` to every line.
+def parse_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
+    """Add ``kind``, ``status`` and the parsed ``user_id, item_id, rating``, looking at each line alone.
 
-    ``status`` is ``header`` (a file's first line, or any line equal to it), ``bad_width``,
-    ``bad_number`` or ``good``. Unless ``kind`` is given, a file is of kind ``holdout`` if its name
-    starts with that word, and of kind ``ratings`` otherwise.
+    ``status`` is ``bad_width``, ``bad_number`` or ``good``. Unless ``kind`` is given, a file is of
+    kind ``holdout`` if its name starts with that word, and of kind ``ratings`` otherwise.
     """
     if kind not in (None, *FIELD_COUNTS):
         raise ValueError(f"kind must be one of {sorted(FIELD_COUNTS)}, not {kind!r}")
     by_name = "if(startswith(file_name, 'holdout'), 'holdout', 'ratings')"
     widths = " ".join(f"WHEN '{name}' THEN {width}" for name, width in FIELD_COUNTS.items())
-    headers = lines.groupBy("file_name").agg(
-        F.expr("min_by(line, line_id) AS line"), F.expr("true AS is_header")
-    )
-    # With the text in the key, a very large file is spread over all tasks.
     return (
-        lookup(lines, {("file_name", "line"): headers}, "left")
-        .selectExpr("*", "split(line, ',') AS fields")
+        lines.selectExpr("*", "split(line, ',') AS fields")
         .selectExpr(
             "*",
             f"{repr(kind) if kind else by_name} AS kind",
@@ -44,15 +39,29 @@ def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
             f"{strict_decimal('get(fields, 2)')} AS rating",
         )
         .selectExpr(
-            "* EXCEPT (is_header, fields)",
-            f"""CASE WHEN is_header THEN 'header'
-                     WHEN size(fields) != CASE kind {widths} END THEN 'bad_width'
+            "* EXCEPT (fields)",
+            f"""CASE WHEN size(fields) != CASE kind {widths} END THEN 'bad_width'
                      WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL THEN 'bad_number'
                      ELSE 'good' END AS status""",
         )
     )
 
 
+def mark_headers(parsed: DataFrame) -> DataFrame:
+    """Give a file's first line, and any line equal to it, the status ``header``."""
+    headers = parsed.groupBy("file_name").agg(
+        F.expr("min_by(line, line_id) AS line"), F.expr("true AS is_header")
+    )
+    # With the text in the key, a very large file is spread over all tasks.
+    marked = lookup(parsed, {("file_name", "line"): store_if_large(headers)}, "left")
+    return marked.withColumn("status", F.expr("if(is_header, 'header', status)")).drop("is_header")
+
+
+def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
+    """Parse every line, and tell the headers apart."""
+    return mark_headers(parse_lines(lines, kind))
+
+
 def good_rows(classified: DataFrame, kind: str) -> DataFrame:
     """Give ``line_id, user_id, item_id, rating`` of the good lines in files of one kind."""
     good = classified.where(f"status = 'good' AND kind = '{kind}'")
@@ -84,15 +93,19 @@ def require_well_formed(classified: DataFrame) -> None:
     )
 
 
+def basket_fields(lines: DataFrame, *kept: str) -> DataFrame:
+    """Give ``user_id, item_id``: the first two fields as text, where both are filled."""
+    return (
+        lines.selectExpr(*kept, "split(line, ',', 3) AS fields")
+        .selectExpr(*kept, "get(fields, 0) AS user_id", "get(fields, 1) AS item_id")
+        .where("user_id != '' AND item_id != ''")
+    )
+
+
 def basket_rows(lines: DataFrame) -> DataFrame:
-    """Give ``line_id, user_id, item_id``: the first two fields as text, where both are filled.
+    """Give ``line_id`` and the ``basket_fields`` of numbered lines.
 
     Only the first line of each file is a header here; the same text further down is data.
     """
     headers = lines.groupBy("file_name").agg(F.expr("min(line_id) AS line_id"))
-    return (
-        lines.join(headers, "line_id", "left_anti")
-        .selectExpr("line_id", "split(line, ',', 3) AS fields")
-        .selectExpr("line_id", "get(fields, 0) AS user_id", "get(fields, 1) AS item_id")
-        .where("user_id != '' AND item_id != ''")
-    )
+    return basket_fields(lines.join(headers, "line_id", "left_anti"), "line_id")

@@ -1,10 +1,10 @@
 """Typed inputs. Every reader takes a Parquet table or the input's text layout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cotaste.plans.scratch import store
 from cotaste.sources import rating_files
-from cotaste.sources.lines import holds_parquet, read_numbered_lines
+from cotaste.sources.lines import holds_parquet, read_lines_below_headers, read_numbered_lines
 
 RATING_COLUMNS = {"user_id": "bigint", "item_id": "bigint", "rating": "double"}
 PAIR_COLUMNS = {"id_a": "bigint", "id_b": "bigint"}
@@ -29,7 +29,13 @@ def read_ratings_csv(spark: SparkSession, path: str, has_timestamp: bool = True)
     A malformed line raises ``MalformedLineError`` before any work is done on the rest.
     """
     kind = "ratings" if has_timestamp else "holdout"
-    classified = store(rating_files.classify_lines(read_numbered_lines(spark, path), kind))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        # A good line's text is only ever compared with the header, for which a hash will do.
+        brief = F.expr("if(status = 'good', hex(xxhash64(line)), line)")
+        return rating_files.parse_lines(lines, kind).withColumn("line", brief)
+
+    classified = rating_files.mark_headers(read_numbered_lines(spark, path, parse))
     rating_files.require_well_formed(classified)
     return rating_files.good_rows(classified, kind)
 
@@ -52,7 +58,7 @@ def read_basket_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read who bought what: ``user_id, item_id`` as text."""
     if holds_parquet(spark, path):
         return _typed(spark.read.parquet(path), {"user_id": "string", "item_id": "string"})
-    return rating_files.basket_rows(read_numbered_lines(spark, path)).drop("line_id")
+    return rating_files.basket_fields(read_lines_below_headers(spark, path))
 
 
 def read_item_pairs(spark: SparkSession, path: str) -> DataFrame:
