@@ -38,15 +38,16 @@ def edge_betweenness(
     ratings_path: str,
     output: str,
     min_common: int = MIN_COMMON_ITEMS,
-    sampled_roots: int = 0,
+    edge_error: float = 0.0,
 ) -> JobResult:
     """Write how many shortest paths cross each edge.
 
-    With ``sampled_roots``, that is estimated from so many vertices per component instead of from all.
+    With ``edge_error``, that is estimated to within this share of the vertex pairs in the edge's component.
     """
     graph = read_graph(spark, ratings_path, min_common)
-    if sampled_roots:
-        scores = store(paths.approximate_betweenness(graph, sampled_roots).toDF("src", "dst", "betweenness"))
+    if edge_error:
+        estimates = paths.approximate_betweenness(graph, paths.AllowedError(per_edge=edge_error))
+        scores = store(estimates.withColumnRenamed("estimate", "betweenness"))
     else:
         scores = store(paths.edge_betweenness(graph).drop("component"))
     write_edge_scores(scores, output)
@@ -61,10 +62,11 @@ def detect_communities(
     min_common: int = MIN_COMMON_ITEMS,
     formula: str = "residual",
     tolerance: float = 0.0,
+    one_per_line: bool = False,
 ) -> JobResult:
     """Write the member lists of the communities with the highest modularity."""
     check_formula(formula)
     graph = read_graph(spark, ratings_path, min_common)
     members = store(communities.detect_communities(graph, formula, tolerance))
-    write_communities(members, output)
+    write_communities(members, output, one_per_line)
     return JobResult(members)

@@ -12,14 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cotaste.plans.sizing import fan_out
+from cotaste.plans.sizing import core_count, fan_out
 from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ROOTS_PER_BATCH = 128
-# A batch reports at most about this many (root, vertex) states.
+# Credits are summed within a batch, so a component's edges need be copied only this often per core.
+BATCHES_PER_CORE = 2
+# A batch of path counts reports at most about this many (root, vertex) states.
 STATES_PER_BATCH = 4_000_000
 # Searches advance together for as long as all their arcs fit the processor's cache.
 ARCS_AT_ONCE = 500_000
@@ -98,10 +100,13 @@ def _credit_edges(edges: pa.Table, roots: pa.Table) -> pa.Table:
 
 
 def _per_batch(
-    edges: DataFrame, roots: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    edges: DataFrame,
+    roots: DataFrame,
+    n_batches: str,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    batch_size = f"least({ROOTS_PER_BATCH}, ceil({STATES_PER_BATCH} / max(n_members)))"
-    batches = roots.groupBy("component").agg(F.expr(f"ceil(count(*) / {batch_size}) AS n_batches"))
+    batches = roots.groupBy("component").agg(F.expr(f"{n_batches} AS n_batches"))
 
     def by_batch(rows: DataFrame, batch: str, *columns: str) -> GroupedData:
         dealt = lookup(rows, {"component": batches}).selectExpr("component", f"{batch} AS batch", *columns)
@@ -116,9 +121,12 @@ def _per_batch(
 
 def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give ``root, vertex, distance, n_paths`` for all that the roots reach."""
-    return _per_batch(edges, roots, _count_paths, "root bigint, vertex bigint, distance int, n_paths double")
+    n_batches = f"ceil(count(*) / least({ROOTS_PER_BATCH}, ceil({STATES_PER_BATCH} / max(n_members))))"
+    schema = "root bigint, vertex bigint, distance int, n_paths double"
+    return _per_batch(edges, roots, n_batches, _count_paths, schema)
 
 
 def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give ``src, dst, credit`` rows that add up to the weighted roots' paths on each edge."""
-    return _per_batch(edges, roots, _credit_edges, "src bigint, dst bigint, credit double")
+    n_batches = f"least(ceil(count(*) / {ROOTS_PER_BATCH}), {BATCHES_PER_CORE * core_count(edges)})"
+    return _per_batch(edges, roots, n_batches, _credit_edges, "src bigint, dst bigint, credit double")

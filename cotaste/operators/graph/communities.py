@@ -48,7 +48,7 @@ def detect_communities(graph: Graph, formula: str = "residual", tolerance: float
     """
     check_formula(formula)
     ranked = removal_order(graph)
-    cut = CutScores(graph, ranked).best(formula, tolerance)
+    cut = CutScores(graph, ranked, keep_steps=not tolerance).best(formula, tolerance)
     members = components_after_cut(graph, ranked, cut.n_removed).drop("degree")
     return members.withColumns(
         {"n_removed": F.lit(cut.n_removed).cast("bigint"), "score": F.lit(cut.score).cast("double")}

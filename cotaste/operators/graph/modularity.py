@@ -74,23 +74,26 @@ class Cut:
 
 
 class CutScores:
-    """The modularity after every step of a removal order, as running totals of exact changes."""
+    """The modularity after every step of a removal order, as running totals of exact changes.
+
+    With ``keep_steps`` off, only the totals of whole strides are kept. That suits a search with a
+    tolerance, which seldom has to look inside a stride.
+    """
 
     _TOTALS = ("n_components", *DENOMINATORS)
 
-    def __init__(self, graph: Graph, ranked: DataFrame):
-        self._n_edges = graph.n_edges
+    def __init__(self, graph: Graph, ranked: DataFrame, keep_steps: bool = True):
+        self._n_edges, self._stride_steps = graph.n_edges, graph.n_edges // N_STRIDES + 1
         lost_inside = f"{4 * graph.n_edges} * inside"
-        self._changes = store(
-            removal_effects(graph, ranked).selectExpr(
-                "step",
-                f"(step - 1) DIV {graph.n_edges // N_STRIDES + 1} AS stride",
-                "vertex_squares",
-                "splits AS n_components",
-                f"left_squares - vertex_squares - {lost_inside} AS residual",
-                f"total_squares - {lost_inside} AS standard",
-            )
+        changes = removal_effects(graph, ranked).selectExpr(
+            "step",
+            f"(step - 1) DIV {self._stride_steps} AS stride",
+            "vertex_squares",
+            "splits AS n_components",
+            f"left_squares - vertex_squares - {lost_inside} AS residual",
+            f"total_squares - {lost_inside} AS standard",
         )
+        self._changes = store(changes) if keep_steps else changes
         sums = [f"sum({name}) AS {name}" for name in (*self._TOTALS, "vertex_squares")]
         rises = [f"sum(greatest({name}, 0)) AS {name}_rise" for name in DENOMINATORS]
         self._strides = sorted(self._changes.groupBy("stride").agg(*map(F.expr, sums + rises)).collect())
@@ -146,10 +149,11 @@ class CutScores:
         borders, rises = self._at_borders[formula], self._per_stride(f"{formula}_rise")
         best_end = max(borders[1:])
         to_beat = best_end + int(tolerance * self._denominator(formula))
-        opened = [
-            no
-            for no, rise in enumerate(rises)
-            if borders[no] + rise >= to_beat or borders[no + 1] == best_end
-        ]
+        opened = [no for no, rise in enumerate(rises) if borders[no] + rise >= to_beat]
+        best_stride = borders.index(best_end, 1) - 1
+        if not opened:
+            last_step = min((best_stride + 1) * self._stride_steps, self._n_edges)
+            return Cut(last_step, best_end / self._denominator(formula))
+        opened = sorted({*opened, best_stride})
         winner = self._totals_within(opened).sort(F.desc(formula), "step").first()
         return Cut(winner.step, int(winner[formula]) / self._denominator(formula))

@@ -4,6 +4,8 @@ Paths never leave a component, so each is searched on its own: inside tasks if i
 checked to fit one, and with joins otherwise.
 """
 
+import math
+from dataclasses import dataclass
 from functools import reduce
 from types import ModuleType
 from typing import NamedTuple
@@ -18,7 +20,20 @@ from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_counted
 from cotaste.plans.skew import lookup
 
-SAMPLED_ROOTS = 512
+# Distances are measured from the most central of this many random vertices per component.
+N_PIVOTS = 10
+
+
+@dataclass(frozen=True)
+class AllowedError:
+    """What an estimate of betweenness may be off by in one component, except with probability ``risk``.
+
+    ``per_edge`` is a share of the component's vertex pairs, and ``in_total`` one of its exact total.
+    """
+
+    per_edge: float = 0.05
+    in_total: float = 0.1
+    risk: float = 0.01
 
 
 class _Search(NamedTuple):
@@ -79,13 +94,45 @@ def edge_betweenness(graph: Graph, sources: DataFrame | None = None) -> DataFram
     return _betweenness(graph, graph.edges, _roots(graph, sources))
 
 
-def approximate_betweenness(graph: Graph, n_roots: int = SAMPLED_ROOTS, seed: int = 1) -> DataFrame:
-    """Give ``src, dst, estimate`` from ``n_roots`` random roots per component, in linear time.
+def root_chances(graph: Graph, allowed: AllowedError, seed: int = 1) -> DataFrame:
+    """Give every ``root`` the ``chance`` with which it must be searched to keep both allowed errors.
+
+    Both parts follow from Bernstein's inequality. No root carries more than 1/n of the pairs over
+    an edge, so equal chances bound the error of each of the fewer than n * n / 2 edges. But a remote
+    root carries far more of the total than others do, so chances also grow with the distance from
+    a central pivot (Chechik, Cohen and Kaplan, 2015).
+    """
+    for_edges = (1 + allowed.per_edge) / allowed.per_edge**2
+    for_total = 4 * (1 + allowed.in_total) / allowed.in_total**2 * math.log(6 / allowed.risk)
+    even = f"{for_edges} * ln(3d * n_members * n_members / {allowed.risk}) / n_members"
+    roots = _roots(graph).selectExpr("* EXCEPT (weight)", f"least({even}, 1) AS chance")
+    at_random = f"xxhash64(root, {seed}), root"
+    pivots = top_k(roots.where("chance < 1"), ["component"], at_random, N_PIVOTS, "draw")
+    pivots, n_pivots = store_counted(pivots.selectExpr("root AS vertex"))
+    if not n_pivots:
+        return roots
+    distances = store(shortest_path_counts(graph, pivots).selectExpr("root AS pivot", "vertex", "distance"))
+    farness = store(distances.groupBy("pivot").agg(F.expr("sum(distance) AS farness")))
+    remoteness = (
+        lookup(distances, {"pivot": farness})
+        .groupBy(F.expr("vertex AS root"))
+        .agg(F.expr("min_by(distance / farness, struct(farness, `pivot`)) AS remoteness"))
+    )
+    chance = F.expr(f"least(chance + {for_total} * coalesce(remoteness, 0), 1)")
+    return roots.join(remoteness, "root", "left").withColumn("chance", chance).drop("remoteness")
+
+
+def draw_roots(chances: DataFrame, seed: int) -> DataFrame:
+    """Keep each root with its ``chance``, and let its ``weight`` make up for that."""
+    drawn = chances.where(f"0.5d + xxhash64({seed}, root) / {2**64}d <= chance")
+    return drawn.selectExpr("* EXCEPT (chance)", "1 / chance AS weight")
+
+
+def approximate_betweenness(graph: Graph, allowed: AllowedError = AllowedError(), seed: int = 1) -> DataFrame:
+    """Give ``src, dst, estimate``, without bias, from a number of roots logarithmic in a component's size.
 
-    The estimate is unbiased (Brandes and Pich, 2007), and exact in components of up to ``n_roots``
-    vertices. In larger ones its standard error is below ``0.5 / sqrt(n_roots)`` of the number of
-    vertex pairs, and half of that for a bridge.
+    With the default errors, a component of under 10,000 vertices is searched in full, and one of a
+    billion from about 22,000 roots.
     """
-    sample = top_k(_roots(graph), ["component"], f"xxhash64({seed}, root), root", n_roots, "draw")
-    scaled = store(sample.withColumn("weight", F.expr(f"greatest(n_members / {n_roots}, 1)")))
-    return _betweenness(graph, graph.edges, scaled).selectExpr("src", "dst", "betweenness AS estimate")
+    roots = store(draw_roots(root_chances(graph, allowed, seed), seed))
+    return _betweenness(graph, graph.edges, roots).selectExpr("src", "dst", "betweenness AS estimate")

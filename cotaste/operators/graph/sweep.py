@@ -11,82 +11,22 @@ A span consists of rows between two nodes ``u`` and ``v``. A row with a ``step``
 carries the degree sum of its vertices, both in what is ``left`` of the graph and in ``total``.
 """
 
-from collections import Counter, defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.operators.graph.components import Graph, connected_components
+from cotaste.operators.graph.replay import OUTCOME, replay
 from cotaste.plans.ordering import rank_within
 from cotaste.plans.scratch import store, store_counted
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
-from cotaste.plans.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # A row of a span takes about this many times the memory of an edge in an array.
 SPAN_ROW_WEIGHT = 4
 
 _INSERTION = ("step", "end_degrees", "u", "u_left", "u_total", "v", "v_left", "v_total")
-_OUTCOME = ("step", "end_degrees", "n_splits", "n_links", "left_a", "total_a", "left_b", "total_b")
-
-
-class _Groups:
-    """A union-find whose groups know their degree sums and their waiting links to each other."""
-
-    def __init__(self):
-        self.parent, self.left, self.total = {}, {}, {}
-        self.links = defaultdict(Counter)
-
-    def add_links(self, a: int, b: int, n_links: int) -> None:
-        self.links[a][b] += n_links
-        self.links[b][a] += n_links
-
-    def find(self, node: int, left: int, total: int) -> int:
-        """Return the node's group; a node seen for the first time starts with the given sums."""
-        if node not in self.parent:
-            self.parent[node], self.left[node], self.total[node] = node, left, total
-        while (above := self.parent[node]) != node:
-            self.parent[node] = self.parent[above]
-            node = above
-        return node
-
-    def insert_edge(self, a: int, b: int) -> tuple[int, ...]:
-        """Connect two groups, or one with itself, and describe them as they were before."""
-        if a == b:
-            self.left[a] += 2
-            return 0, 0, self.left[a] - 2, self.total[a], 0, 0
-        if len(self.links[a]) < len(self.links[b]):
-            a, b = b, a
-        before = 1, self.links[a][b], self.left[a], self.total[a], self.left[b], self.total[b]
-        for other, n_links in self.links.pop(b).items():
-            del self.links[other][b]
-            if other != a:
-                self.add_links(a, other, n_links)
-        self.parent[b] = a
-        self.left[a] += self.left[b] + 2
-        self.total[a] += self.total[b]
-        return before
-
-
-def _rows(table: pa.Table, names: tuple[str, ...]) -> zip:
-    return zip(*(table[name].to_pylist() for name in names), strict=True)
-
-
-def _replay(span: pa.Table) -> pa.Table:
-    groups = _Groups()
-    for u, v, n_links in _rows(span, ("u", "v", "n_links")):
-        if n_links:
-            groups.add_links(u, v, n_links)
-    insertions = span.filter(span["step"].is_valid()).sort_by([("step", "descending")])
-    outcomes = [
-        (step, end_degrees, *groups.insert_edge(groups.find(*ends[:3]), groups.find(*ends[3:])))
-        for step, end_degrees, *ends in _rows(insertions, _INSERTION)
-    ]
-    return pa.table(list(zip(*outcomes, strict=True)), names=_OUTCOME)
 
 
 def _whole_components(ranked: DataFrame) -> DataFrame:
@@ -184,10 +124,10 @@ def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
     outcomes = (
         fan_out(spans, "component", "span")
         .groupBy("component", "span")
-        .applyInArrow(_replay, ", ".join(f"{name} bigint" for name in _OUTCOME))
+        .applyInArrow(replay, ", ".join(f"{name} bigint" for name in OUTCOME))
     )
     # Squares of degree sums outgrow 64 bits from 1.5 billion edges on.
-    exact = (f"CAST({name} AS decimal(15, 0)) AS {name}" for name in _OUTCOME[1:])
+    exact = (f"CAST({name} AS decimal(15, 0)) AS {name}" for name in OUTCOME[1:])
     return outcomes.selectExpr("step", *exact).selectExpr(
         "step",
         "n_splits AS splits",

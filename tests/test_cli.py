@@ -43,10 +43,10 @@ def test_suggestion_jobs_write_tables(spark, tmp_path):
     assert_rows(spark.read.parquet(output), [(["5"], "6", 2, 2 / 3, 1.0), (["6"], "5", 2, 1.0, 1.0)])
 
 
-def test_betweenness_can_be_estimated_from_a_few_roots(frame, tmp_path):
+def test_betweenness_can_be_estimated(frame, tmp_path):
     edges, output = str(tmp_path / "edges"), str(tmp_path / "out")
     frame(EDGES, [(1, 2)]).write.parquet(edges)
-    cli.main(["edge-betweenness", edges, output, "--sampled-roots", "1"])
+    cli.main(["edge-betweenness", edges, output, "--edge-error", "0.05"])
     assert written_text(output) == "(1,2,1.0)\n"
 
 

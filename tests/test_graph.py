@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cotaste.jobs import graph as jobs
@@ -10,8 +11,11 @@ from cotaste.operators.graph import batched_search, communities, frontier_search
 from cotaste.operators.graph.components import TASK_EDGES, Graph, connected_components
 from cotaste.operators.graph.modularity import CutScores
 from cotaste.operators.graph.sweep import SPAN_ROW_WEIGHT
+from cotaste.plans.scratch import store
+from cotaste.plans.sizing import core_count
+from cotaste.sources.writers import write_communities
 from tests import brute_force
-from tests.support import EDGES, assert_rows, write_lines, written_text
+from tests.support import EDGES, assert_rows, count_stored, write_lines, written_text
 
 # A triangle and a diamond joined by a bridge: betweenness by edge, in removal order.
 EXAMPLE = {(2, 4): 12.0, (2, 3): 5.0, (1, 2): 5.0, (4, 7): 4.5, (4, 5): 4.5, (4, 6): 4.0}
@@ -99,16 +103,56 @@ def test_path_counts_may_outgrow_integers(frame):
 
 
 def test_sampled_betweenness_is_close_in_large_components_and_exact_in_small_ones(frame):
-    graph = Graph.of(frame(EDGES, clustered_edges(80, 15)))
-    both = paths.approximate_betweenness(graph).join(paths.edge_betweenness(graph), ["src", "dst"])
+    graph, allowed = Graph.of(frame(EDGES, clustered_edges(80, 15))), paths.AllowedError(0.3, 0.3)
+    assert paths.draw_roots(paths.root_chances(graph, allowed), seed=1).count() < 0.6 * graph.n_vertices
+    both = paths.approximate_betweenness(graph, allowed).join(paths.edge_betweenness(graph), ["src", "dst"])
     both = both.join(graph.edges, ["src", "dst"]).toPandas()
-    assert len(both) == graph.n_edges and both["n_members"].max() > 2 * paths.SAMPLED_ROOTS
+    assert len(both) == graph.n_edges
     for size, part in both.groupby("n_members"):
-        allowed = 0.05 * size * (size - 1) / 2 if size > paths.SAMPLED_ROOTS else 1e-9
-        assert (part["estimate"] - part["betweenness"]).abs().max() <= allowed
+        bound = 0.05 * size * (size - 1) / 2 if size > 100 else 1e-9
+        assert (part["estimate"] - part["betweenness"]).abs().max() <= bound
         assert part["estimate"].sum() == pytest.approx(part["betweenness"].sum(), rel=0.05)
 
 
+@pytest.mark.parametrize("far_leaves", [0, 300, 40_000], ids=["hub with tail", "lopsided", "barbell"])
+def test_sampled_roots_keep_both_error_bounds_for_twenty_seeds(spark, far_leaves):
+    """A path from 0 to 160 with leaves at its ends. In a tree, credits follow from the subtree sums."""
+    n_vertices, allowed = 80_000, paths.AllowedError()
+    parent = f"CASE WHEN id <= 160 THEN id - 1 WHEN id <= {160 + far_leaves} THEN 160 ELSE 0 END"
+    graph = Graph.of(spark.range(1, n_vertices).selectExpr(f"{parent} AS src", "id AS dst"))
+    chances = store(paths.root_chances(graph, allowed))
+
+    def below(weights):
+        sums = weights.copy()
+        sums[:161] = weights[160::-1].cumsum()[::-1] + weights[161 : 161 + far_leaves].sum()
+        return sums[1:]
+
+    sizes = below(np.ones(n_vertices))
+    exact = sizes * (n_vertices - sizes)
+    for seed in range(20):
+        roots = paths.draw_roots(chances, seed).toArrow()
+        weights = np.bincount(roots["root"], roots["weight"], n_vertices)
+        estimate = (below(weights) * (n_vertices - sizes) + (weights.sum() - below(weights)) * sizes) / 2
+        assert len(roots) < n_vertices / 5
+        assert np.abs(estimate - exact).max() <= allowed.per_edge * n_vertices * (n_vertices - 1) / 2
+        assert estimate.sum() == pytest.approx(exact.sum(), rel=allowed.in_total)
+
+
+def test_copies_of_a_component_follow_the_cores_and_not_the_roots(frame, monkeypatch):
+    monkeypatch.setattr(batched_search, "ROOTS_PER_BATCH", 1)
+    graph = Graph.of(frame(EDGES, [(0, leaf) for leaf in range(1, 1000)]))
+    credits = batched_search.edge_credits(*hubs.split_at_hubs(graph))
+    assert credits.count() <= graph.n_edges * batched_search.BATCHES_PER_CORE * core_count(credits)
+
+
+def test_a_wide_tolerance_scores_no_single_cut(frame, monkeypatch):
+    monkeypatch.setattr(CutScores, "_totals_within", None)
+    stored = count_stored(monkeypatch, modularity)
+    found = communities.detect_communities(Graph.of(frame(EDGES, EXAMPLE)), tolerance=0.002)
+    assert_rows(found.select("n_removed", "score").distinct(), [(2, 17 / 54)])
+    assert stored == []
+
+
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 16 * SPAN_ROW_WEIGHT])
 def test_every_cut_is_scored_as_defined_whether_or_not_spans_are_halved(frame, monkeypatch, task_edges):
     monkeypatch.setattr(modularity, "N_STRIDES", 7)
@@ -136,3 +180,9 @@ def test_jobs_write_their_layouts_from_ratings_or_from_an_edge_table(spark, tmp_
     lines = [f"({5 * u},{5 * v},{score})" for (u, v), score in sorted(EXAMPLE.items())]
     assert written_text(tmp_path / "scores").splitlines() == lines
     assert written_text(tmp_path / "members") == "[5,10,15]\n[20,25,30,35]\n"
+
+
+def test_members_can_be_written_as_one_record_each(frame, tmp_path):
+    members = frame("vertex bigint, community bigint", [(10, 2), (3, 3), (2, 2)])
+    write_communities(members, str(tmp_path / "out"), one_per_line=True)
+    assert written_text(tmp_path / "out") == "2,2\n2,10\n3,3\n"
