@@ -4,11 +4,12 @@
 stored. Results are ``id_a, id_b, n_common, weight``, without zero or undefined weights.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.bitmaps import bitmap_of, may_overlap, most_shared
 from cotaste.functions.numeric import rounded_fraction
+from cotaste.operators import crowds
 from cotaste.operators.overlap import intersect_lists
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import store_if_large
@@ -22,6 +23,8 @@ FREE_REACH = 10_000
 # What one point (x, y) adds to each of the sums that a correlation is made of.
 _TERMS = {"sx": "x", "sy": "y", "sxy": "x * y", "sxx": "x * x", "syy": "y * y"}
 _MAY_SHARE_TWO = f"{most_shared('a', 'b')} >= 2"
+_IS_USEFUL = f"a.user_id != b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
+_MAY_BE_NEIGHBOUR = f"{_IS_USEFUL} AND {_MAY_SHARE_TWO}"
 
 
 def _sums(points: DataFrame, *keys: str) -> DataFrame:
@@ -44,10 +47,14 @@ def _weights(sums: DataFrame) -> DataFrame:
 
 
 def _correlate_pairs(train: DataFrame, pairs: DataFrame, entity: str, over: str) -> DataFrame:
+    """Each entity's ratings are measured from its lowest, which keeps the sums small."""
+    lowest = store_if_large(train.groupBy(entity).agg(F.min("rating")))
+    origins = {"id_a": lowest.toDF("id_a", "x0"), "id_b": lowest.toDF("id_b", "y0")}
+    pairs = store_if_large(lookup(pairs, origins))
     first = train.selectExpr(f"{entity} AS id_a", over, "rating AS x")
     second = train.selectExpr(f"{entity} AS id_b", over, "rating AS y")
-    points = intersect_lists(pairs, first, second, ("id_a", "id_b"), over)
-    return _weights(_sums(points, "id_a", "id_b"))
+    points = intersect_lists(pairs, first, second, ("id_a", "id_b"), over, "x0", "y0")
+    return _weights(_sums(points.selectExpr("id_a", "id_b", "x - x0 AS x", "y - y0 AS y"), "id_a", "id_b"))
 
 
 def pearson_items(train: DataFrame, related: DataFrame) -> DataFrame:
@@ -88,23 +95,24 @@ def _through_own_items(train: DataFrame, seekers: DataFrame, others: DataFrame,
 
     A weight takes two shared items, so a user finds all partners without their top item, which is
     then looked up for these partners alone. A bestseller's raters are thus never paired off.
+    Each user's ratings are measured from that of their top item, which keeps the sums small.
     """
     below_top = seekers.where("item_id != top_item")
     points = block_join(below_top, others, "item_id", "n_raters", f"{condition} AND {_MAY_SHARE_TWO}")
     points = points.selectExpr(
         "a.user_id AS id_a",
         "b.user_id AS id_b",
-        "a.rating AS x",
-        "b.rating AS y",
+        "a.rating - a.top_rating AS x",
+        "b.rating - b.top_rating AS y",
         "a.top_item",
-        "a.top_rating",
+        "b.top_rating AS origin",
     )
     with_top = (f"if(y IS NULL, {name}, {name} + {term}) AS {name}" for name, term in _TERMS.items())
-    partner_ratings = train.selectExpr("user_id AS id_b", "item_id AS top_item", "rating AS y")
+    partner_ratings = train.selectExpr("user_id AS id_b", "item_id AS top_item", "rating")
     return _weights(
-        _sums(points, "id_a", "id_b", "top_item", "top_rating")
-        .withColumnRenamed("top_rating", "x")
+        _sums(points, "id_a", "id_b", "top_item", "origin")
         .join(partner_ratings, ["id_b", "top_item"], "left")
+        .selectExpr("*", "0 AS x", "rating - origin AS y")
         .selectExpr("id_a", "id_b", "n + int(y IS NOT NULL) AS n", *with_top)
     )
 
@@ -116,29 +124,63 @@ def pearson_users(train: DataFrame) -> DataFrame:
     return _through_own_items(train, postings, postings, "a.user_id < b.user_id")
 
 
-def pearson_with_raters(train: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Correlate the user ``id_a`` of each wanted pair with at least all raters ``id_b`` of its item.
-
-    These can be reached from the user's own items or from the wanted ones. Each user takes the
-    cheaper way, so one who rated several bestsellers does not meet all of their raters.
+def _crowd_pairs(
+    train: DataFrame, wanted: DataFrame, postings: DataFrame, is_bestseller: Column, k: int, per_weight: bool
+) -> DataFrame:
+    """Give ``id_a, id_b``: those who share an ordinary item with a user, and enough of all others."""
+    ordinary = postings.where(~is_bestseller)
+    met = block_join(ordinary.where("NOT from_wanted"), ordinary, "item_id", "n_raters", _MAY_BE_NEIGHBOUR)
+    acquainted = store(met.selectExpr("a.user_id AS id_a", "b.user_id AS id_b").distinct())
+
+    tasteful, items = postings.where("taste IS NOT NULL"), {"item_id": wanted.select("item_id").distinct()}
+    raters = store(lookup(tasteful.select("user_id", "item_id", "taste"), items, "left_semi"))
+    # The weight of two tastes holds neither for acquaintances nor for the seeker; each needs a spare place.
+    spare = acquainted.groupBy(F.expr("id_a AS user_id")).count()
+    depths = tasteful.where("NOT from_wanted").select("user_id", "taste").distinct()
+    depths = depths.join(spare, "user_id", "left")
+    depths = store(depths.selectExpr("user_id", "taste", f"{k + 1} + coalesce(count, 0) AS depth"))
+    seekers = store(lookup(wanted, {"user_id": depths}))
+    pairs = crowds.taste_pairs(seekers, raters)
+    different = store(pairs.select("id_a", "id_b").distinct())
+    weights = _correlate_pairs(train.where(is_bestseller), different, "user_id", over="item_id")
+    weighed = lookup(pairs, {("id_a", "id_b"): store(weights)})
+    strangers = crowds.first_strangers(seekers, raters, weighed, per_weight)
+    return acquainted.union(strangers.where("id_a != id_b"))
+
+
+def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, per_weight: bool = False) -> DataFrame:
+    """Correlate the user ``id_a`` of each wanted pair with the raters ``id_b`` of its item that matter.
+
+    These are at least the first ``k`` by absolute weight and then higher id; with ``per_weight``,
+    the ``k`` highest ids for every absolute weight. Each user goes from their own items or from the
+    wanted ones, whichever is cheaper. Several bestsellers among the own items are searched by taste.
     """
-    popularity = {"item_id": store_if_large(_popularity(train))}
+    popularity = {"item_id": store(_popularity(train))}
     rated, wishes = store_if_large(lookup(train, popularity)), store_if_large(lookup(wanted, popularity))
     wish_lists = wishes.groupBy("user_id").agg(
         F.expr(f"{bitmap_of('item_id')} AS wanted"), F.expr("double(sum(n_raters)) AS wanted_reach")
     )
+    users = _user_summaries(rated).join(wish_lists, "user_id", "left")
+    is_bestseller = F.col("item_id").isin(popular := crowds.bestsellers(popularity["item_id"]))
+    if popular:
+        reach = rated.groupBy("user_id").agg(F.sum(F.when(is_bestseller, 0).otherwise(rated["n_raters"])))
+        users = users.drop("reach").join(reach.toDF("user_id", "reach"), "user_id")
+        users = users.join(crowds.tastes(train.where(is_bestseller)), "user_id", "left")
     users, counts = store_measured(
-        _user_summaries(rated)
-        .join(wish_lists, "user_id", "left")
-        .selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
+        users.selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
         "count_if(from_wanted) AS from_wanted",
     )
     postings = store_if_large(lookup(rated, {"user_id": users}))
-    is_useful = f"a.user_id != b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
-    weights = _through_own_items(train, postings.where("NOT from_wanted"), postings, is_useful)
+
+    def correlate(pairs: DataFrame) -> DataFrame:
+        return _correlate_pairs(train, store(pairs.distinct()), "user_id", over="item_id")
+
+    if popular:
+        weights = correlate(_crowd_pairs(train, wanted, postings, is_bestseller, k, per_weight))
+    else:
+        weights = _through_own_items(train, postings.where("NOT from_wanted"), postings, _IS_USEFUL)
     if not counts["from_wanted"]:
         return weights
     seekers = lookup(wishes, {"user_id": users.where("from_wanted")})
-    raters = block_join(seekers, postings, "item_id", "n_raters", f"{is_useful} AND {_MAY_SHARE_TWO}")
-    pairs = store(raters.selectExpr("a.user_id AS id_a", "b.user_id AS id_b").distinct())
-    return weights.union(_correlate_pairs(train, pairs, "user_id", over="item_id"))
+    raters = block_join(seekers, postings, "item_id", "n_raters", _MAY_BE_NEIGHBOUR)
+    return weights.union(correlate(raters.selectExpr("a.user_id AS id_a", "b.user_id AS id_b")))

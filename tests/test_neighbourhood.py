@@ -7,9 +7,19 @@ from itertools import combinations
 import pytest
 
 from cotaste.jobs import prediction as jobs
-from cotaste.operators import item_recommendations, neighbourhood, pearson, predictions
+from cotaste.operators import crowds, item_recommendations, neighbourhood, pearson, predictions
 from tests import brute_force
-from tests.support import CELLS, PAIRS, RATINGS, assert_rows, part_files, tuples, write_lines, written_text
+from tests.support import (
+    CELLS,
+    PAIRS,
+    RATINGS,
+    assert_rows,
+    count_stored,
+    part_files,
+    tuples,
+    write_lines,
+    written_text,
+)
 
 # One row per user and one column per item. User 0's rating of item 3 is the one to predict.
 STARS = [[5, 3, 4], [3, 1, 2, 3], [4, 3, 4, 5], [1, 5, 5, 2]]
@@ -99,14 +109,52 @@ def test_the_raters_of_a_bestseller_are_not_paired_off(spark):
     assert pearson.pearson_users(spark.range(200_000).selectExpr("id AS user_id", rated)).count() == 100_000
 
 
-def test_neighbours_are_the_same_from_either_side(frame, as_if_large, monkeypatch):
-    rows = random_ratings(60, 15, stars=[1.0, 2.0, 3.5, 5.0])
+def test_ratings_far_from_zero_keep_their_weight(frame):
+    stars = {1: (1, 2, 4), 2: (1, 3, 4)}
+    rows = [(user, item, 1e8 + r) for user, row in stars.items() for item, r in enumerate(row)]
+    assert_rows(pearson.pearson_users(frame(RATINGS, rows)), [(1, 2, 3, 0.928571429)])
+    flipped = frame(RATINGS, [(item, user, r) for user, item, r in rows])
+    weights = pearson.pearson_items(flipped, frame(PAIRS, [(1, 2)]))
+    assert_rows(weights.where("id_a = 1"), [(1, 2, 3, 0.928571429)])
+
+
+def split_with_neighbours(rows):
+    """Hold out every fourth rating, and find three neighbours for each by brute force."""
     wanted, rows = [row[:2] for row in rows[::4]], [row for no, row in enumerate(rows) if no % 4]
     by_user, expected = nested(rows), []
     for user, item in wanted:
         raters = [(brute_force.pearson(by_user[user], by_user[u]), u, r) for u, i, r in rows if i == item]
         best = sorted(((abs(w), u, w, r) for w, u, r in raters if w), reverse=True)[:3]
         expected += [(user, item, rank, *neighbour[1:]) for rank, neighbour in enumerate(best, start=1)]
+    return rows, wanted, expected
+
+
+def test_crowds_find_the_same_neighbours_in_both_modes(frame, monkeypatch):
+    rng = random.Random(2)
+    cells = [(user, item) for user in range(150) for item in (*rng.sample(range(4), 3), rng.randint(4, 40))]
+    rows, wanted, expected = split_with_neighbours(
+        rng.sample([(*cell, rng.choice([1.0, 3.5, 5.0])) for cell in cells], len(cells))
+    )
+    train, wanted = frame(RATINGS, rows), frame(CELLS, wanted)
+    monkeypatch.setattr(crowds, "PAIRS_PER_RATING", 1000)
+    legacy_scores = tuples(neighbourhood.legacy_user_cf_scores(train, wanted, 3))
+    monkeypatch.setattr(crowds, "PAIRS_PER_RATING", 1)
+    assert_rows(neighbourhood.top_k_neighbours(train, wanted, 3), expected)
+    assert_rows(neighbourhood.legacy_user_cf_scores(train, wanted, 3), legacy_scores)
+
+
+def test_three_bestsellers_cost_a_few_weights_per_wanted_pair(spark, monkeypatch):
+    """Weighing every seeker against every rater would give some 90 million weights."""
+    counts = count_stored(monkeypatch, neighbourhood, pearson, crowds)
+    cells = spark.range(40_000).selectExpr("id AS user_id", "explode(array(0L, 1L, 2L)) AS item_id")
+    is_wanted = "user_id % 10 = 0 AND item_id = 2"
+    train = cells.where(f"NOT ({is_wanted})").selectExpr("*", "1d + pmod(hash(*), 5) AS rating")
+    assert neighbourhood.top_k_neighbours(train, cells.where(is_wanted)).count() > 7 * 3000
+    assert counts[-1] <= 8 * 4000 and max(counts) <= 40_000
+
+
+def test_neighbours_are_the_same_from_either_side(frame, as_if_large, monkeypatch):
+    rows, wanted, expected = split_with_neighbours(random_ratings(60, 15, stars=[1.0, 2.0, 3.5, 5.0]))
     monkeypatch.setattr(pearson, "FREE_REACH", 0)
     for lookup_cost in (0, 0.4, 100):
         monkeypatch.setattr(pearson, "LOOKUP_COST", lookup_cost)
