@@ -15,7 +15,7 @@ from cotaste.operators.reviews import parse_reviews
 from cotaste.sources.filesystem import join_path
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
-from cotaste.streaming.ratings import RATING_SCHEMA, BrandRatings, ItemMeans
+from cotaste.streaming.ratings import N_BUCKETS, RATING_SCHEMA, BrandRatings, ItemMeans
 from cotaste.streaming.tables import append_batch, read_table
 from cotaste.streaming.windows import SLIDE_SECONDS, Windows, WindowStatistic, WindowTable
 
@@ -186,8 +186,8 @@ def brand_ratings(spark: SparkSession, feed: Feed, products_path: str, output: s
     )
 
 
-def item_means(spark: SparkSession, feed: Feed, output: str) -> StreamJob:
+def item_means(spark: SparkSession, feed: Feed, output: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep each item's mean rating current from the rating log; a new rating replaces the old."""
-    table = ItemMeans(spark, output)
+    table = ItemMeans(spark, output, n_buckets)
     ratings = feeds.read_record_stream(spark, feed, RATING_SCHEMA)
     return _start(ratings, feed, output, table.update, table.read)

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cotaste.sources.filesystem import Location, join_path
 
@@ -17,9 +18,12 @@ class KeyedTable:
 
     Each upsert writes its rows to a new ``version=N`` folder and marks it when it is complete.
     Earlier versions are never touched, so a writer that stops half-way leaves the table as it was.
+    With ``n_buckets``, which must never change, a version has a folder for each hash bucket of the
+    keys, and looking up a few keys reads only theirs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, n_buckets: int = 1):
+        self._n_buckets = n_buckets
         self._spark = spark
         self._path = path
         self._key = list(key)
@@ -47,28 +51,34 @@ class KeyedTable:
         end = self.next_version()
         return range(max(end - 1, 0) // FULL_COPY_INTERVAL * FULL_COPY_INTERVAL, end)
 
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        folders = [self._folder(version) for version in self._live_versions()]
-        if not folders:
+    def _bucket(self) -> Column:
+        types = StructType.fromDDL(self._schema)
+        key = (F.col(name).cast(types[name].dataType) for name in self._key)
+        return F.pmod(F.xxhash64(*key), F.lit(self._n_buckets)).alias("bucket")
+
+    def _scan(self, versions: range, buckets: list[int] | None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, version bigint, bucket bigint")
+        rows = reader.option("basePath", self._path).parquet(*map(self._folder, versions))
+        return (rows if buckets is None else rows.where(rows["bucket"].isin(buckets))).drop("bucket")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Return the current rows, or those of some buckets."""
+        versions = self._live_versions()
+        if not versions:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        full_copy = self._spark.read.schema(self._schema).parquet(folders[0])
-        if len(folders) == 1:
+        full_copy = self._scan(versions[:1], buckets).drop("version")
+        if len(versions) == 1:
             return full_copy
-        changes = (
-            self._spark.read.schema(f"{self._schema}, version bigint")
-            .option("basePath", self._path)
-            .parquet(*folders[1:])
-        )
         values = [name for name in full_copy.columns if name not in self._key]
-        latest = changes.groupBy(*self._key).agg(
-            *(F.expr(f"max_by({name}, version) AS {name}") for name in values)
-        )
-        return self._overlay(full_copy, latest)
+        latest = (F.expr(f"max_by({name}, version) AS {name}") for name in values)
+        return self._overlay(full_copy, self._scan(versions[1:], buckets).groupBy(*self._key).agg(*latest))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """Return the current rows with the keys of ``rows``; if those are few, without a shuffle."""
-        return self.read().join(rows, self._key, "left_semi")
+        buckets = None
+        if self._n_buckets > 1 and self.next_version():
+            buckets = [row.bucket for row in rows.select(self._bucket()).distinct().collect()]
+        return self.read(buckets).join(rows, self._key, "left_semi")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self._key, "left_anti").unionByName(changes)
@@ -78,7 +88,11 @@ class KeyedTable:
         version = self.next_version()
         if version and version % FULL_COPY_INTERVAL == 0:
             changes = self._overlay(self.read(), changes)
-        changes.write.parquet(self._folder(version), mode="overwrite")
+        writer = changes.write
+        if self._n_buckets > 1:
+            bucketed = changes.select("*", self._bucket()).hint("rebalance", "bucket")
+            writer = bucketed.write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), mode="overwrite")
         self._mark(version).touch()
 
     def superseded_folders(self) -> list[str]:

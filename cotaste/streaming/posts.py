@@ -80,6 +80,7 @@ def top_hashtags(windows: Windows, k: int = TOP_HASHTAGS) -> WindowStatistic:
         hashtag_counts(windows),
         schema="window_start timestamp, tag_rank int, tag string, n bigint",
         finish=lambda counts: rank_hashtags(counts, k),
+        rank="tag_rank",
     )
 
 

@@ -4,15 +4,20 @@ Batch N becomes version N of a keyed table, so a replayed batch is recognised an
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cotaste.operators.ratings import PAIR, item_means, latest_ratings
+from cotaste.operators.ratings import PAIR, latest_ratings
 from cotaste.operators.reviews import brand_listings, rating_totals_by_brand
-from cotaste.plans.scratch import store
-from cotaste.plans.skew import lookup
+from cotaste.plans.scratch import scratch_scope, store
 from cotaste.sources.filesystem import join_path
 from cotaste.sources.keyed_table import KeyedTable
 
 RATING_SCHEMA = {"line_id": "bigint", "user_id": "bigint", "item_id": "bigint", "rating": "double"}
+N_BUCKETS = 32
+
+_TOTALS_KEY = ("item_id", "magnitude")
+_UNIT = "pow(2, magnitude)"
+_EXACT = "decimal(38, 18)"
 
 
 class BrandRatings:
@@ -46,29 +51,43 @@ class BrandRatings:
 class ItemMeans:
     """Each item's mean over its users' current ratings; the highest ``line_id`` of a pair counts.
 
-    A changed item's mean is taken afresh rather than adjusted, so a replaced rating leaves no trace.
-    Like a MERGE, a batch writes only what changed but scans the stored ratings, so a large table
-    calls for an interval of minutes rather than seconds.
+    A batch looks up only the buckets of its own pairs, and adjusts counts and sums by the difference.
+    Sums are decimal and kept per order of magnitude, so even a huge rating that is later replaced
+    leaves no trace. ``n_buckets`` should far exceed the pairs of a batch, and must never change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
         ratings = "user_id bigint, item_id bigint, rating double, line_id bigint"
-        means = "item_id bigint, n bigint, rating_avg double"
-        self._ratings = KeyedTable(spark, join_path(folder, "ratings"), PAIR, ratings)
-        self._means = KeyedTable(spark, join_path(folder, "items"), ["item_id"], means)
+        totals = f"item_id bigint, magnitude int, n bigint, total {_EXACT}"
+        self._ratings = KeyedTable(spark, join_path(folder, "ratings"), PAIR, ratings, n_buckets)
+        self._totals = KeyedTable(spark, join_path(folder, "items"), _TOTALS_KEY, totals, n_buckets)
+
+    def _adjust_totals(self, changes: DataFrame) -> None:
+        differences = store(
+            changes.selectExpr("item_id", "stack(2, 1, rating, -1, replaced) AS (sign, stars)")
+            .where("stars IS NOT NULL")
+            .selectExpr("*", "int(log2(greatest(abs(stars), 1)) / 15) * 15 AS magnitude")
+            .groupBy(*_TOTALS_KEY)
+            .agg(F.expr("sum(sign) AS n"), F.expr(f"sum((sign * stars / {_UNIT})::{_EXACT}) AS total"))
+        )
+        totals = self._totals.read_matching(differences).unionByName(differences).groupBy(*_TOTALS_KEY)
+        self._totals.upsert(totals.agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")))
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of the rating log."""
-        if self._ratings.next_version() <= batch_id:
-            latest = latest_ratings(ratings)
-            stored = self._ratings.read_matching(latest).selectExpr(*PAIR, "line_id AS stored_line")
-            known = latest.join(stored, list(PAIR), "left")
-            self._ratings.upsert(known.where("(line_id <= stored_line) IS NOT TRUE").drop("stored_line"))
-        if self._means.next_version() <= batch_id:
-            items = {"item_id": ratings.select("item_id").distinct()}
-            means = item_means(lookup(self._ratings.read(), items, "left_semi"))
-            self._means.upsert(means.withColumnRenamed("mean", "rating_avg"))
+        if self._ratings.next_version() > batch_id:
+            return
+        latest = latest_ratings(ratings)
+        stored = self._ratings.read_matching(latest).toDF(*PAIR, "replaced", "stored_line")
+        changes = latest.join(stored, list(PAIR), "left").where("(line_id <= stored_line) IS NOT TRUE")
+        with scratch_scope(ratings.sparkSession):
+            changes = store(changes)
+            # The totals go first: once the ratings are replaced, a replay could not tell the difference.
+            if self._totals.next_version() <= batch_id:
+                self._adjust_totals(changes)
+            self._ratings.upsert(changes.drop("replaced", "stored_line"))
 
     def read(self) -> DataFrame:
         """Return ``item_id, n, rating_avg``."""
-        return self._means.read()
+        mean = F.expr(f"sum(double(total) * {_UNIT}) / sum(n) AS rating_avg")
+        return self._totals.read().groupBy("item_id").agg(F.expr("sum(n) AS n"), mean)

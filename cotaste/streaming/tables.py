@@ -1,11 +1,12 @@
 """Plain Parquet tables that a micro-batch can write twice with the same outcome."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotaste.plans.ordering import top_k
 from cotaste.sources.filesystem import Location, join_path
 
 
@@ -21,6 +22,17 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop("period", "batch")
 
 
+def read_published(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
+    """Read a table to which each batch adds the rows that it changed: per key, the highest batch wins.
+
+    Later batches touch none of these files, so the result stays readable while the stream runs.
+    """
+    if not Location(spark, path).first_file_name():
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(schema).parquet(path)
+    return top_k(versions, key, "batch DESC", 1, "newest").drop("period", "batch", "newest")
+
+
 class PeriodTable:
     """A table partitioned by ``period``, a stretch of time named after its first epoch second.
 
@@ -48,14 +60,6 @@ class PeriodTable:
         present = [folder for folder in folders if Location(self._spark, folder).exists()]
         return self._spark.read.schema(schema).option("basePath", self.path).parquet(*present)
 
-    def _overwrite(self, rows: DataFrame, *partitions: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(partitions))
-
-    def replace(self, rows: DataFrame, second: str) -> None:
-        """Replace the whole periods that the rows fall in by their epoch ``second``."""
-        self._overwrite(rows.selectExpr("*", f"{self.period_of(second)} AS period"), "period")
-
     def append(self, rows: DataFrame, second: str, batch_id: int, reach: int = 0) -> list[int]:
         """Add a batch's rows, replacing those of an earlier try, and return the periods touched.
 
@@ -65,5 +69,6 @@ class PeriodTable:
         reached = self.period_of(f"{second} - {reach}")
         periods = F.expr(f"array_union(collect_set(period), collect_set({reached})) AS periods")
         placed = rows.selectExpr("*", f"{self.period_of(second)} AS period", f"{batch_id} AS batch")
-        self._overwrite(placed.observe(touched, periods), "period", "batch")
+        writer = placed.observe(touched, periods).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
         return sorted(touched.get["periods"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import trailing_zero_bits
 from cotaste.functions.text import strict_integer
 from cotaste.sources.filesystem import join_path
-from cotaste.streaming.tables import PeriodTable, read_table
+from cotaste.streaming.tables import PeriodTable, read_published
 from cotaste.streaming.windows import SHORTEST_PERIOD_SECONDS, Windows, WindowStatistic
 
 # 2**14 HyperLogLog registers take 16 KB at the most and have a standard error of 0.8%.
@@ -99,12 +99,13 @@ class RunningVisitors:
         minutes = _merged(self._minutes.read(self._periods[n_settled:], added.schema), "minute_start")
         start = self._periods[max(n_settled - 1, 0)]
         if n_settled:
-            settled = self._totals.read([start], self._TOTALS).select(*minutes.columns)
-            minutes = minutes.union(settled.sort(F.desc("minute_start")).limit(1))
+            settled = self._totals.read([start], self._TOTALS).sort(F.desc("minute_start"), F.desc("batch"))
+            minutes = minutes.union(settled.limit(1).select(*minutes.columns))
         totals = _running_totals(minutes, start, end=self._periods[-1] + SHORTEST_PERIOD_SECONDS)
         changed = totals.where(f"{self._SECOND} >= {touched[0]}")
-        self._totals.replace(changed.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate"), self._SECOND)
+        changed = changed.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
+        self._totals.append(changed, self._SECOND, batch_id)
 
     def read(self) -> DataFrame:
         """Return ``minute_start, n_lines, estimate`` for every minute that had a visit."""
-        return read_table(self._spark, self._totals.path, self._TOTALS).drop("sketch")
+        return read_published(self._spark, self._totals.path, self._TOTALS, ["minute_start"]).drop("sketch")

@@ -5,21 +5,22 @@ repeated for the windows that they lie in, so neither the rate of the feed nor a
 the rest of the work.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import lookup
 from cotaste.sources.filesystem import Location, join_path
-from cotaste.streaming.tables import PeriodTable, read_table
+from cotaste.streaming.tables import PeriodTable, read_published
 
 # The default window length and the time between two window starts.
 WINDOW_SECONDS = 120
 SLIDE_SECONDS = 2
 
-# A batch recomputes whole periods: shorter ones cost it less, longer ones make fewer files.
+# A batch reads the panes of whole periods: shorter ones cost it less, longer ones make fewer files.
 SHORTEST_PERIOD_SECONDS = 240
 
 
@@ -45,7 +46,8 @@ class WindowStatistic:
     """A mergeable aggregate of events that have a timestamp ``ts``.
 
     ``summaries`` maps a name to a SQL aggregate over events and to the function that merges its
-    values. ``finish`` turns the merged summaries into ``schema``.
+    values. ``finish`` turns the merged summaries into ``schema``. If it ranks the keys of a window
+    against each other, ``rank`` names the column with their place.
     """
 
     windows: Windows
@@ -53,6 +55,12 @@ class WindowStatistic:
     summaries: Mapping[str, tuple[str, str]]
     keys: tuple[str, ...] = ()
     finish: Callable[[DataFrame], DataFrame] = lambda merged: merged
+    rank: str | None = None
+
+    @property
+    def row_key(self) -> list[str]:
+        """The columns that identify a row of the result."""
+        return ["window_start", *([self.rank] if self.rank else self.keys)]
 
     def _of_events(self) -> list:
         return [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in self.summaries.items()]
@@ -62,15 +70,24 @@ class WindowStatistic:
         pane = F.expr(f"unix_seconds(ts) - pmod(unix_seconds(ts), {self.windows.slide}) AS pane")
         return events.where("ts IS NOT NULL").groupBy(pane, *self.keys).agg(*self._of_events())
 
-    def from_panes(self, panes: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
-        """Compute all windows, or those that start in the given periods."""
+    def from_panes(self, panes: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+        """Compute all windows, or only the rows that some ``changed`` ones among the panes bear on."""
         slide, period = self.windows.slide, self.windows.period
         earliest = f"(pane - {self.windows.length - slide})"
-        fed = f"sequence({earliest} - pmod({earliest}, {period}), pane, {period})"
+        targets = f"explode(sequence({earliest} - pmod({earliest}, {period}), pane, {period})) AS target"
         starts = f"sequence(greatest({earliest}, target), least(pane, target + {period - 1}), {slide})"
-        panes = panes.selectExpr("pane", *self.keys, *self.summaries, f"explode({fed}) AS target")
-        if periods is not None:
-            panes = panes.where(f"target IN ({', '.join(map(str, periods))})")
+        panes = panes.selectExpr("pane", *self.keys, *self.summaries, targets)
+        if changed is not None:
+            keys = () if self.rank else self.keys
+            stale = (
+                changed.select("pane", *keys)
+                .distinct()
+                .selectExpr("*", targets)
+                .selectExpr("*", f"explode({starts}) AS start")
+                .groupBy("target", *keys)
+                .agg(F.expr("collect_set(start) AS stale"))
+            )
+            panes, starts = lookup(panes, {("target", *keys): stale}), f"array_intersect({starts}, stale)"
         # Shuffled before they are repeated, the panes already lie where their windows are merged.
         merged = (
             fan_out(panes, "target", *self.keys)
@@ -111,8 +128,8 @@ class WindowTable:
     """A statistic's current value for every window, kept as the Parquet table ``folder/windows``.
 
     The state is a log of pane summaries on shared storage, not in memory. So it needs no watermark:
-    however late an event comes, its windows are computed again and replaced. With ``echo``, every
-    batch also prints the window that ends with its newest events.
+    however late an event comes, the rows that it changes are computed again and added under
+    their ``batch``. With ``echo``, every batch also prints what it changed in its newest window.
     """
 
     def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic, echo: bool = False):
@@ -132,17 +149,19 @@ class WindowTable:
             return
         # A window can start in one period and end in the next.
         needed = {*stale, *(period + windows.period for period in stale)}
-        fresh = self._statistic.from_panes(self._panes.read(needed, panes.schema), stale)
-        self._windows.replace(fresh, "unix_seconds(window_start)")
+        known = self._panes.read(needed, panes.schema)
+        fresh = self._statistic.from_panes(known, known.where(f"batch = {batch_id}") if batch_id else None)
+        self._windows.append(fresh, "unix_seconds(window_start)", batch_id)
         if self._echo:
-            self._show_newest(stale)
+            self._show_newest(stale, batch_id)
 
-    def _show_newest(self, periods: list[int]) -> None:
-        windows = self._statistic.windows
-        published = self._windows.read(periods, self._statistic.schema).drop("period")
+    def _show_newest(self, periods: list[int], batch_id: int) -> None:
+        windows, published = self._statistic.windows, self._windows.read(periods, self._statistic.schema)
+        published = published.where(f"batch = {batch_id}").drop("period", "batch")
         start = published.selectExpr(f"max(window_start) - INTERVAL {windows.length - windows.slide} SECONDS")
         published.where(F.col("window_start") == start.scalar()).sort(published.columns).show(truncate=False)
 
     def read(self) -> DataFrame:
         """Return all windows as published so far, including those that are still open."""
-        return read_table(self._spark, self._windows.path, self._statistic.schema)
+        statistic = self._statistic
+        return read_published(self._spark, self._windows.path, statistic.schema, statistic.row_key)

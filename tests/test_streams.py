@@ -12,9 +12,10 @@ from cotaste.queries import streams_sql as sql
 from cotaste.queries.tables import table_path
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
-from cotaste.streaming.windows import Windows
+from cotaste.streaming.ratings import ItemMeans
+from cotaste.streaming.windows import Windows, WindowTable
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql, tuples, write_lines
+from tests.support import LOG, assert_matches_sql, assert_rows, run_sql, tuples, write_lines
 
 POSTS = "post_id bigint, received_at timestamp, post_text string"
 NOON = datetime(2024, 6, 1, 12, tzinfo=timezone.utc)
@@ -125,6 +126,30 @@ def test_running_totals_continue_from_earlier_periods(spark, frame, tmp_path):
     assert [row[1:] for row in sorted(tuples(table.read()))] == [(1, 1), (2, 1), (4, 3)]
 
 
+@pytest.mark.parametrize(
+    ("statistic", "n_changed"), [(posts.hashtag_counts(Windows()), 60), (posts.top_hashtags(Windows()), 300)]
+)
+def test_one_event_adds_only_its_own_windows_and_breaks_no_reader(spark, tmp_path, statistic, n_changed):
+    uses = spark.range(5000).selectExpr("timestamp_seconds(id DIV 10) AS ts", "string(id % 50) AS tag")
+    table = WindowTable(spark, str(tmp_path), statistic)
+    table.update(uses, 0)
+    opened_before = table.read()
+    table.update(uses.where("unix_seconds(ts) = 250 AND tag = '7'"), 1)
+    assert spark.read.parquet(str(tmp_path / "windows")).where("batch = 1").count() == n_changed
+    assert_rows(opened_before, tuples(statistic.over_batch(uses)))
+
+
+def test_item_means_read_only_touched_buckets_and_forget_a_huge_rating(spark, frame, tmp_path):
+    means = ItemMeans(spark, str(tmp_path), n_buckets=8)
+    means.update(frame(LOG, [(0, 0, 1, 1e300), *((user, user, 1, 0.1) for user in range(1, 100))]), 0)
+    # Every bucket but that of user 0 is corrupted on purpose.
+    for file in (tmp_path / "ratings").rglob("*.parquet"):
+        if 0 not in pq.ParquetFile(file).read()["user_id"].to_pylist():
+            file.write_text("this is not a Parquet file")
+    means.update(frame(LOG, [(100, 0, 1, 10.1)]), 1)
+    assert_rows(means.read(), [(1, 100, 0.2)])
+
+
 def test_late_and_undated_posts_are_set_aside(spark, odd_folder, tmp_path):
     feed = Feed(table_path(odd_folder, "posts"), interval=None)
     jobs.event_time_hashtags(spark, feed, str(tmp_path)).finish()
