@@ -5,9 +5,9 @@ One shared rater is enough to be close, so no prefix filter applies. Two other f
 Each of an item's raters guarantees it some partners, and with them a floor under its last place.
 Pairs whose sizes and bitmaps cannot reach the floor of either item are rejected inside the join.
 
-A heavy user's items are not even compared. Items with the same heavy raters form a club, and those
-of one club and one audience size are interchangeable as far as heavy users go: they get one common
-shortlist, and only their lowest ids can appear on any shortlist.
+Items with the same heavy raters form a club, and those of one club and one audience size are a kind:
+interchangeable as far as heavy users go. A kind gets one common shortlist, and only its lowest ids
+can appear on any. Sorted by min-hashes, similar kinds lie side by side, which gives each a high floor.
 """
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.bitmaps import bitmap_of, most_shared
 from cotaste.functions.numeric import DECIMALS, rounded_fraction
+from cotaste.operators.overlap import intersect_lists
 from cotaste.operators.ratings import distinct_pairs
-from cotaste.plans.ordering import top_k
+from cotaste.plans.ordering import number_rows, top_k
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import store_if_large
-from cotaste.plans.skew import balanced_join, block_join, lookup
+from cotaste.plans.skew import block_join, lookup
 
 LIGHT_USER_ITEMS = 1024
+# The kinds are sorted in this many ways, each by this many min-hashes of their heavy raters.
+N_ORDERS = 4
+HASHES_PER_ORDER = 8
 
 _SIMILARITY = f"{rounded_fraction('(n_common / sqrt(double(size_a) * size_b))')} AS similarity"
 _CLOSEST_FIRST = "similarity DESC, similar_id"
+_KIND = ("club", "audience")
+_KIND_PAIR = ("a.club AS club_a", "a.audience AS size_a", "b.club AS club_b", "b.audience AS size_b")
 
 
 def _guaranteed_sizes(cells: DataFrame, k: int) -> DataFrame:
@@ -53,44 +59,70 @@ def _item_summaries(cells: DataFrame, is_heavy: str) -> DataFrame:
     )
 
 
-def _club_overlaps(heavy: DataFrame) -> DataFrame:
-    """Count the heavy raters that two clubs share; every club is also paired with itself."""
-    clubs = heavy.select("club", "user_id", "n_items").distinct()
-    return (
-        block_join(clubs, clubs, "user_id", "n_items", "true")
-        .selectExpr("a.club AS club_a", "b.club AS club_b")
-        .groupBy("club_a", "club_b")
-        .agg(F.expr("count(*) AS n_heavy"))
-    )
+def _with_heavy_raters(pairs: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Add ``n_heavy``, the number of heavy raters that ``club_a`` and ``club_b`` share."""
+    ends, pairs = ("club_a", "club_b"), store(pairs)
+    raters = (clubs.selectExpr(f"club AS {end}", "user_id") for end in ends)
+    shared = intersect_lists(store(pairs.select(*ends).distinct()), *raters, ends, "user_id")
+    counts = store(shared.groupBy(*ends).agg(F.expr("count(*) AS n_heavy")))
+    return lookup(pairs, {ends: counts}, "left").fillna(0, "n_heavy")
 
 
-def _through_light_users(light: DataFrame, club_overlaps: DataFrame | None) -> DataFrame:
+def _through_light_users(light: DataFrame, clubs: DataFrame | None) -> DataFrame:
     """Give each item the partners that share a light user with it and reach its floor."""
     may_reach = f"{most_shared('a', 'b')} >= least(a.floor, b.floor) * sqrt(double(a.size) * b.size)"
     encounters = block_join(light, light, "user_id", "n_items", f"a.item_id < b.item_id AND {may_reach}")
     ends = [f"{end}.{name} AS {name}_{end}" for name in ("item_id", "size", "floor", "club") for end in "ab"]
     pairs = encounters.groupBy(*map(F.expr, ends)).agg(F.expr("count(*) AS n_common"))
-    if club_overlaps is not None:
+    if clubs is not None:
         in_clubs = "club_a IS NOT NULL AND club_b IS NOT NULL"
-        completed = lookup(store(pairs.where(in_clubs)), {("club_a", "club_b"): club_overlaps}, "left")
-        completed = completed.withColumn("n_common", F.expr("n_common + coalesce(n_heavy, 0)"))
+        completed = _with_heavy_raters(pairs.where(in_clubs), clubs)
+        completed = completed.withColumn("n_common", F.expr("n_common + n_heavy"))
         pairs = pairs.where(f"NOT ({in_clubs})").unionByName(completed.drop("n_heavy"))
     both_ways = "stack(2, item_id_a, floor_a, item_id_b, item_id_b, floor_b, item_id_a)"
     directed = pairs.selectExpr(f"{both_ways} AS (item_id, floor, similar_id)", _SIMILARITY)
     return directed.where("similarity >= floor").drop("floor")
 
 
-def _through_heavy_users(items: DataFrame, club_overlaps: DataFrame, length: int) -> DataFrame:
+def _shortlists(kind_pairs: DataFrame, clubs: DataFrame, offered: DataFrame, length: int) -> DataFrame:
+    """Rank the offered items of each kind's partners by what heavy raters alone account for."""
+    counted = _with_heavy_raters(kind_pairs.distinct(), clubs).withColumnRenamed("n_heavy", "n_common")
+    offers = lookup(store_if_large(counted.where("n_common > 0")), {("club_b", "size_b"): offered})
+    offers = offers.selectExpr("club_a AS club", "size_a AS audience", "similar_id", _SIMILARITY)
+    return store(top_k(offers, _KIND, _CLOSEST_FIRST, length, "place"))
+
+
+def _sorted_neighbours(kinds: DataFrame, length: int) -> DataFrame:
+    """Pair each kind with itself and the ``length`` kinds on either side, in each min-hash order."""
+    keyed = kinds.selectExpr(*_KIND, "posexplode(sort_keys) AS (order_no, sort_key)")
+    ordered = number_rows(keyed, "order_no, sort_key, audience, club", "place")
+    around = ordered.selectExpr(*_KIND, f"explode(sequence(place - {length}, place + {length})) AS place")
+    return around.alias("a").join(ordered.alias("b"), "place").selectExpr(*_KIND_PAIR)
+
+
+def _through_heavy_users(heavy: DataFrame, clubs: DataFrame, length: int) -> DataFrame:
     """Give each club item a shortlist by the similarity that heavy raters alone account for."""
-    offered = top_k(items, ["club", "size"], "item_id", length, "place").selectExpr(
-        "club AS club_b", "size AS size_b", "item_id AS similar_id"
+    items = store(heavy.selectExpr("club", "size AS audience", "item_id").distinct())
+    offered = top_k(items, _KIND, "item_id", length, "place").drop("place")
+    offered = store(offered.toDF("club_b", "size_b", "similar_id"))
+    keys = (
+        ", ".join(f"min(xxhash64({order}, {no}, user_id))" for no in range(HASHES_PER_ORDER))
+        for order in range(N_ORDERS)
+    )
+    raters = store(heavy.selectExpr("club", "size AS audience", "user_id", "n_items").distinct())
+    kinds = raters.groupBy(*_KIND).agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"{bitmap_of('user_id')} AS bitmap"),
+        F.expr(f"array({', '.join(f'array({key})' for key in keys)}) AS sort_keys"),
     )
-    seekers = items.selectExpr("club AS club_a", "size AS size_a", "item_id")
-    offers = balanced_join(club_overlaps.withColumnRenamed("n_heavy", "n_common"), offered, "club_b")
-    offers = balanced_join(store_if_large(offers), seekers.select("club_a", "size_a").distinct(), "club_a")
-    offers = offers.selectExpr("club_a", "size_a", "similar_id", _SIMILARITY)
-    shortlists = store(top_k(offers, ["club_a", "size_a"], _CLOSEST_FIRST, length, "place"))
-    return lookup(seekers, {("club_a", "size_a"): shortlists}).select("item_id", "similar_id", "similarity")
+    kinds = store(kinds)
+    guesses = _shortlists(_sorted_neighbours(kinds, length), clubs, offered, length)
+    floors = guesses.where(f"place = {length}").selectExpr(*_KIND, f"similarity - 2e-{DECIMALS} AS floor")
+    raters = store(lookup(raters, {_KIND: kinds.drop("sort_keys").join(floors, list(_KIND), "left")}))
+    may_reach = f"{most_shared('a', 'b')} >= coalesce(a.floor, 0) * sqrt(double(a.audience) * b.audience)"
+    close = block_join(raters, raters, "user_id", "n_items", may_reach).selectExpr(*_KIND_PAIR)
+    shortlists = _shortlists(close, clubs, offered, length)
+    return lookup(items, {_KIND: shortlists}).select("item_id", "similar_id", "similarity")
 
 
 def top_similar_items(ratings: DataFrame, k: int = 10, light_user_items: int = LIGHT_USER_ITEMS) -> DataFrame:
@@ -104,11 +136,12 @@ def top_similar_items(ratings: DataFrame, k: int = 10, light_user_items: int = L
     items, counts = store_measured(_item_summaries(cells, is_heavy), "count(club) AS n_in_clubs")
     cells = store_if_large(lookup(cells.where("n_items > 1").drop("partner_size"), {"item_id": items}))
 
-    overlaps = store(_club_overlaps(cells.where(is_heavy))) if counts["n_in_clubs"] else None
-    close = _through_light_users(cells.where(f"NOT {is_heavy}"), overlaps)
-    if overlaps is not None:
+    heavy = cells.where(is_heavy)
+    clubs = store(heavy.select("club", "user_id").distinct()) if counts["n_in_clubs"] else None
+    close = _through_light_users(cells.where(f"NOT {is_heavy}"), clubs)
+    if clubs is not None:
         # A shortlist has one spare place, because it may name the item itself.
-        shortlisted = _through_heavy_users(items.where("club IS NOT NULL"), overlaps, k + 1)
+        shortlisted = _through_heavy_users(heavy, clubs, k + 1)
         close = (
             top_k(close, ["item_id"], _CLOSEST_FIRST, k, "place")
             .drop("place")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from cotaste.operators import minhash, nearest_items, overlap, similarity
 from cotaste.queries import similarity as queries
 from cotaste.queries import similarity_sql
 from tests import brute_force
-from tests.support import CELLS, PAIRS, assert_rows, run_sql, tuples, write_lines, written_text
+from tests.support import CELLS, PAIRS, assert_rows, count_stored, run_sql, tuples, write_lines, written_text
 
 AUDIENCES = {10: {0, 1, 2}, 20: {0, 1, 2, 3}, 30: {2, 3}, 40: {4}, 50: {1, 4}}
 
@@ -130,3 +131,17 @@ def test_jobs_write_sorted_files_and_check_them_against_a_truth_file(spark, tmp_
 def test_meaningless_thresholds_are_rejected(threshold):
     with pytest.raises(ValueError, match="threshold"):
         overlap.cosine(threshold)
+
+
+def test_the_items_of_heavy_users_are_not_stored_in_all_pairs(frame, monkeypatch):
+    """Nearly all four million pairs of these items share one of the fourteen users."""
+    counts = count_stored(monkeypatch, nearest_items)
+    rated = np.random.default_rng(1).random((2000, 14)) < 0.55
+    cells = [(user, item) for item, user in np.argwhere(rated).tolist()]
+    found = nearest_items.top_similar_items(frame(CELLS, cells))
+    cosines = ((rated * 1) @ rated.T / np.sqrt(np.outer(rated.sum(axis=1), rated.sum(axis=1)))).round(9)
+    np.fill_diagonal(cosines, 0)
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :10]
+    expected = [(item, place + 1, int(other)) for (item, place), other in np.ndenumerate(best)]
+    assert_rows(found.drop("similarity"), expected)
+    assert max(counts) < 10 * len(expected)
