@@ -42,10 +42,14 @@ JOBS = {
     "similar-items-to-item-cf": prediction.similar_items_to_item_cf,
     "model-based-cf": factor_model.model_based_cf,
     "train-model": factor_model.train_model,
+    "train-final-model": factor_model.train_final_model,
+    "update-model": factor_model.update_model,
     "score-with-model": factor_model.score_with_model,
     "search-model-settings": factor_model.search_model_settings,
     "recommend-with-model": factor_model.recommend_with_model,
     "recommend-from-items": suggestions.recommend_from_items,
+    "recommend-from-baskets": suggestions.recommend_from_baskets,
+    "compare-recommenders": suggestions.compare_recommenders,
     "top-similar-items": suggestions.top_similar_items,
     "bought-together-rules": suggestions.bought_together_rules,
     "corating-graph": graph.corating_graph,

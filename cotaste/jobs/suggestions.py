@@ -1,15 +1,20 @@
 """Jobs that write tables of suggestions, for an item, for a user and for a basket."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
 from cotaste.operators import itemsets, nearest_items
 from cotaste.operators.baskets import build_baskets
+from cotaste.operators.evaluation import liked_items, list_hits
+from cotaste.operators.factor_recommendations import als_recommendations
+from cotaste.operators.factorization import als_train
 from cotaste.operators.item_recommendations import item_cf_recommendations
-from cotaste.operators.ratings import current_ratings
-from cotaste.plans.scratch import store
-from cotaste.sources.readers import read_basket_pairs, read_item_pairs, read_ratings
+from cotaste.operators.ratings import current_ratings, finite_ratings, holdout_split
+from cotaste.plans.scratch import store, store_measured
+from cotaste.plans.tasks import side_by_side
+from cotaste.sources.readers import read_basket_pairs, read_holdout, read_item_pairs, read_ratings
 from cotaste.sources.writers import write_table
 
 
@@ -36,3 +41,47 @@ def bought_together_rules(spark: SparkSession, pairs_path: str, support: int, ou
     baskets = store(build_baskets(read_basket_pairs(spark, pairs_path)))
     rules = itemsets.association_rules(itemsets.frequent_itemsets(baskets, support), baskets)
     return JobResult(write_table(rules, output))
+
+
+@replaces("output")
+def recommend_from_baskets(
+    spark: SparkSession, pairs_path: str, support: int, output: str, k: int = 10
+) -> JobResult:
+    """Write each user's ``k`` products that are most often bought together with what they have."""
+    baskets = store(build_baskets(read_basket_pairs(spark, pairs_path)))
+    rules = itemsets.association_rules(itemsets.frequent_itemsets(baskets, support), baskets)
+    best = itemsets.basket_recommendations(rules, baskets, k)
+    return JobResult(write_table(best.toDF("user_id", "item_rank", "item_id", "confidence"), output))
+
+
+@replaces("output")
+def compare_recommenders(
+    spark: SparkSession,
+    ratings_path: str,
+    holdout_path: str,
+    pairs_path: str,
+    output: str,
+    k: int = 10,
+    min_rating: float = 4.0,
+) -> JobResult:
+    """Count how many well-rated held-out items the factor-model and the item-based lists contain."""
+    holdout = read_holdout(spark, holdout_path)
+    train = store(finite_ratings(holdout_split(read_ratings(spark, ratings_path), holdout)))
+    by_factors, by_items = side_by_side(
+        spark,
+        lambda: als_recommendations(als_train(train), train, k),
+        lambda: item_cf_recommendations(store(current_ratings(train)), read_item_pairs(spark, pairs_path), k),
+    )
+    lists, liked = {"als": by_factors, "item_cf": by_items}, store(liked_items(holdout, min_rating))
+    users = liked.groupBy("user_id").agg(F.expr("count(*) AS n_liked"))
+    for name, recommended in lists.items():
+        hits = list_hits(recommended, liked).toDF("user_id", f"{name}_items", f"{name}_hits")
+        users = users.join(hits, "user_id", "left").fillna({f"{name}_items": "", f"{name}_hits": 0})
+    totals = ["n_liked", *(f"{name}_hits" for name in lists)]
+    users, report = store_measured(users, *(f"coalesce(sum({total}), 0) AS {total}" for total in totals))
+
+    columns = ["user_id", "n_liked"]
+    for name in lists:
+        rate = report[f"{name}_hit_rate"] = report[f"{name}_hits"] / max(report["n_liked"], 1)
+        columns += [f"{name}_items", f"{name}_hits", F.lit(rate).alias(f"{name}_hit_rate")]
+    return JobResult(write_table(users.select(*columns), output), report)

@@ -49,7 +49,27 @@ def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     return supports.where(f"support >= {min_support}")
 
 
-def _count_containing_baskets(bundles: DataFrame, baskets: DataFrame) -> DataFrame:
+def _bundles(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Describe each ``bundle`` of ``items`` by its rarest ``item``, its support, and the ``others``."""
+    listed = store_if_large(sets.selectExpr("bundle", "explode(items) AS item").distinct())
+    return store(
+        lookup(listed, {"item": frequent_items(baskets, 1)}, "left")
+        .groupBy("bundle")
+        .agg(
+            F.expr("sort_array(collect_list(struct(coalesce(support, 0) AS n, item))) AS by_rarity"),
+            F.expr(f"{bitmap_of('item')} AS bitmap"),
+        )
+        .selectExpr(
+            "bundle",
+            "bitmap",
+            "by_rarity[0].item AS item",
+            "by_rarity[0].n AS support",
+            "slice(by_rarity.item, 2, size(by_rarity)) AS others",
+        )
+    )
+
+
+def _containing_baskets(bundles: DataFrame, baskets: DataFrame) -> DataFrame:
     """Walk the baskets of each bundle's rarest ``item``, and look its ``others`` up in them."""
     bitmaps = baskets.groupBy("basket_id").agg(F.expr(f"{bitmap_of('item')} AS basket_bitmap"))
     anchored = lookup(baskets, {"item": bundles.select("item").distinct(), "basket_id": bitmaps})
@@ -60,11 +80,19 @@ def _count_containing_baskets(bundles: DataFrame, baskets: DataFrame) -> DataFra
         .join(baskets, ["basket_id", "item"], "left_semi")
         .groupBy("bundle", "basket_id", "n_others")
         .agg(F.expr("count(*) AS n_found"))
-        .groupBy("bundle")
-        .agg(F.expr("count_if(n_found = n_others) AS support"))
+        .where("n_found = n_others")
+        .select("bundle", "basket_id")
     )
 
 
+def baskets_holding(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Give ``items, basket_id`` for every basket that holds all of a non-empty array of ``items``."""
+    bundles = _bundles(sets.selectExpr("items AS bundle", "items"), baskets)
+    singles = lookup(baskets, {"item": bundles.where("size(others) = 0")}).select("bundle", "basket_id")
+    larger = _containing_baskets(bundles.where("size(others) > 0"), baskets)
+    return singles.union(larger).toDF("items", "basket_id")
+
+
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Count the baskets that hold all of each ``set_id, item_ids``: ``set_id, set_size, support``.
 
@@ -75,25 +103,10 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     sets = candidates.selectExpr("set_id", f"sort_array({members}) AS items").selectExpr(
         "*", "unhex(sha2(to_json(items), 256)) AS bundle"
     )
-    listed = store_if_large(sets.selectExpr("bundle", "explode(items) AS item").distinct())
-    bundles = store(
-        lookup(listed, {"item": frequent_items(baskets, 1)}, "left")
-        .groupBy("bundle")
-        .agg(
-            F.expr("sort_array(collect_list(struct(coalesce(support, 0) AS n, item))) AS by_rarity"),
-            F.expr(f"{bitmap_of('item')} AS bitmap"),
-        )
-        .selectExpr(
-            "bundle",
-            "bitmap",
-            "by_rarity[0].item AS item",
-            "by_rarity[0].n AS support",
-            "slice(by_rarity.item, 2, size(by_rarity)) AS others",
-        )
-    )
+    bundles = _bundles(sets, baskets)
     singles = bundles.where("size(others) = 0").select("bundle", "support")
     larger = bundles.where("size(others) > 0 AND support > 0").drop("support")
-    supports = store(singles.union(_count_containing_baskets(larger, baskets)))
+    supports = store(singles.union(_containing_baskets(larger, baskets).groupBy("bundle").count()))
     return (
         lookup(sets.selectExpr("set_id", "size(items) AS set_size", "bundle"), {"bundle": supports}, "left")
         .withColumn("n_baskets", basket_count(baskets))

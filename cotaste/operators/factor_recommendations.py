@@ -2,11 +2,13 @@
 
 A dot product is at most the product of the two lengths (the bound of LEMP; Teflioudi, Gemulla and
 Mykytiuk, 2015). All users are first scored against a fixed-size shortlist of the longest item
-vectors. That settles every user whose last pick already beats the bound on all other items. The
-remaining users search as many further blocks of ever shorter vectors as the bound leaves open.
+vectors. That settles every user whose last pick already beats the bound on all other items.
+
+The remaining users are grouped into cells of similar direction, in which an item's score is bounded
+by its direction as well. Each cell gets a shortlist of its own, which settles nearly all of them.
+The few left then search every item that their cell's bound leaves open.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.factorization import FactorModel
 from cotaste.operators.ratings import PAIR
-from cotaste.plans.ordering import number_rows, top_k
+from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_counted
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
@@ -25,12 +27,15 @@ from cotaste.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_ITEMS = 1024
+BLOCK_ITEMS = 1000
+# The cells are sent along with every task.
+MAX_CELLS = 1024
 USERS_PER_TASK = 20_000
 USERS_PER_PRODUCT = 256
 # Bounds are loosened by this much, so that floating-point error never rules an item out.
 ROUNDING_SLACK = 1e-9
 
+_POSITIVE_LENGTH = "greatest(user_length, 1e-300)"
 _PICKS = "user_id bigint, item_rank int, item_id bigint, score double"
 _ARROW_PICKS = pa.schema(
     {"user_id": pa.int64(), "item_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
@@ -90,38 +95,66 @@ def _search_shortlist(users: DataFrame, shortlist: pa.Table, rated: DataFrame, k
     return seekers.selectExpr("*", "double('-inf') AS to_beat").mapInArrow(pick, _PICKS)
 
 
-def _blocks_to_visit(items: DataFrame, block_items: int) -> str:
-    """SQL for the number of blocks that a user has to search, overestimated by a factor below 2.
+def _with_cells(users: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Add each user's ``cell`` and ``offset`` from its centre; centres are the directions of some users."""
+    users = users.selectExpr("*", f"transform(user_factors, x -> x / {_POSITIVE_LENGTH}) AS direction")
+    sample = users.sort(F.xxhash64("user_id"), "user_id").limit(MAX_CELLS).select("direction")
+    centres = _matrix(sample.toArrow()["direction"])
 
-    It takes only the longest vectors of blocks 1, 2, 4, 8 and so on.
-    """
-    marks = items.where(f"place % {block_items} = 0 AND bit_count(block) = 1").select("block", "item_length")
-    enough = [f"if(to_beat > {_bound(length)}, {block}, NULL)" for block, length in sorted(marks.collect())]
-    n_blocks = math.ceil(items.count() / block_items)
-    return f"coalesce({', '.join([*enough, str(n_blocks)])})"
+    @F.arrow_udf("cell bigint, offset double")
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for directions in map(_matrix, batches):
+            cells = (directions @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+            offsets = np.linalg.norm(directions - centres[cells], axis=1)
+            yield pa.StructArray.from_arrays([cells, offsets], ["cell", "offset"])
+
+    placed = users.withColumn("place", nearest("direction"))
+    return store(placed.selectExpr("* EXCEPT (direction, place)", "place.*")), centres
 
 
-def _search_blocks(
-    users: DataFrame, n_users: int, items: DataFrame, rated: DataFrame, k: int, block_items: int
+def _offers(users: DataFrame, centres: np.ndarray, items: DataFrame, limit: int | None) -> DataFrame:
+    """Give each cell the items that could serve one of its users, or the first ``limit`` of them.
+
+    ``bound`` is the most that a unit vector in the cell can score with the item.
+    """
+    floor = F.expr(f"min(to_beat / {_POSITIVE_LENGTH}) AS floor")
+    cells = users.groupBy("cell").agg(F.expr("max(offset) AS radius"), floor).toArrow()
+    names, radii, floors = (cells[name].to_numpy() for name in ("cell", "radius", "floor"))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highest = np.full((len(names), limit or 1), -np.inf)
+        for batch in filter(len, batches):
+            bounds = np.outer(radii + ROUNDING_SLACK, batch["item_length"].to_numpy())
+            bounds += centres[names] @ _matrix(batch["item_factors"]).T
+            if limit:
+                highest = np.partition(np.hstack([highest, bounds]), -limit, axis=1)[:, -limit:]
+            cell, item = np.nonzero(bounds >= np.maximum(floors, highest[:, 0])[:, None])
+            chosen = batch.select(["item_id", "item_factors"]).take(item).columns
+            columns = [names[cell], bounds[cell, item], *chosen]
+            yield pa.record_batch(columns, ["cell", "bound", "item_id", "item_factors"])
+
+    offers = items.mapInArrow(offer, "cell bigint, bound double, item_id bigint, item_factors array<double>")
+    return store(top_k(offers, ["cell"], "bound DESC, item_id", limit, "place") if limit else offers)
+
+
+def _search_offers(
+    users: DataFrame, offers: DataFrame, rated: DataFrame, k: int, block_items: int
 ) -> DataFrame:
-    """Score each user against all blocks that could hold an item better than their ``to_beat``."""
-    items = number_rows(items, "item_length DESC, item_id", "place")
-    items = items.selectExpr("*", f"place DIV {block_items} AS block")
-    n_groups = n_users // USERS_PER_TASK + 1
-    visits = users.selectExpr(
-        "user_id",
-        "user_factors",
-        "to_beat",
-        f"pmod(xxhash64(user_id), {n_groups}) AS group_no",
-        f"explode(sequence(0L, {_blocks_to_visit(items, block_items)} - 1)) AS block",
-    )
+    """Score each user against the offers of their cell; large cells are cut up on both sides."""
+    n_groups = users.groupBy("cell").agg(F.expr(f"ceil(count(*) / {USERS_PER_TASK}) AS n_groups"))
+    n_blocks = offers.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_items}) AS n_blocks"))
+    grid = {"cell": store(n_groups.join(n_blocks, "cell"))}
+    users = lookup(users, grid).selectExpr("*", "pmod(xxhash64(user_id), n_groups) AS group_no")
+    offers = lookup(offers, grid).selectExpr("*", "pmod(xxhash64(item_id), n_blocks) AS block")
+    in_cells = store(lookup(rated, {"user_id": users.select("user_id", "cell")}))
     seen = (
-        lookup(rated, {"user_id": users.select("user_id"), "item_id": items.select("item_id", "block")})
+        lookup(in_cells, {("cell", "item_id"): offers.select("cell", "item_id", "block")})
         .groupBy("user_id", "block")
         .agg(F.expr("collect_set(item_id) AS rated"))
     )
-    offers = items.join(store(visits.select("block", "group_no").distinct()), "block")
-    tasks = ("block", "group_no")
+    visits = users.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    offers = offers.selectExpr("*", "explode(sequence(0, n_groups - 1)) AS group_no")
+    tasks = ("cell", "block", "group_no")
     picks = (
         fan_out(store(visits.join(seen, ["user_id", "block"], "left")), *tasks)
         .groupBy(*tasks)
@@ -131,6 +164,32 @@ def _search_blocks(
     return top_k(picks.drop("item_rank"), ["user_id"], "score DESC, item_id", k, "item_rank")
 
 
+def _unsettled(users: DataFrame, picks: DataFrame, k: int, is_settled: str) -> tuple[DataFrame, int]:
+    """Store and count the users whose last pick does not settle them, with the score ``to_beat``."""
+    just_below_last_pick = f"coalesce(score - {ROUNDING_SLACK} * (1 + abs(score)), double('-inf'))"
+    return store_counted(
+        users.join(picks.where(f"item_rank = {k}"), "user_id", "left")
+        .where(f"({is_settled}) IS NOT TRUE")
+        .selectExpr("user_id", "user_factors", "user_length", f"{just_below_last_pick} AS to_beat")
+    )
+
+
+def _search_cells(
+    users: DataFrame, items: DataFrame, rated: DataFrame, k: int, block_items: int
+) -> DataFrame:
+    users, centres = _with_cells(users)
+    shortlists = _offers(users, centres, items, limit=block_items)
+    picks = store(_search_offers(users, shortlists, rated, k, block_items))
+    last_offers = {"cell": shortlists.where(f"place = {block_items}").select("cell", "bound")}
+    is_settled = "bound IS NULL OR score > user_length * bound"
+    users, n_open = _unsettled(lookup(users, last_offers, "left"), picks, k, is_settled)
+    if not n_open:
+        return picks
+    placed, centres = _with_cells(users)
+    searched = _search_offers(placed, _offers(placed, centres, items, limit=None), rated, k, block_items)
+    return picks.join(users, "user_id", "left_anti").unionByName(searched)
+
+
 def als_recommendations(
     model: FactorModel, rated: DataFrame, k: int = 10, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
@@ -152,13 +211,8 @@ def als_recommendations(
 
     bound = _bound(pc.min(longest["item_length"]).as_py())
     wins_ties = f"item_id <= {pc.max(lowest['item_id']).as_py()}L"
-    just_below_last_pick = f"coalesce(score - {ROUNDING_SLACK} * (1 + abs(score)), double('-inf'))"
-    open_users, n_open = store_counted(
-        users.join(picks.where(f"item_rank = {k}"), "user_id", "left")
-        .where(f"(score > {bound} OR score = {bound} AND {wins_ties}) IS NOT TRUE")
-        .selectExpr("user_id", "user_factors", "user_length", f"{just_below_last_pick} AS to_beat")
-    )
+    open_users, n_open = _unsettled(users, picks, k, f"score > {bound} OR score = {bound} AND {wins_ties}")
     if not n_open:
         return picks
-    searched = _search_blocks(open_users, n_open, items, rated, k, block_items)
+    searched = _search_cells(open_users, items, rated, k, block_items)
     return picks.join(open_users, "user_id", "left_anti").unionByName(searched)

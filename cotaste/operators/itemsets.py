@@ -3,23 +3,23 @@
 Frequent pairs, by far the most expensive level, come from the overlap join, so no basket is ever
 expanded into its pairs. Every larger set then belongs to the branch of its rarest item, which
 needs only that item's baskets and frequent partners. A branch of checked, small size is finished
-inside one task; a larger one is split by running the overlap join within it (Eclat, Zaki 2000;
-distributed as by Moens, Aksehirli and Goethals, 2013).
+with arrays, by several tasks if it can hold very many sets; a larger one is split by running the
+overlap join within it (Eclat, Zaki 2000; distributed as by Moens, Aksehirli and Goethals, 2013).
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.operators.baskets import basket_count, frequent_items
+from cotaste.operators.baskets import basket_count, baskets_holding, frequent_items
 from cotaste.operators.overlap import members_in_both, overlap_join, shared_count
+from cotaste.plans.ordering import rank_within, top_k
 from cotaste.plans.scratch import store, store_counted, store_measured
-from cotaste.plans.sizing import fan_out
+from cotaste.plans.sizing import fan_out, store_if_large
 from cotaste.plans.skew import BLOCK_ROWS, lookup
 from cotaste.plans.tasks import ship_with_tasks
 
@@ -28,53 +28,86 @@ ship_with_tasks(__name__)
 # A branch is finished in one task if it has at most this many partners and different baskets.
 MAX_BRANCH_PARTNERS = 32
 MAX_BRANCH_BASKETS = 50_000
-SETS_PER_BATCH = 10_000
+# A branch is shared by twice as many tasks for every partner beyond this many that one set can have.
+PARTNERS_PER_TASK = 16
+# The 64-bit words of basket bitmaps that are extended at once.
+WORDS_AT_ONCE = 1 << 16
 
 
 class _Branch:
-    """The different baskets of a branch as bit positions, each standing for ``n`` equal baskets."""
-
-    def __init__(self, baskets: list[dict]):
-        self.holders, self._with_count = defaultdict(int), defaultdict(int)
-        for position, basket in enumerate(baskets):
-            for item in basket["items"]:
-                self.holders[item] |= 1 << position
-            for power in range(basket["n"].bit_length()):
-                self._with_count[power] |= (basket["n"] >> power & 1) << position
-
-    def support(self, holders: int) -> int:
-        """Add up the counts of some baskets, one binary digit at a time."""
-        return sum((holders & digit).bit_count() << power for power, digit in self._with_count.items())
-
-    def grow(self, prefix: list, partners: list[tuple], min_support: int) -> Iterator[dict]:
-        """Yield the frequent sets of ``prefix`` and two or more of the ``(item, holders)``."""
-        for place, (item, holders) in enumerate(partners):
-            frequent = []
-            for other, others in partners[place + 1 :]:
-                if (support := self.support(holders & others)) >= min_support:
-                    frequent.append((other, holders & others))
-                    yield {"items": [*prefix, item, other], "support": support}
-            yield from self.grow([*prefix, item], frequent, min_support)
-
-
-def _mine(branches: pa.RecordBatch, min_support: int) -> Iterator[dict]:
-    for prefix, baskets in zip(branches["prefix"], branches["baskets"], strict=True):
-        branch = _Branch(baskets.as_py())
-        yield from branch.grow(prefix.as_py(), list(branch.holders.items()), min_support)
-
-
-def _finish_branches(rows: DataFrame, min_support: int) -> DataFrame:
+    """The different baskets of a branch as bit positions, each standing for ``n`` equal baskets.
+
+    A set of partners is a bit mask, in which the most frequent partner has the lowest bit.
+    """
+
+    def __init__(self, baskets: pa.StructArray, min_support: int):
+        items, counts = baskets.field("items"), baskets.field("n").to_numpy()
+        coded = items.flatten().dictionary_encode()
+        holds = np.zeros((len(coded.dictionary), len(baskets)), bool)
+        holds[coded.indices, items.value_parent_indices()] = True
+        order = np.argsort(-(holds @ counts), kind="stable")
+        self._partners, self._holders = coded.dictionary.take(order), self._bitmaps(holds[order])
+        self._count_digits = self._bitmaps(counts >> np.arange(int(counts.max()).bit_length())[:, None] & 1)
+        self._min_support = min_support
+
+    @staticmethod
+    def _bitmaps(rows: np.ndarray) -> np.ndarray:
+        padded = np.zeros((len(rows), -(-rows.shape[1] // 64) * 64), bool)
+        padded[:, : rows.shape[1]] = rows
+        return np.packbits(padded, axis=1).view(np.uint64)
+
+    def _supports(self, holders: np.ndarray) -> np.ndarray:
+        """Add up the counts of each row's baskets, one binary digit at a time."""
+        per_digit = (np.bitwise_count(holders & digit).sum(axis=1, dtype=int) for digit in self._count_digits)
+        return sum(count << power for power, count in enumerate(per_digit))
+
+    def _grow(self, sets: np.ndarray, holders: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield masks and supports of the frequent extensions of ``sets`` by partners from ``first`` on."""
+        for partner in range(first, len(self._holders)):
+            supports = self._supports(joint := holders & self._holders[partner])
+            if (frequent := supports >= self._min_support).any():
+                longer, joint = sets[frequent] | 1 << partner, joint[frequent]
+                yield longer, supports[frequent]
+                if holders.size + joint.size > WORDS_AT_ONCE:
+                    yield from self._grow(longer, joint, partner + 1)
+                else:
+                    sets, holders = np.append(sets, longer), np.vstack([holders, joint])
+
+    def mine(self, prefix: pa.Array, n_fixed: int, share: int) -> pa.RecordBatch:
+        """Give the frequent sets with two or more partners whose lowest ``n_fixed`` bits are ``share``."""
+        bits = 1 << np.arange(len(self._partners))
+        start = np.array([share]), np.bitwise_and.reduce(self._holders[bits & share > 0], keepdims=True)
+        found = [(start[0], self._supports(start[1])), *self._grow(*start, n_fixed)]
+        masks, supports = map(np.concatenate, zip(*found, strict=True))
+        is_new = (np.bitwise_count(masks) > 1) & (supports >= self._min_support)
+        members = np.hstack([np.ones((is_new.sum(), len(prefix)), bool), masks[is_new, None] & bits > 0])
+        items = pa.concat_arrays([prefix, self._partners]).take(members.nonzero()[1])
+        sets = pa.ListArray.from_arrays(np.append(0, members.sum(axis=1).cumsum()), items)
+        return pa.record_batch({"items": sets, "support": supports[is_new]})
+
+
+def _in_shares(branches: DataFrame, min_support: int) -> DataFrame:
+    """Repeat a branch for every choice of its first partners, so that no task makes too many sets.
+
+    A frequent set is no longer than the ``min_support`` longest baskets are.
+    """
+    n_as_long = "reduce(baskets, 0L, (n, basket) -> n + if(size(basket.items) >= length, basket.n, 0))"
+    lengths = f"sequence({PARTNERS_PER_TASK + 1}, {MAX_BRANCH_PARTNERS})"
+    n_fixed = f"size(filter({lengths}, length -> {n_as_long} >= {min_support})) AS n_fixed"
+    shares = "explode(sequence(0, shiftleft(1, n_fixed) - 1)) AS share"
+    return fan_out(branches.selectExpr("*", n_fixed).selectExpr("*", shares), "prefix", "share")
+
+
+def _finish_branches(rows: DataFrame, min_support: int, most_partners: int) -> DataFrame:
     """Mine small branches, given as ``prefix, member, partner`` rows, to their ends.
 
     Baskets that hold the same partners are merged first, which makes even a bestseller's branch small.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = pa.schema({"items": batch["prefix"].type, "support": pa.int64()})
-            sets = _mine(batch, min_support)
-            while chunk := list(islice(sets, SETS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, schema)
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            branch = _Branch(row["baskets"].values, min_support)
+            yield branch.mine(row["prefix"].values, row["n_fixed"].as_py(), row["share"].as_py())
 
     different_baskets = (
         rows.groupBy("prefix", "member")
@@ -83,13 +116,17 @@ def _finish_branches(rows: DataFrame, min_support: int) -> DataFrame:
         .groupBy("prefix", "items")
         .agg(F.expr("count(*) AS n"))
     )
-    return (
+    branches = (
         fan_out(different_baskets, "prefix")
         .groupBy("prefix")
-        .agg(F.expr("collect_list(struct(items, n)) AS baskets"), F.expr("sum(n) AS n"))
-        .where(f"n >= {min_support}")
-        .mapInArrow(mine, f"items {rows.schema['prefix'].dataType.simpleString()}, support bigint")
+        .agg(F.expr("sort_array(collect_list(struct(items, n))) AS baskets"), F.expr("sum(n) AS n_baskets"))
+        .where(f"n_baskets >= {min_support}")
     )
+    if most_partners > PARTNERS_PER_TASK:
+        shares = _in_shares(branches, min_support)
+    else:
+        shares = branches.selectExpr("*", "0 AS n_fixed", "0 AS share")
+    return shares.mapInArrow(mine, f"items {rows.schema['prefix'].dataType.simpleString()}, support bigint")
 
 
 def _larger_sets(baskets: DataFrame, min_support: int, max_branch_baskets: int) -> Iterator[DataFrame]:
@@ -110,11 +147,12 @@ def _larger_sets(baskets: DataFrame, min_support: int, max_branch_baskets: int)
         branches = pairs.groupBy("id_a").agg(F.expr("count(*) AS n"), F.expr(f"{is_small} AS is_small"))
         pairs, counts = store_measured(
             lookup(pairs, {"id_a": branches.where("n > 1")}),
-            "count_if(is_small) AS small",
+            "max(if(is_small, n, 0)) AS most_partners",
             "count_if(NOT is_small) AS large",
         )
-        if counts["small"]:
-            yield _finish_branches(members_in_both(pairs.where("is_small"), members), min_support)
+        if counts["most_partners"]:
+            small = members_in_both(pairs.where("is_small"), members)
+            yield _finish_branches(small, min_support, counts["most_partners"])
         if not counts["large"]:
             return
         # Tagging each basket with its branch keeps the next join within the branches.
@@ -191,3 +229,28 @@ def association_rules(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
             "support / n_antecedent / (n_consequent / n_baskets) AS lift",
         )
     )
+
+
+def basket_recommendations(rules: DataFrame, baskets: DataFrame, k: int = 10) -> DataFrame:
+    """Give ``basket_id, item_rank, item, confidence``: what a basket lacks, by its most confident rule.
+
+    Ties go to the lower item. A rule that is no more confident than one with a shorter antecedent
+    is never needed. Of the others, a basket can need only each antecedent's first ``k`` that it lacks.
+    """
+    rules = store(rules.selectExpr("antecedent AS items", "consequent AS item", "confidence"))
+    shorter = "explode(transform(items, left_out -> array_remove(items, left_out))) AS shorter"
+    rivals = {("shorter", "item"): rules.toDF("shorter", "item", "rival")}
+    beaten = lookup(rules.where("size(items) > 1").selectExpr("*", shorter), rivals)
+    needed = store(rules.join(beaten.where("rival >= confidence"), ["items", "item"], "left_anti"))
+    ranked = store(rank_within(needed, "items", "confidence DESC, item", "place"))
+
+    antecedents = store(ranked.groupBy("items").agg(F.expr("count(*) AS n_rules")))
+    sizes = baskets.groupBy("basket_id").agg(F.expr("count(*) AS n_items"))
+    holders = store(baskets_holding(antecedents, baskets))
+    places = f"explode(sequence(1L, least(n_rules, {k} + n_items - size(items)))) AS place"
+    wanted = lookup(holders, {"items": antecedents, "basket_id": sizes}).selectExpr("*", places)
+    offers = lookup(store_if_large(wanted), {("items", "place"): ranked})
+    best = offers.groupBy("basket_id", "item").agg(F.expr("max(confidence) AS confidence"))
+    lacking = best.join(baskets, ["basket_id", "item"], "left_anti")
+    ranking = top_k(lacking, ["basket_id"], "confidence DESC, item", k, "item_rank")
+    return ranking.select("basket_id", "item_rank", "item", "confidence")

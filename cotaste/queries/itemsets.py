@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.functions.text import itemset_label
 from cotaste.jobs import itemsets as jobs
 from cotaste.jobs.reviews import read_products, read_reviews
+from cotaste.jobs.suggestions import recommend_from_baskets
 from cotaste.operators import baskets, itemsets
 from cotaste.operators.reviews import brand_baskets
 from cotaste.plans.scratch import frees_intermediates, scratch_path, store
@@ -95,3 +96,10 @@ def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = _stored_baskets(spark, data_dir)
     rules = itemsets.association_rules(itemsets.frequent_itemsets(filled, MIN_SUPPORT), filled)
     return rules.selectExpr(f"{itemset_label('antecedent')} AS antecedent", "* EXCEPT (antecedent)")
+
+
+@frees_intermediates
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten products most often bought together with what they already have."""
+    path = table_path(data_dir, "basket_pairs")
+    return recommend_from_baskets(spark, path, MIN_SUPPORT, scratch_path(spark)).rows

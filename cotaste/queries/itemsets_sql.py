@@ -78,3 +78,16 @@ SELECT {_label("rest")} AS antecedent, consequent, rules.support,
        rules.support / body.support AS confidence,
        confidence / (head.support / (SELECT count(DISTINCT basket) FROM baskets)) AS lift
 FROM rules JOIN frequent body ON body.items = rest JOIN frequent head ON head.items = [consequent]"""
+
+BASKET_RECOMMENDATIONS = f"""WITH RECURSIVE {_USER_BASKETS}, {_frequent_sets("10")},
+rules AS (
+    SELECT list_filter(items, lambda item: item != consequent) AS items, consequent AS item, support
+    FROM (SELECT *, unnest(items) AS consequent FROM frequent WHERE len(items) > 1)
+), candidates AS (
+    SELECT basket, item, max(rules.support / frequent.support) AS confidence
+    FROM rules JOIN frequent USING (items) JOIN occurrences USING (items) GROUP BY basket, item
+)
+SELECT basket AS user_id,
+       (row_number() OVER (PARTITION BY basket ORDER BY confidence DESC, item))::INT AS item_rank,
+       item AS item_id, confidence
+FROM candidates ANTI JOIN baskets USING (basket, item) QUALIFY item_rank <= 10"""

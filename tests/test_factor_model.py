@@ -7,11 +7,19 @@ import pandas as pd
 import pytest
 
 from cotaste.jobs import factor_model as jobs
+from cotaste.jobs.suggestions import compare_recommenders
+from cotaste.operators import factor_recommendations
 from cotaste.operators.factor_recommendations import als_recommendations
-from cotaste.operators.factorization import AlsSettings, FactorModel, RatingMatrix, als_predict
+from cotaste.operators.factorization import (
+    AlsSettings,
+    FactorModel,
+    RatingMatrix,
+    als_predict,
+    starting_vectors,
+)
 from cotaste.queries import factor_model as queries
 from tests.odd_tables import write_tables
-from tests.support import CELLS, LOG, assert_rows, run_sql, tuples, written_text
+from tests.support import CELLS, LOG, assert_rows, count_stored, run_sql, tuples, write_lines, written_text
 
 VECTORS = "side string, id bigint, factors array<double>"
 
@@ -28,12 +36,39 @@ def as_log(cells):
     return [(line_id, *cell) for line_id, cell in enumerate(cells)]
 
 
-@pytest.mark.parametrize("ratings_per_piece", [1000, 40, 15])
-def test_users_are_optimal_and_held_out_cells_are_recovered(frame, ratings_per_piece):
+def plain_als(train, users, settings):
+    def fit(cells, others):
+        vectors = {}
+        for own in {cell[0] for cell in cells}:
+            known = np.array([others[other] for key, other, _ in cells if key == own])
+            stars = np.array([rating for key, _, rating in cells if key == own])
+            ridge = settings.penalty * len(stars) * np.eye(settings.n_factors)
+            vectors[own] = np.linalg.solve(known.T @ known + ridge, known.T @ stars)
+        return vectors
+
+    for _ in range(settings.iterations):
+        items = fit([(item, user, rating) for user, item, rating in train], users)
+        users = fit(train, items)
+    return {"user": users, "item": items}
+
+
+def test_a_hot_item_gives_plain_als_under_any_partitioning(frame, request):
+    train = planted_ratings()[0]
+    train += [(user, 7, 1.0 + user % 5) for user in range(700)]
+    log, settings = frame(LOG, as_log(train)), AlsSettings(iterations=2)
+    vectors = plain_als(train, dict(tuples(starting_vectors(log, settings))), settings)
+    expected = [(side, key, *vector.tolist()) for side in vectors for key, vector in vectors[side].items()]
+    for rows in (log.coalesce(1), log.repartition(5)):
+        found = RatingMatrix(rows).factorise(settings).vectors
+        assert_rows(found.selectExpr("side", "id", "factors[0]", "factors[1]", "factors[2]"), expected)
+        request.getfixturevalue("as_if_large")
+
+
+def test_users_are_optimal_and_held_out_cells_are_recovered(frame):
     train, held_out = planted_ratings()
     train += train[:30]
     log = frame(LOG, as_log([*train, (5, 5, None), (6, 6, nan), (7, 7, inf)]))
-    model = RatingMatrix(log, ratings_per_piece).factorise(AlsSettings(n_factors=2, penalty=0.05))
+    model = RatingMatrix(log).factorise(AlsSettings(n_factors=2, penalty=0.05))
     users, items = (dict(tuples(model.side(side))) for side in ("user", "item"))
     assert model.vectors.count() == len(users) + len(items) == 100
     for user, factors in users.items():
@@ -63,6 +98,42 @@ def test_recommendations_equal_a_full_search(frame, block_items):
     assert_rows(found, expected)
 
 
+def test_users_who_point_away_from_the_long_vectors_do_not_meet_all_items(frame, monkeypatch):
+    """Lengths alone would leave all 20,000 items open for every user."""
+    rng, counts = np.random.default_rng(3), count_stored(monkeypatch, factor_recommendations)
+    users, items = rng.normal(size=(300, 3)) * [0, 1, 1], rng.normal(size=(20_000, 3)) + [50, 0, 0]
+    sides = {"user": users.tolist(), "item": items.tolist()}
+    model = FactorModel(frame(VECTORS, [(side, *row) for side in sides for row in enumerate(sides[side])]))
+    found = als_recommendations(model, frame(CELLS, []), k=1, block_items=20).select("user_id", "item_id")
+    assert_rows(found, enumerate((users @ items.T).argmax(axis=1).tolist()))
+    assert max(counts) <= 300 * 20
+
+
+def test_deliveries_refit_only_their_own_users(spark, frame, tmp_path):
+    saved = [("user", 1, [1.0]), ("user", 2, [7.0]), ("item", 5, [2.0]), ("item", 6, [1.0])]
+    FactorModel(frame(VECTORS, saved)).save(str(tmp_path / "old"))
+    ratings = write_lines(tmp_path / "log.csv", ["u,i,r,t", "1,5,3,", "2,6,4,"])
+    delivered = write_lines(tmp_path / "new.csv", ["u,i,r,t", "1,5,6,", "3,6,3,", "3,6,3,", "4,9,1,", "x"])
+    jobs.update_model(spark, str(tmp_path / "old"), ratings, delivered, str(tmp_path / "new"))
+    vectors = FactorModel.load(spark, str(tmp_path / "new")).vectors
+    # User 1 gets (2 * 3 + 2 * 6) / (4 + 4 + 2 * 0.5), and user 3 gets (3 + 3) / (1 + 1 + 2 * 0.5).
+    assert_rows(
+        vectors.selectExpr("side", "id", "factors[0]", "n_training", "n_new"),
+        [("user", 1, 2.0, 1, 1), ("user", 2, 7.0, 1, 0), ("user", 3, 2.0, 0, 2)]
+        + [("item", 5, 2.0, 1, 1), ("item", 6, 1.0, 1, 2)],
+    )
+
+
+def test_recommenders_are_compared_on_liked_held_out_items(spark, tmp_path):
+    log = ["u,i,r,t", "1,5,1,", "1,6,2,", "2,5,4,", "2,6,5,", "3,5,3,", "3,6,5,"]
+    holdout = ["u,i,r", "3,6,1", "3,6,4", "3,6,5", "3,8,4", "1,8,3.5", "9,5,5", "9,6,5"]
+    files = {"log": log, "holdout": holdout, "pairs": ["5,6"]}
+    paths = [write_lines(tmp_path / name, lines) for name, lines in files.items()]
+    result = compare_recommenders(spark, *paths, str(tmp_path / "out"))
+    assert_rows(result.rows, [(3, 2, "6", 1, 0.25, "6", 1, 0.25), (9, 2, "", 0, 0.25, "", 0, 0.25)])
+    assert (result.report["als_hits"], result.report["item_cf_hit_rate"]) == (1, 0.25)
+
+
 def test_a_saved_model_scores_known_pairs_and_means_cover_the_rest(spark, tmp_path):
     log = as_log([(1, 1, 9.0), (1, 1, 7.0), (1, 2, 2.0), (2, 1, 2.0), (2, 2, 1.0), (2, 3, None)])
     holdout = [(2, 2, 1.0), (2, 2, None), (1, 3, 1.0), (9, 1, 1.0), (9, 9, 1.0)]

@@ -19,7 +19,9 @@ def pairs_path(tmp_path):
 
 
 @pytest.mark.parametrize("max_branch_baskets", [0, 60, 10_000])
-def test_sets_do_not_depend_on_where_branches_are_finished(frame, max_branch_baskets):
+def test_sets_do_not_depend_on_where_branches_are_finished(frame, monkeypatch, max_branch_baskets):
+    monkeypatch.setattr(itemsets, "PARTNERS_PER_TASK", 2)
+    monkeypatch.setattr(itemsets, "WORDS_AT_ONCE", 4)
     rng = random.Random(1)
     contents = [rng.sample(range(-3, 8), rng.randint(1, 7)) for _ in range(50)] + [range(5)] * 4
     rows = [(no, item) for no, items in enumerate(contents) for item in items]
@@ -40,6 +42,16 @@ def test_equal_baskets_are_mined_once(spark):
     assert_rows(itemsets.frequent_itemsets(copies, 10).groupBy("support").count(), [(120_000, 2**12 - 1)])
 
 
+def test_the_sets_of_a_large_kit_are_made_by_many_tasks(spark, monkeypatch):
+    """The branch of a single item holds half of all sets."""
+    monkeypatch.setattr(itemsets, "PARTNERS_PER_TASK", 10)
+    monkeypatch.setattr(itemsets, "fan_out", lambda rows, *columns: rows.repartition(8, *columns))
+    kits = spark.range(10).selectExpr("id AS basket_id", "explode(sequence(1, 18)) AS item")
+    sets = itemsets.frequent_itemsets(kits, 10).selectExpr("spark_partition_id() AS task")
+    per_task = [n_sets for _, n_sets in sets.groupBy("task").count().collect()]
+    assert sum(per_task) == 2**18 - 1 and max(per_task) < 2**18 / 5
+
+
 def test_report_has_one_line_per_size_even_when_many_tasks_write_it(spark, pairs_path, tmp_path, as_if_large):
     run_job(spark, 1, pairs_path, 2, str(tmp_path / "out"))
     assert len(part_files(tmp_path / "out")) > 1
