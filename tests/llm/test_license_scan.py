@@ -18,7 +18,7 @@ def test_layout_does_not_matter_but_wording_does(spark, frame):
     expected = {
         f"The MIT Licence\n\nCopyright (c) 2011 Jo Roe\n© Others\n\n{rewrapped}": ("MIT", ["MIT"]),
         MIT.replace("sublicense", "sub-licence").replace(" and ", " & "): ("MIT", ["MIT"]),
-        f"Copyright 1999 Roe. All rights reserved.\n{respelt}": ("BSD-3-Clause", ["BSD-3-Clause", RESERVED[0]]),
+        f"(c) 1999 Roe. All rights reserved.\n{respelt}": ("BSD-3-Clause", ["BSD-3-Clause", RESERVED[0]]),
         f"{header.replace('http', 'https')}\nimport os\n": (None, ["Apache-2.0"]),
         f"{prose(1, 200_000)}\nreleased under the MIT licence!\nLicensed under CC BY-NC 4.0.\nmore": (
             None,
@@ -42,7 +42,8 @@ def test_no_two_standard_licences_share_a_canonical_text(spark, frame):
 
 
 def test_own_licences_ties_repeated_rows_and_empty_tables(frame, as_if_large):
-    own = frame(LICENSES, [("B", "Use it."), ("A", "use it"), ("A", "USE IT"), (None, "x"), ("C", "."), ("D", None)])
+    unusable = [(None, "x"), ("C", "."), ("D", None)]
+    own = frame(LICENSES, [("B", "Use it."), ("A", "use it"), ("A", "USE IT"), *unusable])
     docs = frame(DOCS, [(1, "Use, it"), (1, "Use, it"), (None, "x"), (None, None)])
     found = scan_licenses(docs, own).drop("canonical_sha256")
     assert_rows(found, [(1, "A", ["A", "B"]), (None, None, []), (None, None, [])])
