@@ -11,10 +11,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+# Spark hands Python up to 64 MB at a time, of which both sides hold several copies. This much is enough.
+BATCH_BYTES = 4 << 20
 NO_WORD = -1
 
 Compute = Callable[[pa.Array], pa.Array]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Give the start of each of a row of pieces, and the end of the last."""
@@ -75,11 +79,16 @@ def map_values(values: Column, compute: Compute, returns: str, slice_bytes: int
     """Apply ``compute`` to a string or binary column that has no nulls.
 
     It sees ``slice_bytes`` at a time, plus the rest of the last value, as values are never cut.
+    The session's limit on the size of Arrow batches is lowered to ``BATCH_BYTES`` unless it was set.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, _slices(batch, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)(values)
 

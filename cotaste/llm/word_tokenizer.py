@@ -33,7 +33,6 @@ MODEL = {"type": "BPE", "end_of_word_suffix": WORD_END}
 # Visible ASCII and Latin-1 letters, but no apostrophe and no "<", with which added tokens begin.
 PLAIN_WORD = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
 MAX_PLAIN_BYTES = 64
-LIBRARY_BATCH = 1024
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -131,12 +130,8 @@ class BatchTokenizer:
         self._plain = _PlainWords(model["vocab"], model["merges"]) if _works_by_word(settings) else None
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
-        ids = []
-        for first in range(0, len(texts), LIBRARY_BATCH):
-            batch = as_list(texts[first : first + LIBRARY_BATCH])
-            encodings = self._library.encode_batch_fast(batch, add_special_tokens=False)
-            ids += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return pa.array(ids, pa.large_binary())
+        encodings = (self._library.encode(text, add_special_tokens=False) for text in as_list(texts))
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Give the ids of each text as one binary value."""
