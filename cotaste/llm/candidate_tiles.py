@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from cotaste.llm.bayes_minhash import N_HASHES, VALUE_TYPE, Similarity
 from cotaste.llm.sieve import Sieve
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.skew import balanced_join, lookup
+from cotaste.plans.skew import lookup
 
 # A block holds about this many texts. A longer text than ``TEXT_BYTES`` counts as several.
 BLOCK_TEXTS = 1024
 TEXT_BYTES = 4096
 
+_NODE = ("node", "row_key", "n_bytes")
+
 
 def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``node, pool, buckets`` for those of ``node, signature`` that may have a link.
+    """Give ``node, row_key, n_bytes, pool, buckets`` for the nodes whose ``signature`` allows a link.
 
     Linked texts share at least some number k of buckets, so they still share one after each has
     left its k - 1 most crowded. Texts that have only a common passage are thus never compared.
@@ -30,15 +32,15 @@ def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     width = band_hashes * VALUE_TYPE.itemsize
     starts = range(1, N_HASHES // band_hashes * width, width)
     bands = ", ".join(f"xxhash64({start}, substring(signature, {start}, {width}))" for start in starts)
-    members = nodes.selectExpr("node", f"explode_outer(array({bands})) AS bucket")
+    members = nodes.selectExpr(*_NODE, f"explode_outer(array({bands})) AS bucket")
     buckets = members.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("min(node) AS lowest"))
     shared, n_shared = store_counted(buckets.where("size > 1"))
     suspects, _ = Sieve(shared.select("bucket"), n_shared).split(members, "bucket")
     by_size = F.expr("sort_array(collect_list(struct(size, bucket, lowest))) AS shared")
-    seats = lookup(store(suspects), {"bucket": shared}).groupBy("node").agg(by_size)
+    seats = lookup(store(suspects), {"bucket": shared}).groupBy(*_NODE).agg(by_size)
     seats = seats.where(f"size(shared) >= {n_equal}")
-    seats = seats.selectExpr("node", f"slice(shared, 1, size(shared) - {n_equal - 1}) AS shared")
-    return seats.selectExpr("node", "array_min(shared.lowest) AS pool", "shared.bucket AS buckets")
+    seats = seats.selectExpr(*_NODE, f"slice(shared, 1, size(shared) - {n_equal - 1}) AS shared")
+    return seats.selectExpr(*_NODE, "array_min(shared.lowest) AS pool", "shared.bucket AS buckets")
 
 
 def pool_sizes(seats: DataFrame, block_texts: int) -> DataFrame:
@@ -48,15 +50,15 @@ def pool_sizes(seats: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _homes(seats: DataFrame, pools: DataFrame) -> DataFrame:
-    homes = lookup(seats.select("node", "pool"), {"pool": pools})
-    return homes.selectExpr("*", "struct(pool, int(pmod(xxhash64(node), n_blocks)) AS block) AS home")
+    homes = lookup(seats, {"pool": pools})
+    return homes.selectExpr("*", "struct(pool, int(pmod(xxhash64(row_key), n_blocks)) AS block) AS home")
 
 
 def _tiles(visits: DataFrame) -> DataFrame:
-    """Turn ``node, home, pool, block`` into ``node, tile, side``; side 0 is a block against itself."""
-    visits = visits.selectExpr("node", "home", "struct(pool, block) AS away")
+    """Turn visits from ``home`` to ``pool, block`` into tiles; side 0 is a block against itself."""
+    visits = visits.selectExpr("row_key", "home", "struct(pool, block) AS away")
     return visits.selectExpr(
-        "node",
+        "row_key",
         "string(array(least(home, away), greatest(home, away))) AS tile",
         "CASE WHEN home < away THEN -1 WHEN home > away THEN 1 ELSE 0 END AS side",
     )
@@ -69,15 +71,16 @@ def neighbouring_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def candidate_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
-    """Give ``node, tile, side`` such that any two nodes with a common bucket meet once.
+    """Give ``row_key, tile, side`` such that any two nodes with a common bucket meet once.
 
     A negative pool is known to be connected, and its members do not meet each other.
     """
-    members = seats.selectExpr("node", "pool AS own", "explode(buckets) AS bucket")
-    mixed = members.groupBy("bucket").agg(F.expr("min(own) != max(own) AS mixed")).where("mixed")
-    members = store(lookup(members, {"bucket": store(mixed)}, "left_semi"))
-    present = store(members.selectExpr("bucket", "own AS pool").distinct())
-    foreign = balanced_join(members, present, "bucket").where("pool != own").select("node", "pool").distinct()
-    wanted = store(foreign.union(seats.where("pool >= 0").select("node", "pool")))
-    visits = lookup(wanted, {"pool": pools}).join(_homes(seats, pools).select("node", "home"), "node")
+    homes = store(_homes(seats, pools))
+    members = homes.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+    present = members.select("bucket", "pool", "n_blocks").distinct()
+    # No pool in a bucket is above the bucket's lowest node, so the more members it has, the fewer pools.
+    mixed = store(present.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS n").where("n > 1"))
+    abroad = lookup(members.drop("pool", "n_blocks"), {"bucket": mixed}).where("pool != home.pool")
+    visit = ["row_key", "home", "pool", "n_blocks"]
+    visits = abroad.select(visit).distinct().union(homes.where("pool >= 0").select(visit))
     return _tiles(visits.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block"))

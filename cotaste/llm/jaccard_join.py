@@ -36,6 +36,8 @@ from cotaste.plans.skew import lookup
 # Up to this many blocks, comparing all of a pool costs less than finding out what may be skipped.
 SMALL_POOL_BLOCKS = 4
 
+_TILE_COLUMNS = ("node", "doc_id", "n_rows", "signature")
+
 Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
@@ -83,10 +85,12 @@ class JaccardJoin:
         self._docs, self._similarity, self._block_texts = docs, similarity, block_texts
         self._rows = store(_sketch_rows(docs, similarity.n_words))
         self._nodes = store(_nodes(self._rows))
-        seats = seat_candidates(self._nodes, similarity).join(self._nodes, "node")
-        self._seats, n_seats = store_counted(seats)
-        texts, _ = Sieve(self._seats.select("row_key"), n_seats).split(_keyed(docs, "text"), "row_key")
-        self._texts = texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
+        self._seats, n_seats = store_counted(seat_candidates(self._nodes, similarity))
+        seated = Sieve(self._seats.select("row_key"), n_seats)
+        nodes, _ = seated.split(self._nodes.select("row_key", *_TILE_COLUMNS), "row_key")
+        texts, _ = seated.split(_keyed(docs, "text"), "row_key")
+        texts = texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
+        self._contents = nodes.join(texts, "row_key")
 
     def _compare(self, tiles: DataFrame, report: Report, schema: str) -> DataFrame:
         similarity, needed = self._similarity, self._similarity.agreements_needed()
@@ -100,9 +104,8 @@ class JaccardJoin:
             linked = scores >= similarity.threshold
             return report(tile, first[linked], second[linked], scores[linked])
 
-        contents = self._seats.select("node", "doc_id", "n_rows", "signature", "row_key")
-        filled = tiles.join(contents.join(self._texts, "row_key").drop("row_key"), "node")
-        return fan_out(filled, "tile").groupBy("tile").applyInArrow(compare, schema)
+        filled = fan_out(tiles.join(self._contents, "row_key").drop("row_key"), "tile")
+        return filled.groupBy("tile").applyInArrow(compare, schema)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         return store(self._compare(tiles, _report_links, "src bigint, dst bigint, n_links bigint"))
@@ -121,7 +124,7 @@ class JaccardJoin:
             return self._links(candidate_tiles(self._seats, pools))
         chain = self._links(neighbouring_tiles(self._seats, large))
         parts = connected_components(chain).withColumnRenamed("vertex", "node")
-        seats = store(self._seats.select("node", "pool", "buckets", "n_bytes").join(parts, "node", "left"))
+        seats = store(self._seats.join(parts, "node", "left"))
         is_bulk = f"n_members > {self._block_texts}"
         seats = seats.withColumn("pool", F.expr(f"if({is_bulk}, -1 - component, pool)"))
         return chain.union(self._links(self._all_tiles(seats)))
