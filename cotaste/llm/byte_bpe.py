@@ -94,7 +94,11 @@ def _per_worker(spark: SparkSession, kind: type, rank_file: str) -> PerWorker:
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Give ``doc_id, ids, n_tokens`` for every document; a null or empty text has no ids."""
+    """Give ``doc_id, ids, n_tokens`` for every document; a null or empty text has no ids.
+
+    No text is truncated, and equal merges go from left to right. Repeated rows and null ids are
+    encoded like any other, further columns are left out, and no rows give no rows.
+    """
     encoder = _per_worker(docs.sparkSession, Encoder, rank_file)
     ids = map_values(decodable_text(), lambda texts: encoder.get().encode(texts), "binary", ENCODED_AT_ONCE)
     encoded = with_fields(docs, "doc_id", F.struct(ids.alias("ids")))

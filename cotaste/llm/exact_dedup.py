@@ -51,6 +51,7 @@ def find_copies(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Texts are copies if they have the same SHA-256; nothing is normalised, but null equals empty.
     Exactly one row of each text is kept: the one with the largest id, which all of them name in
     ``keep_id``. A null id is the smallest. Of rows that repeat the largest id, any one is kept.
+    Long texts are compared to their ends, other columns are left out, and no rows give no rows.
     """
     marked = _mark_copies(docs, F.struct("doc_id", *carry))
     extras = [F.col("carried")[name].alias(name) for name in carry]
@@ -58,5 +59,5 @@ def find_copies(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keep the rows that ``find_copies`` keeps, with all their columns. Unique texts are not shuffled."""
+    """Keep the rows that ``find_copies`` keeps, with all their columns, whatever those are called."""
     return _mark_copies(docs, F.struct("*")).where("kept").select("carried.*")

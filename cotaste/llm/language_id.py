@@ -134,7 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the pooled probability of the best language; a tie goes to the first by name.
     ``spans`` cuts the text into stretches of one language, in bytes and to the nearest window.
     A text that is null or has no letter is ``und`` with score 0 and no spans. A model that had
-    nothing to learn from calls every text ``und``.
+    nothing to learn from calls every text ``und``. All of a long text counts. Repeated rows and
+    null ids get their results too, further columns are left out, and no rows give no rows.
     """
     identified = map_values(decodable_text(), lambda texts: _identify(model, texts), _RESULT)
     return with_fields(docs, "doc_id", identified)

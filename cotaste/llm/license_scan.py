@@ -79,7 +79,8 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     ``license`` is the one that the entire text is, or null; if a text is listed under several
     names, the first. ``licenses`` names in order all that the document is or contains.
     A null or empty text has none. Rows that agree in id and canonical text are reported once.
-    Known licences without a name, or without a letter or digit, are ignored.
+    Known licences without a name, or without a letter or digit, are ignored. Texts of any
+    length are read whole, further columns are left out, and either table may be empty.
     """
     texts = licenses.select("license", _unbroken(_canonical_lines()).alias("text")).where("text != ''")
     known = texts.withColumns({"digest": _digest(F.col("text")), "size": F.octet_length("text")})

@@ -103,7 +103,8 @@ def _score(model: Forest) -> Column:
 def score_quality(docs: DataFrame, model: Forest, threshold: float = THRESHOLD) -> DataFrame:
     """Give ``doc_id, score, predicted``: the probability of quality 1, and 1 if it reaches the threshold.
 
-    Only the text counts. A null or empty one is scored like any other, with all statistics at zero.
+    Only the text counts, at any length. A null or empty one is scored with all statistics at zero.
+    Repeated rows and null ids get their scores too, further columns are left out, and no rows give no rows.
     """
     scored = docs.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (scored["score"] >= threshold).cast("int"))

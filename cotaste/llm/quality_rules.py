@@ -111,6 +111,8 @@ def apply_rules(
 
     ``base_failed`` marks too few words, as in a null or empty text, or too many repeated ones.
     ``rule`` spells out the first learned rule that rejects the text. It is kept if neither applies.
+    Texts of any length count whole. Repeated rows and null ids are judged like any other, further
+    columns are left out, and no rows give no rows.
     """
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     judged = text_statistics(docs).selectExpr("*", f"{base_failed} AS base_failed")

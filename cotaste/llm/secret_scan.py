@@ -170,6 +170,9 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     token or API key; ``access``, a cloud access key id; and ``hex``, 24 or more hexadecimal digits.
     The kinds ``identifier`` and ``endpoint`` need a secret, and ``secret`` needs one of those two,
     at most ``reach`` characters away and with no blank line or section heading in between.
+
+    Spans with the same start come in that order of kinds. Texts of any length are searched whole.
+    Repeated rows and null ids get their spans too, further columns are left out, and no rows give no rows.
     """
     spans = _for_suspects(lambda text: find_secrets(text, reach), [], _SPANS)
     return with_fields(docs, "doc_id", F.struct(spans.alias("spans")))

@@ -1,10 +1,6 @@
-"""Small corpora and plain re-computations for the tests of the corpus operators."""
+"""Small corpora for the tests of the corpus operators."""
 
-import os
 import random
-from pathlib import Path
-
-import pytest
 
 DOCS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, quality int"
@@ -46,10 +42,3 @@ def records(result):
 def by_id(result):
     """Index the rows of a DataFrame by ``doc_id``."""
     return {row["doc_id"]: row for row in records(result)}
-
-
-def vocabulary_path(name):
-    """Locate a public tokenizer file."""
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.fail(f"Set TOKENIZER_DIR to the folder that holds {name}.", pytrace=False)
-    return Path(os.environ["TOKENIZER_DIR"], name)

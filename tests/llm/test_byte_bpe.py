@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,7 +17,9 @@ from cotaste.llm.queries import RANK_FILE
 from cotaste.llm.text_pieces import SPLIT_PATTERN, PieceSplitter
 from cotaste.llm.transducer import Transducer, parse_ranks
 from cotaste.llm.utf8_stream import Utf8Stream
-from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, vocabulary_path, with_clashing_columns
+from cotaste.llm.vocabularies import read_vocabulary
+from tests.llm.definitions import library_ids
+from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, with_clashing_columns
 from tests.support import assert_rows
 
 FRAGMENTS = [*" \n\t 　\x1c'stdml1٣.=é漢😀", "  ", "re", "ve", "ll", "the", "ing", "aaaa", "----"]
@@ -27,10 +28,13 @@ SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 
 @cache
-def tools(name=RANK_FILE):
-    ranks = parse_ranks(vocabulary_path(name).read_bytes())
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return ranks, Encoder(ranks), lambda text: np.array(library.encode_ordinary(text), "<u4").tobytes()
+def ranks_of(name=RANK_FILE):
+    return parse_ranks(read_vocabulary(name))
+
+
+@cache
+def encoder(name):
+    return Encoder(ranks_of(name))
 
 
 @pytest.fixture(scope="module")
@@ -50,20 +54,19 @@ def test_pieces_are_the_matches_of_the_pattern(splitter, texts):
 @given(texts=TEXTS)
 @settings(max_examples=200, deadline=None)
 def test_ids_are_those_of_tiktoken(name, texts):
-    _, encoder, expected = tools(name)
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
+    ids = encoder(name).encode(pa.array(texts, pa.string())).to_pylist()
+    assert ids == [library_ids(name, text).tobytes() for text in texts]
 
 
 def test_long_pieces_are_right_even_if_arcs_are_forgotten_all_the_time():
-    ranks, _, expected = tools()
-    transducer, draw = Transducer(ranks, max_arcs=50), random.Random(1)
+    transducer, draw = Transducer(ranks_of(), max_arcs=50), random.Random(1)
     for alphabet in ("a", "ab", "-=", "01", "etaoinshr", "éß漢"):
         text = "".join(draw.choices(alphabet, k=700))
-        assert transducer.encode(text.encode()) == expected(text)
+        assert transducer.encode(text.encode()) == library_ids(RANK_FILE, text).tobytes()
 
 
 def test_tokens_are_emitted_after_a_bounded_lookahead():
-    transducer, state, longest = Transducer(tools()[0]), b"", 0
+    transducer, state, longest = Transducer(ranks_of()), b"", 0
     for byte in prose(0, 2000).replace(" ", "").encode():
         state, _ = transducer.step(state, byte)
         longest = max(longest, len(state))
@@ -98,7 +101,7 @@ def test_awkward_rows_make_the_round_trip(spark, frame):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "twice"), (None, "twice"), (99, prose(1, 300) * 1000)]
     encoded = encode_documents(with_clashing_columns(frame(DOCS, rows)), RANK_FILE)
     result = encoded.withColumn("text", decoded_text(spark, "ids", RANK_FILE))
-    expected = [(doc_id, tools()[2](text or ""), text or "") for doc_id, text in rows]
+    expected = [(doc_id, library_ids(RANK_FILE, text).tobytes(), text or "") for doc_id, text in rows]
     assert_rows(result, [(doc_id, ids, len(ids) // 4, text) for doc_id, ids, text in expected])
 
 

@@ -1,22 +1,21 @@
 """Tokenising equals the library, packings are valid and tight, and sequences hold every token once."""
 
 import random
-from collections import defaultdict
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from cotaste.llm.grouping_ga import Island
 from cotaste.llm.packing import Search, assemble_sequences, cut_pieces, pack_pieces
 from cotaste.llm.queries import TOKENIZER_FILE
+from cotaste.llm.vocabularies import read_vocabulary
 from cotaste.llm.word_tokenizer import BatchTokenizer
-from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, records, vocabulary_path, with_clashing_columns
+from tests.llm.definitions import count_valid_sequences, library_ids, library_pieces
+from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, records, with_clashing_columns
 from tests.support import assert_rows, tuples
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -24,10 +23,8 @@ FRAGMENTS = [*map(chr, range(256)), *"İΣ́漢😀　", " ", " ", "'s", "the",
 
 
 @cache
-def tools(name=TOKENIZER_FILE):
-    definition = vocabulary_path(name).read_text(encoding="utf-8")
-    library = Tokenizer.from_str(definition)
-    return BatchTokenizer(definition), lambda text: library.encode(text, add_special_tokens=False).ids
+def tokenizer(name=TOKENIZER_FILE):
+    return BatchTokenizer(read_vocabulary(name).decode())
 
 
 def triplets(n_bins, seed=1):
@@ -40,29 +37,17 @@ def triplets(n_bins, seed=1):
     return lengths
 
 
-def count_valid_sequences(placed, capacity):
-    sequences = defaultdict(list)
-    for row in placed:
-        sequences[row["sequence_id"]].append((row["offset"], row["length"]))
-    for parts in sequences.values():
-        offsets, lengths = zip(*sorted(parts), strict=True)
-        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= capacity
-    return len(sequences)
-
-
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=30))
 @settings(max_examples=200, deadline=None)
 def test_ids_are_those_of_the_library(name, texts):
-    tokenizer, expected = tools(name)
-    ids = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
-    assert [np.frombuffer(each, "<u4").tolist() for each in ids] == list(map(expected, texts))
+    ids = tokenizer(name).encode(pa.array(texts, pa.string())).to_pylist()
+    assert ids == [library_ids(name, text).tobytes() for text in texts]
 
 
 def test_every_pair_of_latin_characters_is_encoded_as_by_the_library():
-    tokenizer, expected = tools()
     text = " ".join(chr(first) + chr(second) for first in range(256) for second in range(256))
-    assert np.frombuffer(tokenizer.encode(pa.array([text]))[0].as_py(), "<u4").tolist() == expected(text)
+    assert tokenizer().encode(pa.array([text])).to_pylist() == [library_ids(TOKENIZER_FILE, text).tobytes()]
 
 
 def test_breeding_beats_best_fit_and_an_elite_is_never_lost():
@@ -89,9 +74,8 @@ def test_awkward_documents_can_be_read_back_from_their_sequences(frame):
     packed = pack_pieces(pieces.selectExpr("*", "0 AS offset", "0 AS tag", "0 AS rank"), 64, Search(16))
     placed, expected = records(packed), []
     for doc_id, text in rows:
-        ids = np.array([*tools()[1](text or ""), 1], "<u4")
-        parts = [(start, ids[start : start + 64]) for start in range(0, len(ids), 64)]
-        expected += [(doc_id, start // 64, start, len(part), part.tobytes()) for start, part in parts]
+        parts = enumerate(library_pieces(TOKENIZER_FILE, text, 64))
+        expected += [(doc_id, no, 64 * no, len(part), part.tobytes()) for no, part in parts]
     assert_rows(packed.select(*pieces.columns), expected)
     sequences = dict(tuples(assemble_sequences(packed).select("sequence_id", "ids")))
     assert len(sequences) == count_valid_sequences(placed, 64)

@@ -1,8 +1,6 @@
 """Quality rules and the quality classifier: exact statistics, learning, and awkward rows."""
 
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,7 @@ from cotaste.llm.quality_classifier import (
 )
 from cotaste.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from cotaste.llm.sampling import labelled_sample
+from tests.llm.definitions import COUNTS, text_counts
 from tests.llm.support import (
     AWKWARD_TEXTS,
     CLASHING_NAMES,
@@ -29,18 +28,6 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
-
-def plain_counts(text):
-    words = re.findall("[^ \t-\r]+", text)
-    lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    times = Counter(windows)
-    covered = {no + step for no, window in enumerate(windows) if times[window] > 1 for step in range(3)}
-    symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
-
 
 @pytest.fixture(scope="module")
 def marked(frame):
@@ -58,7 +45,7 @@ def test_statistics_equal_their_definitions(frame):
     texts += [*AWKWARD_TEXTS, "a a a", "a a a a", "a b c x a b c", prose(0, 100_000) + " one two three" * 2]
     rows = [*enumerate(texts), (None, "a"), (None, "a")]
     found = text_statistics(frame(DOCS, rows)).select("doc_id", *COUNTS)
-    assert_rows(found, [(doc_id, *plain_counts(text or "")) for doc_id, text in rows])
+    assert_rows(found, [(doc_id, *text_counts(text or "")) for doc_id, text in rows])
 
 
 def test_fixed_rules_come_first_and_learned_ones_apply_in_order(frame):

@@ -15,8 +15,14 @@ from cotaste.llm import queries, queries_sql
 from cotaste.llm.__main__ import main
 from cotaste.llm.secret_scan import find_secrets
 from cotaste.plans.scratch import store
-from tests import brute_force
-from tests.llm import test_byte_bpe, test_jaccard_join, test_packing, test_quality
+from tests.llm.definitions import (
+    COUNTS,
+    count_valid_sequences,
+    library_ids,
+    library_pieces,
+    near_copy_classes,
+    text_counts,
+)
 from tests.llm.support import AWKWARD_TEXTS, CLASHING_NAMES, by_id, records
 from tests.support import assert_matches_sql, assert_rows
 
@@ -45,24 +51,15 @@ def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
 
-def near_copy_classes(documents):
-    """Compare all documents that share any shingle."""
-    sets = {doc_id: test_jaccard_join.shingles(row["text"]) for doc_id, row in documents.items()}
-    holders = brute_force.grouped((shingle, doc_id) for doc_id in sets for shingle in sets[doc_id])
-    pairs = {(a, b) for group in set(map(frozenset, holders.values())) for a in group for b in group if a < b}
-    links = [(a, b) for a, b in pairs if brute_force.jaccard(sets[a], sets[b]) >= 0.8]
-    return brute_force.components(sets, links)
-
-
 def assert_packs(placed, documents):
     checksums = defaultdict(list)
     for row in sorted(placed, key=lambda row: row["piece"]):
         checksums[row["doc_id"]].append(row["ids_crc32"])
     for doc_id, row in documents.items():
-        ids = np.array([*test_packing.tools()[1](row["text"]), 1], "<u4")
-        assert checksums.pop(doc_id) == [zlib.crc32(ids[at : at + 4096]) for at in range(0, len(ids), 4096)]
+        pieces = library_pieces(queries.TOKENIZER_FILE, row["text"], 4096)
+        assert checksums.pop(doc_id) == list(map(zlib.crc32, pieces))
     fewest = math.ceil(sum(row["length"] for row in placed) / 4096)
-    assert not checksums and test_packing.count_valid_sequences(placed, 4096) <= fewest + 1
+    assert not checksums and count_valid_sequences(placed, 4096) <= fewest + 1
 
 
 def test_url_verdicts_from_the_command_line_equal_their_sql(spark, folder, tmp_path):
@@ -77,7 +74,7 @@ def test_exact_copies_equal_their_sql(spark, folder):
 def test_rules_count_exactly_and_agree_with_held_out_labels(spark, folder, documents, held_out_labels):
     judged = by_id(queries.rule_verdicts(spark, folder))
     for doc_id, row in documents.items():
-        assert tuple(map(judged[doc_id].get, test_quality.COUNTS)) == test_quality.plain_counts(row["text"])
+        assert tuple(map(judged[doc_id].get, COUNTS)) == text_counts(row["text"])
     open_cases = {doc_id: good for doc_id, good in held_out_labels.items() if judged[doc_id]["n_words"] >= 50}
     assert np.mean([judged[doc_id]["kept"] == good for doc_id, good in open_cases.items()]) > 0.95
 
@@ -117,7 +114,7 @@ def test_secret_digests_follow_from_the_spans(spark, folder, documents):
 
 def test_token_digests_are_those_of_tiktoken(spark, folder, documents):
     texts = {doc_id: row["text"] for doc_id, row in documents.items()}
-    ids = {doc_id: test_byte_bpe.tools()[2](text) for doc_id, text in texts.items()}
+    ids = {doc_id: library_ids(queries.RANK_FILE, text).tobytes() for doc_id, text in texts.items()}
     expected = [(no, len(ids[no]) // 4, sha256(ids[no]), sha256(texts[no].encode())) for no in texts]
     assert_rows(queries.token_round_trip(spark, folder), expected)
 
