@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever those are called.
+
+A null text counts as empty, and texts of any length are handled whole. Other columns, ids included,
+may be null. Repeated rows are exact copies, of which one stays. An empty table stays empty, and
+without any labelled document the classifier rejects nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
