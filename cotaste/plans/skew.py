@@ -8,7 +8,8 @@ Operators use these helpers wherever a single id is the key. Their joins on a pa
 by themselves, and are left to Spark's adaptive skew join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -105,6 +106,26 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner")
     return rows
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: Key) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that joins ``rows`` to one table after another, shuffling only the tables.
+
+    The rows are laid out by the key once and cached; what a lost executor held is computed again.
+    """
+    if is_small(rows):
+        yield lambda table: rows.join(table, _columns(key))
+        return
+    pieces, salted_key = pieces_per_key(rows, key)[0] or "1", [*_columns(key), "_salt"]
+    dealt = _split(rows, pieces, "_salt").repartition(shuffle_partitions(rows), *salted_key)
+    laid_out = dealt.sortWithinPartitions(*salted_key).persist()
+    try:
+        # The planner relies on the layout of a cache only once it is filled.
+        laid_out.count()
+        yield lambda table: laid_out.join(_repeat(table, pieces, "_salt"), salted_key).drop("_salt")
+    finally:
+        laid_out.unpersist()
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Inner-join two tables of which either, or both, may have hot keys."""
     if is_small(left) or is_small(right):

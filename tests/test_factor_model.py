@@ -10,13 +10,7 @@ from cotaste.jobs import factor_model as jobs
 from cotaste.jobs.suggestions import compare_recommenders
 from cotaste.operators import factor_recommendations
 from cotaste.operators.factor_recommendations import als_recommendations
-from cotaste.operators.factorization import (
-    AlsSettings,
-    FactorModel,
-    RatingMatrix,
-    als_predict,
-    starting_vectors,
-)
+from cotaste.operators.factorization import AlsSettings, FactorModel, als_predict, als_train, starting_vectors
 from cotaste.queries import factor_model as queries
 from tests.odd_tables import write_tables
 from tests.support import CELLS, LOG, assert_rows, count_stored, run_sql, tuples, write_lines, written_text
@@ -59,7 +53,7 @@ def test_a_hot_item_gives_plain_als_under_any_partitioning(frame, request):
     vectors = plain_als(train, dict(tuples(starting_vectors(log, settings))), settings)
     expected = [(side, key, *vector.tolist()) for side in vectors for key, vector in vectors[side].items()]
     for rows in (log.coalesce(1), log.repartition(5)):
-        found = RatingMatrix(rows).factorise(settings).vectors
+        found = als_train(rows, settings).vectors
         assert_rows(found.selectExpr("side", "id", "factors[0]", "factors[1]", "factors[2]"), expected)
         request.getfixturevalue("as_if_large")
 
@@ -68,7 +62,7 @@ def test_users_are_optimal_and_held_out_cells_are_recovered(frame):
     train, held_out = planted_ratings()
     train += train[:30]
     log = frame(LOG, as_log([*train, (5, 5, None), (6, 6, nan), (7, 7, inf)]))
-    model = RatingMatrix(log).factorise(AlsSettings(n_factors=2, penalty=0.05))
+    model = als_train(log, AlsSettings(n_factors=2, penalty=0.05))
     users, items = (dict(tuples(model.side(side))) for side in ("user", "item"))
     assert model.vectors.count() == len(users) + len(items) == 100
     for user, factors in users.items():

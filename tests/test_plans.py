@@ -77,6 +77,15 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, as_if_large):
     assert largest_share(skew.lookup(skewed, {"key": table})) < 0.25
 
 
+def test_a_repeated_lookup_spreads_a_hot_key_and_shuffles_only_the_table(spark, skewed, as_if_large, capsys):
+    table = spark.range(400).selectExpr("id AS key")
+    with skew.repeated_lookup(skewed, "key") as with_table:
+        with_table(table).explain()
+        assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+        assert largest_share(with_table(table)) < 0.25
+        assert_rows(with_table(table), tuples(skewed.join(table, "key")))
+
+
 def test_balanced_join_spreads_a_key_that_is_hot_on_both_sides(skewed, as_if_large):
     other = skewed.where("id < 60").withColumnRenamed("id", "other")
     joined = skew.balanced_join(skewed, other, "key")
