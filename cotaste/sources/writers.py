@@ -28,11 +28,12 @@ def _writing_mark(spark: SparkSession, path: str) -> Location:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if writing to the path would replace anything but an earlier output."""
+    if Location(spark, join_path(path, OUTPUT_MARK)).exists():
+        return
     target = Location(spark, path)
     names = target.names()
     by_spark = all(name.startswith(("part-", "_", ".")) for name in names)
-    was_interrupted = by_spark and _writing_mark(spark, path).exists()
-    if target.is_file() or names and OUTPUT_MARK not in names and not was_interrupted:
+    if target.is_file() or names and not (by_spark and _writing_mark(spark, path).exists()):
         raise FileExistsError(f"The output path {path!r} holds data that no job of this library wrote.")
 
 

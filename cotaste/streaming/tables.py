@@ -27,7 +27,7 @@ def read_published(spark: SparkSession, path: str, schema: str, key: Sequence[st
 
     Later batches touch none of these files, so the result stays readable while the stream runs.
     """
-    if not Location(spark, path).first_file_name():
+    if not any(name.startswith("period=") for name in Location(spark, path).names()):
         return spark.createDataFrame([], schema)
     versions = spark.read.schema(schema).parquet(path)
     return top_k(versions, key, "batch DESC", 1, "newest").drop("period", "batch", "newest")
