@@ -19,6 +19,8 @@ MAX_CONDITIONS = 4
 # A rule must reject this many unwanted examples, and be right about this share of all it rejects.
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.8
+# Rejecting a wanted document counts as this many errors, since a later rule cannot bring it back.
+FALSE_REJECTION_COST = 10
 # Every third example serves for pruning instead of growing.
 PRUNING_STRIDE = 3
 
@@ -63,6 +65,10 @@ def _covered(rule: Rule, examples: Examples, among: np.ndarray) -> np.ndarray:
     return reduce(and_, (condition.holds(examples[condition.statistic]) for condition in rule), among)
 
 
+def _purity(n_unwanted, n_covered):
+    return n_unwanted / (n_unwanted + FALSE_REJECTION_COST * (n_covered - n_unwanted))
+
+
 def _best_condition(examples: Examples, unwanted: np.ndarray, among: np.ndarray) -> Condition | None:
     """Find the threshold with the highest FOIL gain; of equals, the one in the widest gap."""
     best, best_merit = None, (1e-9, 0.0)
@@ -73,7 +79,7 @@ def _best_condition(examples: Examples, unwanted: np.ndarray, among: np.ndarray)
             continue
         below, hits_below = sizes.cumsum()[:-1], np.bincount(groups, unwanted[among]).cumsum()[:-1]
         for above, n, hits in ((False, below, hits_below), (True, n_all - below, n_unwanted - hits_below)):
-            gains = hits * np.log(np.maximum(hits, 1) / n * n_all / n_unwanted)
+            gains = hits * np.log(_purity(np.maximum(hits, 1), n) / _purity(n_unwanted, n_all))
             low, high = values[gains.argmax() :][:2]
             if (merit := (gains.max(), (high - low) / np.ptp(values))) > best_merit:
                 best, best_merit = Condition(statistic, above, _round_between(low, high)), merit
@@ -94,7 +100,8 @@ def _prune(rule: Rule, examples: Examples, unwanted: np.ndarray, among: np.ndarr
     """Keep the shortest beginning of a rule that makes the fewest errors."""
 
     def errors(beginning: Rule) -> int:
-        return (_covered(beginning, examples, among) != unwanted)[among].sum()
+        covered = _covered(beginning, examples, among)
+        return FALSE_REJECTION_COST * (covered & ~unwanted).sum() + (among & ~covered & unwanted).sum()
 
     return min((rule[:length] for length in range(1, len(rule) + 1)), key=errors)
 
@@ -111,7 +118,9 @@ def learn_decision_list(examples: Examples, unwanted: np.ndarray) -> list[Rule]:
         rule = _prune(grown, examples, unwanted, remaining & for_pruning)
         covered = _covered(rule, examples, remaining)
         unseen = unwanted[covered & for_pruning]
-        if not _is_reliable(unwanted[covered]) or 2 * unseen.sum() <= len(unseen):
+        # A conjunction can be fitted to a few stray labels, so unseen examples must bear it out.
+        is_borne_out = unseen.mean() > 0.5 if len(unseen) else len(rule) == 1
+        if not (is_borne_out and _is_reliable(unwanted[covered])):
             break
         rules.append(rule)
         remaining &= ~covered
