@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cotaste.llm.batches import PerWorker, as_list, by_case, join_values, map_values, pack_bytes, unpack_bytes
 from cotaste.llm.columns import decodable_text, with_fields
-from cotaste.llm.text_pieces import PieceSplitter
+from cotaste.llm.text_pieces import PieceSplitter, character_kinds
 from cotaste.llm.transducer import Transducer, parse_ranks
 from cotaste.llm.utf8_stream import Utf8Stream
 from cotaste.llm.vocabularies import ID_TYPE, read_vocabulary
@@ -29,8 +29,8 @@ IDS_DECODED_AT_ONCE = 1 << 16
 class Encoder:
     """Turns texts into ids. The spelling of a special token is ordinary text."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._splitter, self._transducer = PieceSplitter(), Transducer(ranks)
+    def __init__(self, ranks: dict[bytes, int], kind_of: np.ndarray):
+        self._splitter, self._transducer = PieceSplitter(kind_of), Transducer(ranks)
 
     def _one_by_one(self, pieces: pa.Array) -> pa.Array:
         return pa.array(map(self._transducer.encode, as_list(pieces)), pa.large_binary())
@@ -89,8 +89,8 @@ class Decoder:
         return "".join(self.stream(ids[start : start + step] for start in range(0, len(ids), step)))
 
 
-def _per_worker(spark: SparkSession, kind: type, rank_file: str) -> PerWorker:
-    return PerWorker(spark, kind, parse_ranks(read_vocabulary(rank_file)))
+def _per_worker(spark: SparkSession, kind: type, rank_file: str, *more) -> PerWorker:
+    return PerWorker(spark, kind, parse_ranks(read_vocabulary(rank_file)), *more)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -99,7 +99,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     No text is truncated, and equal merges go from left to right. Repeated rows and null ids are
     encoded like any other, further columns are left out, and no rows give no rows.
     """
-    encoder = _per_worker(docs.sparkSession, Encoder, rank_file)
+    encoder = _per_worker(docs.sparkSession, Encoder, rank_file, character_kinds())
     ids = map_values(decodable_text(), lambda texts: encoder.get().encode(texts), "binary", ENCODED_AT_ONCE)
     encoded = with_fields(docs, "doc_id", F.struct(ids.alias("ids")))
     return encoded.selectExpr("*", f"octet_length(ids) DIV {ID_TYPE.itemsize} AS n_tokens")

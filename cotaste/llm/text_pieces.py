@@ -1,30 +1,47 @@
 """Cutting UTF-8 text into the pieces that byte-level BPE encodes separately."""
 
 import sys
+from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex, normalizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
 SIGN, LETTER, NUMBER, WHITE = range(4)
 
+_PLANE = 1 << 16
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """Give the kind of every code point.
+
+    Pattern engines know different versions of Unicode, so the one that is asked is a tokenizer's.
+    """
+    kinds = np.full(sys.maxunicode + 1, SIGN, np.uint8)
+    for first in range(0, len(kinds), _PLANE):
+        plane = np.arange(first, first + _PLANE, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        for kind, others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (WHITE, r"\S+")):
+            kinds[_code_points(normalizers.Replace(Regex(others), "").normalize_str(plane))] = kind
+    return kinds
+
 
 class PieceSplitter:
     """Finds the matches of ``SPLIT_PATTERN`` in many texts at once, from the kinds of their characters."""
 
-    def __init__(self):
-        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        self._kind_of = np.full(len(characters), SIGN, np.uint8)
-        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITE, r"\s+")):
-            for run in regex.finditer(pattern, characters):
-                self._kind_of[slice(*run.span())] = kind
+    def __init__(self, kind_of: np.ndarray):
+        self._kind_of = kind_of
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         """Give every byte the kind of the character that it belongs to."""
         kinds, wide = self._kind_of[data], np.flatnonzero(data >= 0x80)
-        code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        code_points = _code_points(data[wide].tobytes().decode())
         kinds[wide] = self._kind_of[code_points][(data[wide] >= 0xC0).cumsum() - 1]
         return kinds
 

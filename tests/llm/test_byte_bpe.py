@@ -2,19 +2,21 @@
 
 import codecs
 import random
+import sys
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cotaste.llm.batches import pack_bytes, unpack_bytes
 from cotaste.llm.byte_bpe import Decoder, Encoder, decoded_text, encode_documents
 from cotaste.llm.queries import RANK_FILE
-from cotaste.llm.text_pieces import SPLIT_PATTERN, PieceSplitter
+from cotaste.llm.text_pieces import LETTER, NUMBER, SPLIT_PATTERN, WHITE, PieceSplitter, character_kinds
 from cotaste.llm.transducer import Transducer, parse_ranks
 from cotaste.llm.utf8_stream import Utf8Stream
 from cotaste.llm.vocabularies import read_vocabulary
@@ -34,12 +36,12 @@ def ranks_of(name=RANK_FILE):
 
 @cache
 def encoder(name):
-    return Encoder(ranks_of(name))
+    return Encoder(ranks_of(name), character_kinds())
 
 
 @pytest.fixture(scope="module")
 def splitter():
-    return PieceSplitter()
+    return PieceSplitter(character_kinds())
 
 
 @given(TEXTS)
@@ -58,6 +60,20 @@ def test_ids_are_those_of_tiktoken(name, texts):
     assert ids == [library_ids(name, text).tobytes() for text in texts]
 
 
+@pytest.mark.parametrize(("kind", "pattern"), [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")])
+def test_every_code_point_has_the_kind_that_tiktoken_gives_it(kind, pattern):
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    matcher = tiktoken.Encoding("kinds", pat_str=pattern, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    matches = bytes(matcher.encode_ordinary(characters)).decode()
+    assert np.array_equal(np.flatnonzero(character_kinds() == kind), list(map(ord, matches)))
+
+
+def test_letters_from_recent_versions_of_unicode_are_split_as_tiktoken_splits_them():
+    texts = [f"{letter}'s" for letter in "\u1c89\u088f\U000105c0\U000323b0"]
+    ids = encoder(RANK_FILE).encode(pa.array(texts)).to_pylist()
+    assert ids == [library_ids(RANK_FILE, text).tobytes() for text in texts]
+
+
 def test_long_pieces_are_right_even_if_arcs_are_forgotten_all_the_time():
     transducer, draw = Transducer(ranks_of(), max_arcs=50), random.Random(1)
     for alphabet in ("a", "ab", "-=", "01", "etaoinshr", "éß漢"):
@@ -74,8 +90,8 @@ def test_tokens_are_emitted_after_a_bounded_lookahead():
 
 
 def test_a_token_that_no_merge_makes_is_used_only_for_a_whole_piece():
-    ids = Encoder(SINGLE_BYTES | {b"abc": 256}).encode(pa.array(["abc", "abca"])).to_pylist()
-    assert [np.frombuffer(each, "<u4").tolist() for each in ids] == [[256], list(b"abca")]
+    ids = Encoder(SINGLE_BYTES | {b"abc": 256}, character_kinds()).encode(pa.array(["abc", "abca"]))
+    assert [np.frombuffer(each, "<u4").tolist() for each in ids.to_pylist()] == [[256], list(b"abca")]
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"abc": 256, b"ab": 257}])
