@@ -70,6 +70,8 @@ _SECRET_NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _WEAK_SECRET_NAMES = r"(?i:(?:\b|_)(?:pass(?:phrase)?|pwd|pin|auth)|(?:access|account|private)_?key)"
 _IDENTIFIER_NAMES = r"(?i:(?:\b|_)(?:user|uid|login|(?:user|client|app|key|account)_?(?:s?id|name)))"
 _ENDPOINT_NAMES = r"(?i:(?:\b|_)(?:host(?:name)?|server|endpoint(?:_url)?))"
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_AUTHORIZATION = r"""(?i:authorization["']? *[:=] *["']?(?:bearer|basic) +)"""
 _SERVICES = r"(?i:\b(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|ldaps?|smtps?|s3))"
 
 STRONG = (
@@ -77,23 +79,31 @@ STRONG = (
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})"),
     Detector("hex", SECRET, "([0-9a-f]{24,})"),
 )
+# A body has no two dashes in a row, so a block that never ends is given up at the next one.
+PRIVATE_KEY = Detector(
+    "private_key", SECRET, f"(-----BEGIN {_KEY_LABEL}[^-]+(?:-[^-]+)*-----END {_KEY_LABEL})", min_length=100
+)
+UNMISTAKABLE = (*STRONG, PRIVATE_KEY)
 WEAK = (
     Detector(SECRET, SECRET, _assigned(_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word),
     Detector(SECRET, SECRET, _assigned(_WEAK_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word),
     Detector(SECRET, SECRET, "([A-Za-z0-9+/_-]{32,}=*)", is_plausible=_looks_random),
     Detector(SECRET, SECRET, f"://[A-Za-z0-9_.%+-]*:({_PASSWORD})@"),
+    Detector(SECRET, SECRET, f"{_AUTHORIZATION}({_VALUE})", 8, _is_no_word),
     Detector(IDENTIFIER, IDENTIFIER, _assigned(_IDENTIFIER_NAMES, _NAME), min_length=2),
     Detector(IDENTIFIER, IDENTIFIER, r"\b(ASIA[A-Z0-9]{16})\b"),
     Detector(IDENTIFIER, IDENTIFIER, f"://([A-Za-z0-9_.%+-]+):{_PASSWORD}@"),
     Detector(ENDPOINT, ENDPOINT, _assigned(_ENDPOINT_NAMES, f"(?:https?://)?{_HOST}"), min_length=2),
     Detector(ENDPOINT, ENDPOINT, rf"{_SERVICES}://({_HOST})(?:[^A-Za-z0-9:@_%+-]|$)"),
     Detector(ENDPOINT, ENDPOINT, f"://[A-Za-z0-9_.%+-]*:{_PASSWORD}@({_HOST})"),
+    Detector(ENDPOINT, ENDPOINT, rf"https?://(api\.{_HOST})"),
 )
 STRONG_KINDS = tuple(detector.kind for detector in STRONG)
-KINDS = (*STRONG_KINDS, IDENTIFIER, SECRET, ENDPOINT)
+KINDS = (*STRONG_KINDS, PRIVATE_KEY.kind, IDENTIFIER, SECRET, ENDPOINT)
 
 # A text can only have findings if it has a strong part or a candidate for a secret.
-_ANY_LEAD = "|".join(each.pattern for each in (*STRONG, *WEAK) if each in STRONG or each.role == SECRET)
+_LEADS = (*UNMISTAKABLE, *(each for each in WEAK if each.role == SECRET))
+_ANY_LEAD = "|".join(each.pattern for each in _LEADS)
 _SPANS = pa.list_(pa.struct(dict.fromkeys(Span._fields, pa.int64()) | {"kind": pa.string()}))
 
 
@@ -124,7 +134,7 @@ def _detect(text: str, detectors: Iterable[Detector], group: int) -> dict[Span,
 
 def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     """List one text's findings by start, then in the order of ``KINDS``."""
-    strong, weak = _detect(text, STRONG, group=0), _detect(text, WEAK, group=1)
+    strong, weak = _detect(text, UNMISTAKABLE, group=0), _detect(text, WEAK, group=1)
     parts, reported = strong | weak, _Intervals(strong)
     partners = {
         role: _Intervals(span for span in parts if parts[span] in wanted)
@@ -167,7 +177,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     A span has the fields of ``Span``, and spans may overlap. Always reported are ``assign``, from
     the name to the end of a value of six or more characters that is given to a password, secret,
-    token or API key; ``access``, a cloud access key id; and ``hex``, 24 or more hexadecimal digits.
+    token or API key; ``access``, a cloud access key id; ``hex``, 24 or more hexadecimal digits; and
+    ``private_key``, an armoured key from its first line to its last.
     The kinds ``identifier`` and ``endpoint`` need a secret, and ``secret`` needs one of those two,
     at most ``reach`` characters away and with no blank line or section heading in between.
 
