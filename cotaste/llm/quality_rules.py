@@ -16,6 +16,8 @@ from cotaste.llm.sampling import labelled_sample
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+# A window's 64-bit key has its start in this many low bits, and its hash in the others.
+START_BITS = 31
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -33,12 +35,32 @@ RATIOS = {
 }
 
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(WINDOW_WORDS)]
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Give the starts of the windows that share their hash with another; numbers sort faster than text."""
+
+    def key(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), START_BITS).bitwiseOR(start)
+
+    def starts(keys: Column) -> Column:
+        def is_twin(no: Column) -> Column:
+            return F.shiftright(keys[no - 1].bitwiseXOR(keys[no]), START_BITS) == 0
+
+        twins = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), is_twin)
+        both = F.flatten(F.transform(twins, lambda no: F.array(keys[no - 1], keys[no])))
+        return F.transform(F.array_distinct(both), lambda key: key.bitwiseAND(2**START_BITS - 1).cast("int"))
+
+    return bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), key)), starts)
+
+
 def _n_repeat_words(words: Column) -> Column:
-    """Count the words in windows that occur twice or more; sorting puts equal windows side by side."""
+    """Count the words in windows that occur twice or more. Hashes only propose them; their text decides."""
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("phrase"), start.alias("start"))
 
     def n_covered(windows: Column) -> Column:
         def has_twin(each: Column, no: Column) -> Column:
@@ -48,9 +70,8 @@ def _n_repeat_words(words: Column) -> Column:
         places = F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    last_start = F.size(words) - WINDOW_WORDS
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window))
-    return F.when(last_start > 0, bind(windows, n_covered)).otherwise(0)
+    suspects = F.sort_array(F.transform(_suspect_starts(words), spelt_out))
+    return F.when(F.size(words) > WINDOW_WORDS, bind(suspects, n_covered)).otherwise(0)
 
 
 def _statistics() -> Column:

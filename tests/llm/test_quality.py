@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cotaste.llm import quality_rules
 from cotaste.llm.boosting import fit_forest
 from cotaste.llm.decision_list import Condition, learn_decision_list
 from cotaste.llm.quality_classifier import (
@@ -38,7 +39,9 @@ def marked(frame):
     return with_clashing_columns(frame(DOCS, enumerate(texts))), with_clashing_columns(frame(LABELS, labels))
 
 
-def test_statistics_equal_their_definitions(frame):
+@pytest.mark.parametrize("start_bits", [quality_rules.START_BITS, 62], ids=["usual", "colliding hashes"])
+def test_statistics_equal_their_definitions(frame, monkeypatch, start_bits):
+    monkeypatch.setattr(quality_rules, "START_BITS", start_bits)
     draw = random.Random(1)
     parts = ["a", "b", "a b", "😀", "#", "<|", " ", " ", " ", "\n", "\n", "\r", "\t", " ", "\x1c"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(300)]
