@@ -13,7 +13,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cotaste.llm.batches import Words, as_list, distinct_members, number_rows_alike, pack_bytes, unpack_bytes
+from cotaste.llm.batches import (
+    Words,
+    as_list,
+    distinct_members,
+    number_rows_alike,
+    offsets_of,
+    pack_bytes,
+    unpack_bytes,
+)
 
 N_HASHES = 256
 HASHES_PER_STEP = 32
@@ -71,8 +79,8 @@ class Similarity:
         return [min(_fewest_successes(n + 1, self.threshold, self.tolerance), n) for n in seen]
 
 
-def sketch_texts(texts: pa.Array, n_words: int) -> pa.Array:
-    """Give each text's ``SKETCH``: a 128-bit digest of its set of shingles, and its MinHash values."""
+def _hash_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct 64-bit hashes of each text's shingles in order, and the offsets of the texts."""
     words = Words.of(texts)
     windows, offsets = words.windows(n_words)
     # The empty string comes last, where the code for a missing word points.
@@ -81,11 +89,23 @@ def sketch_texts(texts: pa.Array, n_words: int) -> pa.Array:
     shingles = np.zeros(len(windows), np.uint64)
     for codes in windows.T:
         shingles = (shingles ^ shingles >> np.uint64(29) ^ word_hashes[codes]) * _MIXER
-
-    keys = []
     for start, end in pairwise(offsets.tolist()):
-        ordered = np.sort(shingles[start:end])
-        keys.append(xxhash.xxh3_128_digest(np.append(ordered[0], ordered[1:][ordered[1:] != ordered[:-1]])))
+        shingles[start:end].sort()
+    is_new = shingles != np.roll(shingles, 1)
+    is_new[offsets[:-1]] = True
+    return shingles[is_new], offsets_of(is_new)[offsets]
+
+
+def shingle_sets(texts: pa.Array, n_words: int) -> pa.Array:
+    """Give each text's distinct shingles as a list of 64-bit hashes."""
+    shingles, offsets = _hash_shingles(texts, n_words)
+    return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+
+def sketch_texts(texts: pa.Array, n_words: int) -> pa.Array:
+    """Give each text's ``SKETCH``: a 128-bit digest of its set of shingles, and its MinHash values."""
+    shingles, offsets = _hash_shingles(texts, n_words)
+    keys = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
     short = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     minima = np.column_stack([np.minimum.reduceat(short * factor, offsets[:-1]) for factor in _MULTIPLIERS])
     values = (minima * _MIXER >> np.uint64(48)).astype(VALUE_TYPE)

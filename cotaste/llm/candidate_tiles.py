@@ -23,10 +23,11 @@ _NODE = ("node", "row_key", "n_bytes")
 
 
 def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``node, row_key, n_bytes, pool, buckets`` for the nodes whose ``signature`` allows a link.
+    """Give ``node, row_key, n_bytes, pool, buckets, crowd`` for the nodes whose ``signature`` allows a link.
 
     Linked texts share at least some number k of buckets, so they still share one after each has
-    left its k - 1 most crowded. Texts that have only a common passage are thus never compared.
+    left its k - 1 most crowded. Texts that have only a short passage in common are thus never
+    compared. ``crowd`` is the size of the largest bucket that a node stays in.
     """
     band_hashes, n_equal = similarity.banding()
     width = band_hashes * VALUE_TYPE.itemsize
@@ -40,7 +41,12 @@ def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     seats = lookup(store(suspects), {"bucket": shared}).groupBy(*_NODE).agg(by_size)
     seats = seats.where(f"size(shared) >= {n_equal}")
     seats = seats.selectExpr(*_NODE, f"slice(shared, 1, size(shared) - {n_equal - 1}) AS shared")
-    return seats.selectExpr(*_NODE, "array_min(shared.lowest) AS pool", "shared.bucket AS buckets")
+    return seats.selectExpr(
+        "* EXCEPT (shared)",
+        "array_min(shared.lowest) AS pool",
+        "shared.bucket AS buckets",
+        "array_max(shared.size) AS crowd",
+    )
 
 
 def pool_sizes(seats: DataFrame, block_texts: int) -> DataFrame:

@@ -1,0 +1,37 @@
+"""Dismissing candidates that owe their place in a crowded bucket to a widespread passage.
+
+Pages made from one template agree in many MinHash values without being near copies, and would all
+be compared with each other. But a text is at most as similar to another as the share of its
+shingles that any other has too. Counting shingles thus settles such texts in linear time.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cotaste.llm.batches import map_values
+from cotaste.llm.bayes_minhash import Similarity, shingle_sets
+from cotaste.plans.scratch import store
+from cotaste.plans.skew import lookup
+
+
+def surroundings(seats: DataFrame, is_crowded: str) -> DataFrame:
+    """Give ``row_key, suspect`` for the seats that meet a SQL condition, and all others in their buckets.
+
+    ``suspect`` is the node of a crowded seat. It is null for the others, whose partners may be missing.
+    """
+    suspect = f"if({is_crowded}, node, NULL) AS suspect"
+    members = seats.selectExpr("row_key", suspect, "explode(buckets) AS bucket")
+    touched = store(members.where("suspect IS NOT NULL").select("bucket").distinct())
+    return lookup(members, {"bucket": touched}, "left_semi").drop("bucket").distinct()
+
+
+def unlinkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """From ``suspect, text``, give each ``node`` with too many shingles of its own to reach the threshold."""
+    sets = map_values(F.col("text"), lambda batch: shingle_sets(batch, similarity.n_words), "array<bigint>")
+    sized = texts.select("suspect", sets.alias("shingles")).withColumn("size", F.size("shingles"))
+    held = sized.selectExpr("suspect", "size", "explode_outer(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.expr("count(*) AS n_holders"), F.expr("min(suspect) AS node"), F.expr("min(size) AS size")
+    )
+    own = holders.where("n_holders = 1 AND node IS NOT NULL").groupBy("node", "size").count()
+    return own.where(F.expr("(size - count) / size") < similarity.threshold).select("node")

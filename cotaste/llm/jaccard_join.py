@@ -27,9 +27,10 @@ from cotaste.llm.candidate_tiles import (
     seat_candidates,
 )
 from cotaste.llm.columns import decodable_text, whole_text
+from cotaste.llm.common_passages import surroundings, unlinkable
 from cotaste.llm.sieve import Sieve
 from cotaste.operators.graph.components import connected_components, lowest_connected
-from cotaste.plans.scratch import store, store_counted
+from cotaste.plans.scratch import store, store_counted, store_measured
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 
@@ -85,12 +86,25 @@ class JaccardJoin:
         self._docs, self._similarity, self._block_texts = docs, similarity, block_texts
         self._rows = store(_sketch_rows(docs, similarity.n_words))
         self._nodes = store(_nodes(self._rows))
-        self._seats, n_seats = store_counted(seat_candidates(self._nodes, similarity))
+        self._seats, n_seats = self._seat_nodes()
         seated = Sieve(self._seats.select("row_key"), n_seats)
         nodes, _ = seated.split(self._nodes.select("row_key", *_TILE_COLUMNS), "row_key")
-        texts, _ = seated.split(_keyed(docs, "text"), "row_key")
-        texts = texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
-        self._contents = nodes.join(texts, "row_key")
+        self._contents = nodes.join(self._texts(seated), "row_key")
+
+    def _texts(self, wanted: Sieve) -> DataFrame:
+        texts, _ = wanted.split(_keyed(self._docs, "text"), "row_key")
+        return texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
+
+    def _seat_nodes(self) -> tuple[DataFrame, int]:
+        """Store and count the candidates, less those that only a widespread passage has brought together."""
+        is_crowded = f"crowd > {self._block_texts}"
+        seats = seat_candidates(self._nodes, self._similarity)
+        seats, counts = store_measured(seats, "count(*) AS all", f"count_if({is_crowded}) AS crowded")
+        if counts["crowded"] <= SMALL_POOL_BLOCKS * self._block_texts:
+            return seats, counts["all"]
+        around, n_around = store_counted(surroundings(seats, is_crowded))
+        texts = around.join(self._texts(Sieve(around.select("row_key"), n_around)), "row_key")
+        return store_counted(seats.join(unlinkable(texts, self._similarity), "node", "left_anti"))
 
     def _compare(self, tiles: DataFrame, report: Report, schema: str) -> DataFrame:
         similarity, needed = self._similarity, self._similarity.agreements_needed()
