@@ -23,11 +23,11 @@ _NODE = ("node", "row_key", "n_bytes")
 
 
 def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``node, row_key, n_bytes, pool, buckets, crowd`` for the nodes whose ``signature`` allows a link.
+    """Give ``node, row_key, n_bytes, pool, buckets, crowd, company`` where a ``signature`` allows a link.
 
     Linked texts share at least some number k of buckets, so they still share one after each has
     left its k - 1 most crowded. Texts that have only a short passage in common are thus never
-    compared. ``crowd`` is the size of the largest bucket that a node stays in.
+    compared. ``crowd`` is the size of the largest bucket that a node stays in, ``company`` that of all.
     """
     band_hashes, n_equal = similarity.banding()
     width = band_hashes * VALUE_TYPE.itemsize
@@ -46,6 +46,7 @@ def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         "array_min(shared.lowest) AS pool",
         "shared.bucket AS buckets",
         "array_max(shared.size) AS crowd",
+        "aggregate(shared.size, 0L, (total, size) -> total + size) AS company",
     )
 
 
@@ -76,6 +77,21 @@ def neighbouring_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
     return _tiles(_homes(seats, pools).selectExpr("*", f"explode({nearby}) AS block"))
 
 
+def pivot_tiles(seats: DataFrame, block_texts: int) -> DataFrame:
+    """Let each seat meet just its *pivot*: the text with the most company in any of its buckets.
+
+    That is the most typical text of a crowd, so nearly all of a crowd chooses the same one.
+    """
+    rank, best = "struct(company, node, row_key) AS pivot", F.expr("max(pivot) AS pivot")
+    members = seats.selectExpr(*_NODE, rank, "explode(buckets) AS bucket")
+    offers = store(members.groupBy("bucket").agg(best))
+    choices = lookup(members.drop("pivot"), {"bucket": offers}).groupBy(*_NODE).agg(best)
+    gathered = store(choices.selectExpr(*_NODE, "pivot.node AS pool", "pivot.row_key AS pivot_key"))
+    homes = _homes(gathered, store(pool_sizes(gathered, block_texts))).selectExpr("*", "string(home) AS tile")
+    pivots = homes.selectExpr("pivot_key AS row_key", "tile", "-1 AS side").distinct()
+    return pivots.union(homes.selectExpr("row_key", "tile", "1 AS side"))
+
+
 def candidate_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
     """Give ``row_key, tile, side`` such that any two nodes with a common bucket meet once.
 

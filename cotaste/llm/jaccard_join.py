@@ -23,6 +23,7 @@ from cotaste.llm.candidate_tiles import (
     BLOCK_TEXTS,
     candidate_tiles,
     neighbouring_tiles,
+    pivot_tiles,
     pool_sizes,
     seat_candidates,
 )
@@ -74,6 +75,11 @@ def _report_pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray, scores:
     return pa.table({"id_a": pc.min_element_wise(*ids), "id_b": larger, "similarity": scores})
 
 
+def _report_nearness(tile: pa.Table, pivots: np.ndarray, members: np.ndarray, scores: np.ndarray) -> pa.Table:
+    near = tile.select(["node", "n_rows"]).take(members)
+    return near.append_column("pivot", tile["node"].take(pivots)).append_column("similarity", [scores])
+
+
 class JaccardJoin:
     """A corpus that has been sketched and searched for candidates, and the results that follow.
 
@@ -84,9 +90,12 @@ class JaccardJoin:
         self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
     ):
         self._docs, self._similarity, self._block_texts = docs, similarity, block_texts
+        self._is_crowded = f"crowd > {block_texts}"
         self._rows = store(_sketch_rows(docs, similarity.n_words))
         self._nodes = store(_nodes(self._rows))
-        self._seats, n_seats = self._seat_nodes()
+        self._seats, n_seats, self._has_crowds = self._store_seats(seat_candidates(self._nodes, similarity))
+        if self._has_crowds:
+            self._seats, n_seats, self._has_crowds = self._store_seats(self._linkable_seats())
         seated = Sieve(self._seats.select("row_key"), n_seats)
         nodes, _ = seated.split(self._nodes.select("row_key", *_TILE_COLUMNS), "row_key")
         self._contents = nodes.join(self._texts(seated), "row_key")
@@ -95,16 +104,16 @@ class JaccardJoin:
         texts, _ = wanted.split(_keyed(self._docs, "text"), "row_key")
         return texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
 
-    def _seat_nodes(self) -> tuple[DataFrame, int]:
-        """Store and count the candidates, less those that only a widespread passage has brought together."""
-        is_crowded = f"crowd > {self._block_texts}"
-        seats = seat_candidates(self._nodes, self._similarity)
-        seats, counts = store_measured(seats, "count(*) AS all", f"count_if({is_crowded}) AS crowded")
-        if counts["crowded"] <= SMALL_POOL_BLOCKS * self._block_texts:
-            return seats, counts["all"]
-        around, n_around = store_counted(surroundings(seats, is_crowded))
+    def _store_seats(self, seats: DataFrame) -> tuple[DataFrame, int, bool]:
+        """Store and count seats, and tell whether the crowded ones are too many to just compare them all."""
+        seats, counts = store_measured(seats, "count(*) AS all", f"count_if({self._is_crowded}) AS crowded")
+        return seats, counts["all"], counts["crowded"] > SMALL_POOL_BLOCKS * self._block_texts
+
+    def _linkable_seats(self) -> DataFrame:
+        """Leave out the seats that only a widespread passage has brought together."""
+        around, n_around = store_counted(surroundings(self._seats, self._is_crowded))
         texts = around.join(self._texts(Sieve(around.select("row_key"), n_around)), "row_key")
-        return store_counted(seats.join(unlinkable(texts, self._similarity), "node", "left_anti"))
+        return self._seats.join(unlinkable(texts, self._similarity), "node", "left_anti")
 
     def _compare(self, tiles: DataFrame, report: Report, schema: str) -> DataFrame:
         similarity, needed = self._similarity, self._similarity.agreements_needed()
@@ -127,6 +136,25 @@ class JaccardJoin:
     def _all_tiles(self, seats: DataFrame) -> DataFrame:
         return candidate_tiles(seats, store(pool_sizes(seats, self._block_texts)))
 
+    def _counted_links(self) -> DataFrame:
+        """Count all links, but compare the core of a crowd only with its pivot and with outsiders.
+
+        One minus the Jaccard similarity is a metric. A *core* consists of texts within half the
+        allowed distance of one pivot, so by the triangle inequality all of them are linked.
+        """
+        if not self._has_crowds:
+            return self._links(self._all_tiles(self._seats))
+        tiles = pivot_tiles(self._seats.where(self._is_crowded), self._block_texts)
+        schema = "node bigint, n_rows bigint, pivot bigint, similarity double"
+        near = self._compare(tiles, _report_nearness, schema)
+        cores = store(near.where(F.col("similarity") > (1 + self._similarity.threshold) / 2))
+        totals = store(cores.groupBy("pivot").agg(F.expr("sum(n_rows) AS total")))
+        within = lookup(cores, {"pivot": totals}).where("total > n_rows")
+        within = store(within.selectExpr("node AS src", "pivot AS dst", "total - n_rows AS n_links"))
+        seats = self._seats.join(cores.select("node", "pivot"), "node", "left")
+        seats = store(seats.withColumn("pool", F.expr("coalesce(-1 - pivot, pool)")))
+        return within.union(self._links(self._all_tiles(seats)))
+
     def _spanning_links(self) -> DataFrame:
         """Find enough links to connect every class, in time linear in the size of a group of near copies.
 
@@ -170,9 +198,10 @@ class JaccardJoin:
         smallest id with the very same shingles. One row per class is ``kept``: that with the
         smallest id, null counting as the largest, and any one of them if that row is repeated.
 
-        Counting takes time quadratic in the number of *different* texts that resemble each other.
+        Counting takes linear time for light edits of one text. Each text that is further from the
+        middle of its crowd than half the allowed distance has to be compared with all of it.
         """
-        return self._classify(self._links(self._all_tiles(self._seats))).selectExpr(
+        return self._classify(self._counted_links()).selectExpr(
             "doc_id",
             "coalesce(leader.doc_id, doc_id) AS class_id",
             "coalesce(n_links, 0) AS n_links",
