@@ -31,11 +31,10 @@ def top_k(rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str)
     return ranked.where(f"{rank} <= {k}")
 
 
-def number_rows(rows: DataFrame, order: str, name: str, start: int = 0) -> DataFrame:
-    """Number all rows consecutively in the given order.
+def _in_ranges(rows: DataFrame, order: str, name: str, value: str, start: int) -> tuple[DataFrame, str, str]:
+    """Sort rows in parallel, and store them with their range and their place in it as ``name``.
 
-    The rows are sorted in parallel and stored with their place in their range; the sizes of the
-    ranges, one number each, then turn that place into a global one.
+    Also give SQL for a row's range, and for ``start`` plus the ``value`` of all earlier ranges.
     """
     placed = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
     placed, measures = store_measured(
@@ -43,12 +42,28 @@ def number_rows(rows: DataFrame, order: str, name: str, start: int = 0) -> DataF
     )
     last_range = (measures["last"] or 0) >> ROW_BITS
     range_no = f"int(shiftright({name}, {ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect()) if last_range else {}
-    firsts = accumulate((sizes.get(no, 0) for no in range(last_range)), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{range_no}]"
+    totals = dict(placed.groupBy(F.expr(range_no)).agg(F.sum(F.expr(value))).collect()) if last_range else {}
+    firsts = accumulate((totals.get(no, 0) for no in range(last_range)), initial=start)
+    return placed, range_no, f"array({', '.join(f'{number}L' for number in firsts)})[{range_no}]"
+
+
+def number_rows(rows: DataFrame, order: str, name: str, start: int = 0) -> DataFrame:
+    """Number all rows consecutively in the given order.
+
+    The rows are sorted in parallel and stored with their place in their range; the sizes of the
+    ranges, one number each, then turn that place into a global one.
+    """
+    placed, _, first = _in_ranges(rows, order, name, "1", start)
     return placed.withColumn(name, F.expr(f"{first} + pmod({name}, {1 << ROW_BITS})"))
 
 
+def running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of an integer ``value``, which is never null, over all earlier rows, range by range."""
+    placed, range_no, earlier = _in_ranges(rows, order, name, value, start=0)
+    within = f"sum({value}) OVER (PARTITION BY {range_no} ORDER BY {name} ROWS UNBOUNDED PRECEDING)"
+    return placed.withColumn(name, F.expr(f"{earlier} + {within} - {value}"))
+
+
 def rank_within(rows: DataFrame, group: str, order: str, rank: str) -> DataFrame:
     """Number every row of each group from 1. Hot groups are sorted by many tasks."""
     by_window = f"bigint({_row_number([group], order)}) AS {rank}"

@@ -18,9 +18,10 @@ from cotaste.sources.filesystem import OwnFolder, join_path
 
 # The label of the scratch paths that hold intermediate tables rather than a job's output.
 INTERMEDIATE = "table"
+SCOPE = "scope"
 
 # A thread's current scope is a local property, which the threads that work for it inherit.
-_SCOPE = "cotaste.scratch.scope"
+_CURRENT_SCOPE = "cotaste.scratch.scope"
 _WRITE_OPTIONS = {
     # Without dictionaries, the file size that decides on a broadcast is near the size in memory.
     "parquet.enable.dictionary": "false",
@@ -55,19 +56,19 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str = "output") -> str:
     """Return an unused path that lasts as long as the current scope, or else the application."""
-    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+    folder = spark.sparkContext.getLocalProperty(_CURRENT_SCOPE) or application_folder(spark)
     return join_path(folder, f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def _new_scope(spark: SparkSession) -> Iterator[OwnFolder]:
-    context, path = spark.sparkContext, scratch_path(spark, "scope")
-    folder, outer = OwnFolder(spark, path), context.getLocalProperty(_SCOPE)
-    context.setLocalProperty(_SCOPE, path)
+    context, path = spark.sparkContext, scratch_path(spark, SCOPE)
+    folder, outer = OwnFolder(spark, path), context.getLocalProperty(_CURRENT_SCOPE)
+    context.setLocalProperty(_CURRENT_SCOPE, path)
     try:
         yield folder
     finally:
-        context.setLocalProperty(_SCOPE, outer)
+        context.setLocalProperty(_CURRENT_SCOPE, outer)
 
 
 @contextmanager
@@ -83,8 +84,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             folder.remove()
 
 
+def _free_tables(folder: OwnFolder, in_use: set[str], within: str = "") -> None:
+    for name in folder.names(within):
+        if name.startswith(SCOPE):
+            _free_tables(folder, in_use, f"{within}{name}/")
+        elif name.startswith(INTERMEDIATE) and name not in in_use:
+            folder.remove_entry(within + name)
+
+
 def frees_intermediates(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a session remove the tables it stored that its result does not read."""
+    """Make a function of a session remove the tables that its result does not read.
+
+    That includes those which any such function that it called had to leave.
+    """
 
     @wraps(query)
     def run(spark: SparkSession, *arguments, **options) -> DataFrame:
@@ -92,10 +104,7 @@ def frees_intermediates(query: Callable[..., DataFrame]) -> Callable[..., DataFr
             result = query(spark, *arguments, **options)
         # inputFiles overlooks what a subquery reads, so a result with one keeps everything.
         if result._jdf.queryExecution().analyzed().subqueriesAll().isEmpty():
-            in_use = {name for file in result.inputFiles() for name in file.split("/")}
-            for name in set(folder.names()) - in_use:
-                if name.startswith(INTERMEDIATE):
-                    folder.remove_entry(name)
+            _free_tables(folder, {name for file in result.inputFiles() for name in file.split("/")})
         return result
 
     return run

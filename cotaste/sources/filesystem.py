@@ -26,11 +26,12 @@ class Location:
         """Tell whether this is one file, rather than a folder or a pattern."""
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """List the entries of a folder in order; a missing folder has none."""
-        if not self.exists():
+    def names(self, within: str = "") -> list[str]:
+        """List the entries of this folder, or of one within it, in order; a missing folder has none."""
+        folder = self._path.suffix(f"/{within}") if within else self._path
+        if not self._fs.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
     def first_file_name(self) -> str | None:
         """Return the name of one data file at or below this location; hidden ones are no data."""

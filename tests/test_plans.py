@@ -1,6 +1,7 @@
 """Scratch tables, salted joins and distributed numbering."""
 
 from collections import Counter
+from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -65,6 +66,20 @@ def test_a_query_keeps_only_the_tables_that_its_result_reads(spark):
     assert [table.exists() for table in first_tables] == [False, True]
 
 
+def test_a_query_also_frees_what_the_queries_inside_it_left(spark):
+    inner_tables = []
+
+    @scratch.frees_intermediates
+    def inner(session):
+        table = scratch.store(session.range(3))
+        inner_tables.append(Path(urlparse(table.inputFiles()[0]).path))
+        return table
+
+    outer = scratch.frees_intermediates(lambda session: scratch.store(inner(session)).union(inner(session)))
+    assert outer(spark).count() == 6
+    assert [table.exists() for table in inner_tables] == [False, True]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 400, 3).selectExpr("id AS key", "id * 2 AS value")
@@ -107,6 +122,13 @@ def test_rows_are_numbered_across_ranges(skewed, as_if_large):
     assert_rows(numbered, [(*row, place) for place, row in enumerate(in_order, start=5)])
 
 
+def test_totals_run_on_across_ranges(skewed, as_if_large):
+    in_order = sorted(tuples(skewed), key=lambda row: (-row[1], row[0]))
+    totals = accumulate((row[0] for row in in_order), initial=0)
+    summed = ordering.running_total(skewed, "key DESC, id", "id", "before")
+    assert_rows(summed, [(*row, total) for row, total in zip(in_order, totals, strict=False)])
+
+
 def test_hot_groups_are_ranked_like_any_other(skewed, as_if_large):
     expected = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id DESC)")
     assert_rows(ordering.rank_within(skewed, "key", "id DESC", "place"), tuples(expected))
