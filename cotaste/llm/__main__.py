@@ -18,6 +18,9 @@ QUERIES = (
     queries.secret_findings,
     queries.token_round_trip,
     queries.packed_sequences,
+    queries.benchmark_matches,
+    queries.conversation_trie,
+    queries.source_mix,
 )
 
 

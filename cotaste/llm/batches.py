@@ -75,15 +75,17 @@ def _slices(values: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
         yield values[first:end]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of Arrow batches to ``BATCH_BYTES``, unless it has set one."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def map_values(values: Column, compute: Compute, returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """Apply ``compute`` to a string or binary column that has no nulls.
 
     It sees ``slice_bytes`` at a time, plus the rest of the last value, as values are never cut.
-    The session's limit on the size of Arrow batches is lowered to ``BATCH_BYTES`` unless it was set.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_LIMIT, None) is None:
-        settings.set(_BATCH_LIMIT, BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

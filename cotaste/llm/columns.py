@@ -18,6 +18,11 @@ def decodable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def word_count() -> Column:
+    """The number of runs of characters other than spaces, tabs and line breaks in the whole text."""
+    return F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint")
+
+
 def held_out() -> Column:
     """Whether a row is among the fifth that no model learns from; a null ``doc_id`` is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

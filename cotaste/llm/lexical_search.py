@@ -94,14 +94,14 @@ def _vectors(terms: pa.ListArray, values: np.ndarray, by_commonness: np.ndarray)
 
 
 def _search_counts(
-    counted: DataFrame, item_nos: list[int], queries: Vectors, by_commonness: np.ndarray, scorer: _Scorer, k: int
+    counted: DataFrame, item_nos: list, queries: Vectors, by_commonness: np.ndarray, scorer: _Scorer, k: int
 ) -> DataFrame:
     """Give the ``_HITS`` of every task: its best ``k`` documents for each item."""
-    block = counted.sparkSession.sparkContext.broadcast((item_nos, queries, by_commonness))
+    block = counted.sparkSession.sparkContext.broadcast((item_nos, vars(queries), by_commonness))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_nos, queries, by_commonness = block.value
-        found = DualTreeSearch(queries, k)
+        item_nos, arrays, by_commonness = block.value
+        found = DualTreeSearch(Vectors(**arrays), k)
         for batch in filter(len, batches):
             impacts = scorer.impacts(batch["counts"], batch["length"].to_numpy())
             precedence = [() if doc_id is None else (-doc_id,) for doc_id in batch["doc_id"].to_pylist()]

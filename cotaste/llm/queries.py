@@ -1,16 +1,24 @@
 """Ready-made ``(spark, data_dir)`` queries: each corpus operator on a whole table."""
 
+from collections.abc import Callable
+from functools import wraps
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotaste.llm.batches import use_small_batches
 from cotaste.llm.byte_bpe import decoded_text, encode_documents
 from cotaste.llm.columns import held_out, whole_text
 from cotaste.llm.exact_dedup import find_copies
 from cotaste.llm.jaccard_join import JaccardJoin
 from cotaste.llm.language_id import fit_language_model, identify_languages
+from cotaste.llm.lexical_search import rank_documents
 from cotaste.llm.license_scan import scan_licenses, standard_licenses
+from cotaste.llm.list_digests import list_digests
+from cotaste.llm.mixing import Mixture, repeating_weights
 from cotaste.llm.packing import cut_pieces, pack_pieces
+from cotaste.llm.prefix_trie import PrefixTrie
 from cotaste.llm.quality_classifier import fit_quality_model, score_quality
 from cotaste.llm.quality_rules import apply_rules, learn_rules
 from cotaste.llm.secret_scan import STRONG_KINDS, scan_secrets
@@ -22,6 +30,7 @@ from cotaste.queries.tables import table_path
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 URL_RULES = (
     {"host": "com", "path": "/", "verdict": "allow"},
@@ -32,11 +41,27 @@ URL_RULES = (
 )
 
 
+def corpus_query(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point: it calls ``use_small_batches``, and frees the tables it no longer needs."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        use_small_batches(spark)
+        return query(spark, *arguments, **options)
+
+    return frees_intermediates(run)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole corpus."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the turns of all conversations."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the labels of the documents that are not held out."""
     return spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
@@ -48,21 +73,31 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-@frees_intermediates
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Give the nodes of a ``PrefixTrie`` with ``ends_sha256``, the digest of the members that end there."""
+    trie, node = PrefixTrie(turns, conv_ids), ["conv_id", "depth"]
+    nodes, digests = trie.nodes(), list_digests(trie.ends().where("n_convs > 1"), node, "member")
+    shared = nodes.where("n_convs > 1").join(digests, node, "left")
+    alone = nodes.where("n_convs = 1").selectExpr("*", "if(n_ends = 1, sha2(string(conv_id), 256), NULL)")
+    digest = "coalesce(sha256, sha2('', 256)) AS ends_sha256"
+    return shared.union(alone).selectExpr("* EXCEPT (n_ends, sha256)", digest)
+
+
+@corpus_query
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; without a rule it is allowed."""
     rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
     return judge_urls(spark.read.parquet(table_path(data_dir, "pages")), rules)
 
 
-@frees_intermediates
+@corpus_query
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one copy of its text that stays, and give the text's SHA-256."""
     docs = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(whole_text(), 256))
     return find_copies(docs, carry=["text_sha256"])
 
 
-@frees_intermediates
+@corpus_query
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's statistics, and keep or reject it by fixed and learned rules."""
     docs = widen_scan(read_documents(spark, data_dir))
@@ -71,13 +106,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
-@frees_intermediates
+@corpus_query
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies and its number of links."""
     return JaccardJoin(widen_scan(read_documents(spark, data_dir))).classes()
 
 
-@frees_intermediates
+@corpus_query
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that every document is or contains."""
     return scan_licenses(widen_scan(read_documents(spark, data_dir)), standard_licenses(spark)).selectExpr(
@@ -89,6 +124,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_query
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document, without repeating them."""
 
@@ -102,6 +138,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_query
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and give digests of the ids and of the result."""
     return encode_documents(widen_scan(read_documents(spark, data_dir)), RANK_FILE).select(
@@ -112,7 +149,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@frees_intermediates
+@corpus_query
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from those that are not held out."""
     docs = read_documents(spark, data_dir)
@@ -120,7 +157,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-@frees_intermediates
+@corpus_query
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
     docs = widen_scan(read_documents(spark, data_dir))
@@ -128,7 +165,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-@frees_intermediates
+@corpus_query
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 4,096 tokens as can be found."""
     return packing_plan(widen_scan(read_documents(spark, data_dir)))
+
+
+@corpus_query
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ten documents that match each benchmark item best, which is where it would have leaked."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return rank_documents(widen_scan(read_documents(spark, data_dir)), items)
+
+
+@corpus_query
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every distinct opening of the conversations, who shares it and how many words that saves."""
+    return trie_report(read_conversations(spark, data_dir))
+
+
+@corpus_query
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_documents(spark, data_dir)
+    return Mixture(docs, repeating_weights(docs, SOURCE_WEIGHTS)).documents()
