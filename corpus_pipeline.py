@@ -14,31 +14,32 @@ from pyspark.sql import functions as F
 from cotaste.llm.exact_dedup import drop_copies
 from cotaste.llm.jaccard_join import JaccardJoin
 from cotaste.llm.quality_classifier import drop_low_quality, fit_quality_model
-from cotaste.llm.queries import packing_plan, read_documents, training_labels
+from cotaste.llm.queries import corpus_query, packing_plan, read_documents, training_labels
 from cotaste.llm.secret_scan import redact_secrets
-from cotaste.plans.scratch import frees_intermediates, store
+from cotaste.plans.scratch import store
 from cotaste.plans.sizing import widen_scan
 
 
-@frees_intermediates
+@corpus_query
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop all that it rejects."""
     docs = widen_scan(docs)
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
-@frees_intermediates
+@corpus_query
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
     return drop_copies(docs)
 
 
-@frees_intermediates
+@corpus_query
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id."""
     return JaccardJoin(docs).survivors()
 
 
+@corpus_query
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and bring ``n_chars`` up to date where there is one."""
     redacted = redact_secrets(docs)
@@ -48,7 +49,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return redacted.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.coalesce(length, "n_chars")))
 
 
-@frees_intermediates
+@corpus_query
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece its place in a sequence of 4,096 tokens."""
     return packing_plan(docs)
@@ -63,7 +64,7 @@ STAGES = [
 ]
 
 
-@frees_intermediates
+@corpus_query
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written as Parquet to the shared folder."""
     docs = read_documents(spark, sf_dir)
