@@ -31,7 +31,7 @@ VALUE_TYPE = np.dtype("<u2")
 SKETCH = "set_key binary, signature binary"
 
 # Exact verification holds this many shingles per text as bits, for this many 64-bit words of pairs.
-BITSET_SHINGLES = 1 << 14
+BITSET_SHINGLES = 1 << 12
 BITSET_WORDS_AT_ONCE = 1 << 16
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -132,21 +132,32 @@ def prune_pairs(
     return left[rows], right[columns]
 
 
-def exact_similarities(texts: pa.Array, first: np.ndarray, second: np.ndarray, n_words: int) -> np.ndarray:
-    """Give the Jaccard similarity of pairs of texts, from their words rather than from hashes."""
-    windows, offsets = Words.of(texts).windows(n_words)
-    owners, shingles, _ = distinct_members(number_rows_alike(windows), offsets)
-    sizes, is_shared = np.bincount(owners), np.bincount(shingles) > 1
-    owners, bits = owners[is_shared[shingles]], (is_shared.cumsum() - 1)[shingles[is_shared[shingles]]]
+def count_shared(
+    owners: np.ndarray, members: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
+    """Count what pairs of different sets have in common; set ``owners[i]`` holds ``members[i]``."""
+    is_shared = np.bincount(members) > 1
+    for sets in (first, second):
+        is_shared &= np.bincount(members[np.isin(owners, sets, kind="table")], minlength=len(is_shared)) > 0
+    owners, bits = owners[is_shared[members]], (is_shared.cumsum() - 1)[members[is_shared[members]]]
 
     common, n_shared = np.zeros(len(first), np.int64), int(is_shared.sum())
+    n_sets = max(each.max(initial=0) for each in (owners, first, second)) + 1
     for low in range(0, n_shared, BITSET_SHINGLES):
         width = -(-min(n_shared - low, BITSET_SHINGLES) // 64)
-        members, inside = np.zeros((len(texts), 64 * width), bool), (bits >= low) & (bits < low + 64 * width)
-        members[owners[inside], bits[inside] - low] = True
-        bitsets = np.packbits(members, axis=1).view(np.uint64)
+        held, inside = np.zeros((n_sets, 64 * width), bool), (bits >= low) & (bits < low + 64 * width)
+        held[owners[inside], bits[inside] - low] = True
+        bitsets = np.packbits(held, axis=1).view(np.uint64)
         for start in range(0, len(first), BITSET_WORDS_AT_ONCE // width):
             part = slice(start, start + BITSET_WORDS_AT_ONCE // width)
-            in_both = bitsets[first[part]] & bitsets[second[part]]
+            in_both = bitsets.take(first[part], axis=0) & bitsets.take(second[part], axis=0)
             common[part] += np.bitwise_count(in_both).sum(axis=1, dtype=int)
+    return common
+
+
+def exact_similarities(texts: pa.Array, first: np.ndarray, second: np.ndarray, n_words: int) -> np.ndarray:
+    """Give the Jaccard similarity of pairs of texts, from their words rather than from hashes."""
+    windows, offsets = Words.of(texts).windows(n_words)
+    owners, shingles, _ = distinct_members(number_rows_alike(windows), offsets)
+    sizes, common = np.bincount(owners), count_shared(owners, shingles, first, second)
     return common / (sizes[first] + sizes[second] - common)

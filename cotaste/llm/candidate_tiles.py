@@ -18,6 +18,7 @@ from cotaste.plans.skew import lookup
 # A block holds about this many texts. A longer text than ``TEXT_BYTES`` counts as several.
 BLOCK_TEXTS = 1024
 TEXT_BYTES = 4096
+TEXT_LOAD = f"greatest(n_bytes / {TEXT_BYTES}, 1)"
 
 _NODE = ("node", "row_key", "n_bytes")
 
@@ -52,7 +53,7 @@ def seat_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def pool_sizes(seats: DataFrame, block_texts: int) -> DataFrame:
     """Give ``pool, n_blocks`` for seats with their ``n_bytes``."""
-    load = f"sum(greatest(n_bytes, {TEXT_BYTES})) / {block_texts * TEXT_BYTES}"
+    load = f"sum({TEXT_LOAD}) / {block_texts}"
     return seats.groupBy("pool").agg(F.expr(f"int(least(ceil({load}), count(*))) AS n_blocks"))
 
 
@@ -77,21 +78,6 @@ def neighbouring_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
     return _tiles(_homes(seats, pools).selectExpr("*", f"explode({nearby}) AS block"))
 
 
-def pivot_tiles(seats: DataFrame, block_texts: int) -> DataFrame:
-    """Let each seat meet just its *pivot*: the text with the most company in any of its buckets.
-
-    That is the most typical text of a crowd, so nearly all of a crowd chooses the same one.
-    """
-    rank, best = "struct(company, node, row_key) AS pivot", F.expr("max(pivot) AS pivot")
-    members = seats.selectExpr(*_NODE, rank, "explode(buckets) AS bucket")
-    offers = store(members.groupBy("bucket").agg(best))
-    choices = lookup(members.drop("pivot"), {"bucket": offers}).groupBy(*_NODE).agg(best)
-    gathered = store(choices.selectExpr(*_NODE, "pivot.node AS pool", "pivot.row_key AS pivot_key"))
-    homes = _homes(gathered, store(pool_sizes(gathered, block_texts))).selectExpr("*", "string(home) AS tile")
-    pivots = homes.selectExpr("pivot_key AS row_key", "tile", "-1 AS side").distinct()
-    return pivots.union(homes.selectExpr("row_key", "tile", "1 AS side"))
-
-
 def candidate_tiles(seats: DataFrame, pools: DataFrame) -> DataFrame:
     """Give ``row_key, tile, side`` such that any two nodes with a common bucket meet once.
 

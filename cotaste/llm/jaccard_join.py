@@ -6,42 +6,27 @@ A text with fewer words than a shingle is one shingle, so all texts without word
 Documents with the same shingles are one *node*, however many they are. Nodes that may be similar
 meet in tiles of bounded size, where their pairs are pruned by their MinHash values and the rest
 verified exactly. No link is false, and one is missed with a probability of about the tolerance.
-A tile gives one row per node rather than per pair, and only texts that are candidates are shuffled.
+Only texts that are candidates are shuffled, and each a bounded number of times: a crowd that would
+need many tiles is compared by its members' differences from a consensus instead.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.llm.batches import map_values
-from cotaste.llm.bayes_minhash import SKETCH, Similarity, exact_similarities, prune_pairs, sketch_texts
-from cotaste.llm.candidate_tiles import (
-    BLOCK_TEXTS,
-    candidate_tiles,
-    neighbouring_tiles,
-    pivot_tiles,
-    pool_sizes,
-    seat_candidates,
-)
+from cotaste.llm.bayes_minhash import SKETCH, Similarity, exact_similarities, sketch_texts
+from cotaste.llm.candidate_tiles import BLOCK_TEXTS, TEXT_LOAD, seat_candidates
 from cotaste.llm.columns import decodable_text, whole_text
-from cotaste.llm.common_passages import surroundings, unlinkable
+from cotaste.llm.crowd_profiles import Crowds, find_families
 from cotaste.llm.sieve import Sieve
-from cotaste.operators.graph.components import connected_components, lowest_connected
+from cotaste.llm.tile_comparison import SMALL_POOL_BLOCKS, Measure, TileComparison
+from cotaste.operators.graph.components import connected_components
 from cotaste.plans.scratch import store, store_counted, store_measured
-from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 
-# Up to this many blocks, comparing all of a pool costs less than finding out what may be skipped.
-SMALL_POOL_BLOCKS = 4
-
-_TILE_COLUMNS = ("node", "doc_id", "n_rows", "signature")
-
-Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
-
 
 def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Select columns and a ``row_key`` that recognises a row in a later scan, even if ids are not unique."""
@@ -62,22 +47,8 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return nodes.select("set_key", "n_rows", "first.*")
 
 
-def _report_links(tile: pa.Table, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> pa.Table:
-    nodes, weights = tile["node"].to_numpy(), tile["n_rows"].to_numpy()
-    n_links = np.bincount(np.append(first, second), weights[np.append(second, first)], len(nodes))
-    roots = nodes[lowest_connected(len(nodes), first, second)]
-    return pa.table({"src": nodes, "dst": roots, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
-
-
-def _report_pairs(tile: pa.Table, first: np.ndarray, second: np.ndarray, scores: np.ndarray) -> pa.Table:
-    ids = tile["doc_id"].take(first), tile["doc_id"].take(second)
-    larger = pc.max_element_wise(*ids, skip_nulls=False)
-    return pa.table({"id_a": pc.min_element_wise(*ids), "id_b": larger, "similarity": scores})
-
-
-def _report_nearness(tile: pa.Table, pivots: np.ndarray, members: np.ndarray, scores: np.ndarray) -> pa.Table:
-    near = tile.select(["node", "n_rows"]).take(members)
-    return near.append_column("pivot", tile["node"].take(pivots)).append_column("similarity", [scores])
+def _text_verifier(n_words: int, tile: pa.Table) -> Measure:
+    return partial(exact_similarities, tile["text"].combine_chunks(), n_words=n_words)
 
 
 class JaccardJoin:
@@ -89,87 +60,39 @@ class JaccardJoin:
     def __init__(
         self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
     ):
-        self._docs, self._similarity, self._block_texts = docs, similarity, block_texts
-        self._is_crowded = f"crowd > {block_texts}"
+        self._docs = docs
         self._rows = store(_sketch_rows(docs, similarity.n_words))
         self._nodes = store(_nodes(self._rows))
-        self._seats, n_seats, self._has_crowds = self._store_seats(seat_candidates(self._nodes, similarity))
-        if self._has_crowds:
-            self._seats, n_seats, self._has_crowds = self._store_seats(self._linkable_seats())
-        seated = Sieve(self._seats.select("row_key"), n_seats)
-        nodes, _ = seated.split(self._nodes.select("row_key", *_TILE_COLUMNS), "row_key")
-        self._contents = nodes.join(self._texts(seated), "row_key")
-
-    def _texts(self, wanted: Sieve) -> DataFrame:
-        texts, _ = wanted.split(_keyed(self._docs, "text"), "row_key")
-        return texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"])
-
-    def _store_seats(self, seats: DataFrame) -> tuple[DataFrame, int, bool]:
-        """Store and count seats, and tell whether the crowded ones are too many to just compare them all."""
-        seats, counts = store_measured(seats, "count(*) AS all", f"count_if({self._is_crowded}) AS crowded")
-        return seats, counts["all"], counts["crowded"] > SMALL_POOL_BLOCKS * self._block_texts
-
-    def _linkable_seats(self) -> DataFrame:
-        """Leave out the seats that only a widespread passage has brought together."""
-        around, n_around = store_counted(surroundings(self._seats, self._is_crowded))
-        texts = around.join(self._texts(Sieve(around.select("row_key"), n_around)), "row_key")
-        return self._seats.join(unlinkable(texts, self._similarity), "node", "left_anti")
-
-    def _compare(self, tiles: DataFrame, report: Report, schema: str) -> DataFrame:
-        similarity, needed = self._similarity, self._similarity.agreements_needed()
-
-        def compare(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("side")
-            sides = tile["side"].to_numpy()
-            left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-            first, second = prune_pairs(tile["signature"].combine_chunks(), left, right, needed)
-            scores = exact_similarities(tile["text"].combine_chunks(), first, second, similarity.n_words)
-            linked = scores >= similarity.threshold
-            return report(tile, first[linked], second[linked], scores[linked])
-
-        filled = fan_out(tiles.join(self._contents, "row_key").drop("row_key"), "tile")
-        return filled.groupBy("tile").applyInArrow(compare, schema)
-
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        return store(self._compare(tiles, _report_links, "src bigint, dst bigint, n_links bigint"))
-
-    def _all_tiles(self, seats: DataFrame) -> DataFrame:
-        return candidate_tiles(seats, store(pool_sizes(seats, self._block_texts)))
-
-    def _counted_links(self) -> DataFrame:
-        """Count all links, but compare the core of a crowd only with its pivot and with outsiders.
-
-        One minus the Jaccard similarity is a metric. A *core* consists of texts within half the
-        allowed distance of one pivot, so by the triangle inequality all of them are linked.
-        """
-        if not self._has_crowds:
-            return self._links(self._all_tiles(self._seats))
-        tiles = pivot_tiles(self._seats.where(self._is_crowded), self._block_texts)
-        schema = "node bigint, n_rows bigint, pivot bigint, similarity double"
-        near = self._compare(tiles, _report_nearness, schema)
-        cores = store(near.where(F.col("similarity") > (1 + self._similarity.threshold) / 2))
-        totals = store(cores.groupBy("pivot").agg(F.expr("sum(n_rows) AS total")))
-        within = lookup(cores, {"pivot": totals}).where("total > n_rows")
-        within = store(within.selectExpr("node AS src", "pivot AS dst", "total - n_rows AS n_links"))
-        seats = self._seats.join(cores.select("node", "pivot"), "node", "left")
-        seats = store(seats.withColumn("pool", F.expr("coalesce(-1 - pivot, pool)")))
-        return within.union(self._links(self._all_tiles(seats)))
-
-    def _spanning_links(self) -> DataFrame:
-        """Find enough links to connect every class, in time linear in the size of a group of near copies.
-
-        Neighbouring blocks connect the bulk of a large pool. That bulk then only meets the rest.
-        """
-        pools = store(pool_sizes(self._seats, self._block_texts))
-        large = pools.where(f"n_blocks > {SMALL_POOL_BLOCKS}")
-        if large.isEmpty():
-            return self._links(candidate_tiles(self._seats, pools))
-        chain = self._links(neighbouring_tiles(self._seats, large))
-        parts = connected_components(chain).withColumnRenamed("vertex", "node")
-        seats = store(self._seats.join(parts, "node", "left"))
-        is_bulk = f"n_members > {self._block_texts}"
-        seats = seats.withColumn("pool", F.expr(f"if({is_bulk}, -1 - component, pool)"))
-        return chain.union(self._links(self._all_tiles(seats)))
+        crowded = F.expr(f"crowd * {TEXT_LOAD} > {block_texts}")
+        self._seats, counts = store_measured(
+            seat_candidates(self._nodes, similarity).withColumn("crowded", crowded),
+            "count(*) AS all",
+            f"coalesce(sum({TEXT_LOAD} * int(crowded)), 0) AS crowded_load",
+        )
+        self._crowds = None
+        if counts["crowded_load"] > SMALL_POOL_BLOCKS * block_texts:
+            families, n_members = store_counted(find_families(self._seats))
+            members = families.join(self._contents(families, n_members).drop("node"), "row_key")
+            self._crowds = Crowds(members, similarity, block_texts)
+            self._seats = self._seats.where("NOT crowded")
+        contents = self._contents(self._seats, counts["all"])
+        self._tiles = TileComparison(
+            similarity,
+            block_texts,
+            fill=lambda tiles: tiles.join(contents, "row_key").drop("row_key"),
+            verifier=partial(_text_verifier, similarity.n_words),
+        )
+
+    def _contents(self, seats: DataFrame, n_seats: int) -> DataFrame:
+        """Give ``row_key, node, n_rows, signature, text`` for the seats, and for a few other nodes."""
+        seated = Sieve(seats.select("row_key"), n_seats)
+        nodes, _ = seated.split(self._nodes.select("row_key", "node", "n_rows", "signature"), "row_key")
+        texts, _ = seated.split(_keyed(self._docs, "text"), "row_key")
+        return nodes.join(texts.withColumn("text", decodable_text()).dropDuplicates(["row_key"]), "row_key")
+
+    def _links(self, counted: bool) -> DataFrame:
+        links = (self._tiles.counted_links if counted else self._tiles.spanning_links)(self._seats)
+        return links.union(self._crowds.links(counted)) if self._crowds else links
 
     def _classify(self, links: DataFrame) -> DataFrame:
         """Give every row with the ``leader`` and ``class_size`` of its class; both null if it is alone."""
@@ -198,10 +121,10 @@ class JaccardJoin:
         smallest id with the very same shingles. One row per class is ``kept``: that with the
         smallest id, null counting as the largest, and any one of them if that row is repeated.
 
-        Counting takes linear time for light edits of one text. Each text that is further from the
-        middle of its crowd than half the allowed distance has to be compared with all of it.
+        Counting takes linear time for light edits of one text and for pages of one template. Texts
+        that depart from their crowd further, each in its own way, are compared with all of it.
         """
-        return self._classify(self._counted_links()).selectExpr(
+        return self._classify(self._links(counted=True)).selectExpr(
             "doc_id",
             "coalesce(leader.doc_id, doc_id) AS class_id",
             "coalesce(n_links, 0) AS n_links",
@@ -215,13 +138,15 @@ class JaccardJoin:
 
         The result is as large as those links are many, which ``classes`` avoids.
         """
-        id_type = self._rows.schema["doc_id"].dataType.simpleString()
-        schema = f"id_a {id_type}, id_b {id_type}, similarity double"
-        return self._compare(self._all_tiles(self._seats), _report_pairs, schema)
+        pairs = self._tiles.pairs(self._seats)
+        pairs = store(pairs.union(self._crowds.pairs()) if self._crowds else pairs)
+        ids = {end: self._nodes.selectExpr(f"node AS {end}", f"doc_id AS {end}_id") for end in ("src", "dst")}
+        larger = "if(src_id IS NULL OR dst_id IS NULL, NULL, greatest(src_id, dst_id)) AS id_b"
+        return lookup(pairs, ids).selectExpr("least(src_id, dst_id) AS id_a", larger, "similarity")
 
     def survivors(self) -> DataFrame:
         """Keep the rows that ``classes`` keeps, with all their columns, without counting links."""
-        contested = self._classify(self._spanning_links()).where("leader IS NOT NULL")
+        contested = self._classify(self._links(counted=False)).where("leader IS NOT NULL")
         leads = F.expr("any(leader.node = tag) AS kept")
         verdicts, n_verdicts = store_counted(contested.groupBy("row_key").agg(leads))
         rows = _keyed(self._docs, F.struct("*").alias("row"))
