@@ -31,13 +31,17 @@ SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
 
 
 class Detector(NamedTuple):
-    """A pattern whose only group is a part of a credential, if that is long and plausible enough."""
+    """A pattern whose only group is a part of a credential, if that is long and plausible enough.
+
+    A value that ``runs_on`` is given to a name, and may go on with characters that the pattern lacks.
+    """
 
     kind: str
     role: str
     pattern: str
     min_length: int = 1
     is_plausible: Callable[[str], bool] = bool
+    runs_on: bool = False
 
 
 class Span(NamedTuple):
@@ -53,9 +57,13 @@ def _assigned(names: str, value: str) -> str:
     return rf"""{names}["']? *[:=] *["']?({value})"""
 
 
+def _quoted(names: str) -> str:
+    return rf"""{names}["']? *[:=] *["']([^"'\n]+)["']"""
+
+
 def _looks_random(value: str) -> bool:
     has_all_kinds = all(any(map(test, value)) for test in (str.isupper, str.islower, str.isdigit))
-    return has_all_kinds and len(value) <= 128 and len(set(value)) >= 20
+    return has_all_kinds and len(set(value)) >= 20
 
 
 def _is_no_word(value: str) -> bool:
@@ -75,7 +83,7 @@ _AUTHORIZATION = r"""(?i:authorization["']? *[:=] *["']?(?:bearer|basic) +)"""
 _SERVICES = r"(?i:\b(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|ldaps?|smtps?|s3))"
 
 STRONG = (
-    Detector("assign", SECRET, _assigned(_SECRET_NAMES, _VALUE), min_length=6),
+    Detector("assign", SECRET, _assigned(_SECRET_NAMES, _VALUE), min_length=6, runs_on=True),
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})"),
     Detector("hex", SECRET, "([0-9a-f]{24,})"),
 )
@@ -85,11 +93,12 @@ PRIVATE_KEY = Detector(
 )
 UNMISTAKABLE = (*STRONG, PRIVATE_KEY)
 WEAK = (
-    Detector(SECRET, SECRET, _assigned(_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word),
-    Detector(SECRET, SECRET, _assigned(_WEAK_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word),
     Detector(SECRET, SECRET, "([A-Za-z0-9+/_-]{32,}=*)", is_plausible=_looks_random),
     Detector(SECRET, SECRET, f"://[A-Za-z0-9_.%+-]*:({_PASSWORD})@"),
-    Detector(SECRET, SECRET, f"{_AUTHORIZATION}({_VALUE})", 8, _is_no_word),
+    Detector(SECRET, SECRET, _quoted(f"(?:{_SECRET_NAMES}|{_WEAK_SECRET_NAMES})"), 4, _is_no_word, True),
+    Detector(SECRET, SECRET, _assigned(_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word, True),
+    Detector(SECRET, SECRET, _assigned(_WEAK_SECRET_NAMES, r"""[^\s"',;]+"""), 4, _is_no_word, True),
+    Detector(SECRET, SECRET, f"{_AUTHORIZATION}({_VALUE})", 8, _is_no_word, True),
     Detector(IDENTIFIER, IDENTIFIER, _assigned(_IDENTIFIER_NAMES, _NAME), min_length=2),
     Detector(IDENTIFIER, IDENTIFIER, r"\b(ASIA[A-Z0-9]{16})\b"),
     Detector(IDENTIFIER, IDENTIFIER, f"://([A-Za-z0-9_.%+-]+):{_PASSWORD}@"),
@@ -105,6 +114,9 @@ KINDS = (*STRONG_KINDS, PRIVATE_KEY.kind, IDENTIFIER, SECRET, ENDPOINT)
 _LEADS = (*UNMISTAKABLE, *(each for each in WEAK if each.role == SECRET))
 _ANY_LEAD = "|".join(each.pattern for each in _LEADS)
 _SPANS = pa.list_(pa.struct(dict.fromkeys(Span._fields, pa.int64()) | {"kind": pa.string()}))
+# What is left of a value, by the quote that opened it: all up to the closing quote or the line's end.
+_QUOTED_REST = {quote: re.compile(rf"[^{quote}\\\r\n]*(?:\\.[^{quote}\\\r\n]*)*") for quote in "\"'"}
+_BARE_REST = re.compile(r"\S*", re.ASCII)
 
 
 class _Intervals:
@@ -122,38 +134,47 @@ class _Intervals:
         return self._farthest[bisect_right(self._starts, span.start)] >= span.end
 
 
-def _detect(text: str, detectors: Iterable[Detector], group: int) -> dict[Span, str]:
-    """Map each finding, which spans the given group of its match, to its role."""
+def _detect(text: str, detectors: Iterable[Detector], group: int) -> dict[Span, Detector]:
+    """Map each finding, which spans the given group of its match, to the last detector that has it."""
     return {
-        Span(detector.kind, *match.span(group), match.start(1)): detector.role
+        Span(detector.kind, *match.span(group), match.start(1)): detector
         for detector in detectors
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if len(match[1]) >= detector.min_length and detector.is_plausible(match[1])
     }
 
 
-def find_secrets(text: str, reach: int = REACH) -> list[Span]:
-    """List one text's findings by start, then in the order of ``KINDS``."""
+def _findings(text: str, reach: int) -> dict[Span, Detector]:
     strong, weak = _detect(text, UNMISTAKABLE, group=0), _detect(text, WEAK, group=1)
     parts, reported = strong | weak, _Intervals(strong)
     partners = {
-        role: _Intervals(span for span in parts if parts[span] in wanted)
+        role: _Intervals(span for span in parts if parts[span].role in wanted)
         for role, wanted in COMPLEMENTS.items()
     }
     limits = [0, *(match.end() for match in SCOPE_BREAK.finditer(text)), len(text)]
 
     def is_linked(span: Span) -> bool:
-        scope = bisect_right(limits, span.start)
+        scope, near = bisect_right(limits, span.start), partners[weak[span].role]
         start, end = max(span.start - reach - 1, limits[scope - 1]), min(span.end + reach + 1, limits[scope])
-        return partners[weak[span]].overlap(start, span.start) or partners[weak[span]].overlap(span.end, end)
+        return near.overlap(start, span.start) or near.overlap(span.end, end)
 
-    linked = [span for span in weak if is_linked(span) and not reported.contain(span)]
-    return sorted([*strong, *linked], key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+    return strong | {span: weak[span] for span in weak if is_linked(span) and not reported.contain(span)}
 
 
-def _redacted(text: str, spans: list[Span]) -> str:
-    kept, done = [], 0
-    for start, end in sorted((span.value_start, span.end) for span in spans):
+def find_secrets(text: str, reach: int = REACH) -> list[Span]:
+    """List one text's findings by start, then in the order of ``KINDS``."""
+    return sorted(_findings(text, reach), key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+
+
+def _redacted(text: str, findings: dict[Span, Detector]) -> str:
+    kept, done, next_space = [], 0, 0
+    for span in sorted(findings, key=lambda span: span.value_start):
+        start, end = span.value_start, span.end
+        if findings[span].runs_on and (rest := _QUOTED_REST.get(text[start - 1])):
+            end = max(end, rest.match(text, start).end())
+        elif findings[span].runs_on:
+            # Many values before one space share a single search for it.
+            end = next_space = _BARE_REST.match(text, max(end, next_space)).end()
         if start > done or not kept:
             kept.append(text[done:start])
         done = max(done, end)
@@ -182,7 +203,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     The kinds ``identifier`` and ``endpoint`` need a secret, and ``secret`` needs one of those two,
     at most ``reach`` characters away and with no blank line or section heading in between.
 
-    Spans with the same start come in that order of kinds. Texts of any length are searched whole.
+    Spans with the same start come in that order of kinds. Texts and secrets may have any length.
     Repeated rows and null ids get their spans too, further columns are left out, and no rows give no rows.
     """
     spans = _for_suspects(lambda text: find_secrets(text, reach), [], _SPANS)
@@ -192,11 +213,13 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Replace the values that ``scan_secrets`` finds by a placeholder, one for any that overlap or touch.
 
-    Every row stays. Texts without findings, null ones too, and all other columns are unchanged.
+    A secret that is given to a name goes whole: up to its closing quote, or else the end of its line, if
+    it is quoted, and up to the next white space if not. Every row stays, repeated ones too. Texts
+    without findings, null ones included, and all other columns are unchanged.
     """
 
     def redact(text: str) -> str | None:
-        spans = find_secrets(text, reach)
-        return _redacted(text, spans) if spans else None
+        findings = _findings(text, reach)
+        return _redacted(text, findings) if findings else None
 
     return docs.withColumn("text", F.coalesce(_for_suspects(redact, None, pa.string()), "text"))
