@@ -2,7 +2,8 @@
 
 A packing is an array with the bin of each item. Its genes are whole bins: a child is one parent
 with some well-filled bins of the other put in. The bins that then hold an item a second time are
-removed, and their other items go back by best fit.
+removed, and so are a few poorly filled ones. Their items first take the place of smaller ones in
+other poorly filled bins, and what is loose after that goes back by best fit.
 """
 
 from bisect import bisect_left, insort
@@ -10,14 +11,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from cotaste.llm.dominance import LOOSE, replace_dominated
+
 POPULATION = 6
+# The most bins that one child takes from its donor, dissolves, and tries to fill further.
 INJECTED_BINS = 8
-DISSOLVED_BINS = 4
+DISSOLVED_BINS = 12
+REFILLED_BINS = 96
 # How far lengths are blurred when items are ordered, so that the packings of a population differ.
 ORDER_NOISE = 0.2
 
-_UNPLACED = -1
-
 
 class Island:
     """A population of packings for one set of items. The same seed gives the same history."""
@@ -28,7 +31,7 @@ class Island:
         self._fewest_possible = max(-(-self._lengths.sum() // capacity), (2 * self._lengths > capacity).sum())
 
     def _loads(self, packing: np.ndarray) -> np.ndarray:
-        placed = packing != _UNPLACED
+        placed = packing != LOOSE
         return np.bincount(packing[placed], self._lengths[placed]).astype(np.int64)
 
     def cost(self, packing: np.ndarray) -> tuple[int, float]:
@@ -41,9 +44,9 @@ class Island:
 
     def _best_fit(self, partial: np.ndarray, noise: float) -> np.ndarray:
         """Put each unplaced item, longest first, into the fullest bin that has room for it."""
-        packing, loose = np.full_like(partial, _UNPLACED), np.flatnonzero(partial == _UNPLACED)
-        staying = partial[partial != _UNPLACED]
-        packing[partial != _UNPLACED] = (np.bincount(staying) > 0).cumsum()[staying] - 1
+        packing, loose = np.full_like(partial, LOOSE), np.flatnonzero(partial == LOOSE)
+        staying = partial[partial != LOOSE]
+        packing[partial != LOOSE] = (np.bincount(staying) > 0).cumsum()[staying] - 1
         free = self._capacity - self._loads(packing)
         useful = np.flatnonzero(free >= self._lengths[loose].min(initial=self._capacity))
         rooms, n_bins = sorted(zip(free[useful].tolist(), useful.tolist(), strict=True)), len(free)
@@ -58,9 +61,23 @@ class Island:
             insort(rooms, (room - length, chosen))
         return packing
 
-    def _draw_bins(self, weights: np.ndarray, most: int) -> np.ndarray:
-        waits = self._random.exponential(size=len(weights)) / (weights + 1e-12)
-        return np.argsort(waits)[: self._random.integers(1, most, endpoint=True)]
+    def _draw_bins(self, weights: np.ndarray, most: int, fewest: int = 1) -> np.ndarray:
+        """Draw some of the bins that have a weight, each with a chance in proportion to it."""
+        bins = np.flatnonzero(weights)
+        waits = self._random.exponential(size=len(bins)) / weights[bins]
+        return bins[np.argsort(waits)[: self._random.integers(fewest, most, endpoint=True)]]
+
+    def _refilled(self, partial: np.ndarray) -> np.ndarray:
+        """Let the loose items displace smaller ones from some of the bins with the most room."""
+        loads = self._loads(partial)
+        free = (self._capacity - loads) * (loads > 0)
+        chosen = np.append(self._draw_bins(free, REFILLED_BINS, REFILLED_BINS), LOOSE)
+        items, numbers = np.flatnonzero(np.isin(partial, chosen)), np.full(len(loads) + 1, LOOSE)
+        numbers[chosen[:-1]] = np.arange(len(chosen) - 1)
+        bins = replace_dominated(self._lengths[items], numbers[partial[items]], free[chosen[:-1]])
+        refilled = partial.copy()
+        refilled[items] = chosen[bins]
+        return refilled
 
     def _child(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Cross two packings over, and mutate the result by dissolving some poorly filled bins."""
@@ -70,11 +87,11 @@ class Island:
         removed = np.zeros(len(host_loads), dtype=bool)
         removed[host[injected]] = True
         removed[self._draw_bins(self._capacity - host_loads, DISSOLVED_BINS)] = True
-        partial = np.where(injected, donor + len(host_loads), np.where(removed[host], _UNPLACED, host))
-        return self._best_fit(partial, ORDER_NOISE * self._random.random())
+        partial = np.where(injected, donor + len(host_loads), np.where(removed[host], LOOSE, host))
+        return self._best_fit(self._refilled(partial), ORDER_NOISE * self._random.random())
 
     def _from_scratch(self, noise: float) -> np.ndarray:
-        return self._best_fit(np.full(len(self._lengths), _UNPLACED, np.int32), noise)
+        return self._best_fit(np.full(len(self._lengths), LOOSE, np.int32), noise)
 
     def evolve(self, packings: Sequence[np.ndarray], n_children: int) -> list[np.ndarray]:
         """Breed from the given packings, in any order, and return the survivors with the best first.

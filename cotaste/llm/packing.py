@@ -3,7 +3,8 @@
 Pieces are ranked by length and dealt in turn to shards of bounded size, so every shard has the
 mix of lengths of the whole corpus, however many copies there are. Each shard is packed by several
 islands of a genetic algorithm, each in a task of its own. After every epoch a shuffle sends each
-island's best packing to the next island. Only lengths take part in that; ids stay where they are.
+island's best packing to the next island. At the end, the emptiest bins of all shards are packed
+together in the same way. Only lengths take part in all that; ids stay where they are.
 """
 
 from dataclasses import dataclass
@@ -27,12 +28,12 @@ CAPACITY = 4096
 ENCODED_AT_ONCE = 4 << 20
 
 _POPULATIONS = "shard bigint, island int, n_bins int, lengths array<int>, packings array<binary>"
-_PLACES = "shard bigint, slot bigint, first_slot bigint, offset bigint"
+_PLACES = "shard bigint, slot bigint, first_slot bigint, offset bigint, is_leftover boolean"
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. Each shard wastes half a sequence on average, so larger ones pack tighter."""
+    """How hard to look. Children are bred per shard, so smaller shards get more of them for each piece."""
 
     shard_pieces: int = 8192
     n_islands: int = 4
@@ -92,7 +93,7 @@ def _epoch(populations: DataFrame, epoch: int, capacity: int, search: Search) ->
 
 
 def _places(packed: DataFrame) -> DataFrame:
-    """Unfold each shard's packing: for each slot, the first slot of its bin and its offset there."""
+    """Unfold each shard's packing: each slot's bin by its first slot, and its offset there."""
 
     def unfold(batches):
         for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -104,6 +105,7 @@ def _places(packed: DataFrame) -> DataFrame:
                 "slot": slots,
                 "first_slot": slots[firsts],
                 "offset": before[:-1] - before[firsts],
+                "is_leftover": bins[slots] == np.bincount(bins, lengths).argmin(),
             })
 
     return packed.mapInArrow(unfold, _PLACES)
@@ -121,6 +123,40 @@ def _pack_shards(slots: DataFrame, capacity: int, search: Search) -> DataFrame:
     return _places(populations.groupBy("shard").agg(best).select("shard", "best.*"))
 
 
+def _place(ranked: DataFrame, n_ranks: int, capacity: int, search: Search) -> DataFrame:
+    """Add ``first_rank, offset, is_leftover`` to ``tag, length, rank``; a rank below 0 stays alone."""
+    n_shards = max(-(-n_ranks // search.shard_pieces), 1)
+    slots = ranked.where("rank >= 0").selectExpr(f"rank % {n_shards} AS shard", "length")
+    places = _pack_shards(slots, capacity, search).withColumn("rank", F.expr(f"slot * {n_shards} + shard"))
+    return ranked.join(places, "rank", "left").selectExpr(
+        "tag",
+        "length",
+        "rank",
+        f"coalesce(first_slot * {n_shards} + shard, rank) AS first_rank",
+        "coalesce(offset, 0) AS offset",
+        "coalesce(is_leftover, false) AS is_leftover",
+    )
+
+
+def _repack_leftovers(placed: DataFrame, n_ranks: int, capacity: int, search: Search) -> DataFrame:
+    """Pack the pieces of every shard's emptiest bin together, if that saves any bins."""
+    placed, left = store_measured(
+        placed,
+        "count_if(is_leftover) AS pieces",
+        "count_if(is_leftover AND offset = 0) AS bins",
+        "sum(if(is_leftover, length, 0)) AS tokens",
+    )
+    if left["tokens"] > (left["bins"] - 1) * capacity:
+        return placed
+    leftovers = placed.where("is_leftover").selectExpr("tag", "length", "rank AS old_rank")
+    repacked = _place(number_rows(leftovers, "old_rank", "rank"), left["pieces"], capacity, search)
+    repacked, needed = store_measured(repacked, "count_if(offset = 0) AS bins")
+    if needed["bins"] >= left["bins"]:
+        return placed
+    renamed = repacked.withColumn("first_rank", F.col("first_rank") + n_ranks)
+    return placed.where("NOT is_leftover").union(renamed)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, search: Search = Search()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id, piece, length``, replacing any such columns.
 
@@ -137,21 +173,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, search: Search = Se
     )
     if counts["full"] + counts["short"] < counts["all"]:
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
-    n_shards = max(-(-counts["short"] // search.shard_pieces), 1)
     # Full pieces get the ranks below 0. A sequence is named after the rank of its longest piece.
     outlines = rows.select("tag", "row.length", "row.doc_id", "row.piece")
     ranked = number_rows(outlines, "length DESC, doc_id, piece, tag", "rank", start=-counts["full"])
-    slots = ranked.where("rank >= 0").selectExpr(f"rank % {n_shards} AS shard", "length")
-    places = _pack_shards(slots, capacity, search).selectExpr(
-        f"slot * {n_shards} + shard AS rank", f"first_slot * {n_shards} + shard AS first_rank", "offset"
-    )
-    placed = ranked.select("tag", "rank").join(places, "rank", "left").join(rows, "tag")
-    sequence_id = f"coalesce(first_rank, rank) + {counts['full']} AS sequence_id"
-    return placed.selectExpr("row.*", sequence_id, "coalesce(offset, 0) AS offset")
+    placed = _place(ranked, counts["short"], capacity, search)
+    if counts["short"] > search.shard_pieces:
+        placed = _repack_leftovers(placed, counts["short"], capacity, search)
+    places = placed.selectExpr("tag", f"first_rank + {counts['full']} AS sequence_id", "offset")
+    return places.join(rows, "tag").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Give ``sequence_id, ids, doc_ids, offsets`` from packed pieces that still have their ``ids``."""
+    """Give ``sequence_id, ids, doc_ids, offsets`` from packed pieces that still have their ``ids``.
+
+    ``doc_ids`` has one entry per piece, null and repeated ids included. Further columns are left out,
+    and no rows give no rows.
+    """
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.selectExpr(

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cotaste.llm.dominance import LOOSE, replace_dominated
 from cotaste.llm.grouping_ga import Island
 from cotaste.llm.packing import Search, assemble_sequences, cut_pieces, pack_pieces
 from cotaste.llm.queries import TOKENIZER_FILE
@@ -59,6 +60,54 @@ def test_breeding_beats_best_fit_and_an_elite_is_never_lost():
     assert island.cost(Island(lengths, 100, seed=[2]).evolve([first, bred], 5)[0]) <= island.cost(bred)
 
 
+def fewest_bins(lengths, capacity):
+    """For every subset in turn, find the fewest full bins and then the lightest open one."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        lasts = [(*best[subset ^ 1 << no], length) for no, length in enumerate(lengths) if subset >> no & 1]
+        best.append(min((n, old + new) if old + new <= capacity else (n + 1, new) for n, old, new in lasts))
+    return best[-1][0]
+
+
+def test_the_default_search_finds_the_optimum_of_small_cases():
+    draw, search, n_improved = random.Random(1), Search(), 0
+    cases = [triplets(4, seed) for seed in range(25)] + [draw.choices(range(15, 60), k=12) for _ in range(50)]
+    for lengths in cases:
+        island = Island(np.array(lengths), 100, seed=[search.seed])
+        bred = island.evolve([], search.n_epochs * search.children_per_epoch)[0]
+        assert np.bincount(bred, lengths).max() <= 100 and island.cost(bred)[0] == fewest_bins(lengths, 100)
+        n_improved += island.cost(island.evolve([], 0)[0])[0] > island.cost(bred)[0]
+    assert n_improved >= 15
+
+
+@pytest.mark.parametrize(
+    ("lengths", "before", "after"),
+    [
+        ([5, 3, 4], [0, 0, LOOSE], [0, LOOSE, 0]),
+        ([4, 4, 9], [0, 0, LOOSE], [LOOSE, LOOSE, 0]),
+        ([8, 5, 5], [0, LOOSE, LOOSE], [LOOSE, 0, 0]),
+        ([9, 4, 4], [0, LOOSE, LOOSE], [0, LOOSE, LOOSE]),
+    ],
+    ids=["one for one", "one for two", "two for one", "no gain"],
+)
+def test_loose_items_replace_those_that_they_dominate(lengths, before, after):
+    lengths, before = np.array(lengths), np.array(before)
+    assert replace_dominated(lengths, before, np.array([10 - lengths[before == 0].sum()])).tolist() == after
+
+
+def test_the_default_search_saves_hundreds_of_sequences_where_best_fit_is_poor(frame):
+    """Best fit alone needs some 6,680."""
+    lengths = random.Random(1).choices(range(1025, 2049), k=16_000)
+    packed = pack_pieces(frame(PIECES, [(no, 0, length) for no, length in enumerate(lengths)]))
+    assert count_valid_sequences(records(packed), 4096) <= 6400
+
+
+def test_the_last_bins_of_the_shards_are_packed_together(frame):
+    """Each of the ten shards fills two bins and a tenth of a third."""
+    packed = pack_pieces(frame(PIECES, [(no, 0, 10) for no in range(210)]), 100, Search(shard_pieces=21))
+    assert count_valid_sequences(records(packed), 100) == 21
+
+
 def test_islands_improve_every_shard_whatever_the_layout(frame, as_if_large):
     pieces = frame(PIECES, [(no, 0, length) for no, length in enumerate(triplets(120) + [100] * 3)])
     greedy = pack_pieces(pieces, 100, Search(shard_pieces=120, n_epochs=1, children_per_epoch=0))
