@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from cotaste.llm import gru
 from cotaste.llm.batches import map_values, offsets_of, owners_of, places_of, unpack_bytes
 from cotaste.llm.columns import decodable_text, with_fields
-from cotaste.llm.sampling import lottery
-from cotaste.plans.scratch import store_counted
-from cotaste.plans.skew import lookup
+from cotaste.llm.sampling import even_sample
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 SAMPLE_SIZE = 8_000
-EXCERPT_CHARS = 1024
 TRAINING_WINDOW = 64
 TRAINING_BATCH = 128
 
@@ -52,39 +49,50 @@ def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int)
     return np.where(places < ends, _SYMBOL_OF_BYTE.take(data.take(places, mode="clip")), gru.PADDING)
 
 
-def _excerpts(docs: DataFrame, sample_size: int) -> list[tuple[str, str]]:
-    """Collect ``lang, excerpt`` from about as many documents of each language."""
+def training_windows(docs: DataFrame, sample_size: int, n_windows: int) -> DataFrame:
+    """Give ``lang, window`` for ``n_windows`` stretches of bytes, plus at most one per sampled text.
+
+    The sample has at most ``sample_size`` distinct texts with a letter, and as many of each language
+    as the others leave room for. Every language gets an equal share of the windows, and a window
+    lies anywhere in its text with equal chance.
+    """
     known = docs.select(F.col("lang").cast("string"), decodable_text().alias("text")).dropna(subset="lang")
-    sizes, n_languages = store_counted(known.groupBy("lang").count())
-    drawn = lookup(known, {"lang": sizes}).withColumn("turn", lottery("text") * F.col("count"))
-    drawn = drawn.where(F.col("turn") * n_languages <= sample_size).where(F.col("text").rlike(LETTER))
-    start = lottery("lang", "text") * F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    excerpt = F.substring("text", start.cast("int") + 1, EXCERPT_CHARS).alias("excerpt")
-    excerpts = drawn.select("turn", "lang", excerpt).distinct()
-    return [row[1:] for row in excerpts.orderBy(*excerpts.columns).limit(sample_size).collect()]
+    known = known.where(F.col("text").rlike(LETTER)).withColumn("key", F.xxhash64("text"))
+    chosen = even_sample(known, "lang", "key", sample_size)
+    per_language = -(-n_windows // max(chosen.select("lang").distinct().count(), 1))
+    chosen = chosen.selectExpr("*", f"ceil({per_language} / count(*) OVER (PARTITION BY lang)) AS share")
+    texts = known.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    start = f"pmod(xxhash64(key, no), greatest(octet_length(bytes) - {TRAINING_WINDOW}, 0) + 1)"
+    windows = f"transform(sequence(1, share), no -> substring(bytes, int({start}) + 1, {TRAINING_WINDOW}))"
+    # A generator keeps Spark from encoding the text again for every window.
+    encoded = texts.withColumn("bytes", F.explode(F.array(F.col("text").cast("binary"))))
+    return encoded.selectExpr("lang", f"explode_outer({windows}) AS window")
 
 
 def fit_language_model(
     docs: DataFrame, sample_size: int = SAMPLE_SIZE, n_units: int = 8, n_steps: int = 300, seed: int = 0
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on one excerpt each of at most ``sample_size`` documents.
+    """Learn ``lang`` from ``text``, on windows from all over at most ``sample_size`` distinct texts.
 
-    Rows without a language or without a letter are ignored, and copies count once. All languages
-    are shown equally often. ``n_units`` suits a handful of languages; raise it for dozens.
+    Rows without a language or without a letter are ignored, and any number of copies count once. Every
+    other language is learnt, provided that the sample has room for one text of each, and all are shown
+    equally often. ``n_units`` suits a handful of languages; raise it for dozens.
     """
-    sample, random = _excerpts(docs, sample_size), np.random.default_rng(seed)
-    if not sample:
+    n_windows, random = max(n_steps, 1) * TRAINING_BATCH, np.random.default_rng(seed)
+    sample = training_windows(docs, sample_size, n_windows).toArrow()
+    if not len(sample):
         return LanguageModel((UNDETERMINED,), gru.new_network(1, n_units, random))
-    names, excerpts = zip(*sample, strict=True)
-    languages, labels, counts = np.unique(names, return_inverse=True, return_counts=True)
-    data, offsets = unpack_bytes(pa.array(excerpts))
-    chances = 1 / counts[labels] / len(languages)
+    sample = sample.sort_by([("lang", "ascending"), ("window", "ascending")])
+    languages, labels = np.unique(sample["lang"], return_inverse=True)
+    data, offsets = unpack_bytes(sample["window"].combine_chunks())
+    # The languages take turns, so every batch is balanced and no window is shown twice.
+    shuffled = (random.permutation(np.flatnonzero(labels == label)) for label in range(len(languages)))
+    in_turn = np.ravel(list(zip(*shuffled, strict=False)))
+    batches = iter(in_turn[:n_windows].reshape(-1, TRAINING_BATCH))
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
-        chosen = random.choice(len(labels), TRAINING_BATCH, p=chances)
-        starts, ends = offsets[chosen], offsets[chosen + 1]
-        starts = random.integers(starts, np.maximum(ends - TRAINING_WINDOW, starts), endpoint=True)
-        return _symbols(data, starts, ends, TRAINING_WINDOW), labels[chosen]
+        chosen = next(batches)
+        return _symbols(data, offsets[chosen], offsets[chosen + 1], TRAINING_WINDOW), labels[chosen]
 
     network = gru.new_network(len(languages), n_units, random)
     gru.train(network, next_batch, n_steps)

@@ -4,10 +4,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.plans.scratch import store_counted
+from cotaste.plans.ordering import top_k
+from cotaste.plans.scratch import store, store_counted
+from cotaste.plans.skew import lookup
 
 # A filter thins the rows to this multiple of the sample, so that no task has to rank all of them.
 OVERSAMPLING = 1.2
+# With this many more, chance leaves too few not even for a sample of one.
+SPARE_ROWS = 100
 
 
 def lottery(*columns: Column | str) -> Column:
@@ -15,6 +19,19 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
+def even_sample(rows: DataFrame, group: str, key: str, sample_size: int) -> DataFrame:
+    """Store at most ``sample_size`` distinct ``group, key``, as evenly from all groups as their sizes allow.
+
+    The groups take turns to give their key with the lowest lot, so it makes no difference how often a
+    key occurs, and no group gives a second key before all have given one.
+    """
+    keys = store(rows.select(group, key).distinct())
+    drawn = lookup(keys, {group: store(keys.groupBy(group).count())}).withColumn("lot", lottery(key))
+    thinned = drawn.where(F.col("lot") * F.col("count") <= OVERSAMPLING * sample_size + SPARE_ROWS)
+    turns = top_k(thinned, [group], f"lot, {key}", sample_size, "turn")
+    return store(turns.orderBy("turn", group).limit(sample_size).select(group, key))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, features: Column, sample_size: int
 ) -> tuple[np.ndarray, np.ndarray]:

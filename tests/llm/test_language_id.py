@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from cotaste.llm import gru
-from cotaste.llm.language_id import WINDOW, fit_language_model, identify_languages
+from cotaste.llm.language_id import WINDOW, fit_language_model, identify_languages, training_windows
+from cotaste.llm.sampling import even_sample
 from tests.llm.support import DOCS, by_id, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 LABELLED = f"{DOCS}, lang string"
 # The first two have the same letters, so only their order tells them apart.
@@ -91,3 +92,49 @@ def test_a_model_without_examples_determines_nothing(frame):
 def test_the_model_does_not_depend_on_the_layout(examples, as_if_large):
     first, second = (fit_language_model(docs, 30, n_steps=3) for docs in (examples, examples.repartition(7)))
     assert all(map(np.array_equal, first.network, second.network))
+
+
+def test_a_million_copies_of_a_training_text_leave_the_weights_unchanged(spark, examples):
+    docs = examples.select("doc_id", "text", "lang")
+    copies = spark.range(1_000_000).selectExpr("id", "'καλο μηκα' AS text", "'greek' AS lang")
+    few, many = (fit_language_model(docs.union(copies.where(f"id < {n}")), 60, n_steps=3) for n in (1, 10**6))
+    assert many.languages == ("down", "greek", "up") and all(map(np.array_equal, few.network, many.network))
+
+
+def test_small_groups_are_sampled_whole_and_large_ones_share_the_rest(spark):
+    rows = spark.range(50_000).selectExpr("id AS key", "least(id DIV 5, 2) + int(id > 9000) AS lang")
+    sample = even_sample(rows.union(rows.where("lang = 0")), "lang", "key", 100)
+    assert_rows(sample.groupBy("lang").count(), [(0, 5), (1, 5), (2, 45), (3, 45)])
+
+
+def test_training_windows_come_from_all_over_a_text(frame):
+    text = "".join(letter * 20_000 for letter in "abcdefghij")
+    windows = [window for _, window in tuples(training_windows(frame(LABELLED, [(1, text, "x")]), 10, 1000))]
+    assert len(windows) == 1000 and all(window in text.encode() for window in windows)
+    assert min(np.bincount([window[0] - ord("a") for window in windows], minlength=10)) > 60
+
+
+def plain_probabilities(network, window):
+    """Run the network byte by byte, as it is defined."""
+    scores = np.tile(network.bias[:, 0].astype(float), (len(window), 1))
+    for direction, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(network.readout.shape[2])
+        for place in places:
+            seen = np.split(network.embedding[direction, window[place]], 3)
+            recalled = np.split(network.recurrent[direction] @ state, 3)
+            reset, update = (0.5 + x / (2 + 2 * abs(x)) for x in np.add(seen[:2], recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(seen[2] + reset * recalled[2])
+            scores[place] += network.readout[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_those_of_a_plain_network(frame, model):
+    texts = [f"{speak('up', n_words)} 404 {speak('greek', 20)} {speak('down', 30)}" for n_words in (9, 50)]
+    texts += ["a", "Abc, 12 fed!"]
+    found = by_id(identify_languages(frame(DOCS, enumerate(texts)), model))
+    for doc_id, data in enumerate(text.encode().lower() for text in texts):
+        windows = (data[start : start + WINDOW] for start in range(0, len(data), WINDOW))
+        labels = np.vstack([plain_probabilities(model.network, window) for window in windows])
+        pooled = labels[[byte > 127 or chr(byte).isalpha() for byte in data]].mean(axis=0)
+        assert found[doc_id]["lang_pred"] == model.languages[pooled.argmax()]
+        assert found[doc_id]["score"] == pytest.approx(pooled.max(), abs=1e-4)
