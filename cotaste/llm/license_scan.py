@@ -1,104 +1,105 @@
 """Recognising licences by the digests of their canonical texts.
 
 Case, punctuation, spacing, list markers, copyright lines and variant spellings are taken out of
-documents and known licences alike. A document's entire text is then hash-joined to the known
-digests, and so is each whole line and run of paragraphs, since a notice is usually part of a
-longer document. Nothing is matched approximately: one changed word makes another licence.
+documents and known licences alike. A document's entire text is then hash-joined to the known digests,
+and so is every run of its lines that could be among them, since a licence is often part of a longer
+document. Nothing is matched approximately: one changed word makes another licence.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.llm.columns import bind, whole_text
-from cotaste.llm.license_texts import known_licenses
-from cotaste.plans.scratch import store_measured
+from cotaste.llm.batches import map_values
+from cotaste.llm.columns import decodable_text, with_fields
+from cotaste.llm.license_digests import LONG_LICENSES
+from cotaste.llm.license_texts import RESERVED, known_licenses
+from cotaste.llm.line_runs import RUNS, describe_runs, slot_of
+from cotaste.plans.scratch import store
 from cotaste.plans.skew import lookup
 
-# Within a longer document, a licence is found if it takes up to this many paragraphs.
-MAX_PARAGRAPHS = 6
-
 _LINE_START = r"(?md)^[^\p{L}\p{N}(©\n]*+"
-COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\[<]|\d{4})|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"
-LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
-# Spellings that mean the same, as they read once spaces and punctuation are gone.
+COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\[<{]|\d{4})|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"
+# A marker goes wherever it stands, so that wrapping lines anew changes nothing. A version is no marker.
+LIST_MARKER = r"(?<![\p{L}\p{N}.])(?:[a-z]|(?=\d)(?<!version[^\w.]{1,40})\d{1,2})[.)](?!\S)"
+# The one place in a common licence, apart from the copyright line, where each holder fills in a name.
+ENDORSER = r"(?s)neither\W++the\W++names?\W++of\W.{1,200}?\Wnor\b"
+# Spellings that mean the same.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
     "https": "http",
     "licenc": "licens",
     "organis": "organiz",
+    "owner": "holder",
     "whilst": "while",
 }
 
-
-def _canonical_lines() -> Column:
-    """The text's letters and digits in lower case, with only its line breaks between them."""
-    text = F.regexp_replace(F.lower(whole_text()), f"{_LINE_START}(?:{COPYRIGHT_LINE}|{LIST_MARKER})", "")
-    return F.regexp_replace(F.replace(text, F.lit(" "), F.lit("")), r"[^\p{L}\p{N}&\n]+", "")
-
-
-def _unbroken(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+_KNOWN = ["license", "length", "checksum", "digest"]
 
 
-def _digest(passage: Column) -> Column:
-    for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        passage = F.replace(passage, F.lit(variant), F.lit(spelling))
-    return F.sha2(passage, 256)
+def canonical_lines() -> Column:
+    """The letters and digits of the ``text`` that matter, in lower case, with only line breaks between."""
+    text = F.regexp_replace(F.lower(decodable_text()), _LINE_START + COPYRIGHT_LINE, "")
+    text = F.regexp_replace(F.regexp_replace(text, ENDORSER, "neither nor"), LIST_MARKER, "")
+    for variant, spelling in {**EQUIVALENT_SPELLINGS, " ": ""}.items():
+        text = F.replace(text, F.lit(variant), F.lit(spelling))
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
-def _passages(lines: Column, max_length: int) -> Column:
-    """List the distinct lines and runs of paragraphs that are short enough to be a known licence."""
+def _described(rows: DataFrame, key: str, lengths: np.ndarray, slots: np.ndarray) -> DataFrame:
+    runs = map_values(canonical_lines(), lambda texts: describe_runs(texts, lengths, slots), RUNS)
+    return with_fields(rows, key, runs)
 
-    def may_be_known(passage: Column) -> Column:
-        return F.octet_length(passage).between(1, max_length)
 
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, no: Column) -> Column:
-            counts = F.sequence(F.lit(1), F.least(F.size(paragraphs) - no, F.lit(MAX_PARAGRAPHS)))
-            joined = F.transform(counts, lambda n: F.concat_ws("", F.slice(paragraphs, no + 1, n)))
-            return F.filter(joined, may_be_known)
+def digest_licenses(licenses: DataFrame) -> DataFrame:
+    """Turn ``license, text`` into ``license, length, checksum, digest`` of the canonical texts."""
+    nothing = np.zeros(0, np.int64)
+    return _described(licenses, "license", nothing, nothing).select(_KNOWN)
 
-        return F.flatten(F.transform(paragraphs, starting_at))
 
-    paragraphs = F.transform(F.split(lines, "\n\n+"), _unbroken)
-    return F.array_union(F.filter(F.split(lines, "\n"), may_be_known), bind(paragraphs, runs))
+def standard_licenses(spark: SparkSession) -> DataFrame:
+    """Give the digests of common licences in full, of their headers, and of one-line notices."""
 
+    def table(rows, names: list[str]) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names)).coalesce(1)
 
-def standard_licenses(spark: SparkSession) -> DataFrame:
-    """Give ``license, text`` for common short licences, headers and one-line notices."""
-    return spark.createDataFrame(pa.table(list(zip(*known_licenses(), strict=True)), ["license", "text"]))
+    return digest_licenses(table(known_licenses(), ["license", "text"])).union(table(LONG_LICENSES, _KNOWN))
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Give ``doc_id, license, licenses, canonical_sha256`` by a table of ``license, text``.
+    """Give ``doc_id, license, licenses, canonical_sha256`` by a table of ``license, text`` or of digests.
 
-    ``license`` is the one that the entire text is, or null; if a text is listed under several
-    names, the first. ``licenses`` names in order all that the document is or contains.
-    A null or empty text has none. Rows that agree in id and canonical text are reported once.
-    Known licences without a name, or without a letter or digit, are ignored. Texts of any
-    length are read whole, further columns are left out, and either table may be empty.
+    ``license`` is the one that the entire text is, or null; if a text is listed under several names,
+    the first. ``licenses`` names in order all that make up any run of whole lines. Left out are those
+    that a longer finding merely quotes, and "All rights reserved" if the document has any other licence.
+
+    A null or empty text has none, and texts of any length are read whole. Repeated rows and null ids
+    get their results too. Known licences without a name, or without a letter or digit, are ignored.
+    Further columns are left out, and either table may be empty.
     """
-    texts = licenses.select("license", _unbroken(_canonical_lines()).alias("text")).where("text != ''")
-    known = texts.withColumns({"digest": _digest(F.col("text")), "size": F.octet_length("text")})
-    # No spelling has more than three times the bytes of an equivalent one.
-    longest = "3 * coalesce(max(size), 0) AS max_length"
-    known, sizes = store_measured(known.drop("text").dropna().distinct(), longest)
-
-    def digests(lines: Column) -> Column:
-        passages = F.array_prepend(_passages(lines, sizes["max_length"]), _unbroken(lines))
-        return F.transform(passages, _digest)
-
-    hashed = docs.select("doc_id", bind(_canonical_lines(), digests).alias("digests"))
-    probes = hashed.selectExpr("doc_id", "digests[0] AS canonical_sha256", "digests").selectExpr(
-        "doc_id", "canonical_sha256", "posexplode_outer(digests) AS (place, digest)"
-    )
-    found = lookup(probes, {"digest": known}, "left").where("place = 0 OR license IS NOT NULL")
-    reports = found.groupBy("doc_id", "canonical_sha256").agg(
-        F.expr("min(license) FILTER (WHERE place = 0) AS license"),
-        F.expr("sort_array(collect_set(license)) AS licenses"),
+    known = digest_licenses(licenses) if "text" in licenses.columns else licenses.select(_KNOWN)
+    known = store(known.dropna().where("length > 0"))
+    # There are at most as many lengths as the longest licence has bytes, and a fixed number of slots.
+    outline = known.agg(F.collect_set("length"), F.collect_set(slot_of(F.col("length"), F.col("checksum"))))
+    described = _described(docs, "doc_id", *(np.array(values, np.int64) for values in outline.first()))
+    described = store(described.withColumn("row_no", F.monotonically_increasing_id()))
+
+    whole = "row_no", "doc_id", "digest AS canonical_sha256", "length"
+    names = known.groupBy("digest").agg(F.expr("collect_set(license) AS names"))
+    found = lookup(described.selectExpr(*whole, "inline(runs)"), {"digest": names}, "left")
+    earlier = "PARTITION BY row_no ORDER BY start, end DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    is_quoted = f"max(if(names IS NULL, 0, end)) OVER ({earlier}) >= end"
+    reports = (
+        found.withColumn("names", F.expr(f"if({is_quoted}, NULL, names)"))
+        .groupBy("row_no", "doc_id", "canonical_sha256")
+        .agg(
+            F.expr("min(array_min(names)) FILTER (WHERE end - start = length) AS license"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(names)))) AS names"),
+        )
     )
-    return reports.select("doc_id", "license", "licenses", "canonical_sha256")
+    granted = f"if(size(names) > 1, array_remove(names, '{RESERVED[0]}'), names) AS licenses"
+    without_runs = described.where("size(runs) = 0").selectExpr("doc_id", "NULL", "array()", "digest")
+    return reports.selectExpr("doc_id", "license", granted, "canonical_sha256").union(without_runs)

@@ -1,5 +1,6 @@
 """The licences that are recognised out of the box, by their SPDX identifiers."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -86,6 +87,8 @@ WORDINGS = {
     "Apache-2.0": (_APACHE_HEADER, []),
     "MPL-2.0": (_MPL_HEADER, []),
 }
+# Whom the BSD disclaimer may name in place of the copyright holders.
+BSD_PROVIDERS = ("REGENTS", "AUTHOR", "AUTHORS")
 GNU_LICENSES = {
     "GPL": ("GNU General Public License", ["2", "3"]),
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
@@ -119,6 +122,9 @@ def known_licenses() -> Iterator[tuple[str, str]]:
     for license_id, (wording, titles) in WORDINGS.items():
         for title, reservation in product(["", *titles], ["", RESERVED[1]]):
             yield license_id, f"{title}\n{reservation}\n{wording}"
+        if license_id.startswith("BSD"):
+            for provider, reservation in product(BSD_PROVIDERS, ["", RESERVED[1]]):
+                yield license_id, f"{reservation}\n{re.sub('COPYRIGHT HOLDERS?', provider, wording)}"
     for short, (name, versions) in GNU_LICENSES.items():
         for version, work in product(versions, ("program", "library")):
             header = _GNU_HEADER.format(work=work, name=name, version=version)

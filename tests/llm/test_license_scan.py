@@ -1,15 +1,52 @@
 """Licences are recognised in any layout, and only in their exact wording. The holders are made up."""
 
+import hashlib
+import random
 import textwrap
+import zlib
+from itertools import accumulate, combinations
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cotaste.llm.license_scan import scan_licenses, standard_licenses
 from cotaste.llm.license_texts import RESERVED, WORDINGS, known_licenses
+from cotaste.llm.line_runs import describe_runs, slot_of
 from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, with_clashing_columns
 from tests.support import assert_rows
 
 LICENSES = "license string, text string"
 MIT, BSD, APACHE = (WORDINGS[name][0] for name in ("MIT", "BSD-3-Clause", "Apache-2.0"))
 
+# Debian and its relatives ship these texts.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def known_runs(lines, known):
+    """Try all runs of lines, and give ``start, end, passage`` for the known ones."""
+    edges, joined = sorted(set(accumulate(map(len, lines), initial=0))), "".join(lines)
+    return [(*run, joined[slice(*run)]) for run in combinations(edges, 2) if joined[slice(*run)] in known]
+
 
 def test_layout_does_not_matter_but_wording_does(spark, frame):
     rewrapped = "\r\n".join(textwrap.wrap(MIT.replace('"', "“"), 31)).swapcase()
@@ -18,12 +55,17 @@ def test_layout_does_not_matter_but_wording_does(spark, frame):
     expected = {
         f"The MIT Licence\n\nCopyright (c) 2011 Jo Roe\n© Others\n\n{rewrapped}": ("MIT", ["MIT"]),
         MIT.replace("sublicense", "sub-licence").replace(" and ", " & "): ("MIT", ["MIT"]),
-        f"(c) 1999 Roe. All rights reserved.\n{respelt}": ("BSD-3-Clause", ["BSD-3-Clause", RESERVED[0]]),
-        f"{header.replace('http', 'https')}\nimport os\n": (None, ["Apache-2.0"]),
+        f"(c) 1999 Roe. All rights reserved.\n{respelt}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        " ".join(BSD.replace("the copyright holder", "Roe Co.").split()): ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"#!/bin/python\n{header.replace('http', 'https')}import os\n": (None, ["Apache-2.0"]),
+        "\n\n".join(["before", *MIT.split(), "after"]): (None, ["MIT"]),
         f"{prose(1, 200_000)}\nreleased under the MIT licence!\nLicensed under CC BY-NC 4.0.\nmore": (
             None,
             ["CC-BY-NC-4.0", "MIT"],
         ),
+        "Licensed under the GNU General Public License, version\n2.": ("GPL-2.0-only", ["GPL-2.0-only"]),
+        "text\nCopyright 2020 Jo Roe. All rights reserved.": (None, [RESERVED[0]]),
+        "All rights reserved.\ntext\n" * 30_000 + "SPDX-License-Identifier: ISC": (None, ["ISC"]),
         MIT.replace("free of charge", "for a fee"): (None, []),
         MIT.replace("portions of the Software.", "portions of the Software. Do no evil."): (None, []),
         "This is not released under the MIT License.": (None, []),
@@ -35,6 +77,44 @@ def test_layout_does_not_matter_but_wording_does(spark, frame):
     assert_rows(found, [(no, *finding) for no, finding in enumerate(expected.values())])
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system has no licence texts")
+def test_published_texts_are_recognised_whole_and_inside_code(spark, frame):
+    expected = {}
+    for file, name in SYSTEM_LICENSES.items():
+        text = (SYSTEM_FOLDER / file).read_text()
+        expected[text] = name, [name]
+        expected[f"int x;\n/*\n{textwrap.indent(text.upper(), ' * ')} */\nint y;"] = None, [name]
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        expected[f"Our terms\n{terms}{end}"] = None, [name]
+    found = scan_licenses(frame(DOCS, enumerate(expected)), standard_licenses(spark)).drop("canonical_sha256")
+    assert_rows(found, [(no, *finding) for no, finding in enumerate(expected.values())])
+
+
+@given(st.lists(st.text("ab\n", max_size=25), max_size=5), st.sets(st.text("ab", min_size=1, max_size=6)))
+@settings(max_examples=300, deadline=None)
+def test_the_filter_passes_every_known_run(texts, known):
+    digests = {hashlib.sha256(passage.encode()).hexdigest(): passage for passage in known}
+    slots = np.array([slot_of(len(passage), zlib.adler32(passage.encode())) for passage in known])
+    described = describe_runs(pa.array(texts, pa.string()), np.unique(list(map(len, known))), slots)
+    for text, row in zip(texts, described.to_pylist(), strict=True):
+        runs = [(run["start"], run["end"], digests.get(run["digest"])) for run in row["runs"]]
+        assert sorted(run for run in runs if run[2]) == known_runs(text.split("\n"), known)
+
+
+def test_findings_equal_a_search_of_all_runs_of_lines(frame, as_if_large):
+    draw, words = random.Random(1), ["use", "it", "freely"]
+    terms = {" ".join(draw.choices(words, k=n)): f"L{n}" for n in (2, 3, 4, 5, 20, 40)}
+    names, rows, expected = {text.replace(" ", ""): name for text, name in terms.items()}, [], []
+    for doc_id in range(300):
+        parts = " ".join(draw.choices([*terms, *words], k=draw.randint(1, 4))).split()
+        rows.append((doc_id, "".join(word + draw.choice([" ", " ", "\n", "\n\n"]) for word in parts)))
+        runs = known_runs(rows[-1][1].replace(" ", "").split("\n"), names)
+        outer = [a for a in runs if not any(a != b and b[0] <= a[0] and a[1] <= b[1] for b in runs)]
+        expected.append((doc_id, names.get("".join(parts)), sorted({names[run[2]] for run in outer})))
+    found = scan_licenses(frame(DOCS, rows), frame(LICENSES, [(name, text) for text, name in terms.items()]))
+    assert_rows(found.drop("canonical_sha256"), expected)
+
+
 def test_no_two_standard_licences_share_a_canonical_text(spark, frame):
     known = list(known_licenses())
     found = scan_licenses(frame(DOCS, enumerate(text for _, text in known)), standard_licenses(spark))
@@ -46,6 +126,6 @@ def test_own_licences_ties_repeated_rows_and_empty_tables(frame, as_if_large):
     own = frame(LICENSES, [("B", "Use it."), ("A", "use it"), ("A", "USE IT"), *unusable])
     docs = frame(DOCS, [(1, "Use, it"), (1, "Use, it"), (None, "x"), (None, None)])
     found = scan_licenses(docs, own).drop("canonical_sha256")
-    assert_rows(found, [(1, "A", ["A", "B"]), (None, None, []), (None, None, [])])
-    assert_rows(scan_licenses(docs, frame(LICENSES, [])).select("licenses"), [([],)] * 3)
+    assert_rows(found, [(1, "A", ["A", "B"])] * 2 + [(None, None, [])] * 2)
+    assert_rows(scan_licenses(docs, frame(LICENSES, [])).select("licenses"), [([],)] * 4)
     assert_rows(scan_licenses(frame(DOCS, []), own), [])
