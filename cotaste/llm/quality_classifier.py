@@ -111,5 +111,8 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = THRESHOLD)
 
 
 def drop_low_quality(docs: DataFrame, model: Forest, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents whose score reaches the threshold, with all their columns."""
+    """Keep the documents whose score reaches the threshold, with all their columns, whatever their names.
+
+    Texts are scored as by ``score_quality``, so repeated rows stay or go together. No rows give no rows.
+    """
     return docs.where(_score(model) >= threshold)

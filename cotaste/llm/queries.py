@@ -17,14 +17,15 @@ from cotaste.llm.lexical_search import rank_documents
 from cotaste.llm.license_scan import scan_licenses, standard_licenses
 from cotaste.llm.list_digests import list_digests
 from cotaste.llm.mixing import Mixture, repeating_weights
-from cotaste.llm.packing import cut_pieces, pack_pieces
+from cotaste.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from cotaste.llm.prefix_trie import PrefixTrie
 from cotaste.llm.quality_classifier import fit_quality_model, score_quality
 from cotaste.llm.quality_rules import apply_rules, learn_rules
 from cotaste.llm.secret_scan import STRONG_KINDS, scan_secrets
 from cotaste.llm.url_filter import judge_urls
-from cotaste.plans.scratch import frees_intermediates
+from cotaste.plans.scratch import frees_intermediates, store
 from cotaste.plans.sizing import widen_scan
+from cotaste.plans.skew import lookup
 from cotaste.queries.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -73,6 +74,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def planned_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Tokenise the documents again, and put the sequences of their ``packing_plan`` together."""
+    name = "struct(doc_id, piece, length, ids_crc32) AS name"
+    pieces = cut_pieces(docs, TOKENIZER_FILE, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    ids = store(pieces.selectExpr(name, "ids").dropDuplicates(["name"]))
+    return assemble_sequences(lookup(plan.selectExpr("*", name), {"name": ids}))
+
+
 def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """Give the nodes of a ``PrefixTrie`` with ``ends_sha256``, the digest of the members that end there."""
     trie, node = PrefixTrie(turns, conv_ids), ["conv_id", "depth"]
@@ -100,8 +109,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 @corpus_query
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's statistics, and keep or reject it by fixed and learned rules."""
-    docs = widen_scan(read_documents(spark, data_dir))
-    judged = apply_rules(docs, learn_rules(docs, training_labels(spark, data_dir)))
+    docs = read_documents(spark, data_dir)
+    judged = apply_rules(widen_scan(docs), learn_rules(docs, training_labels(spark, data_dir)))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
@@ -114,7 +123,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @corpus_query
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licences that every document is or contains."""
+    """Name the licences that every document is or contains; "All rights reserved" counts only alone."""
     return scan_licenses(widen_scan(read_documents(spark, data_dir)), standard_licenses(spark)).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_licenses",
@@ -160,8 +169,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 @corpus_query
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
-    docs = widen_scan(read_documents(spark, data_dir))
-    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
+    docs = read_documents(spark, data_dir)
+    scored = score_quality(widen_scan(docs), fit_quality_model(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
