@@ -1,47 +1,63 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given, whatever those are called.
-
-A null text counts as empty, and texts of any length are handled whole. Other columns, ids included,
-may be null. Repeated rows are exact copies, of which one stays. An empty table stays empty, and
-without any labelled document the classifier rejects nothing.
+tables. All but the last return the columns that they were given, whatever those are called and
+whether or not they are null. Every stage reads texts of any length whole, and leaves an empty table empty.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.llm.exact_dedup import drop_copies
 from cotaste.llm.jaccard_join import JaccardJoin
 from cotaste.llm.quality_classifier import drop_low_quality, fit_quality_model
-from cotaste.llm.queries import corpus_query, packing_plan, read_documents, training_labels
+from cotaste.llm.queries import corpus_query, packing_plan, planned_sequences, read_documents, training_labels
 from cotaste.llm.secret_scan import redact_secrets
-from cotaste.plans.scratch import store
+from cotaste.plans.scratch import frees_intermediates, scratch_path, scratch_scope, store
 from cotaste.plans.sizing import widen_scan
+from cotaste.queries.tables import table_path
+from cotaste.sources.writers import require_replaceable, write_table
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 @corpus_query
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop all that it rejects."""
-    docs = widen_scan(docs)
-    return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
+    """Train the quality classifier on the labelled documents, and drop all that it rejects.
+
+    Only the text is judged, null as empty, so repeated rows stay or go together. A score exactly on the
+    threshold stays. Without any labelled document nothing is rejected.
+    """
+    return drop_low_quality(widen_scan(docs), fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 @corpus_query
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals an empty one, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 @corpus_query
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id."""
+    """Of texts linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id.
+
+    All texts without words, null ones too, are linked. A null id is the largest, and of repeated rows
+    one stays.
+    """
     return JaccardJoin(docs).survivors()
 
 
 @corpus_query
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` up to date where there is one."""
+    """Replace credentials by a placeholder, and bring ``n_chars`` up to date where there is one.
+
+    Every row stays, repeated ones too. A null text or a null ``n_chars`` stays null.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -51,7 +67,11 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 @corpus_query
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a sequence of 4,096 tokens."""
+    """Tokenise the documents, and give each piece its place in a sequence of 4,096 tokens.
+
+    A null or empty text is the end-of-document token alone. Repeated rows and null ids get places of
+    their own, and further columns are left out.
+    """
     return packing_plan(docs)
 
 
@@ -64,10 +84,32 @@ STAGES = [
 ]
 
 
+@frees_intermediates
+def _after(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """Store each stage's result, and then free its working tables and the result before it."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    return store(stages[-1](spark, _after(spark, stages[:-1], sf_dir), sf_dir))
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet, and return the packing plan.
+
+    Two tables are left, from which ``build_sequences`` works: the cleaned ``documents`` and the ``plan``.
+    Without an ``output`` folder, they lie in the shared folder until the application ends.
+    """
+    *filters, redact, pack = (stage for _, stage in STAGES)
+    output = output or scratch_path(spark)
+    cleaned_path, plan_path = table_path(output, "documents"), table_path(output, "plan")
+    require_replaceable(spark, cleaned_path)
+    require_replaceable(spark, plan_path)
+    with scratch_scope(spark):
+        cleaned = write_table(redact(spark, _after(spark, filters, sf_dir), sf_dir), cleaned_path)
+    with scratch_scope(spark):
+        return write_table(pack(spark, cleaned, sf_dir), plan_path)
+
+
 @corpus_query
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written as Parquet to the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def build_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """Give ``sequence_id, ids, doc_ids, offsets`` from the two tables that ``run`` has left in a folder."""
+    return planned_sequences(read_documents(spark, output), spark.read.parquet(table_path(output, "plan")))
