@@ -1,5 +1,6 @@
 """What the corpus operators must compute, in plain Python or by the public tokenizer libraries."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -73,3 +74,43 @@ def count_valid_sequences(placed, capacity):
         offsets, lengths = zip(*sorted(parts), strict=True)
         assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= capacity
     return len(sequences)
+
+
+def ordered_conversations(rows):
+    """Map each id to the tuple of its turns, from rows of ``conv_id, turn, role, text``."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {no: tuple(turn[2:] for turn in sorted(turns[no])) for no in turns if no is not None}
+
+
+def trie_nodes(paths):
+    """Map each prefix to its row in the trie, which ends with the list of the members that end there."""
+    members = brute_force.grouped((path[:n], no) for no, path in paths.items() for n in range(len(path) + 1))
+    n_children, n_leaves, saved = Counter(prefix[:-1] for prefix in members if prefix), Counter(), Counter()
+    for prefix, ids in members.items():
+        for top in range(len(prefix) + 1):
+            n_leaves[prefix[:top]] += not n_children[prefix]
+            saved[prefix[:top]] += (len(ids) - 1) * len(prefix[-1][1].encode().split()) if prefix else 0
+    return {
+        prefix: (min(ids), len(prefix), min(members[prefix[:-1]]) if prefix else None, len(ids))
+        + (n_children[prefix], n_leaves[prefix], saved[prefix], sorted(n for n in ids if paths[n] == prefix))
+        for prefix, ids in members.items()
+    }
+
+
+def with_digests(nodes):
+    """Replace the list that ends each row of ``trie_nodes`` by its digest."""
+    listed = [(row, ",".join(map(str, ids))) for *row, ids in nodes.values()]
+    return [(*row, hashlib.sha256(text.encode()).hexdigest()) for row, text in listed]
+
+
+def capped_targets(sizes, weights):
+    """Share out all sizes by weight, and reshare whatever exceeds three times a source's size."""
+    full = {}
+    while True:
+        rest, others = sum(sizes.values()) - sum(full.values()), sizes.keys() - full.keys()
+        targets = {source: rest * weights[source] / sum(map(weights.get, others)) for source in others}
+        if not (over := {name: 3.0 * sizes[name] for name in others if targets[name] > 3 * sizes[name]}):
+            return targets | full
+        full |= over

@@ -3,7 +3,9 @@
 import hashlib
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +16,25 @@ import corpus_pipeline
 from cotaste.llm import queries, queries_sql
 from cotaste.llm.__main__ import main
 from cotaste.llm.secret_scan import find_secrets
-from cotaste.plans.scratch import store
+from cotaste.plans.scratch import scratch_path, scratch_scope, store
 from tests.llm.definitions import (
     COUNTS,
+    capped_targets,
     count_valid_sequences,
     library_ids,
     library_pieces,
     near_copy_classes,
     text_counts,
 )
-from tests.llm.support import AWKWARD_TEXTS, CLASHING_NAMES, by_id, records
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    CLASHING_NAMES,
+    DOCS,
+    by_id,
+    prose,
+    records,
+    with_clashing_columns,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -71,6 +82,26 @@ def test_exact_copies_equal_their_sql(spark, folder):
     assert_matches_sql(queries.exact_copies(spark, folder), queries_sql.EXACT_COPIES, folder)
 
 
+def test_benchmark_matches_equal_their_sql(spark, folder):
+    assert_matches_sql(queries.benchmark_matches(spark, folder), queries_sql.BENCHMARK_MATCHES, folder)
+
+
+def test_the_conversation_trie_equals_its_sql(spark, folder):
+    assert_matches_sql(queries.conversation_trie(spark, folder), queries_sql.CONVERSATION_TRIE, folder)
+
+
+def test_every_source_comes_near_its_target(spark, folder, documents):
+    mixed, sizes, taken = by_id(queries.source_mix(spark, folder)), Counter(), Counter()
+    for doc_id, row in documents.items():
+        assert mixed[doc_id]["taken"] / 3 <= mixed[doc_id]["size"] == len(row["text"].encode().split())
+        sizes[row["source"]] += mixed[doc_id]["size"]
+        taken[row["source"]] += mixed[doc_id]["taken"]
+    targets = capped_targets(sizes, {source: (5, 2, 1)[no % 3] for no, source in enumerate(sorted(sizes))})
+    assert {row["source"]: row["source_size"] for row in mixed.values()} == sizes
+    assert {row["source"]: row["target"] for row in mixed.values()} == pytest.approx(targets, rel=1e-12)
+    assert dict(taken) == pytest.approx(targets, rel=0.004)
+
+
 def test_rules_count_exactly_and_agree_with_held_out_labels(spark, folder, documents, held_out_labels):
     judged = by_id(queries.rule_verdicts(spark, folder))
     for doc_id, row in documents.items():
@@ -147,3 +178,40 @@ def test_the_pipeline_takes_awkward_and_empty_tables(spark, tmp_path, texts):
     pq.write_table(pa.table({"doc_id": nothing, "quality": nothing}), tmp_path / "labels.parquet")
     # The three texts without words are copies of each other.
     assert corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").count() == len(set(texts[2:7]))
+
+
+def test_a_run_leaves_only_the_two_tables_that_rebuild_its_sequences(spark, data_root, tmp_path):
+    with scratch_scope(spark):
+        plan = records(corpus_pipeline.run(spark, str(data_root / "sf0.001"), str(tmp_path)))
+        assert not list(Path(urlparse(scratch_path(spark)).path).parent.rglob("*.parquet"))
+    texts = {no: row["text"] for no, row in by_id(queries.read_documents(spark, str(tmp_path))).items()}
+    expected = defaultdict(bytes)
+    for row in sorted(plan, key=lambda row: row["offset"]):
+        pieces = library_pieces(queries.TOKENIZER_FILE, texts[row["doc_id"]], 4096)
+        expected[row["sequence_id"]] += pieces[row["piece"]].tobytes()
+    sequences = corpus_pipeline.build_sequences(spark, str(tmp_path))
+    assert_rows(sequences.select("sequence_id", "ids"), expected.items())
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_has_its_stated_results_for_awkward_rows(spark, frame, tmp_path, name):
+    # The password is made up for the test.
+    long, short = f"{prose('long', 150_000)} password=madeup1", prose("short", 200)
+    rows = [(1, None), (2, ""), (3, " "), (4, long), (5, f"{long} more"), (None, short), *[(6, short)] * 2]
+    rows += [(no, prose(no, 200) if no % 2 else "#" * no) for no in range(10, 70)]
+    labels = [{"doc_id": no, "quality": int(len(text or "") > 100)} for no, text in rows]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    expected = {
+        "quality_classifier": [row for row in rows if len(row[1] or "") > 100],
+        "exact_dedup": rows[1:5] + rows[7:],
+        "ngram_jaccard_join": [rows[0], rows[3], *rows[7:]],
+        "secret_scan": [(no, text and text.replace("madeup1", "[REDACTED]")) for no, text in rows],
+    }
+    stage, docs = dict(corpus_pipeline.STAGES)[name], with_clashing_columns(frame(DOCS, rows))
+    result = stage(spark, docs, str(tmp_path))
+    if name in expected:
+        assert_rows(result, [(*row, *CLASHING_NAMES) for row in expected[name]])
+    else:
+        cut = [(no, ids) for no, text in rows for ids in library_pieces(queries.TOKENIZER_FILE, text, 4096)]
+        assert_rows(result.select("doc_id", "ids_crc32"), [(no, zlib.crc32(ids)) for no, ids in cut])
+        assert count_valid_sequences(records(result), 4096)
