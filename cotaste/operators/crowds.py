@@ -1,72 +1,113 @@
 """Neighbours for users who rated several bestsellers, without pairing off their raters.
 
-A user's *taste* is their ratings of the bestsellers. Two users who share no other item have the
-weight of their tastes, so each pair of tastes is weighed once. Ties go to the higher id, so among
-such strangers only the highest ids of each taste can be neighbours. Single users are paired only
-where they share an item that is no bestseller.
+A user's *taste* is their ratings of the bestsellers. Two users who share no other item have the weight
+of their tastes, so among such strangers the neighbours are found by an exact top-k search over tastes.
+Single users are paired only where they share an item that is no bestseller.
+
+Ties go to the higher id. So only the highest ids of each taste take part, and an item's raters are
+searched from the highest id down, in ever more blocks at a time. A seeker who has enough perfect
+matches is done, and the others take their weakest choice along as the floor for the next blocks. A tile
+of seekers and raters gives nothing but each seeker's best, so no pair is stored that is not a choice.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from cotaste.operators.taste_search import TileSearch
 from cotaste.plans.ordering import rank_within
 from cotaste.plans.scratch import store
-from cotaste.plans.skew import balanced_join, lookup
+from cotaste.plans.sizing import fan_out
+from cotaste.plans.skew import lookup
 
-# An item is a bestseller if the pairs of its raters outnumber all ratings by this factor.
+# Tastes are searched if the bestsellers after the first have this many pairs of raters per rating.
 PAIRS_PER_RATING = 16
 # Only the most popular ones are treated so; the others go the way of any item.
-MAX_BESTSELLERS = 16
+MAX_BESTSELLERS = 256
+
+# A tile has a block of raters and about this many seekers.
+BLOCK_RATERS = 32_768
+TILE_SEEKERS = 4096
+# Each step reaches this many times as far down an item's raters as the one before.
+GROWTH = 8
+
+_SEARCH = ["user_id", "item_id", "depth", "ceiling"]
+_TILE = ["item_id", "share", "block"]
 
 
 def bestsellers(popularity: DataFrame) -> list:
-    """List the ids of the bestsellers among ``item_id, n_raters``, if there are at least two."""
-    n_ratings = popularity.selectExpr("sum(n_raters)").scalar()
-    crowded = popularity.where(F.pow("n_raters", 2) / 2 > PAIRS_PER_RATING * n_ratings)
-    ids = [row.item_id for row in crowded.sort(F.desc("n_raters"), "item_id").take(MAX_BESTSELLERS)]
-    return ids if len(ids) > 1 else []
+    """List the ids among ``item_id, n_raters`` whose pairs of raters outnumber all ratings.
+
+    The list is empty if pairing off the raters of all but the first of them is cheap.
+    """
+    pairs = F.pow("n_raters", 2) / 2 / popularity.selectExpr("sum(n_raters)").scalar()
+    crowded = popularity.withColumn("pairs", pairs).where("pairs > 1")
+    items = crowded.sort(F.desc("n_raters"), "item_id").take(MAX_BESTSELLERS)
+    is_cheap = sum(item.pairs for item in items[1:]) <= PAIRS_PER_RATING
+    return [] if is_cheap else [item.item_id for item in items]
 
 
 def tastes(popular_ratings: DataFrame) -> DataFrame:
-    """Give ``user_id, taste`` where these ratings vary. A taste is named after its first user."""
-    stars = F.expr("sort_array(collect_list(struct(item_id, rating))) AS stars")
-    users = popular_ratings.groupBy("user_id").agg(stars)
-    users = store(users.where("array_min(stars.rating) < array_max(stars.rating)"))
-    names = store(users.groupBy("stars").agg(F.expr("min(user_id) AS taste")))
-    return store(lookup(users, {"stars": names}).drop("stars"))
+    """Give ``user_id, taste``, a sorted list of ``item_id, rating``, where these ratings vary."""
+    taste = F.expr("sort_array(collect_list(struct(item_id, double(rating) AS rating))) AS taste")
+    users = popular_ratings.groupBy("user_id").agg(taste)
+    return users.where("array_min(taste.rating) < array_max(taste.rating)")
 
 
-def _ranked(rows: DataFrame, group: str, order: str, rank: str) -> DataFrame:
-    grouped = store(rows.selectExpr("*", f"struct({group}) AS _group"))
-    return store(rank_within(grouped, "_group", order, rank).drop("_group"))
+def _contenders(seekers: DataFrame, raters: DataFrame) -> DataFrame:
+    """Keep the raters who can be chosen, with their ``place`` from the item's highest id down."""
+    depths = store(seekers.groupBy("item_id").agg(F.expr("max(depth) AS depth")))
+    wanted = lookup(raters, {"item_id": depths})
+    alike = store(wanted.selectExpr("user_id", "depth", "struct(item_id, taste) AS kind"))
+    # One more of each kind stays, as one of them may be the seeker.
+    first = rank_within(alike, "kind", "user_id DESC", "place").where("place <= depth + 1")
+    return store(rank_within(store(first.select("user_id", "kind.*")), "item_id", "user_id DESC", "place"))
 
 
-def taste_pairs(seekers: DataFrame, raters: DataFrame) -> DataFrame:
-    """Pair each taste ``id_a`` that wants an item with each taste ``id_b`` among the item's raters."""
-    groups = raters.groupBy("item_id", F.expr("taste AS id_b")).agg(
-        F.expr("count(*) AS n_members"), F.expr("max(user_id) AS highest")
+def _search_blocks(seekers: DataFrame, raters: DataFrame, higher_only: bool) -> DataFrame:
+    """Give each search, for each block of its item, the best raters as ``rater_id, strength``."""
+    raters = raters.selectExpr("user_id", "item_id", "taste", f"(place - 1) DIV {BLOCK_RATERS} AS block")
+    blocks = raters.groupBy("item_id").agg(F.expr("min(block) AS low"), F.expr("max(block) AS high"))
+    shares = seekers.groupBy("item_id").agg(F.expr(f"ceil(count(*) / {TILE_SEEKERS}) AS n_shares"))
+    layouts = {"item_id": store(blocks.join(shares, "item_id"))}
+    asking = lookup(seekers, layouts).selectExpr(
+        "*", "pmod(xxhash64(user_id), n_shares) AS share", "explode(sequence(low, high)) AS block"
     )
-    asking = seekers.groupBy("item_id", F.expr("taste AS id_a")).agg(F.expr("max(depth) AS depth"))
-    return store(balanced_join(store(asking), store(groups), "item_id"))
+    offered = lookup(raters, layouts).selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+    rows = asking.unionByName(offered, allowMissingColumns=True).drop("low", "high", "n_shares")
+    schema = rows.selectExpr(*_SEARCH, "user_id AS rater_id", "bigint(NULL) AS strength").schema
+    fields = to_arrow_schema(schema)
 
+    def search(tile: pa.Table) -> pa.Table:
+        found = [fields.empty_table()]
+        for seeker, rater, strength in TileSearch(tile, higher_only).choices():
+            columns = [*tile.select(_SEARCH).take(seeker).columns, tile["user_id"].take(rater), strength]
+            found.append(pa.table(columns, schema=fields))
+        return pa.concat_tables(found)
 
-def first_strangers(seekers: DataFrame, raters: DataFrame, weighed: DataFrame, per_weight: bool) -> DataFrame:
-    """Give ``id_a, id_b``: for each seeker, the item's first ``depth`` raters by their tastes' weight.
+    return fan_out(rows, *_TILE).groupBy(*_TILE).applyInArrow(search, schema)
 
-    ``weighed`` are the ``taste_pairs`` that have a ``weight``. With ``per_weight``, a seeker gets
-    that many raters for each absolute weight.
+
+def first_strangers(seekers: DataFrame, raters: DataFrame, higher_only: bool = False) -> DataFrame:
+    """Give ``id_a, id_b``: for each seeker, the item's first ``depth`` raters by the weight of their tastes.
+
+    Both tables have ``user_id, item_id, taste`` and should be stored. A seeker also has a ``depth`` and
+    a ``ceiling``, which mean what ``TileSearch`` says.
     """
-    shortlist = ["id_a", "item_id", "level"]
-    weighed = weighed.withColumn("level", F.expr("abs(weight)" if per_weight else "0"))
-    groups = _ranked(weighed, ", ".join(shortlist), "abs(weight) DESC, highest DESC", "place")
-    # Each group before this one has a member who precedes all of its own.
-    member_no = "explode(sequence(1L, least(depth - place + 1, n_members))) AS member_no"
-    offers = groups.where("place <= depth").selectExpr(*shortlist, "id_b AS taste", "weight", member_no)
-    members = _ranked(raters, "item_id, taste", "user_id DESC", "member_no")
-    offers = lookup(offers, {("item_id", "taste", "member_no"): members})
-    offers = _ranked(offers, ", ".join(shortlist), "abs(weight) DESC, user_id DESC", "place")
-    places = seekers.selectExpr(
-        "user_id AS seeker", "taste AS id_a", "item_id", "explode(sequence(1L, depth)) AS place"
-    )
-    chosen = lookup(places, {("id_a", "item_id", "place"): offers})
-    return chosen.selectExpr("seeker AS id_a", "user_id AS id_b")
+    raters = _contenders(seekers, raters)
+    unsettled, best, done, reach = seekers.withColumn("floor", F.lit(0)), None, 0, BLOCK_RATERS
+    while True:
+        found = _search_blocks(unsettled, raters.where(F.col("place").between(done + 1, reach)), higher_only)
+        found = found if best is None else found.union(best.drop("choice"))
+        order = f"PARTITION BY {', '.join(_SEARCH)} ORDER BY strength DESC, rater_id DESC"
+        best = store(found.selectExpr("*", f"row_number() OVER ({order}) AS choice").where("choice <= depth"))
+
+        next_raters = raters.where(f"place = {reach + 1}").selectExpr("item_id", "user_id AS next_id")
+        floors = best.where("choice = depth").selectExpr(*_SEARCH, "strength AS floor")
+        unsettled = lookup(unsettled.drop("floor"), {"item_id": next_raters}).join(floors, _SEARCH, "left")
+        may_gain = "floor < ceiling AND next_id > user_id" if higher_only else "floor < ceiling"
+        unsettled = store(unsettled.fillna(0, "floor").where(may_gain).drop("next_id"))
+        if unsettled.isEmpty():
+            return best.selectExpr("user_id AS id_a", "rater_id AS id_b")
+        done, reach = reach, reach * GROWTH

@@ -32,10 +32,10 @@ def _strongest(candidates: DataFrame, k: int) -> DataFrame:
     return top_k(candidates, PAIR, "abs(weight) DESC, neighbour_id DESC", k, "neighbour_rank")
 
 
-def _correlated_raters(train: DataFrame, wanted: DataFrame, k: int, per_weight: bool = False) -> DataFrame:
+def _correlated_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only: bool = False) -> DataFrame:
     """Per wanted pair, give the item's raters that matter, with ``weight`` to the user and ``rating``."""
     pairs = store_if_large(distinct_pairs(wanted))
-    weights = pearson_with_raters(train, pairs, k, per_weight)
+    weights = pearson_with_raters(train, pairs, k, higher_only)
     weights = weights.selectExpr("id_a AS user_id", "id_b AS neighbour_id", "weight")
     raters = train.withColumnRenamed("user_id", "neighbour_id")
     return intersect_lists(pairs, store(weights), raters, PAIR, "neighbour_id")
@@ -77,8 +77,7 @@ def legacy_user_cf_scores(train: DataFrame, wanted: DataFrame, k: int = N_NEIGHB
     And all ratings are centred on the mean of the one rater with the highest id.
     """
     candidates, totals = _stored_with_totals(
-        train,
-        lambda: _correlated_raters(train, wanted, k + 1, per_weight=True).where("neighbour_id > user_id"),
+        train, lambda: _correlated_raters(train, wanted, k + 1, higher_only=True)
     )
     last_raters = candidates.groupBy(*PAIR).agg(
         F.expr("count(*) AS n_candidates"),

@@ -11,6 +11,7 @@ from cotaste.functions.bitmaps import bitmap_of, may_overlap, most_shared
 from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators import crowds
 from cotaste.operators.overlap import intersect_lists
+from cotaste.operators.taste_search import PERFECT, SPREAD_ERROR
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import store_if_large
 from cotaste.plans.skew import block_join, lookup
@@ -23,8 +24,6 @@ FREE_REACH = 10_000
 # What one point (x, y) adds to each of the sums that a correlation is made of.
 _TERMS = {"sx": "x", "sy": "y", "sxy": "x * y", "sxx": "x * x", "syy": "y * y"}
 _MAY_SHARE_TWO = f"{most_shared('a', 'b')} >= 2"
-_IS_USEFUL = f"a.user_id != b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
-_MAY_BE_NEIGHBOUR = f"{_IS_USEFUL} AND {_MAY_SHARE_TWO}"
 
 
 def _sums(points: DataFrame, *keys: str) -> DataFrame:
@@ -35,8 +34,7 @@ def _sums(points: DataFrame, *keys: str) -> DataFrame:
 def _weights(sums: DataFrame) -> DataFrame:
     """Turn sums into weights. For whole and half stars, all terms up to the root are exact."""
     spreads = {axis: f"(n * s{axis}{axis} - s{axis} * s{axis})" for axis in "xy"}
-    # A spread within the rounding error of its sums comes from constant ratings, such as all 3.7.
-    varies = " AND ".join(f"{spreads[axis]} > 1e-15 * n * n * s{axis}{axis}" for axis in "xy")
+    varies = " AND ".join(f"{spreads[axis]} > {SPREAD_ERROR} * n * n * s{axis}{axis}" for axis in "xy")
     correlation = f"try_divide(n * sxy - sx * sy, sqrt({spreads['x']} * {spreads['y']}))"
     return (
         sums.where(varies)
@@ -124,36 +122,45 @@ def pearson_users(train: DataFrame) -> DataFrame:
     return _through_own_items(train, postings, postings, "a.user_id < b.user_id")
 
 
+def _is_useful(higher_only: bool) -> str:
+    return f"a.user_id {'<' if higher_only else '!='} b.user_id AND {may_overlap('a.wanted', 'b.bitmap')}"
+
+
+def _met_through(seekers: DataFrame, postings: DataFrame, higher_only: bool) -> DataFrame:
+    """Give ``id_a, id_b`` for the raters of each seeker's ``item_id`` who may be neighbours."""
+    may_be_neighbour = f"{_is_useful(higher_only)} AND {_MAY_SHARE_TWO}"
+    met = block_join(seekers, postings, "item_id", "n_raters", may_be_neighbour)
+    return met.selectExpr("a.user_id AS id_a", "b.user_id AS id_b")
+
+
 def _crowd_pairs(
-    train: DataFrame, wanted: DataFrame, postings: DataFrame, is_bestseller: Column, k: int, per_weight: bool
+    train: DataFrame, wanted: DataFrame, postings: DataFrame, is_bestseller: Column, k: int, higher_only: bool
 ) -> DataFrame:
     """Give ``id_a, id_b``: those who share an ordinary item with a user, and enough of all others."""
     ordinary = postings.where(~is_bestseller)
-    met = block_join(ordinary.where("NOT from_wanted"), ordinary, "item_id", "n_raters", _MAY_BE_NEIGHBOUR)
-    acquainted = store(met.selectExpr("a.user_id AS id_a", "b.user_id AS id_b").distinct())
-
-    tasteful, items = postings.where("taste IS NOT NULL"), {"item_id": wanted.select("item_id").distinct()}
-    raters = store(lookup(tasteful.select("user_id", "item_id", "taste"), items, "left_semi"))
-    # The weight of two tastes holds neither for acquaintances nor for the seeker; each needs a spare place.
-    spare = acquainted.groupBy(F.expr("id_a AS user_id")).count()
-    depths = tasteful.where("NOT from_wanted").select("user_id", "taste").distinct()
-    depths = depths.join(spare, "user_id", "left")
-    depths = store(depths.selectExpr("user_id", "taste", f"{k + 1} + coalesce(count, 0) AS depth"))
-    seekers = store(lookup(wanted, {"user_id": depths}))
-    pairs = crowds.taste_pairs(seekers, raters)
-    different = store(pairs.select("id_a", "id_b").distinct())
-    weights = _correlate_pairs(train.where(is_bestseller), different, "user_id", over="item_id")
-    weighed = lookup(pairs, {("id_a", "id_b"): store(weights)})
-    strangers = crowds.first_strangers(seekers, raters, weighed, per_weight)
-    return acquainted.union(strangers.where("id_a != id_b"))
-
-
-def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, per_weight: bool = False) -> DataFrame:
-    """Correlate the user ``id_a`` of each wanted pair with the raters ``id_b`` of its item that matter.
-
-    These are at least the first ``k`` by absolute weight and then higher id; with ``per_weight``,
-    the ``k`` highest ids for every absolute weight. Each user goes from their own items or from the
-    wanted ones, whichever is cheaper. Several bestsellers among the own items are searched by taste.
+    acquainted = store(_met_through(ordinary.where("NOT from_wanted"), ordinary, higher_only).distinct())
+
+    tastes = store(crowds.tastes(train.where(is_bestseller)))
+    # The weight of two tastes does not hold for acquaintances, so each of them needs a spare place.
+    spare = acquainted.groupBy(F.expr("id_a AS user_id")).agg(F.expr("count(*) AS spare"))
+    seekers = lookup(wanted, {"user_id": tastes.join(spare, "user_id", "left").fillna(0, "spare")})
+    # Under a ceiling of 1 all weights tie, so that search finds the highest id with any weight.
+    searches = [f"{k} + spare, {PERFECT}", *(["1 + spare, 1"] if higher_only else [])]
+    stacked = f"stack({len(searches)}, {', '.join(searches)}) AS (depth, ceiling)"
+    seekers = store(seekers.selectExpr("user_id", "item_id", "taste", stacked))
+    items = {"item_id": seekers.select("item_id").distinct()}
+    raters = store_if_large(lookup(train.select("user_id", "item_id"), items, "left_semi"))
+    raters = store(lookup(raters, {"user_id": tastes}))
+    return acquainted.union(crowds.first_strangers(seekers, raters, higher_only))
+
+
+def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only: bool = False) -> DataFrame:
+    """Correlate the user ``id_a`` of each distinct wanted pair with the raters ``id_b`` that matter to it.
+
+    These are at least its item's first ``k`` by absolute weight and then higher id. With ``higher_only``,
+    only raters with a higher id than the user count, and the highest that has any weight matters too.
+    Each user goes from their own items or from the wanted ones, whichever is cheaper. Several
+    bestsellers among the own items are searched by taste.
     """
     popularity = {"item_id": store(_popularity(train))}
     rated, wishes = store_if_large(lookup(train, popularity)), store_if_large(lookup(wanted, popularity))
@@ -165,7 +172,6 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, per_weight:
     if popular:
         reach = rated.groupBy("user_id").agg(F.sum(F.when(is_bestseller, 0).otherwise(rated["n_raters"])))
         users = users.drop("reach").join(reach.toDF("user_id", "reach"), "user_id")
-        users = users.join(crowds.tastes(train.where(is_bestseller)), "user_id", "left")
     users, counts = store_measured(
         users.selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
         "count_if(from_wanted) AS from_wanted",
@@ -176,11 +182,12 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, per_weight:
         return _correlate_pairs(train, store(pairs.distinct()), "user_id", over="item_id")
 
     if popular:
-        weights = correlate(_crowd_pairs(train, wanted, postings, is_bestseller, k, per_weight))
+        by_taste = store_if_large(lookup(wanted, {"user_id": users.where("NOT from_wanted")}, "left_semi"))
+        weights = correlate(_crowd_pairs(train, by_taste, postings, is_bestseller, k, higher_only))
     else:
-        weights = _through_own_items(train, postings.where("NOT from_wanted"), postings, _IS_USEFUL)
+        seekers = postings.where("NOT from_wanted")
+        weights = _through_own_items(train, seekers, postings, _is_useful(higher_only))
     if not counts["from_wanted"]:
         return weights
     seekers = lookup(wishes, {"user_id": users.where("from_wanted")})
-    raters = block_join(seekers, postings, "item_id", "n_raters", _MAY_BE_NEIGHBOUR)
-    return weights.union(correlate(raters.selectExpr("a.user_id AS id_a", "b.user_id AS id_b")))
+    return weights.union(correlate(_met_through(seekers, postings, higher_only)))

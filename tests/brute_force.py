@@ -50,6 +50,24 @@ def pearson(first, second):
     return round(together / math.sqrt(apart), 9) if apart else 0
 
 
+def ranked_raters(by_user, user, item):
+    """List ``(rater, weight, rating)`` for an item, by absolute weight to a user and then by higher id."""
+    others = {other: rated for other, rated in by_user.items() if item in rated and other != user}
+    weighed = [(other, pearson(by_user.get(user, {}), rated), rated[item]) for other, rated in others.items()]
+    return sorted((rater for rater in weighed if rater[1]), key=lambda rater: (-abs(rater[1]), -rater[0]))
+
+
+def legacy_score(by_user, user, ranking, k):
+    """Score a pair in the legacy arithmetic, from the ranked raters whose id is above the user's."""
+    mean = sum(by_user[user].values()) / len(by_user[user])
+    if len(ranking) <= k:
+        return round(mean, 9)
+    last, _, last_rating = max(ranking)
+    centre = (sum(by_user[last].values()) - last_rating) / (len(by_user[last]) - 1)
+    stand_in, weights = {w: rating for _, w, rating in sorted(ranking)}, [w for _, w, _ in ranking[:k]]
+    return round(mean + sum(w * (stand_in[w] - centre) for w in weights) / sum(map(abs, weights)), 9)
+
+
 def shortest_paths(edges):
     """Map ``(root, vertex)`` to ``(distance, number of shortest paths)``."""
     neighbours = grouped([*edges, *(edge[::-1] for edge in edges)])
