@@ -110,13 +110,33 @@ def frees_intermediates(query: Callable[..., DataFrame]) -> Callable[..., DataFr
     return run
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it."""
-    path = scratch_path(rows.sparkSession, INTERMEDIATE)
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it."""
+    return _write(rows, scratch_path(rows.sparkSession, INTERMEDIATE))
+
+
+class Succession:
+    """The scratch tables of a loop, each of which is removed once the next one is complete."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = scratch_path(spark, SCOPE)
+        self._folder, self._current = OwnFolder(spark, self._path), None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``; the table that this returned before can no longer be read afterwards."""
+        name = f"{INTERMEDIATE}-{uuid.uuid4().hex}"
+        stored = _write(rows, join_path(self._path, name))
+        if self._current:
+            self._folder.remove_entry(self._current)
+        self._current = name
+        return stored
+
+
 def store_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
     """Store ``rows`` and evaluate named SQL aggregates over them in the same pass."""
     observation = Observation()

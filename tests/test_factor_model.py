@@ -8,7 +8,7 @@ import pytest
 
 from cotaste.jobs import factor_model as jobs
 from cotaste.jobs.suggestions import compare_recommenders
-from cotaste.operators import factor_recommendations
+from cotaste.operators import factor_recommendations, factorization
 from cotaste.operators.factor_recommendations import als_recommendations
 from cotaste.operators.factorization import AlsSettings, FactorModel, als_predict, als_train, starting_vectors
 from cotaste.queries import factor_model as queries
@@ -58,6 +58,15 @@ def test_a_hot_item_gives_plain_als_under_any_partitioning(frame, request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.mark.parametrize("size", [1, factorization.MAX_INLINE_FACTORS, factorization.MAX_INLINE_FACTORS + 1])
+def test_both_solvers_give_plain_als(frame, size):
+    train, settings = planted_ratings()[0], AlsSettings(size, penalty=1e-5, iterations=1)
+    log = frame(LOG, as_log(train))
+    vectors = plain_als(train, dict(tuples(starting_vectors(log, settings))), settings)
+    for side, key, factors in tuples(als_train(log, settings).vectors):
+        assert factors == pytest.approx(vectors[side][key], abs=1e-7)
+
+
 def test_users_are_optimal_and_held_out_cells_are_recovered(frame):
     train, held_out = planted_ratings()
     train += train[:30]

@@ -80,6 +80,15 @@ def test_a_query_also_frees_what_the_queries_inside_it_left(spark):
     assert [table.exists() for table in inner_tables] == [False, True]
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    steps, rows, files = scratch.Succession(spark), spark.range(3), []
+    for _ in range(3):
+        rows = steps.store(rows.selectExpr("2 * id AS id"))
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+    assert_rows(rows, [(0,), (8,), (16,)])
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 400, 3).selectExpr("id AS key", "id * 2 AS value")
