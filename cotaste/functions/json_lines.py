@@ -53,6 +53,13 @@ def _with_once(lines: DataFrame, **values: str) -> DataFrame:
     return lines
 
 
+def _let(result: str, **values: str) -> str:
+    """Name values for those after them and for the result; unlike columns, they are computed on demand."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def _last_text(name: str) -> str:
     entries = f"filter(map_entries(_texts), entry -> entry.key = {'s' + name!r})"
     return f"try_element_at({entries}, -1).value"
@@ -73,12 +80,15 @@ def parse_fields(lines: DataFrame, schema: Mapping[str, str], single_quotes: boo
     """
     declared = ", ".join(f"`{name}`: variant" for name in schema)
     reread = ", ".join(f"{_scalar_variant(f'_lasts[{no}]')} AS `{name}`" for no, name in enumerate(schema))
+    second_reading = _let(
+        f"if(_texts IS NULL, NULL, struct({reread}, '' AS _mark))",
+        _reparsed=_parse_as_map(single_quotes),
+        _texts=_only_object("_reparsed"),
+        _lasts=f"array({', '.join(map(_last_text, schema))})",
+    )
     steps = {
         "_parsed": _parse("line", f"struct<{declared}, _mark: string>", single_quotes),
-        "_reparsed": f"if(_parsed.error IS NULL, NULL, {_parse_as_map(single_quotes)})",
-        "_texts": _only_object("_reparsed"),
-        "_lasts": f"array({', '.join(map(_last_text, schema))})",
-        "_object": f"if(_texts IS NULL, {_only_object('_parsed')}, struct({reread}, '' AS _mark))",
+        "_object": f"if(_parsed.error IS NULL, {_only_object('_parsed')}, {second_reading})",
     }
     fields = [
         f"if(schema_of_variant(_object.`{name}`) {_ACCEPTED[kind]},"
