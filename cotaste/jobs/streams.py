@@ -6,18 +6,21 @@ stopped, and neither loses nor doubles a row.
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotaste.jobs.result import StreamJob
+from cotaste.jobs.outputs import replaces
+from cotaste.jobs.result import JobResult, StreamJob
 from cotaste.jobs.reviews import read_products
 from cotaste.operators.reviews import parse_reviews
-from cotaste.sources.filesystem import join_path
+from cotaste.sources.filesystem import Location, join_path
+from cotaste.sources.writers import write_table
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
 from cotaste.streaming.ratings import N_BUCKETS, RATING_SCHEMA, BrandRatings, ItemMeans
 from cotaste.streaming.tables import append_batch, read_table
-from cotaste.streaming.windows import SLIDE_SECONDS, Windows, WindowStatistic, WindowTable
+from cotaste.streaming.windows import SLIDE_SECONDS, Windows, WindowStatistic, WindowTable, published_windows
 
 SLIDING = Windows()
 TUMBLING = Windows(SLIDE_SECONDS, SLIDE_SECONDS)
@@ -77,6 +80,33 @@ def hashtag_counts(
     return _publish(uses, posts.hashtag_counts(windows), feed, output, echo)
 
 
+def _instant(text: str | None) -> datetime | None:
+    time = datetime.fromisoformat(text) if text else None
+    return time and time.replace(tzinfo=time.tzinfo or timezone.utc)
+
+
+@replaces("output")
+def export_hashtag_counts(
+    spark: SparkSession,
+    stream_output: str,
+    output: str,
+    since: str | None = None,
+    until: str | None = None,
+    last_seconds: int = SLIDING.length,
+) -> JobResult:
+    """Write the current hashtag counts of some windows to a plain table, from a stream's output folder.
+
+    The windows are those that start from ``since`` and before ``until``, which are ISO 8601 times, in UTC
+    unless they say otherwise. Without either, they are those of the stream's ``last_seconds``. The
+    stream may be running, and the cost depends on that stretch of time alone.
+    """
+    if not Location(spark, join_path(stream_output, "checkpoint")).exists():
+        raise ValueError(f"{stream_output!r} is not the output folder of a stream.")
+    table = published_windows(spark, stream_output, posts.hashtag_counts(SLIDING))
+    rows = table.current(_instant(since), _instant(until)) if since or until else table.latest(last_seconds)
+    return JobResult(write_table(rows, output))
+
+
 def top_hashtags(
     spark: SparkSession,
     feed: Feed,

@@ -32,6 +32,13 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hashtag_counts(spark, _feed(data_dir, "posts"), scratch_path(spark)).finish()
 
 
+def recent_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag's count in the windows of the feed's last two minutes, read without the older ones."""
+    published = scratch_path(spark)
+    jobs.hashtag_counts(spark, _feed(data_dir, "posts"), published).query.awaitTermination()
+    return jobs.export_hashtag_counts(spark, published, scratch_path(spark)).rows
+
+
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used hashtags of every two-minute window."""
     return jobs.top_hashtags(spark, _feed(data_dir, "posts"), scratch_path(spark)).finish()

@@ -48,6 +48,9 @@ FROM (SELECT *, {_TAGS} AS tags FROM posts)"""
 
 HASHTAG_COUNTS = _tag_counts("posts")
 
+RECENT_HASHTAG_COUNTS = f"""
+SELECT * FROM ({HASHTAG_COUNTS}) QUALIFY window_start > max(window_start) OVER () - INTERVAL 120 SECOND"""
+
 TOP_HASHTAGS = _top_five(HASHTAG_COUNTS)
 
 TRACKED_TOP_HASHTAGS = f"WITH {_TRACKED} {_top_five(_tag_counts('tracked'))}"

@@ -121,7 +121,7 @@ class FirstDeliveries:
         digest = "unhex(sha2(to_json(struct(post_id, unix_micros(posted_at), post_text)), 256))"
         keyed = posts.selectExpr("post_id", "posted_at", "post_text", f"{digest} AS digest")
         keys = keyed.select("posted_at", "digest").distinct()
-        touched = self._seen.append(keys, "unix_seconds(posted_at)", batch_id)
+        touched = self._seen.append(keys, "unix_seconds(posted_at)", batch_id).periods
         fresh = keyed.distinct()
         if touched:
             earlier = self._seen.read(touched, keys.schema).where(f"batch < {batch_id}")

@@ -1,6 +1,10 @@
 """Plain Parquet tables that a micro-batch can write twice with the same outcome."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +26,16 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop("period", "batch")
 
 
-def read_published(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """Read a table to which each batch adds the rows that it changed: per key, the highest batch wins.
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    names = Location(spark, folder).names()
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{column}="))
 
-    Later batches touch none of these files, so the result stays readable while the stream runs.
-    """
-    if not any(name.startswith("period=") for name in Location(spark, path).names()):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.schema(schema).parquet(path)
-    return top_k(versions, key, "batch DESC", 1, "newest").drop("period", "batch", "newest")
+
+class Touched(NamedTuple):
+    """The periods that a batch bears on, in order, and its latest second if it has rows."""
+
+    periods: list[int]
+    newest: int | None
 
 
 class PeriodTable:
@@ -51,8 +56,7 @@ class PeriodTable:
 
     def periods(self) -> list[int]:
         """List all stored periods in order."""
-        names = Location(self._spark, self.path).names()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith("period="))
+        return _partition_values(self._spark, self.path, "period")
 
     def read(self, periods: Iterable[int], schema: StructType | str) -> DataFrame:
         """Read those of the periods that exist, of which there must be at least one."""
@@ -60,15 +64,67 @@ class PeriodTable:
         present = [folder for folder in folders if Location(self._spark, folder).exists()]
         return self._spark.read.schema(schema).option("basePath", self.path).parquet(*present)
 
-    def append(self, rows: DataFrame, second: str, batch_id: int, reach: int = 0) -> list[int]:
-        """Add a batch's rows, replacing those of an earlier try, and return the periods touched.
+    def append(self, rows: DataFrame, second: str, batch_id: int, reach: int = 0) -> Touched:
+        """Add a batch's rows, replacing those of an earlier try.
 
         A row touches its own period, and the one that lies ``reach`` seconds before it.
         """
         touched = Observation()
-        reached = self.period_of(f"{second} - {reach}")
-        periods = F.expr(f"array_union(collect_set(period), collect_set({reached})) AS periods")
-        placed = rows.selectExpr("*", f"{self.period_of(second)} AS period", f"{batch_id} AS batch")
-        writer = placed.observe(touched, periods).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
-        return sorted(touched.get["periods"])
+        own, reached = self.period_of(second), self.period_of(f"{second} - {reach}")
+        periods = F.expr(f"sort_array(array_union(collect_set({own}), collect_set({reached}))) AS periods")
+        observed = rows.observe(touched, periods, F.expr(f"max({second}) AS newest"))
+        self._write(observed, second, batch=batch_id)
+        return Touched(**touched.get)
+
+    def _write(self, rows: DataFrame, second: str, **folders: int) -> None:
+        labels = (f"{value} AS {name}" for name, value in folders.items())
+        placed = rows.selectExpr("*", f"{self.period_of(second)} AS period", *labels)
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["period", *folders])
+
+
+class PublishedTable(PeriodTable):
+    """A table to which each batch adds the rows that it changed: per ``key``, the highest batch counts.
+
+    The first column of the key is a time. Within a period, a batch's rows lie in a folder named after
+    the ``newest`` second that any of them can have. So a stretch of time is read without listing other
+    periods, or opening a batch that ended before it, however long the stream has run. Later batches
+    touch none of these files, so a result stays readable while the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period_seconds: int, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, period_seconds)
+        self._schema, self._key = schema, key
+
+    def publish(self, rows: DataFrame, batch_id: int, newest: int) -> None:
+        """Add a batch's rows, none later than the epoch second ``newest``, in place of an earlier try's."""
+        self._write(rows, f"unix_seconds({self._key[0]})", newest=newest, batch=batch_id)
+
+    def _newest_seconds(self, period: int) -> list[int]:
+        return _partition_values(self._spark, join_path(self.path, f"period={period}"), "newest")
+
+    def _folders(self, start: float, end: float) -> list[str]:
+        """List the folders that can have rows from one epoch second up to another."""
+        periods = [period for period in self.periods() if period < end]
+        n_begun = bisect_right(periods, start)
+        folders = [f"period={period}" for period in periods[n_begun:]]
+        if n_begun:
+            seconds = self._newest_seconds(first := periods[n_begun - 1])
+            folders += [f"period={first}/newest={second}" for second in seconds if second >= start]
+        return [join_path(self.path, folder) for folder in folders]
+
+    def current(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Read the current rows, or those from ``since`` on and before ``until``."""
+        start, end = since.timestamp() if since else -math.inf, until.timestamp() if until else math.inf
+        if not (folders := self._folders(start, end)):
+            return self._spark.createDataFrame([], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, batch bigint").option("basePath", self.path)
+        versions, time = reader.parquet(*folders).drop("period", "newest"), F.col(self._key[0])
+        versions = versions.where(time >= since) if since else versions
+        versions = versions.where(time < until) if until else versions
+        return top_k(versions, self._key, "batch DESC", 1, "version").drop("batch", "version")
+
+    def latest(self, seconds: int) -> DataFrame:
+        """Read the current rows of the last so many seconds, up to the newest that was published."""
+        *_, newest = next(filter(None, map(self._newest_seconds, reversed(self.periods()))), [0])
+        return self.current(since=datetime.fromtimestamp(newest - seconds + 1, timezone.utc))

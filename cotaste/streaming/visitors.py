@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import trailing_zero_bits
 from cotaste.functions.text import strict_integer
 from cotaste.sources.filesystem import join_path
-from cotaste.streaming.tables import PeriodTable, read_published
+from cotaste.streaming.tables import PeriodTable, PublishedTable
 from cotaste.streaming.windows import SHORTEST_PERIOD_SECONDS, Windows, WindowStatistic
 
 # 2**14 HyperLogLog registers take 16 KB at the most and have a standard error of 0.8%.
@@ -82,16 +82,17 @@ class RunningVisitors:
     _SECOND = "unix_seconds(minute_start)"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._minutes = PeriodTable(spark, join_path(folder, "minutes"), SHORTEST_PERIOD_SECONDS)
-        self._totals = PeriodTable(spark, join_path(folder, "totals"), SHORTEST_PERIOD_SECONDS)
+        self._totals = PublishedTable(
+            spark, join_path(folder, "totals"), SHORTEST_PERIOD_SECONDS, self._TOTALS, ["minute_start"]
+        )
         self._periods = self._minutes.periods()
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of visits and publish the minutes that it can have changed."""
         minute = F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 60)) AS minute_start")
         added = events.groupBy(minute).agg(F.expr("count(*) AS n_lines"), F.expr(f"{_SKETCH} AS sketch"))
-        touched = self._minutes.append(added, self._SECOND, batch_id)
+        touched = self._minutes.append(added, self._SECOND, batch_id).periods
         if not touched:
             return
         self._periods = sorted({*self._periods, *touched})
@@ -101,11 +102,11 @@ class RunningVisitors:
         if n_settled:
             settled = self._totals.read([start], self._TOTALS).sort(F.desc("minute_start"), F.desc("batch"))
             minutes = minutes.union(settled.limit(1).select(*minutes.columns))
-        totals = _running_totals(minutes, start, end=self._periods[-1] + SHORTEST_PERIOD_SECONDS)
-        changed = totals.where(f"{self._SECOND} >= {touched[0]}")
+        end = self._periods[-1] + SHORTEST_PERIOD_SECONDS
+        changed = _running_totals(minutes, start, end).where(f"{self._SECOND} >= {touched[0]}")
         changed = changed.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate")
-        self._totals.append(changed, self._SECOND, batch_id)
+        self._totals.publish(changed, batch_id, newest=end - 1)
 
     def read(self) -> DataFrame:
         """Return ``minute_start, n_lines, estimate`` for every minute that had a visit."""
-        return read_published(self._spark, self._totals.path, self._TOTALS, ["minute_start"]).drop("sketch")
+        return self._totals.current().drop("sketch")

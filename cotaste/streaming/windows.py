@@ -7,6 +7,7 @@ the rest of the work.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 from cotaste.sources.filesystem import Location, join_path
-from cotaste.streaming.tables import PeriodTable, read_published
+from cotaste.streaming.tables import PeriodTable, PublishedTable
 
 # The default window length and the time between two window starts.
 WINDOW_SECONDS = 120
@@ -22,6 +23,8 @@ SLIDE_SECONDS = 2
 
 # A batch reads the panes of whole periods: shorter ones cost it less, longer ones make fewer files.
 SHORTEST_PERIOD_SECONDS = 240
+# Changes whenever folders that were written before can no longer be continued.
+_LAYOUT = "v2"
 
 
 @dataclass(frozen=True)
@@ -116,12 +119,19 @@ class WindowStatistic:
 def _claim(spark: SparkSession, folder: str, statistic: WindowStatistic) -> None:
     """Refuse to continue from panes that were summarised for another statistic or other windows."""
     prefix, windows = "_STATISTIC_", statistic.windows
-    mark = prefix + "_".join([*statistic.keys, *statistic.summaries, str(windows.length), str(windows.slide)])
+    traits = [*statistic.keys, *statistic.summaries, windows.length, windows.slide, _LAYOUT]
+    mark = prefix + "_".join(map(str, traits))
     marks = [name for name in Location(spark, folder).names() if name.startswith(prefix)]
     if not marks:
         Location(spark, join_path(folder, mark)).touch()
     elif marks != [mark]:
-        raise ValueError(f"{folder!r} was started with another statistic or other windows ({marks[0]}).")
+        raise ValueError(f"{folder!r} has another layout, another statistic or other windows ({marks[0]}).")
+
+
+def published_windows(spark: SparkSession, folder: str, statistic: WindowStatistic) -> PublishedTable:
+    """Open the windows that a stream keeps under its output folder; it may be running, anywhere."""
+    path = join_path(folder, "windows")
+    return PublishedTable(spark, path, statistic.windows.period, statistic.schema, statistic.row_key)
 
 
 class WindowTable:
@@ -129,7 +139,7 @@ class WindowTable:
 
     The state is a log of pane summaries on shared storage, not in memory. So it needs no watermark:
     however late an event comes, the rows that it changes are computed again and added under
-    their ``batch``. With ``echo``, every batch also prints what it changed in its newest window.
+    their ``batch``. With ``echo``, every batch also prints the window that ends with it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, statistic: WindowStatistic, echo: bool = False):
@@ -138,30 +148,31 @@ class WindowTable:
         self._echo = echo
         self._statistic = statistic
         self._panes = PeriodTable(spark, join_path(folder, "panes"), statistic.windows.period)
-        self._windows = PeriodTable(spark, join_path(folder, "windows"), statistic.windows.period)
+        self._windows = published_windows(spark, folder, statistic)
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch and publish the windows that it can have changed."""
         panes = self._statistic.panes(events)
         windows = self._statistic.windows
-        stale = self._panes.append(panes, "pane", batch_id, reach=windows.length - windows.slide)
+        stale, newest = self._panes.append(panes, "pane", batch_id, reach=windows.length - windows.slide)
         if not stale:
             return
         # A window can start in one period and end in the next.
         needed = {*stale, *(period + windows.period for period in stale)}
         known = self._panes.read(needed, panes.schema)
         fresh = self._statistic.from_panes(known, known.where(f"batch = {batch_id}") if batch_id else None)
-        self._windows.append(fresh, "unix_seconds(window_start)", batch_id)
+        self._windows.publish(fresh, batch_id, newest)
         if self._echo:
-            self._show_newest(stale, batch_id)
-
-    def _show_newest(self, periods: list[int], batch_id: int) -> None:
-        windows, published = self._statistic.windows, self._windows.read(periods, self._statistic.schema)
-        published = published.where(f"batch = {batch_id}").drop("period", "batch")
-        start = published.selectExpr(f"max(window_start) - INTERVAL {windows.length - windows.slide} SECONDS")
-        published.where(F.col("window_start") == start.scalar()).sort(published.columns).show(truncate=False)
-
-    def read(self) -> DataFrame:
-        """Return all windows as published so far, including those that are still open."""
-        statistic = self._statistic
-        return read_published(self._spark, self._windows.path, statistic.schema, statistic.row_key)
+            start = datetime.fromtimestamp(newest + windows.slide - windows.length, timezone.utc)
+            self.read(start, start + timedelta(seconds=1)).sort(self._statistic.row_key).show(truncate=False)
+
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Return the windows published so far, open ones included, or those that start in a stretch of time.
+
+        Only the files that bear on the stretch from ``since`` up to, but without, ``until`` are opened.
+        """
+        return self._windows.current(since, until)
+
+    def read_newest(self, seconds: int | None = None) -> DataFrame:
+        """Return the windows that start in the last ``seconds``; by default, all with the latest event."""
+        return self._windows.latest(seconds or self._statistic.windows.length)
