@@ -1,49 +1,85 @@
-"""A memory-mapped table with string keys, searched through a sorted array of 64-bit digests."""
-
-from collections.abc import Sequence
+"""Tables with binary keys, searched through a sorted array of 64-bit digests."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cotaste.llm.batches import as_list
+from cotaste.plans.scratch import store
+from cotaste.plans.skew import lookup
 
 ABSENT = -1
+# The most rows that are looked up in a shard at a time.
+PROBES_AT_ONCE = 200_000
 
 
-def digests(keys: Sequence[str]) -> np.ndarray:
+def digests(keys: pa.Array) -> np.ndarray:
     """Hash each key to 64 bits."""
-    return np.fromiter((xxhash.xxh64_intdigest(key.encode()) for key in keys), np.uint64, len(keys))
+    return np.fromiter(map(xxhash.xxh64_intdigest, as_list(keys)), np.uint64, len(keys))
 
 
-def index_file(entries: pa.Table) -> bytes:
-    """Lay out a table with a unique string column ``key`` as an Arrow file, sorted by digest."""
-    table = entries.append_column("digest", pa.array(digests(as_list(entries["key"])))).sort_by("digest")
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
-        writer.write_batch(pa.record_batch([each.combine_chunks() for each in table.columns], table.schema))
-    return sink.getvalue().to_pybytes()
+class DigestIndex:
+    """Entries with a unique ``key``, in the order of their ``digest``."""
 
+    def __init__(self, entries: pa.RecordBatch):
+        self.entries = entries
+        self._digests = entries["digest"].to_numpy(zero_copy_only=True)
 
-class DigestIndex:
-    """An open index file. Nothing is copied, so all workers on a machine share its pages."""
+    @classmethod
+    def of(cls, entries: pa.Table) -> "DigestIndex":
+        """Hash and sort entries."""
+        batch = pa.record_batch([column.combine_chunks() for column in entries.columns], entries.schema)
+        return cls(batch.append_column("digest", pa.array(digests(batch["key"]))).sort_by("digest"))
 
-    def __init__(self, path: str):
-        self.entries = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-        self._digests = self.entries["digest"].to_numpy(zero_copy_only=True)
+    @classmethod
+    def mapped(cls, path: str) -> "DigestIndex":
+        """Open a file. Nothing is copied, so all workers on a machine share its pages."""
+        return cls(pa.ipc.open_file(pa.memory_map(path)).get_batch(0))
 
-    def find(self, keys: Sequence[str]) -> np.ndarray:
-        """Give the row of ``entries`` for each key, or ``ABSENT``.
+    def file(self) -> bytes:
+        """Give the content of the file that ``mapped`` opens."""
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_file(sink, self.entries.schema) as writer:
+            writer.write_batch(self.entries)
+        return sink.getvalue().to_pybytes()
+
+    def find(self, keys: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+        """Give the places of the keys that have an entry, and those entries.
 
         A digest only proposes rows; the stored key decides. Rows with equal digests are tried in turn.
         """
-        wanted, strings = digests(keys), pa.array(keys, self.entries["key"].type)
+        wanted, keys = digests(keys), keys.cast(self.entries["key"].type)
         rows, ends = (np.searchsorted(self._digests, wanted, side) for side in ("left", "right"))
         found = np.full(len(keys), ABSENT)
         while len(probes := np.flatnonzero((found == ABSENT) & (rows < ends))):
-            same = pc.equal(self.entries["key"].take(rows[probes]), strings.take(probes))
+            same = pc.equal(self.entries["key"].take(rows[probes]), keys.take(probes))
             confirmed = probes[same.to_numpy(zero_copy_only=False)]
             found[confirmed] = rows[confirmed]
             rows += 1
-        return found
+        return np.flatnonzero(found != ABSENT), self.entries.take(found[found != ABSENT])
+
+
+def probe_shards(rows: DataFrame, entries: DataFrame, n_shards: int) -> DataFrame:
+    """Keep the rows whose ``key`` has an entry, and add its columns, where the entries are too many to ship.
+
+    The digest array is sharded by a hash of the key, and rows travel to their shard. A shard that is
+    asked much, as that of a hot key is, is built in as many tasks as its rows call for.
+    """
+    schema = StructType([*rows.schema, *entries.drop("key").schema])
+    asked, added = rows.columns, entries.drop("key").columns
+    shard = F.pmod(F.xxhash64("key"), F.lit(n_shards))
+    rows = store(rows.withColumns({"shard": shard, "copy": F.monotonically_increasing_id()}))
+    copies = {"shard": store(rows.groupBy("shard").agg(F.expr(f"ceil(count(*) / {PROBES_AT_ONCE}) AS n")))}
+    rows = lookup(rows, copies).withColumn("copy", F.expr("pmod(xxhash64(copy), n)")).drop("n")
+    entries = lookup(entries.withColumn("shard", shard), copies)
+    entries = entries.withColumn("copy", F.expr("explode(sequence(0, n - 1))")).drop("n")
+
+    def probe(probes: pa.Table, known: pa.Table) -> pa.Table:
+        places, found = DigestIndex.of(known).find(probes["key"].combine_chunks())
+        return pa.table([*probes.select(asked).take(places), *found.select(added)], [*asked, *added])
+
+    return rows.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy")).applyInArrow(probe, schema)

@@ -3,27 +3,31 @@
 The rules become a sorted digest array that every executor memory-maps, so pages are judged where
 they lie, without a shuffle. A URL is probed first with each of its domains, and then, under a
 domain that has rules, with those beginnings of its path that are as long as one of the rules.
+An array that is too large for that is sharded, and the probes go to their shards.
 """
 
 import string
 import uuid
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.llm.batches import as_list, map_values
-from cotaste.llm.digest_index import ABSENT, DigestIndex, index_file
+from cotaste.llm.batches import map_values, offsets_of, owners_of, pack_bytes, places_of, unpack_bytes
+from cotaste.llm.digest_index import DigestIndex, probe_shards
 from cotaste.plans.scratch import application_folder, store, store_measured
-from cotaste.plans.skew import balanced_join, lookup
+from cotaste.plans.skew import lookup
 from cotaste.sources.filesystem import Location, join_path
 
 RULE_COLUMNS = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
 
-# About three million rules. A longer list is joined to the URLs instead of being sent to every executor.
+# About three million rules. A longer list is sharded instead of being sent to every executor.
 MAX_INDEX_BYTES = 256 << 20
+# Every core may hold a shard, so one has only this part of that size.
+SHARDS_PER_INDEX = 8
 # What an entry of the index takes besides its key, at most.
 ENTRY_BYTES = 32
 
@@ -38,60 +42,74 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
     return usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
 
 
-def _ship_index(rules: DataFrame) -> str:
-    """Have Spark copy an index of the rules to every executor, and return the file's name."""
-    hosts = rules.selectExpr("host AS key", "string(NULL) AS verdict", "length(path) AS path_length")
-    entries = hosts.union(rules.selectExpr("host || path", "verdict", "NULL")).groupBy("key")
-    entries = entries.agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("lengths"))
-    spark, name = rules.sparkSession, f"url-rules-{uuid.uuid4().hex}.arrow"
+def _entries(rules: DataFrame) -> DataFrame:
+    """Give each rule's ``verdict, precedence``, and the ``lengths`` in bytes of the paths under each host."""
+    hosts = rules.selectExpr("binary(host) AS key", "octet_length(path) AS length")
+    precedence = "shiftleft(bigint(length(host || path)), 32) + length(host) AS precedence"
+    whole = rules.selectExpr("binary(host || path) AS key", "verdict", precedence)
+    merged = "max(verdict) AS verdict", "max(precedence) AS precedence", "collect_set(length) AS lengths"
+    return hosts.unionByName(whole, allowMissingColumns=True).groupBy("key").agg(*map(F.expr, merged))
+
+
+def _ship_index(entries: DataFrame) -> str:
+    """Have Spark copy an index to every executor, and return the file's name."""
+    spark, name = entries.sparkSession, f"url-rules-{uuid.uuid4().hex}.arrow"
     # An executor that joins later fetches the file too, so it stays for as long as the application.
     file = Location(spark, join_path(application_folder(spark), name))
-    file.write(index_file(entries.toArrow()))
+    file.write(DigestIndex.of(entries.toArrow()).file())
     spark.sparkContext.addFile(file.uri())
     return name
 
 
-def _longest_rules(index: DigestIndex, targets: list[str], max_labels: int) -> pa.Array:
-    """Give ``rule, verdict`` for targets, each of which is a host followed by a path."""
-    domains = []
-    for no, target in enumerate(targets):
-        host = target.partition("/")[0]
-        labels = host.rsplit(".", max_labels)[-max_labels:]
-        domains += [(no, ".".join(labels[first:]), target[len(host) :]) for first in range(len(labels))]
-    rows = index.find([domain for _, domain, _ in domains])
-    lengths = index.entries["lengths"].take(pa.array(rows, mask=rows == ABSENT)).to_pylist()
-    probes = sorted(
-        (len(domain) + length, len(domain), no, domain + path[:length])
-        for (no, domain, path), listed in zip(domains, lengths, strict=True)
-        for length in listed or ()
-        if length <= len(path)
-    )
-    rows = index.find([key for *_, key in probes])
-    verdicts = as_list(index.entries["verdict"].take(pa.array(rows, mask=rows == ABSENT)))
-    longest = [(None, None)] * len(targets)
-    for (*_, no, key), verdict in zip(probes, verdicts, strict=True):
-        if verdict is not None:
-            longest[no] = key, verdict
-    return pa.array(longest, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    lengths = ends - starts
+    return pack_bytes(data[np.repeat(starts, lengths) + places_of(lengths)], offsets_of(lengths))
+
 
+def _longest_rules(index: DigestIndex, targets: pa.Array, max_labels: int) -> pa.Array:
+    """Give the best entry's ``key, verdict`` for targets, each of which is a host followed by a path."""
+    data, offsets = unpack_bytes(targets)
+    slashes, dots = (np.append(np.flatnonzero(data == ord(mark)), len(data)) for mark in "/.")
+    host_ends = np.minimum(slashes[np.searchsorted(slashes, offsets[:-1])], offsets[1:])
+    # Domains start after the host's last dots; where those run out, the host itself is the last domain.
+    first_dots, end_dots = np.searchsorted(dots, offsets[:-1]), np.searchsorted(dots, host_ends)
+    n_domains = np.minimum(end_dots - first_dots + 1, max_labels)
+    owners = owners_of(n_domains)
+    before = end_dots[owners] - 1 - places_of(n_domains)
+    starts = np.where(before >= first_dots[owners], dots[before] + 1, offsets[owners])
 
-def _fit_by_index(targets: DataFrame, rules: DataFrame, max_labels: int) -> DataFrame:
-    name = _ship_index(rules)
+    listed, hosts = index.find(_cut(data, starts, host_ends[owners]))
+    listed = np.repeat(listed, hosts["lengths"].value_lengths())
+    owners, starts = owners[listed], starts[listed]
+    ends = np.minimum(host_ends[owners] + hosts["lengths"].flatten().to_numpy(), offsets[owners + 1])
+    fitting, rules = index.find(_cut(data, starts, ends))
+
+    order = np.argsort(-rules["precedence"].fill_null(0).to_numpy(), kind="stable")
+    judged, firsts = np.unique(owners[fitting[order]], return_index=True)
+    best = np.full(len(targets), -1)
+    best[judged] = order[firsts]
+    rules = rules.take(pa.array(best, mask=best < 0))
+    return pa.StructArray.from_arrays([rules["key"], rules["verdict"]], ["key", "verdict"])
+
+
+def _fit_in_place(targets: DataFrame, entries: DataFrame, max_labels: int) -> DataFrame:
+    name = _ship_index(entries)
 
     def judge(batch: pa.Array) -> pa.Array:
-        return _longest_rules(DigestIndex(SparkFiles.get(name)), as_list(batch), max_labels)
+        return _longest_rules(DigestIndex.mapped(SparkFiles.get(name)), batch, max_labels)
 
-    return targets.withColumn("fit", map_values(F.expr("host || path"), judge, "rule string, verdict string"))
+    return targets.withColumn("fit", map_values(F.expr("host || path"), judge, "key binary, verdict string"))
 
 
-def _fit_by_join(targets: DataFrame, rules: DataFrame, max_labels: int) -> DataFrame:
-    domains = f"array_distinct(transform(sequence(1, {max_labels}), n -> substring_index(host, '.', -n)))"
-    asked = store(targets.select("host", "path").distinct().selectExpr("*", f"explode({domains}) AS domain"))
-    lengths = store(rules.selectExpr("host AS domain", "length(path) AS length").distinct())
-    probes = balanced_join(asked, lengths, "domain").where("length <= length(path)")
-    probes = store(probes.selectExpr("host", "path", "domain", "domain || left(path, length) AS rule"))
-    fitting = lookup(probes, {"rule": rules.selectExpr("host || path AS rule", "verdict")})
-    longest = F.expr("max_by(struct(rule, verdict), struct(length(rule), length(domain))) AS fit")
+def _fit_by_shards(targets: DataFrame, entries: DataFrame, max_labels: int, n_shards: int) -> DataFrame:
+    domains = f"transform(sequence(1, {max_labels}), n -> binary(substring_index(host, '.', -n)))"
+    different = targets.select("host", "path").distinct()
+    asked = different.selectExpr("*", f"explode(array_distinct({domains})) AS key")
+    listed = probe_shards(asked, entries.where("size(lengths) > 0").select("key", "lengths"), n_shards)
+    beginnings = "array_distinct(transform(lengths, n -> key || left(binary(path), n)))"
+    asked = listed.selectExpr("host", "path", f"explode({beginnings}) AS key")
+    fitting = probe_shards(asked, entries.where("verdict IS NOT NULL").drop("lengths"), n_shards)
+    longest = F.expr("max_by(struct(key, verdict), precedence) AS fit")
     return lookup(targets, {("host", "path"): store(fitting.groupBy("host", "path").agg(longest))}, "left")
 
 
@@ -125,7 +143,10 @@ def judge_urls(
         _lower_ascii(f"regexp_extract({url}, '://([^/?#]*)', 1)") + " AS host",
         f"regexp_extract({url}, '://[^/?#]*([^?#]*)', 1) AS path",
     )
-    fit = _fit_by_index if sizes["n_bytes"] <= max_index_bytes else _fit_by_join
-    return fit(targets, rules, sizes["max_labels"]).selectExpr(
-        "page_id", "host", "path", "fit.rule", f"coalesce(fit.verdict, '{default}') AS verdict"
-    )
+    if sizes["n_bytes"] <= max_index_bytes:
+        fitted = _fit_in_place(targets, _entries(rules), sizes["max_labels"])
+    else:
+        n_shards = SHARDS_PER_INDEX * sizes["n_bytes"] // max(max_index_bytes, 1)
+        fitted = _fit_by_shards(targets, store(_entries(rules)), sizes["max_labels"], n_shards)
+    rule, verdict = "if(fit.verdict IS NULL, NULL, string(fit.key))", f"coalesce(fit.verdict, '{default}')"
+    return fitted.selectExpr("page_id", "host", "path", f"{rule} AS rule", f"{verdict} AS verdict")

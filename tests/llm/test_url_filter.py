@@ -1,4 +1,4 @@
-"""URL rules on a worked example and against brute force, through the index and through the join."""
+"""URL rules on a worked example and against brute force, through one index and through shards."""
 
 import random
 
@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 
 from cotaste.llm import digest_index
+from cotaste.llm.digest_index import DigestIndex
 from cotaste.llm.url_filter import MAX_INDEX_BYTES, RULE_COLUMNS, judge_urls
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows
 
 PAGES = "page_id bigint, url string"
-either_way = pytest.mark.parametrize("max_index_bytes", [MAX_INDEX_BYTES, -1], ids=["index", "join"])
+either_way = pytest.mark.parametrize("max_index_bytes", [MAX_INDEX_BYTES, 200], ids=["whole", "sharded"])
 
 
 @either_way
@@ -68,9 +69,17 @@ def test_either_table_may_be_empty(frame):
 
 
 def test_stored_keys_settle_colliding_digests(monkeypatch, tmp_path):
-    monkeypatch.setattr(digest_index, "digests", lambda keys: np.array(list(map(len, keys)), np.uint64))
-    (tmp_path / "index").write_bytes(digest_index.index_file(pa.table({"key": ["ab", "x", "cd", "ef"]})))
-    index = digest_index.DigestIndex(str(tmp_path / "index"))
-    rows = index.find(["ef", "ab", "x", "zz", "", "longer"])
-    assert index.entries["key"].take(rows[:3]).to_pylist() == ["ef", "ab", "x"]
-    assert (rows[3:] == digest_index.ABSENT).all()
+    monkeypatch.setattr(digest_index, "digests", lambda keys: np.uint64(list(map(len, keys.to_pylist()))))
+    (tmp_path / "index").write_bytes(DigestIndex.of(pa.table({"key": [b"ab", b"x", b"cd", b"ef"]})).file())
+    index = DigestIndex.mapped(str(tmp_path / "index"))
+    places, entries = index.find(pa.array([b"ef", b"ab", b"x", b"zz", b"", b"longer"]))
+    assert places.tolist() == [0, 1, 2] and entries["key"].to_pylist() == [b"ef", b"ab", b"x"]
+
+
+def test_the_shard_of_a_hot_key_is_probed_by_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(digest_index, "PROBES_AT_ONCE", 100)
+    rows = spark.range(3000).selectExpr("id", "binary(string(if(id < 2000, 0, id))) AS key")
+    entries = spark.range(0, 3000, 50).selectExpr("binary(string(id)) AS key", "id AS value")
+    found = digest_index.probe_shards(rows, entries, n_shards=5).drop("key")
+    assert_rows(found, [(no, 0) for no in range(2000)] + [(no, no) for no in range(2000, 3000, 50)])
+    assert found.selectExpr("spark_partition_id()", "value").where("value = 0").distinct().count() == 3
