@@ -1,9 +1,12 @@
 """Identical texts are found whichever step of the refinement tells the others apart."""
 
+import random
+
 import pytest
 
 from cotaste.llm import exact_dedup, sieve
 from cotaste.llm.exact_dedup import PREFIX_CHARS, drop_copies, find_copies
+from tests import brute_force
 from tests.llm.support import CLASHING_NAMES, DOCS, with_clashing_columns
 from tests.support import assert_rows
 
@@ -42,3 +45,11 @@ def test_a_third_of_the_rows_may_be_copies_and_few_others_are_hashed(spark, as_i
 
 def test_an_empty_table(frame):
     assert_rows(find_copies(frame(DOCS, [])), [])
+
+
+def test_random_rows_are_grouped_as_by_a_dictionary(frame, as_if_large):
+    draw, parts = random.Random(1), ["", "a", "A", "é", "x" * PREFIX_CHARS]
+    rows = [(no, "".join(draw.choices(parts, k=4)) or None) for no in draw.sample(range(-500, 500), 600)]
+    groups = brute_force.grouped((text, doc_id) for doc_id, text in rows)
+    expected = [(no, max(groups[text]), len(groups[text]), no == max(groups[text])) for no, text in rows]
+    assert_rows(find_copies(frame(DOCS, rows)), expected)

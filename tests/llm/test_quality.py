@@ -1,15 +1,18 @@
 """Quality rules and the quality classifier: exact statistics, learning, and awkward rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cotaste.llm import quality_rules
+from cotaste.llm import boosting, quality_rules
 from cotaste.llm.boosting import fit_forest
 from cotaste.llm.decision_list import Condition, learn_decision_list
 from cotaste.llm.quality_classifier import (
+    CHARACTER_KINDS,
     document_features,
     drop_low_quality,
     fit_quality_model,
@@ -134,3 +137,51 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark, as_if_la
     again, _ = labelled_sample(docs.repartition(5), labels.repartition(3), docs["text"], sample_size=200)
     assert len(good) == 200 and good.all() and not (features % 2).any()
     assert np.array_equal(features, again)
+
+
+def plain_features(text):
+    data, lines = text.encode(), list(filter(None, text.split("\n")))
+    words = [word.decode() for word in data.split()]
+    kinds = [sum(map(text.count, characters)) for characters in CHARACTER_KINDS]
+    features = [count / max(len(data), 1) for count in (len(data) - sum(kinds), *kinds)]
+    features += [math.log1p(len(words)), math.log1p(len(words) / max(len(lines), 1))]
+    for measure in (len, lambda word: len(word) <= 3, lambda word: len(word) >= 15):
+        features.append(sum(map(measure, words)) / max(len(words), 1))
+    for units in (words, list(zip(words, words[1:], words[2:], strict=False)), lines):
+        repeats = [count - 1 for count in Counter(units).values()]
+        features += [sum(repeats) / max(len(units), 1), max(repeats, default=0) / max(len(units), 1)]
+    return features
+
+
+def test_features_equal_their_definitions():
+    draw, parts = random.Random(1), ["a b c ", "Word ", "é", "12, ", "\n", "\n", "(#)!", "\t", "x" * 15]
+    texts = ["".join(draw.choices(parts, k=n)) for n in range(80)] + [text or "" for text in AWKWARD_TEXTS]
+    assert document_features(pa.array(texts)) == pytest.approx(np.array(list(map(plain_features, texts))))
+
+
+def plain_tree(rows, gradients, curvatures, depth):
+    """Give each row its step, by trying every value of every feature in every node."""
+
+    def worth(part):
+        return gradients[part].sum() ** 2 / (curvatures[part].sum() + boosting.L2_PENALTY)
+
+    splits = [values <= value for values in rows.T for value in np.unique(values)]
+    left = max(splits, key=lambda part: worth(part) + worth(~part))
+    steps = np.full(len(rows), gradients.sum() / (curvatures.sum() + boosting.L2_PENALTY))
+    for part in (left, ~left) if depth and not left.all() else ():
+        steps[part] = plain_tree(rows[part], gradients[part], curvatures[part], depth - 1)
+    return steps
+
+
+def test_trees_from_histograms_equal_those_from_trying_every_split(monkeypatch):
+    monkeypatch.setattr(boosting, "FEATURE_SHARE", 1)
+    draw = np.random.default_rng(1)
+    rows = draw.integers(0, 40, (2000, 4)).astype(float)
+    labels = rows[:, 0] * rows[:, 1] / 20 - rows[:, 2] + draw.normal(0, 12, 2000) > 0
+    forest = fit_forest(rows, labels, n_trees=4, depth=3)
+    margins = np.full(len(rows), forest.base)
+    for _ in range(4):
+        predicted = 1 / (1 + np.exp(-margins))
+        steps = plain_tree(rows, labels - predicted, predicted * (1 - predicted), depth=3)
+        margins += boosting.LEARNING_RATE * steps
+    assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
