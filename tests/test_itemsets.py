@@ -80,3 +80,21 @@ def test_candidates_are_not_pruned(frame):
     frequent = frame("items array<string>", [(list(pair),) for pair in ("ab", "ac", "bc", "cd")])
     expected = {"abc": 3, "abd": 1, "acd": 2, "bcd": 2}
     assert_rows(itemsets.extend_itemsets(frequent), [(list(items), n) for items, n in expected.items()])
+
+
+@pytest.mark.parametrize("k", [2, 10])
+def test_recommendations_equal_the_best_rule_of_any_subset(frame, k):
+    """Supports are so small that many confidences tie, and most baskets have over ten candidates."""
+    rng = random.Random(2)
+    contents = [set(rng.sample(range(18), rng.randint(1, 7))) for _ in range(90)]
+    support = {frozenset(items): n for items, n in brute_force.frequent_itemsets(contents, 3)}
+    rules = [(whole - {item}, item, n) for whole, n in support.items() if len(whole) > 1 for item in whole]
+    rules = sorted((n / support[given], item, sorted(given)) for given, item, n in rules)
+    expected = []
+    for no, basket in enumerate(contents):
+        best = {item: value for value, item, given in rules if item not in basket and basket >= set(given)}
+        ranking = sorted(best.items(), key=lambda offer: (-offer[1], offer[0]))
+        expected += [(no, rank, *offer) for rank, offer in enumerate(ranking[:k], start=1)]
+    held = frame("basket_id int, item int", [(no, item) for no, each in enumerate(contents) for item in each])
+    listed = frame("confidence double, consequent int, antecedent array<int>", rules)
+    assert_rows(itemsets.basket_recommendations(listed, held, k), expected)
