@@ -9,6 +9,7 @@ from dataclasses import fields, is_dataclass, replace
 from cotaste.jobs import (
     factor_model,
     graph,
+    hybrid,
     itemsets,
     prediction,
     ratings,
@@ -27,6 +28,7 @@ JOBS = {
     "brand-rating-report": reviews.brand_rating_report,
     "load-reviews": reviews.load_reviews,
     "load-branded-products": reviews.load_branded_products,
+    "reviews-to-rating-files": reviews.reviews_to_rating_files,
     "validate-rating-files": ratings.validate_rating_files,
     "load-rating-files": ratings.load_rating_files,
     "load-basket-files": ratings.load_basket_files,
@@ -41,6 +43,7 @@ JOBS = {
     "item-based-cf": prediction.item_based_cf,
     "similar-items-to-item-cf": prediction.similar_items_to_item_cf,
     "model-based-cf": factor_model.model_based_cf,
+    "hybrid-cf": hybrid.hybrid_cf,
     "train-model": factor_model.train_model,
     "train-final-model": factor_model.train_final_model,
     "update-model": factor_model.update_model,
@@ -58,6 +61,7 @@ JOBS = {
     "stream-keyword-posts": streams.keyword_posts,
     "stream-hashtag-log": streams.hashtag_log,
     "stream-hashtag-counts": streams.hashtag_counts,
+    "export-hashtag-counts": streams.export_hashtag_counts,
     "stream-top-hashtags": streams.top_hashtags,
     "stream-event-time-hashtags": streams.event_time_hashtags,
     "stream-post-length": streams.post_length,

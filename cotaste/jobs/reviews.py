@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.jobs.outputs import replaces
 from cotaste.jobs.result import JobResult
-from cotaste.operators import reviews
+from cotaste.operators import rating_sets, reviews
 from cotaste.plans.scratch import store
-from cotaste.sources.filesystem import Location
+from cotaste.plans.tasks import side_by_side
+from cotaste.sources.filesystem import Location, join_path
 from cotaste.sources.lines import read_lines, read_numbered_lines
-from cotaste.sources.writers import write_csv_table, write_table, write_tables
+from cotaste.sources.writers import (
+    require_replaceable,
+    write_csv_table,
+    write_rating_lines,
+    write_table,
+    write_tables,
+)
 
 
 def read_reviews(spark: SparkSession, path: str, single_quotes: bool = False) -> DataFrame:
@@ -68,3 +75,31 @@ def load_branded_products(
     products = reviews.parse_products(read_numbered_lines(spark, products_path), single_quotes)
     branded = reviews.filter_valid_brand(products).select("line_id", "asin", "brand")
     return JobResult(write_table(branded, output))
+
+
+def reviews_to_rating_files(
+    spark: SparkSession,
+    reviews_path: str,
+    output: str,
+    min_count: int = rating_sets.MIN_RATINGS,
+    single_quotes: bool = False,
+) -> JobResult:
+    """Turn reviews into the numbered ``ratings`` and ``holdout`` files that the prediction jobs read.
+
+    Each reviewer's last line on a product counts. Reviewers and products are left out until all that
+    remain have ``min_count`` ratings, and each reviewer's latest rating is then also listed as held out.
+    The tables ``users`` and ``items`` lead from the numbers back to the codes.
+    """
+    for name in ("ratings", "holdout", "users", "items"):
+        require_replaceable(spark, join_path(output, name))
+    parsed = reviews.parse_reviews(read_numbered_lines(spark, reviews_path), single_quotes)
+    core = rating_sets.dense_core(rating_sets.product_ratings(parsed), min_count)
+    numbered, users, items = rating_sets.number_ids(store(rating_sets.hold_out_latest(core)))
+    rows = store(numbered.select("user_id", "item_id", "reviewer", "asin", "rating", "unix_time", "held_out"))
+    side_by_side(
+        spark,
+        lambda: write_rating_lines(rows, join_path(output, "ratings"), timestamp="unix_time"),
+        lambda: write_rating_lines(rows.where("held_out"), join_path(output, "holdout")),
+        lambda: write_tables(output, users=users, items=items),
+    )
+    return JobResult(rows)

@@ -5,9 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.jobs import hybrid
 from cotaste.jobs import prediction as jobs
+from cotaste.jobs.reviews import read_products
 from cotaste.operators import evaluation, item_recommendations, neighbourhood, pearson, predictions
-from cotaste.operators.ratings import current_ratings
+from cotaste.operators.rating_sets import brand_ratings, hold_out_latest
+from cotaste.operators.ratings import PAIR, current_ratings, finite_ratings
+from cotaste.operators.reviews import parse_reviews
 from cotaste.plans.scratch import frees_intermediates, scratch_path, store
 from cotaste.plans.tasks import side_by_side
 from cotaste.queries.labels import labelled_union
@@ -18,6 +22,7 @@ from cotaste.queries.tables import (
     table_path,
     train_and_holdout,
 )
+from cotaste.sources.lines import read_numbered_lines
 
 
 @frees_intermediates
@@ -40,6 +45,19 @@ def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhood.top_k_neighbours(*train_and_holdout(spark, data_dir))
 
 
+@frees_intermediates
+def brand_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the brand that each reviewer tried last, its seven reviewers who rate brands most like them.
+
+    Large brands are bestsellers that most reviewers share, so this is a search by taste.
+    """
+    reviews = parse_reviews(read_numbered_lines(spark, table_path(data_dir, "review_lines")))
+    rated = store(brand_ratings(reviews, read_products(spark, table_path(data_dir, "product_lines"))))
+    split = store(hold_out_latest(rated))
+    train = finite_ratings(split.where("NOT held_out")).select(*PAIR, "rating")
+    return neighbourhood.top_k_neighbours(train, split.where("held_out"))
+
+
 @frees_intermediates
 def user_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw user-based scores, which show how many predictions are bounded or filled in."""
@@ -100,6 +118,13 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_recommendations.item_cf_recommendations(ratings, related_items(spark, data_dir))
 
 
+@frees_intermediates
+def hybrid_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings predicted by a cross-validated mix of both neighbourhoods and the factor model."""
+    paths = *split_paths(data_dir), table_path(data_dir, "item_pairs")
+    return hybrid.hybrid_cf(spark, *paths, scratch_path(spark)).rows
+
+
 def _compare_predictors(
     spark: SparkSession, data_dir: str, evaluate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the collaborative-filtering queries return, in DuckDB SQL."""
 
 from cotaste.queries.ratings_sql import CURRENT_RATINGS, TRAINING_RATINGS
+from cotaste.queries.reviews_sql import REVIEWS_AND_PRODUCTS
 from cotaste.queries.similarity_sql import audience_tables
 
 _NON_ZERO_TRAINING_RATINGS = f"""{CURRENT_RATINGS}, train AS (
@@ -79,10 +80,22 @@ PEARSON_USERS = f"WITH {TRAINING_RATINGS}, {_USER_WEIGHTS} SELECT * FROM user_we
 
 PEARSON_ITEMS = f"WITH {TRAINING_RATINGS}, {_item_weights('item_pairs')} SELECT * FROM item_weights"
 
-TOP_K_NEIGHBOURS = f"""WITH {TRAINING_RATINGS}, {_MEANS}, {_RATERS}
+_TOP_SEVEN = f"""
 SELECT user_id, item_id, ({_STRENGTH})::INT AS neighbour_rank, neighbour_id, weight, rating
 FROM correlated QUALIFY neighbour_rank <= 7"""
 
+TOP_K_NEIGHBOURS = f"WITH {TRAINING_RATINGS}, {_MEANS}, {_RATERS} {_TOP_SEVEN}"
+
+BRAND_NEIGHBOURS = f"""WITH {REVIEWS_AND_PRODUCTS}, rated AS (
+    SELECT reviewer AS user_id, brand AS item_id, overall AS rating, unix_time, reviews.line_id
+    FROM reviews JOIN products USING (asin) WHERE reviewer IS NOT NULL AND overall IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reviewer, brand ORDER BY reviews.line_id DESC) = 1
+), wanted AS (
+    SELECT DISTINCT ON (user_id) user_id, item_id FROM rated
+    ORDER BY unix_time DESC NULLS LAST, line_id DESC, item_id DESC
+), train AS (SELECT * FROM rated ANTI JOIN wanted USING (user_id, item_id) WHERE isfinite(rating)),
+{_RATERS} {_TOP_SEVEN}"""
+
 USER_CF_SCORES = f"WITH {TRAINING_RATINGS}, {_MEANS}, {_USER_SCORES} SELECT * FROM user_scores"
 
 MEAN_BLEND_PREDICTIONS = f"""WITH {TRAINING_RATINGS}, {_MEANS}

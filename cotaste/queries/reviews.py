@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.jobs import reviews as jobs
 from cotaste.operators import reviews
-from cotaste.plans.scratch import scratch_path
+from cotaste.plans.scratch import frees_intermediates, scratch_path
 from cotaste.queries.labels import labelled_union
 from cotaste.queries.tables import table_path
 from cotaste.sources.lines import read_lines, read_numbered_lines
@@ -50,3 +50,9 @@ def reviews_with_brand(spark: SparkSession, data_dir: str) -> DataFrame:
         reviews.parse_reviews(review_lines).selectExpr("line_id AS review_line", "asin", "overall"),
         reviews.parse_products(product_lines).selectExpr("line_id AS product_line", "asin", "brand"),
     ).select("review_line", "product_line", "asin", "brand", "overall")
+
+
+@frees_intermediates
+def reviews_to_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered ratings of the reviewers and products that have three each, as written to files."""
+    return jobs.reviews_to_rating_files(spark, table_path(data_dir, "review_lines"), scratch_path(spark)).rows

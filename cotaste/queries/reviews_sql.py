@@ -58,3 +58,20 @@ SELECT source, name AS field_name, kind, count(*) AS n_lines FROM fields GROUP B
 REVIEWS_WITH_BRAND = f"""WITH {REVIEWS_AND_PRODUCTS}
 SELECT reviews.line_id AS review_line, products.line_id AS product_line, asin, brand, overall
 FROM reviews JOIN products USING (asin)"""
+
+# Each step of the recursion keeps the rows of the step before whose reviewer and product have enough rows.
+REVIEWS_TO_RATING_FILES = f"""WITH RECURSIVE {REVIEWS_AND_PRODUCTS}, steps AS (
+    SELECT *, 0 AS step, NULL::BIGINT AS n_before FROM (
+        SELECT * FROM reviews WHERE reviewer IS NOT NULL AND asin IS NOT NULL AND overall IS NOT NULL
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY reviewer, asin)
+    )
+    UNION ALL
+    SELECT * REPLACE (step + 1 AS step, count(*) OVER () AS n_before) FROM steps
+    QUALIFY count(*) OVER () IS DISTINCT FROM steps.n_before
+        AND count(*) OVER (PARTITION BY reviewer) >= 3 AND count(*) OVER (PARTITION BY asin) >= 3
+)
+SELECT dense_rank() OVER (ORDER BY reviewer) - 1 AS user_id, dense_rank() OVER (ORDER BY asin) - 1 AS item_id,
+       reviewer, asin, overall AS rating, unix_time,
+       row_number() OVER (PARTITION BY reviewer ORDER BY unix_time DESC NULLS LAST, line_id DESC) = 1
+           AS held_out
+FROM (SELECT * FROM steps QUALIFY count(*) OVER (PARTITION BY step) = n_before)"""

@@ -68,6 +68,17 @@ def write_csv_table(rows: DataFrame, path: str, order: Sequence[str], single_fil
     _save(ordered, path, "csv", header=True, escape='"', **keep_padding)
 
 
+def write_rating_lines(ratings: DataFrame, path: str, timestamp: str | None = None) -> None:
+    """Write ``user,item,rate`` lines under a header, with a fourth field if a column is named for it.
+
+    The readers of such files take no exponents, so a rating that would need one is written in full.
+    """
+    rate = "if(contains(rating, 'E'), format_string('%.20f', rating), string(rating)) AS rate"
+    times = [f"{timestamp} AS timestamp"] if timestamp else []
+    lines = ratings.selectExpr("user_id AS user", "item_id AS item", rate, *times)
+    write_csv_table(lines, path, ["user", "item"])
+
+
 def write_scored_pairs(pairs: DataFrame, path: str) -> None:
     """Write headerless ``a,b`` or ``a,b,score`` lines, sorted by the first two columns."""
     _save(pairs.sort(*pairs.columns[:2]), path, "csv")
