@@ -18,7 +18,7 @@ from cotaste.sources.filesystem import Location, join_path
 from cotaste.sources.writers import write_table
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
-from cotaste.streaming.ratings import N_BUCKETS, RATING_SCHEMA, BrandRatings, ItemMeans
+from cotaste.streaming.ratings import N_BUCKETS, RATING_SCHEMA, BrandRatings, ItemMeans, track_pairs
 from cotaste.streaming.tables import append_batch, read_table
 from cotaste.streaming.windows import SLIDE_SECONDS, Windows, WindowStatistic, WindowTable, published_windows
 
@@ -34,8 +34,9 @@ def _start(
     output: str,
     update: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
+    **options: str,
 ) -> StreamJob:
-    query = feeds.write_stream(rows, update, join_path(output, "checkpoint"), feed.interval)
+    query = feeds.write_stream(rows, update, join_path(output, "checkpoint"), feed.interval, **options)
     return StreamJob(query, read)
 
 
@@ -219,5 +220,5 @@ def brand_ratings(spark: SparkSession, feed: Feed, products_path: str, output: s
 def item_means(spark: SparkSession, feed: Feed, output: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep each item's mean rating current from the rating log; a new rating replaces the old."""
     table = ItemMeans(spark, output, n_buckets)
-    ratings = feeds.read_record_stream(spark, feed, RATING_SCHEMA)
-    return _start(ratings, feed, output, table.update, table.read)
+    pairs = track_pairs(feeds.read_record_stream(spark, feed, RATING_SCHEMA))
+    return _start(pairs, feed, output, table.update, table.read, outputMode="update")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.indexing import user_and_item_indexes
 from cotaste.operators.ratings import PAIR
 from cotaste.operators.reviews import join_reviews_metadata
-from cotaste.plans.scratch import Succession, store, store_counted
+from cotaste.plans.scratch import Succession, store_counted
 from cotaste.plans.skew import lookup
 
 MIN_RATINGS = 3

@@ -6,9 +6,9 @@ Batch N becomes version N of a keyed table, so a replayed batch is recognised an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.operators.ratings import PAIR, latest_ratings
+from cotaste.operators.ratings import PAIR, finite_ratings
 from cotaste.operators.reviews import brand_listings, rating_totals_by_brand
-from cotaste.plans.scratch import scratch_scope, store
+from cotaste.plans.scratch import scratch_path, scratch_scope, store
 from cotaste.sources.filesystem import join_path
 from cotaste.sources.keyed_table import KeyedTable
 
@@ -48,18 +48,41 @@ class BrandRatings:
         return totals.selectExpr("brand", "n_ratings", "try_divide(rating_sum, n_ratings) AS rating_avg")
 
 
+def track_pairs(ratings: DataFrame) -> DataFrame:
+    """Keep each pair of a stream of the rating log in Spark's state store; for the update output mode.
+
+    Every pair that a batch touches comes with its current ``rating`` and its ``n_lines`` so far. If any
+    other batch had the pair, ``earlier`` is the rating that it had in one of them.
+    """
+    # A batch is known by its time, which a replay keeps. The clock need not run forward.
+    tagged = finite_ratings(ratings).selectExpr("*", "unix_micros(current_timestamp()) AS batch")
+    pairs = tagged.groupBy(*PAIR).agg(
+        F.expr("max_by(rating, line_id) AS rating"),
+        F.expr("count(*) AS n_lines"),
+        F.expr("max(struct(-batch AS negated, line_id, rating)) AS first"),
+        F.expr("max(struct(batch, line_id, rating)) AS last"),
+    )
+    earlier = """CASE WHEN -first.negated != unix_micros(current_timestamp()) THEN first.rating
+                      WHEN last.batch != unix_micros(current_timestamp()) THEN last.rating END AS earlier"""
+    return pairs.selectExpr(*PAIR, "rating", "n_lines", earlier)
+
+
 class ItemMeans:
     """Each item's mean over its users' current ratings; the highest ``line_id`` of a pair counts.
 
-    A batch looks up only the buckets of its own pairs, and adjusts counts and sums by the difference.
+    A batch adjusts the counts and sums of its items by what its ratings replace. For a pair's first two
+    batches the state store knows that. Only pairs that came again are also kept in a table, and only
+    one that comes a third time is looked up there.
+
     Sums are decimal and kept per order of magnitude, so even a huge rating that is later replaced
-    leaves no trace. ``n_buckets`` should far exceed the pairs of a batch, and must never change.
+    leaves no trace. Both tables are read by buckets; ``n_buckets`` must never change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
-        ratings = "user_id bigint, item_id bigint, rating double, line_id bigint"
+        ratings = "user_id bigint, item_id bigint, rating double"
         totals = f"item_id bigint, magnitude int, n bigint, total {_EXACT}"
-        self._ratings = KeyedTable(spark, join_path(folder, "ratings"), PAIR, ratings, n_buckets)
+        self._spark = spark
+        self._repeated = KeyedTable(spark, join_path(folder, "repeated"), PAIR, ratings, n_buckets)
         self._totals = KeyedTable(spark, join_path(folder, "items"), _TOTALS_KEY, totals, n_buckets)
 
     def _adjust_totals(self, changes: DataFrame) -> None:
@@ -73,19 +96,21 @@ class ItemMeans:
         totals = self._totals.read_matching(differences).unionByName(differences).groupBy(*_TOTALS_KEY)
         self._totals.upsert(totals.agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")))
 
-    def update(self, ratings: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch of the rating log."""
-        if self._ratings.next_version() > batch_id:
-            return
-        latest = latest_ratings(ratings)
-        stored = self._ratings.read_matching(latest).toDF(*PAIR, "replaced", "stored_line")
-        changes = latest.join(stored, list(PAIR), "left").where("(line_id <= stored_line) IS NOT TRUE")
-        with scratch_scope(ratings.sparkSession):
-            changes = store(changes)
+    def update(self, pairs: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch of ``track_pairs``."""
+        with scratch_scope(self._spark):
+            # Even a replay that has nothing left to write must read its batch, or the state is not saved.
+            pairs.write.parquet(path := scratch_path(self._spark))
+            # A stateful stream's own session has no adaptive execution, so the caller's takes over.
+            pairs = self._spark.read.schema(pairs.schema).parquet(path)
             # The totals go first: once the ratings are replaced, a replay could not tell the difference.
             if self._totals.next_version() <= batch_id:
-                self._adjust_totals(changes)
-            self._ratings.upsert(changes.drop("replaced", "stored_line"))
+                known = self._repeated.read_matching(pairs.where("earlier IS NOT NULL AND n_lines > 2"))
+                changes = pairs.join(known.toDF(*PAIR, "stored"), list(PAIR), "left")
+                changes = changes.withColumn("replaced", F.coalesce("stored", "earlier"))
+                self._adjust_totals(changes.where("rating IS DISTINCT FROM replaced"))
+            if self._repeated.next_version() <= batch_id:
+                self._repeated.upsert(pairs.where("earlier IS NOT NULL").select(*PAIR, "rating"))
 
     def read(self) -> DataFrame:
         """Return ``item_id, n, rating_avg``."""

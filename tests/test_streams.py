@@ -1,7 +1,9 @@
 """Streams give their batch result under any row order, batching and restart. Posts are made up."""
 
+import random
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +14,10 @@ from cotaste.queries import streams_sql as sql
 from cotaste.queries.tables import table_path
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
-from cotaste.streaming.ratings import ItemMeans
+from cotaste.streaming.ratings import RATING_SCHEMA
 from cotaste.streaming.windows import Windows, WindowTable
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import LOG, assert_matches_sql, assert_rows, run_sql, tuples, write_lines
+from tests.support import assert_matches_sql, assert_rows, run_sql, tuples, write_lines
 
 POSTS = "post_id bigint, received_at timestamp, post_text string"
 NOON = datetime(2024, 6, 1, 12, tzinfo=timezone.utc)
@@ -42,14 +44,14 @@ def fail_once_after_second_batch(monkeypatch):
     """Stop a job after it has written a batch but before Spark has recorded that, forcing a replay."""
     start, failures = feeds.write_stream, []
 
-    def start_failing(rows, update, *rest):
+    def start_failing(rows, update, *rest, **options):
         def update_then_fail(batch, batch_id):
             update(batch, batch_id)
             if batch_id == 1 and not failures:
                 failures.append(batch_id)
                 raise RuntimeError("stopped by the test")
 
-        return start(rows, update_then_fail, *rest)
+        return start(rows, update_then_fail, *rest, **options)
 
     monkeypatch.setattr(feeds, "write_stream", start_failing)
 
@@ -139,15 +141,41 @@ def test_one_event_adds_only_its_own_windows_and_breaks_no_reader(spark, tmp_pat
     assert_rows(opened_before, tuples(statistic.over_batch(uses)))
 
 
-def test_item_means_read_only_touched_buckets_and_forget_a_huge_rating(spark, frame, tmp_path):
-    means = ItemMeans(spark, str(tmp_path), n_buckets=8)
-    means.update(frame(LOG, [(0, 0, 1, 1e300), *((user, user, 1, 0.1) for user in range(1, 100))]), 0)
-    # Every bucket but that of user 0 is corrupted on purpose.
-    for file in (tmp_path / "ratings").rglob("*.parquet"):
+@pytest.fixture
+def deliver_ratings(spark, tmp_path):
+    """Add files to the rating log, run the job with one batch for each, and return the means."""
+    inbox = tmp_path / "ratings.parquet"
+    inbox.mkdir()
+
+    def deliver(*batches):
+        for rows in batches:
+            table = pa.table(list(zip(*rows, strict=True)), list(RATING_SCHEMA))
+            pq.write_table(table, inbox / f"{rows[0][0]}.parquet")
+        feed = Feed(str(inbox), options={"maxFilesPerTrigger": "1"}, interval=None)
+        return jobs.item_means(spark, feed, str(tmp_path / "out"), n_buckets=8).finish()
+
+    return deliver
+
+
+def test_item_means_read_only_touched_buckets_and_forget_a_huge_rating(tmp_path, deliver_ratings):
+    deliver_ratings([(user, user, 1, 0.1) for user in range(1000)])
+    deliver_ratings([(1000, 0, 1, 1e300), *((1000 + user, user, 1, 0.1) for user in range(1, 100))])
+    # Only the pairs that came twice are in a table. Every bucket but that of user 0 is corrupted on purpose.
+    assert len(pq.read_table(tmp_path / "out/repeated")) == 100
+    for file in (tmp_path / "out/repeated").rglob("*.parquet"):
         if 0 not in pq.ParquetFile(file).read()["user_id"].to_pylist():
             file.write_text("this is not a Parquet file")
-    means.update(frame(LOG, [(100, 0, 1, 10.1)]), 1)
-    assert_rows(means.read(), [(1, 100, 0.2)])
+    new_or_second = [(2000 + user, user, 1, 0.1) for user in range(500, 2000)]
+    assert_rows(deliver_ratings([(2000, 0, 1, 200.1), *new_or_second]), [(1, 2000, 0.2)])
+
+
+def test_item_means_are_right_however_often_and_late_a_pair_is_rated(deliver_ratings):
+    rng = random.Random(1)
+    log = [(line_id, rng.randrange(40), rng.randrange(3), rng.randint(0, 10) / 2) for line_id in range(400)]
+    current, arrivals = {(user, item): stars for _, user, item, stars in log}, rng.sample(log, len(log))
+    by_item = [[stars for pair, stars in current.items() if pair[1] == item] for item in range(3)]
+    expected = [(item, len(stars), sum(stars) / len(stars)) for item, stars in enumerate(by_item)]
+    assert_rows(deliver_ratings(*(arrivals[no::5] for no in range(5))), expected)
 
 
 def test_late_and_undated_posts_are_set_aside(spark, odd_folder, tmp_path):
