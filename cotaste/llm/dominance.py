@@ -13,10 +13,27 @@ _NOTHING = -1
 _PARTNERS = 2
 
 
-def _offers(loose: np.ndarray) -> np.ndarray:
-    """List all choices of one or two loose items, as ``[2, choice]``."""
+def _totals(lengths: np.ndarray) -> np.ndarray:
+    """List in order what one or two of the lengths add up to.
+
+    Thousands of short items can be loose at once, so their sums are bits of a number rather than pairs.
+    """
+    distinct, counts = np.unique(lengths, return_counts=True)
+    earlier, totals = 1, 0
+    for length in np.repeat(distinct, np.minimum(counts, 2)).tolist():
+        totals |= earlier << length
+        earlier |= 1 << length
+    bits = np.frombuffer(totals.to_bytes(totals.bit_length() // 8 + 1, "little"), np.uint8)
+    return np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool))
+
+
+def _offer(lengths: np.ndarray, loose: np.ndarray, total: int) -> np.ndarray:
+    """Give the first choice of one or two loose items that has one of their ``_totals``."""
     choices = np.append(loose, _NOTHING)
-    return choices[np.array(np.triu_indices(len(choices), 1))]
+    own, rests = lengths[choices], total - lengths[choices]
+    n_partners = np.bincount(own, minlength=total + 1)[rests.clip(0)] - (rests == own)
+    first = ((rests >= 0) & (n_partners > 0)).argmax()
+    return choices[[first, first + 1 + (own[first + 1 :] == rests[first]).argmax()]]
 
 
 def _removals(bins: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,14 +55,13 @@ def replace_dominated(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray) -
     """
     lengths, bins, free = np.append(lengths, 0), bins.copy(), free.copy()
     while len(free) and len(loose := np.flatnonzero(bins == LOOSE)):
-        offers, (removals, hosts) = _offers(loose), _removals(bins, len(free))
-        offered, first_offer = np.unique(lengths[offers].sum(axis=0), return_index=True)
+        offered, (removals, hosts) = _totals(lengths[loose]), _removals(bins, len(free))
         removed = lengths[removals].sum(axis=0)
         fitting = np.searchsorted(offered, removed + free[hosts], "right") - 1
         gains = (offered[fitting] - removed) * (fitting >= 0)
         if gains[best := gains.argmax()] <= 0:
             break
-        going, coming = removals[:, best], offers[:, first_offer[fitting[best]]]
+        going, coming = removals[:, best], _offer(lengths, loose, offered[fitting[best]])
         bins[going[going != _NOTHING]], bins[coming[coming != _NOTHING]] = LOOSE, hosts[best]
         free[hosts[best]] -= gains[best]
     return bins

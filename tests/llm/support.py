@@ -1,6 +1,7 @@
 """Small corpora for the tests of the corpus operators."""
 
 import random
+import tracemalloc
 
 DOCS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, quality int"
@@ -42,3 +43,11 @@ def records(result):
 def by_id(result):
     """Index the rows of a DataFrame by ``doc_id``."""
     return {row["doc_id"]: row for row in records(result)}
+
+
+def with_peak_memory(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

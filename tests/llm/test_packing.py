@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from cotaste.llm.queries import TOKENIZER_FILE
 from cotaste.llm.vocabularies import read_vocabulary
 from cotaste.llm.word_tokenizer import BatchTokenizer
 from tests.llm.definitions import count_valid_sequences, library_ids, library_pieces
-from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, records, with_clashing_columns
+from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, records, with_clashing_columns, with_peak_memory
 from tests.support import assert_rows, tuples
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -95,6 +96,22 @@ def test_loose_items_replace_those_that_they_dominate(lengths, before, after):
     assert replace_dominated(lengths, before, np.array([10 - lengths[before == 0].sum()])).tolist() == after
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_an_empty_bin_takes_the_one_or_two_loose_items_that_fill_it_best(seed):
+    lengths = np.array(random.Random(seed).choices([3, 8, 21, 34, 50, 57, 90], k=6))
+    choices = [sum(items) for n in (1, 2) for items in combinations(lengths, n)]
+    bins = replace_dominated(lengths, np.full(len(lengths), LOOSE), np.array([100]))
+    assert 100 >= lengths[bins == 0].sum() >= max(total for total in choices if total <= 100)
+
+
+def test_thousands_of_short_loose_items_take_little_memory():
+    """Their pairs alone would take half a gigabyte."""
+    lengths = np.array([4000, *random.Random(1).choices(range(20, 60), k=8000)])
+    before = np.array([0] + [LOOSE] * 8000)
+    bins, peak = with_peak_memory(lambda: replace_dominated(lengths, before, np.array([96])))
+    assert lengths[bins == 0].sum() == 4096 and peak < 4 << 20
+
+
 def test_the_default_search_saves_hundreds_of_sequences_where_best_fit_is_poor(frame):
     """Best fit alone needs some 6,680."""
     lengths = random.Random(1).choices(range(1025, 2049), k=16_000)
