@@ -8,6 +8,7 @@ constant time. Only a run whose length and checksum pass a filter of fixed size
 import hashlib
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -43,21 +44,32 @@ class _Letters:
         limits = offsets - np.searchsorted(breaks, offsets)
         return cls(np.delete(data, breaks), limits, np.union1d(breaks - np.arange(len(breaks)), limits))
 
-    def runs(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the starts and ends of all runs of lines, within one text, that have one of the lengths."""
-        is_edge, starts = np.zeros(len(self.data) + 1, bool), self.edges[:-1]
-        is_edge[self.edges] = True
+    def runs(self, lengths: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the starts and ends of the runs of lines, within one text, that have a given length and slot.
+
+        Lengths are tried one by one, since among very short lines nearly every start fits each of them.
+        """
+        is_edge, is_taken = np.zeros(len(self.data) + 1, bool), np.zeros(N_SLOTS, bool)
+        is_edge[self.edges] = is_taken[slots.astype(np.int64)] = True
+        starts = self.edges[:-1]
         room = self.limits[np.searchsorted(self.limits, starts, "right")] - starts
         found = [np.zeros((2, 0), np.int64)]
         for length in lengths:
             fitting = starts[room >= length]
-            found.append(fitting[is_edge[fitting + length]] + np.array([[0], [length]]))
-        return tuple(np.hstack(found))
+            fitting = fitting[is_edge[fitting + length]]
+            passing = fitting[is_taken[slot_of(length, self.checksums(fitting, fitting + length))]]
+            found.append(passing + np.array([[0], [length]]))
+        found = np.hstack(found)
+        return tuple(found[:, np.argsort(found[0], kind="stable")])
+
+    @cached_property
+    def _prefix_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        sums = offsets_of(self.data)
+        return sums, sums.cumsum()
 
     def checksums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Give the Adler-32 of runs. The prefix sums may wrap around; their differences are still right."""
-        sums = offsets_of(self.data)
-        sums_of_sums, lengths = sums.cumsum(), ends - starts
+        (sums, sums_of_sums), lengths = self._prefix_sums, ends - starts
         weighted = sums_of_sums[ends] - sums_of_sums[starts] - lengths * sums[starts]
         return (weighted + lengths) % _ADLER_MODULUS << 16 | (sums[ends] - sums[starts] + 1) % _ADLER_MODULUS
 
@@ -71,9 +83,7 @@ def describe_runs(texts: pa.Array, lengths: np.ndarray, slots: np.ndarray) -> pa
     ``lengths`` and ``slots`` are those of the known passages. Positions count bytes other than line breaks.
     """
     letters = _Letters.of(texts)
-    starts, ends = letters.runs(lengths)
-    passing = np.flatnonzero(np.isin(slot_of(ends - starts, letters.checksums(starts, ends)), slots))
-    starts, ends = (each[passing[np.argsort(starts[passing], kind="stable")]] for each in (starts, ends))
+    starts, ends = letters.runs(lengths, slots)
     origins = letters.limits[np.searchsorted(letters.limits, starts, "right") - 1]
     fields = [starts - origins, ends - origins, letters.digests(zip(starts, ends, strict=True))]
     runs = pa.StructArray.from_arrays(fields, ["start", "end", "digest"])

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from cotaste.llm.license_scan import scan_licenses, standard_licenses
 from cotaste.llm.license_texts import RESERVED, WORDINGS, known_licenses
 from cotaste.llm.line_runs import describe_runs, slot_of
-from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, with_clashing_columns
+from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, with_clashing_columns, with_peak_memory
 from tests.support import assert_rows
 
 LICENSES = "license string, text string"
@@ -129,3 +129,12 @@ def test_own_licences_ties_repeated_rows_and_empty_tables(frame, as_if_large):
     assert_rows(found, [(1, "A", ["A", "B"])] * 2 + [(None, None, [])] * 2)
     assert_rows(scan_licenses(docs, frame(LICENSES, [])).select("licenses"), [([],)] * 4)
     assert_rows(scan_licenses(frame(DOCS, []), own), [])
+
+
+def test_very_short_lines_take_memory_for_one_length_at_a_time():
+    """The runs of all sixty lengths alone would take 190 MB."""
+    texts = pa.array(["a\n" * 200_000 + "b\n" * 30])
+    slots = np.array([slot_of(30, zlib.adler32(b"b" * 30))])
+    described, peak = with_peak_memory(lambda: describe_runs(texts, np.arange(20, 80), slots))
+    assert [(run["start"], run["end"]) for run in described[0]["runs"].as_py()] == [(200_000, 200_030)]
+    assert peak < 32 << 20
