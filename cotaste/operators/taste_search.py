@@ -6,6 +6,9 @@ seeker has not rated, and centring again, is a projection, which moves no two po
 centre and radius bound the correlation of any seeker with all its raters, and only the leaves that can
 still beat a seeker's weakest choice are scored, as matrix products.
 
+Over many items, all leaves lie about equally far from a seeker, and their bounds rule out little. So an
+open leaf is first screened in single precision, and weighed in full only for the seekers whom it may serve.
+
 A pair's *strength* is its absolute weight in units of the last decimal. It is packed into one number
 with the order of the rater's id, so that a tie goes to the higher id.
 """
@@ -36,6 +39,8 @@ MAX_CHOICES = 1 << 20
 _ORDER_BITS = 32
 _NOBODY = (1 << _ORDER_BITS) - 1
 _ANGLE_ERROR = 1e-6
+# Per item, this exceeds all that rounding to single precision can add to either side of the screen's test.
+_SCREEN_ERROR = 32 * float(np.finfo(np.float32).eps)
 
 
 @dataclass(frozen=True)
@@ -84,6 +89,40 @@ def _correlate(a: Tastes, b: Tastes) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.where(np.isfinite(correlations), np.minimum(correlations, 1), 0), spreads_a > 0, spreads_b / n
 
 
+@dataclass(frozen=True)
+class Screen:
+    """Tastes as directions in single precision. No sum of their products exceeds one, which bounds its error.
+
+    If all users rated the same items, ``rated`` has one row, and five of a pair's six sums need no pairs.
+    """
+
+    rated: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, tastes: Tastes) -> "Screen":
+        """Reduce the tastes of at least one user."""
+        rated = tastes.rated[:1] if (tastes.rated == tastes.rated[0]).all() else tastes.rated
+        return cls(rated.astype(np.float32), tastes.directions().astype(np.float32))
+
+    def __getitem__(self, users: np.ndarray) -> "Screen":
+        return Screen(self.rated if len(self.rated) == 1 else self.rated[users], self.directions[users])
+
+    def may_reach(self, others: "Screen", strengths: np.ndarray) -> np.ndarray:
+        """Tell which users may have their strength or more with any of the others. A "no" is certain."""
+        n = np.maximum(others.rated @ self.rated.T, 1)
+        own, theirs = others.rated @ self.directions.T, others.directions @ self.rated.T
+        means = theirs / n
+        needed = others.rated @ np.square(self.directions).T - own * own / n
+        needed *= np.square(strengths / PERFECT).astype(np.float32)
+        needed = needed * (np.square(others.directions) @ self.rated.T - theirs * means)
+        covariances = others.directions @ self.directions.T
+        covariances -= own * means
+        needed -= np.square(covariances, out=covariances)
+        # A taste without a direction leaves no number to compare, and is not ruled out.
+        return ~(needed.min(axis=0) > _SCREEN_ERROR * self.rated.shape[1])
+
+
 def _runs(rows: np.ndarray, length: int) -> list[np.ndarray]:
     return [rows[start : start + length] for start in range(0, len(rows), length)]
 
@@ -107,6 +146,7 @@ class Cones:
     """Leaves of raters, with a ball around each leaf's directions; a leaf of several cells has no bound."""
 
     leaves: list[np.ndarray]
+    screens: list[Screen]
     centres: Tastes
     radii: np.ndarray
 
@@ -121,7 +161,8 @@ class Cones:
             centres.append(directions[rows].mean(axis=0))
             radius = np.linalg.norm(directions[rows] - centres[-1], axis=1).max()
             radii.append(radius if (tastes.rated[rows] == rated[-1]).all() else np.inf)
-        return cls(leaves, Tastes(np.array(rated), np.array(centres)), np.array(radii))
+        screens = [Screen.of(tastes[rows]) for rows in leaves]
+        return cls(leaves, screens, Tastes(np.array(rated), np.array(centres)), np.array(radii))
 
     def bounds(self, seekers: Tastes) -> tuple[np.ndarray, np.ndarray]:
         """Give the greatest possible strength as ``[seeker, leaf]``, and each seeker's nearest leaf."""
@@ -137,11 +178,12 @@ class TileSearch:
 
     A row without a ``depth`` is a rater. A seeker gets the first ``depth`` raters by strength and then by
     id, where strengths above ``ceiling`` count as that, and only those above ``floor`` count at all.
-    Nobody finds themselves, or with ``higher_only`` a lower id. ``n_scored`` counts the weighed pairs.
+    Nobody finds themselves, or with ``higher_only`` a lower id. ``n_scored`` counts the pairs that no bound
+    has ruled out, and ``n_weighed`` those of them that the screen has not either.
     """
 
     def __init__(self, tile: pa.Table, higher_only: bool):
-        self._higher_only, self.n_scored = higher_only, 0
+        self._higher_only, self.n_scored, self.n_weighed = higher_only, 0, 0
         self._depths, self._floors, self._ceilings = (
             tile[name].fill_null(0).to_numpy().astype(np.int64) for name in ("depth", "floor", "ceiling")
         )
@@ -177,26 +219,31 @@ class TileSearch:
         """Give the ``depth`` greatest keys of each seeker. The weakest is always kept in front."""
         best = np.repeat(self._floors[seekers, None] << _ORDER_BITS | _NOBODY, depth, axis=1)
 
-        def score(is_open: np.ndarray, raters: np.ndarray) -> None:
+        def weigh(is_open: np.ndarray, raters: np.ndarray) -> None:
             rows, orders = seekers[is_open], self._orders[raters]
             if len(rows):
                 correlations = _correlate(self._tastes[rows], self._tastes[raters])[0]
                 keys = self._keys(rows, (correlations * PERFECT + 0.5).astype(np.int64), orders)
                 keys[self._orders[rows, None] == orders] = 0
                 best[is_open] = np.partition(np.hstack([best[is_open], keys]), -depth, axis=1)[:, -depth:]
-                self.n_scored += keys.size
+                self.n_weighed += keys.size
 
         def may_gain(raters: np.ndarray) -> np.ndarray:
             return self._keys(seekers, PERFECT, self._orders[raters[:1]])[:, 0] > best[:, 0]
 
         for raters in _runs(self._raters[:FIRST_RATERS], LEAF_RATERS):
-            score(may_gain(raters), raters)
+            weigh(is_open := may_gain(raters), raters)
+            self.n_scored += np.count_nonzero(is_open) * len(raters)
         if len(others := self._raters[FIRST_RATERS:]) and may_gain(others).any():
             self._cones = cones = self._cones or Cones.around(self._tastes, others)
             highest = np.array([self._orders[leaf].max() for leaf in cones.leaves])
             bounds, nearest = cones.bounds(self._tastes[seekers])
-            bounds = self._keys(seekers, bounds, highest)
+            bounds, screen = self._keys(seekers, bounds, highest), Screen.of(self._tastes[seekers])
             for from_nearest in (True, False):
                 for no in np.argsort(-highest):
-                    score(((nearest == no) == from_nearest) & (bounds[:, no] > best[:, 0]), cones.leaves[no])
+                    near = np.flatnonzero(((nearest == no) == from_nearest) & (bounds[:, no] > best[:, 0]))
+                    if len(near):
+                        passes = screen[near].may_reach(cones.screens[no], best[near, 0] >> _ORDER_BITS)
+                        weigh(near[passes], cones.leaves[no])
+                        self.n_scored += len(near) * len(cones.leaves[no])
         return best

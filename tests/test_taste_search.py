@@ -1,6 +1,7 @@
 """The search for neighbours among the raters of many bestsellers: its results, and what it costs."""
 
 import random
+import statistics
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cotaste.operators import crowds, neighbourhood, taste_search
-from cotaste.operators.taste_search import PERFECT, Cones, Tastes, TileSearch
+from cotaste.operators.taste_search import PERFECT, Cones, Screen, Tastes, TileSearch
 from cotaste.plans import scratch
 from tests import brute_force
 from tests.support import CELLS, RATINGS, assert_rows
@@ -89,6 +90,38 @@ def test_four_times_the_raters_cost_a_seeker_little_more(n_items, share):
     assert many.n_scored < min(1.6 * few.n_scored, len(seekers) * len(raters) / 7)
 
 
+@given(
+    seed=st.integers(0, 10**6),
+    n_items=st.sampled_from([2, 3, 8, 24, crowds.MAX_BESTSELLERS]),
+    shares=st.tuples(*[st.sampled_from([0.1, 0.6, 1])] * 2),
+    stars=st.sampled_from([(1.0, 2.0, 3.0, 4.0, 5.0), (3.7, 3.7, 3.7001, 1e6), (0.0, 1.0, 1e300)]),
+)
+@settings(max_examples=100, deadline=None)
+def test_the_screen_passes_a_rater_who_only_ties_with_the_weakest_choice(seed, n_items, shares, stars):
+    rng = random.Random(seed)
+    seekers, raters = (random_tastes(rng, 10, n_items, share, stars) for share in shares)
+    tastes = Tastes.of(tile_of([], enumerate(seekers + raters))["taste"].combine_chunks())
+    with np.errstate(all="ignore"):
+        strongest = taste_search._correlate(tastes[:10], tastes[10:])[0].max(axis=1)
+        assert Screen.of(tastes[:10]).may_reach(Screen.of(tastes[10:]), np.ceil(strongest * PERFECT)).all()
+
+
+@pytest.mark.parametrize(("n_items", "share"), [(24, 1), (24, 0.85), (64, 0.5)])
+def test_where_bounds_fail_few_pairs_are_weighed_and_no_choice_is_lost(n_items, share):
+    rng = random.Random(3)
+    raters = list(enumerate(random_tastes(rng, 16_000, n_items, share)))
+    seekers = [(-1, taste, 3, 0, PERFECT) for taste in random_tastes(rng, 4, n_items - 1, share)]
+    search = TileSearch(tile_of(seekers, raters), higher_only=False)
+    ((_, rows, strengths),) = search.choices()
+    expected = []
+    for _, taste, *_ in seekers:
+        points = ([(taste[item], theirs[item]) for item in taste.keys() & theirs] for _, theirs in raters)
+        weights = (statistics.correlation(*zip(*shared, strict=True)) for shared in points)
+        expected += sorted((round(abs(weight) * PERFECT), no) for no, weight in enumerate(weights))[:-4:-1]
+    assert list(zip(strengths, rows - len(seekers), strict=True)) == expected
+    assert search.n_weighed < search.n_scored / 10
+
+
 @pytest.mark.parametrize(("n_bestsellers", "share"), [(8, 0.9), (24, 0.3)])
 def test_both_modes_equal_brute_force_over_several_blocks(frame, monkeypatch, n_bestsellers, share):
     for name, value in {"PAIRS_PER_RATING": 1, "BLOCK_RATERS": 12, "TILE_SEEKERS": 8, "GROWTH": 4}.items():
