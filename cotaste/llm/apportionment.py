@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.plans.ordering import number_rows
-from cotaste.plans.scratch import store_measured
+from cotaste.plans.ordering import number_rows, running_total
+from cotaste.plans.scratch import store, store_measured
+from cotaste.plans.sizing import fan_out
 
 
 def capped_shares(parties: DataFrame, weight: Column, limit: Column, total: float) -> Column:
@@ -44,3 +45,55 @@ def sainte_lague(parties: DataFrame, key: str, votes: str, n_seats: int) -> Data
     won = ranked.where(f"_place < {n_seats}").groupBy(key).agg(F.expr("max(_seat) AS _won"))
     seated = bounded.join(won, key, "left").withColumn("seats", F.coalesce("_won", "_sure"))
     return seated.drop("_sure", "_most", "_won")
+
+
+def seats_by_divisor(parties: DataFrame, key: str, seats: str, n_rounds: int) -> DataFrame:
+    """Hand out the parties' ``seats`` by highest quotients, in rounds that end at a common divisor.
+
+    Gives ``key, round, first, n_seats`` wherever a party wins any; rounds and a party's seats count from 0.
+    A party's rounds differ by at most one seat, but whole rounds by up to one seat per party.
+    """
+    seated = parties.selectExpr(key, f"bigint({seats}) AS _votes", f"least(_votes, {n_rounds}) AS _wins")
+    wins = fan_out(seated.where("_wins > 0"), key).selectExpr("*", "explode(sequence(0, _wins - 1)) AS _no")
+    return wins.selectExpr(
+        key,
+        f"ceil((_no + 0.5d) * {n_rounds} / _wins) - 1 AS round",
+        "floor(_votes * (_no / _wins) + 0.5d) AS first",
+        "floor(_votes * ((_no + 1) / _wins) + 0.5d) - first AS n_seats",
+    )
+
+
+def _runs_of_seats(parties: DataFrame, n_rounds: int, margin: float) -> DataFrame:
+    """Cut the seats of each ``party, votes`` into runs of ``first, n_seats`` that no round's end divides.
+
+    A seat stands alone if it falls due within ``margin`` rounds of such an end.
+    """
+
+    def due(moment: str) -> str:
+        return f"floor(votes * (({moment}) / {n_rounds}) + 0.5d)"
+
+    opening = f"sequence({due('no')}, {due(f'no + {margin}d')})"
+    closing = f"sequence({due(f'no + 1 - {margin}d')}, {due('no + 1')})"
+    runs = "zip_with(cuts, slice(cuts, 2, size(cuts)), (low, high) -> (low AS first, high - low AS n_seats))"
+    large = fan_out(parties.where(f"votes > {n_rounds}"), "party")
+    rounds = large.selectExpr("*", f"explode(sequence(0, {n_rounds - 1})) AS no")
+    cut = fan_out(rounds, "party", "no").selectExpr("*", f"concat({opening}, {closing}) AS cuts")
+    small = parties.where(f"votes BETWEEN 1 AND {n_rounds}")
+    singles = small.selectExpr("*", "explode(sequence(0L, votes - 1))", "1L")
+    return cut.selectExpr("party", "votes", f"inline({runs})").where("n_seats > 0").union(singles)
+
+
+def seats_by_round(parties: DataFrame, key: str, seats: str, n_rounds: int) -> DataFrame:
+    """Like ``seats_by_divisor``, but whole rounds differ by at most one seat, and a party's may by more.
+
+    After each round, the parties hold what ``sainte_lague`` gives them in a house of that size. A seat's
+    place is within half a seat per party of where its quotient falls due, so only those near the end of a
+    round are ranked singly. The work grows with the lesser of the seats and parties times rounds.
+    """
+    parties = parties.selectExpr(f"{key} AS party", f"bigint({seats}) AS votes")
+    n_parties, house = parties.selectExpr("count_if(votes > 0)", "greatest(sum(votes), 1)").first()
+    runs = _runs_of_seats(parties, n_rounds, margin=min((n_parties / 2 + 1) * n_rounds / house, 0.5))
+    placed = running_total(store(runs), "votes / (2 * first + 1) DESC, party, first", "n_seats", "place")
+    round_no = F.expr(f"place::decimal(19) * {n_rounds} DIV {house} AS round")
+    won = placed.groupBy(F.col("party").alias(key), round_no)
+    return won.agg(F.expr("min(first) AS first"), F.expr("sum(n_seats) AS n_seats"))

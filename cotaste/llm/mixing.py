@@ -1,8 +1,8 @@
 """Mixing the sources of a corpus to target weights, in blocks of equally many words.
 
-The blocks of the mix are apportioned to the sources by the method of Sainte-Laguë. The same rounding
-spreads each source's blocks over the shards, so every shard, and every run of first shards, has
-whole quotas that are within one block of the mix. Only then are blocks chosen: a seed shuffles each
+The blocks of the mix are apportioned to the sources by the method of Sainte-Laguë. The shards take
+them in the order of their quotients, so every shard has whole quotas, and every run of first
+shards is itself an apportionment of the mix. Only then are blocks chosen: a seed shuffles each
 source's documents into a stream, which starts over when it runs out, and the quotas are filled with its
 consecutive blocks. No document is thus repeated before all others of its source are taken.
 
@@ -11,12 +11,13 @@ Planning shuffles one short row per document, by ranges, so a source may be as l
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import is_finite
-from cotaste.llm.apportionment import capped_shares, sainte_lague
+from cotaste.llm.apportionment import capped_shares, sainte_lague, seats_by_divisor, seats_by_round
 from cotaste.llm.columns import whole_text, word_count
 from cotaste.plans.ordering import number_rows, running_total
 from cotaste.plans.scratch import store, store_measured
@@ -32,7 +33,9 @@ class Recipe:
 
     It has ``share`` times the words of the corpus, and takes no word more than ``max_repeats`` times.
     A block has ``block_words``, or fewer if the smallest target would get under ``min_blocks`` of them.
-    A shard has about ``shard_words``.
+    A shard has about ``shard_words``, and each source's quotas differ by at most one block. Shards then
+    differ by up to a block per source, which is a lot where sources are single sites. With ``equal_shards``
+    they differ by at most one block, and a source's quotas may vary more.
     """
 
     share: float = 1.0
@@ -41,6 +44,7 @@ class Recipe:
     min_blocks: int = 256
     shard_words: int = 1 << 26
     seed: int = 0
+    equal_shards: bool = False
 
     def __post_init__(self):
         sizes = self.max_repeats, self.block_words, self.shard_words
@@ -95,6 +99,7 @@ class Mixture:
         lot = F.xxhash64(F.lit(recipe.seed), "doc_id", whole_text()).alias("lot")
         self._docs = docs.select("doc_id", F.expr(_ORIGIN), lot, "text")
         self._max_repeats = recipe.max_repeats
+        self._deal = seats_by_round if recipe.equal_shards else seats_by_divisor
         sized, corpus = store_measured(
             self._docs.withColumn("size", word_count()).drop("text"), "coalesce(sum(size), 0) AS words"
         )
@@ -119,8 +124,10 @@ class Mixture:
         passes = f"transform(sequence(0, {self._max_repeats - 1}), pass -> {stretch})"
         return F.expr(f"filter({passes}, it -> it.first < it.stop)")
 
-    def _blocks_before(self, shard: str) -> str:
-        return f"floor(n_blocks * (({shard}) / {self.n_shards}) + 0.5d)"
+    @cached_property
+    def _shard_quotas(self) -> DataFrame:
+        dealt = self._deal(self._sources, "origin", "n_blocks", self.n_shards)
+        return store(dealt.toDF("origin", "shard", "first_block", "in_shard"))
 
     def documents(self) -> DataFrame:
         """Give ``doc_id, size, source_size, target, taken, source`` for every document.
@@ -133,22 +140,29 @@ class Mixture:
 
     def quotas(self) -> DataFrame:
         """Give ``shard, source, n_blocks`` wherever a shard has blocks of a source."""
-        shards = self._sources.selectExpr("*", f"explode(sequence(0L, {self.n_shards - 1})) AS shard")
-        in_shard = f"{self._blocks_before('shard + 1')} - {self._blocks_before('shard')} AS n_blocks"
-        return shards.selectExpr("shard", "origin.source", in_shard).where("n_blocks > 0")
+        return self._shard_quotas.selectExpr("shard", "origin.source", "in_shard AS n_blocks")
 
     def _spans(self) -> DataFrame:
-        def near(word: str, margin: int) -> str:
-            return f"floor(({word} DIV {self.block_size} + 0.5d) / n_blocks * {self.n_shards}) + {margin}"
-
-        shards = f"sequence(greatest({near('first', -1)}, 0), least({near('stop', 1)}, {self.n_shards - 1}))"
-        passes = self._placed.select("*", F.inline(self._passes()))
-        cut = passes.selectExpr("*", f"explode({shards}) AS shard").selectExpr(
-            "*",
-            f"greatest(first, {self._blocks_before('shard')} * {self.block_size}) - first AS start",
-            f"least(stop, {self._blocks_before('shard + 1')} * {self.block_size}) - first - start AS length",
+        """Intersect passes with quotas, in cells of a source's stream that are an average quota long."""
+        width = f"(ceil(n_blocks / {self.n_shards}) * {self.block_size})"
+
+        def by_cell(stretches: DataFrame, start: str, stop: str) -> DataFrame:
+            cells = f"sequence({start} DIV {width}, ({stop} - 1) DIV {width})"
+            return stretches.selectExpr("*", f"explode({cells}) AS cell")
+
+        quotas = lookup(self._shard_quotas, {"origin": self._sources}).selectExpr(
+            "origin",
+            "shard",
+            "n_blocks",
+            f"first_block * {self.block_size} AS low",
+            f"low + in_shard * {self.block_size} AS high",
         )
-        spans = cut.where("length > 0")
+        passes = by_cell(self._placed.select("*", F.inline(self._passes())), "first", "stop")
+        quotas = store(by_cell(quotas, "low", "high").drop("n_blocks"))
+        cut = lookup(passes, {("origin", "cell"): quotas}).selectExpr(
+            "*", "greatest(first, low) - first AS start", "least(stop, high) - first - start AS length"
+        )
+        spans = cut.where(f"length > 0 AND (first + start) DIV {width} = cell")
         return spans.select("shard", "origin.source", "doc_id", "pass", "start", "length", "lot", "size")
 
     def spans(self) -> DataFrame:

@@ -4,10 +4,11 @@ import heapq
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
-from cotaste.llm.apportionment import sainte_lague
+from cotaste.llm.apportionment import sainte_lague, seats_by_divisor, seats_by_round
 from cotaste.llm.mixing import Mixture, Recipe, repeating_weights
 from tests.llm.definitions import capped_targets
 from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, records, with_clashing_columns
@@ -17,13 +18,17 @@ SOURCED = f"{DOCS}, source string"
 WEIGHTS = "source string, weight double"
 
 
-def highest_quotients(votes, n_seats):
-    """Hand out the seats one by one."""
+def winners_in_turn(votes, n_seats):
+    """Hand out the seats one by one, and yield each one's party."""
     seats, queue = Counter(), sorted((-Fraction(count), party) for party, count in votes.items() if count)
     for _ in range(n_seats if queue else 0):
         seats[party := queue[0][1]] += 1
         heapq.heapreplace(queue, (-Fraction(votes[party]) / (2 * seats[party] + 1), party))
-    return seats
+        yield party
+
+
+def highest_quotients(votes, n_seats):
+    return Counter(winners_in_turn(votes, n_seats))
 
 
 def size(text):
@@ -48,6 +53,48 @@ def test_seats_go_to_the_highest_quotients(frame, votes, n_seats):
     assert_rows(seated, [(party, count, seats[party]) for party, count in enumerate(votes)])
 
 
+@pytest.mark.parametrize(
+    ("seats", "n_rounds"),
+    [
+        ([5300, 2400, 2300, 0, 1], 7),
+        ([9000] + [3] * 400, 12),
+        (random.Random(2).choices(range(300), k=30), 400),
+        ([2, 1], 5),
+        ([0, 0], 2),
+    ],
+    ids=["few", "one giant and many ties", "short rounds", "empty rounds", "no seats"],
+)
+def test_rounds_take_the_seats_in_the_order_of_their_quotients(frame, seats, n_rounds):
+    held, won = Counter(), defaultdict(list)
+    for place, party in enumerate(winners_in_turn(dict(enumerate(seats)), sum(seats))):
+        won[party, place * n_rounds // sum(seats)].append(held[party])
+        held[party] += 1
+    dealt = seats_by_round(frame("name int, seats int", enumerate(seats)), "name", "seats", n_rounds)
+    assert_rows(dealt, [(*place, numbers[0], len(numbers)) for place, numbers in won.items()])
+
+
+def test_rounds_by_divisor_give_every_party_its_rounded_share_so_far(frame):
+    seats, expected = [0, 1, 2, 3, 7, 8, 9, 1001], []
+    for party, count in enumerate(seats):
+        held = [(count * no + 4) // 8 for no in range(9)]
+        expected += [(party, no, low, high - low) for no, (low, high) in enumerate(pairwise(held))]
+    dealt = seats_by_divisor(frame("name int, seats int", enumerate(seats)), "name", "seats", 8)
+    assert_rows(dealt, [row for row in expected if row[-1]])
+
+
+def test_trillions_of_seats_are_not_ranked_one_by_one(frame):
+    parties = frame("party int, seats bigint", [(share, share * 10**13) for share in (1, 2, 5)])
+    expected = [(share, no, no * share * 10**11, share * 10**11) for share in (1, 2, 5) for no in range(100)]
+    assert sorted(tuples(seats_by_round(parties, "party", "seats", 100))) == expected
+
+
+def test_many_small_sources_do_not_crowd_into_the_same_shards(frame):
+    docs = frame(SOURCED, [(no, prose(no, 20), f"site {no}") for no in range(300)])
+    recipe = Recipe(block_words=10, min_blocks=0, shard_words=200, equal_shards=True)
+    mix = Mixture(docs, repeating_weights(docs, [1]), recipe)
+    assert_rows(mix.spans().groupBy("shard").sum("length"), [(shard, 200) for shard in range(30)])
+
+
 def test_weights_repeat_over_the_sources_by_code_point_with_null_last(frame):
     sources = ["", "Z", "a", "a10", "a2", "￿", "😀", None]
     docs = frame("source string", [(source,) for source in sources[::-1] * 2])
