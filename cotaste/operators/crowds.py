@@ -8,6 +8,7 @@ Ties go to the higher id. So only the highest ids of each taste take part, and a
 searched from the highest id down, in ever more blocks at a time. A seeker who has enough perfect
 matches is done, and the others take their weakest choice along as the floor for the next blocks. A tile
 of seekers and raters gives nothing but each seeker's best, so no pair is stored that is not a choice.
+Seekers who ask the same share one search, so the comparisons stop growing once all tastes have occurred.
 """
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ TILE_SEEKERS = 4096
 GROWTH = 8
 
 _SEARCH = ["user_id", "item_id", "depth", "ceiling"]
+_QUESTION = ("item_id", "taste", "depth", "ceiling")
 _TILE = ["item_id", "share", "block"]
 
 
@@ -89,12 +91,8 @@ def _search_blocks(seekers: DataFrame, raters: DataFrame, higher_only: bool) ->
     return fan_out(rows, *_TILE).groupBy(*_TILE).applyInArrow(search, schema)
 
 
-def first_strangers(seekers: DataFrame, raters: DataFrame, higher_only: bool = False) -> DataFrame:
-    """Give ``id_a, id_b``: for each seeker, the item's first ``depth`` raters by the weight of their tastes.
-
-    Both tables have ``user_id, item_id, taste`` and should be stored. A seeker also has a ``depth`` and
-    a ``ceiling``, which mean what ``TileSearch`` says.
-    """
+def _search_down(seekers: DataFrame, raters: DataFrame, higher_only: bool) -> DataFrame:
+    """Give every search its best raters of all blocks, as ``rater_id``."""
     raters = _contenders(seekers, raters)
     unsettled, best, done, reach = seekers.withColumn("floor", F.lit(0)), None, 0, BLOCK_RATERS
     while True:
@@ -109,5 +107,35 @@ def first_strangers(seekers: DataFrame, raters: DataFrame, higher_only: bool = F
         may_gain = "floor < ceiling AND next_id > user_id" if higher_only else "floor < ceiling"
         unsettled = store(unsettled.fillna(0, "floor").where(may_gain).drop("next_id"))
         if unsettled.isEmpty():
-            return best.selectExpr("user_id AS id_a", "rater_id AS id_b")
+            return best.select(*_SEARCH, "rater_id")
         done, reach = reach, reach * GROWTH
+
+
+def _shared_searches(seekers: DataFrame, raters: DataFrame) -> DataFrame:
+    """Let one *envoy* search for all who ask the same, and hand its choices on as ``user_id, rater_id``.
+
+    The envoy looks one place deeper, as each of the others may be among its choices. It cannot find
+    itself, so the others get it in addition.
+    """
+    questions = seekers.groupBy(*_QUESTION).agg(
+        F.expr("min(user_id) AS envoy"), F.expr("depth + int(count(*) > 1) AS deeper")
+    )
+    questions = store(questions)
+    envoys = questions.selectExpr("envoy AS user_id", "item_id", "taste", "deeper AS depth", "ceiling")
+    errand = ("envoy", "item_id", "deeper", "ceiling")
+    choices = _search_down(envoys, raters, higher_only=False).toDF(*errand, "rater_id")
+    others = lookup(seekers, {_QUESTION: questions.where("deeper > depth")}).where("user_id != envoy")
+    others = store(others.select("user_id", *errand))
+    handed_on = lookup(others, {errand: choices}).select("user_id", "rater_id")
+    return handed_on.union(others.select("user_id", "envoy")).union(choices.select("envoy", "rater_id"))
+
+
+def first_strangers(seekers: DataFrame, raters: DataFrame, higher_only: bool = False) -> DataFrame:
+    """Give ``id_a, id_b``: for each seeker, the item's first ``depth`` raters by the weight of their tastes.
+
+    Both tables have ``user_id, item_id, taste`` and should be stored. A seeker also has a ``depth`` and
+    a ``ceiling``, which mean what ``TileSearch`` says. Those who share a search get up to two more users.
+    With ``higher_only``, the choices depend on the seeker's own id, so no search is shared.
+    """
+    found = _search_down(seekers, raters, higher_only) if higher_only else _shared_searches(seekers, raters)
+    return found.selectExpr("user_id AS id_a", "rater_id AS id_b").where("id_a != id_b")

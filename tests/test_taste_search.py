@@ -143,6 +143,29 @@ def test_both_modes_equal_brute_force_over_several_blocks(frame, monkeypatch, n_
     assert_rows(neighbourhood.legacy_user_cf_scores(train, frame(CELLS, wanted), 3), legacy_scores)
 
 
+def test_seekers_of_one_taste_share_a_search_and_still_find_each_other(frame, as_if_large, monkeypatch):
+    n_searches, search = [], crowds._search_blocks
+
+    def counted(seekers, *arguments):
+        n_searches.append(seekers.count())
+        return search(seekers, *arguments)
+
+    monkeypatch.setattr(crowds, "_search_blocks", counted)
+    kinds = random_tastes(random.Random(4), 8, 8, 1)
+    # Half of the users have one taste. The smaller groups are one short of, or just fill, a list of three.
+    tastes = [kind for kind, n in zip(kinds, [30, 1, 2, 3, 4, 5, 7, 8], strict=True) for _ in range(n)]
+    by_user = dict(enumerate(random.Random(5).sample(tastes, len(tastes))))
+    expected = [
+        (user, 0, rank, *rater)
+        for user in by_user
+        for rank, rater in enumerate(brute_force.ranked_raters(by_user, user, 0)[:3], start=1)
+    ]
+    train = frame(RATINGS, [(user, *rating) for user, taste in by_user.items() for rating in taste.items()])
+    wanted = frame(CELLS, [(user, 0) for user in by_user])
+    assert_rows(neighbourhood.top_k_neighbours(train, wanted, 3), expected)
+    assert n_searches == [len(kinds)]
+
+
 @pytest.mark.parametrize(("n_bestsellers", "legacy"), [(8, False), (8, True), (24, False), (24, True)])
 def test_twice_the_users_store_about_twice_the_rows(spark, monkeypatch, n_bestsellers, legacy):
     def stored_rows(n_users):
