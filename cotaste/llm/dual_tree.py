@@ -70,17 +70,18 @@ class MaximaTree:
 
 
 class DualTreeSearch:
-    """The ``k`` best documents so far for each of some queries; a score must be above 0 to count.
+    """The ``k`` best documents so far for each of some queries.
 
+    A score counts only if it reaches its query's entry in ``floors``, all of which must be positive.
     ``n_scored`` counts the pairs of a query and a document that no bound has ruled out.
     """
 
-    def __init__(self, queries: Vectors, k: int):
+    def __init__(self, queries: Vectors, k: int, floors: np.ndarray | int = 1):
         self._queries, self._k = MaximaTree(queries), k
         self._heaps: list[list[tuple]] = [[] for _ in range(len(queries))]
         # The lowest score that can still enter each leaf's heap. Leaves that do not exist need no search.
         self._floors = np.full(FAN_OUT ** len(self._queries.levels), np.iinfo(np.int64).max)
-        self._floors[: len(queries)] = 1
+        self._floors[: len(queries)] = np.broadcast_to(floors, len(queries))[self._queries.order]
         self._spread = np.zeros((FAN_OUT, queries.terms.max() + 1), np.int64)
         self.n_scored = 0
 

@@ -4,6 +4,9 @@ Items are taken in blocks of bounded size. For each block, one scan reduces ever
 counts of the block's terms, and those counts give the statistics of the corpus. Each task then runs
 a dual-tree search of the block against its own documents, and hands on only its best ``k`` per item.
 Neither texts nor postings are shuffled, so a term or a text may be as frequent as it likes.
+
+A large corpus is searched in waves that grow. Every task starts from the k-th scores of all earlier
+waves, so it prunes from its first document on and hands on next to nothing.
 """
 
 import string
@@ -14,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,9 @@ from cotaste.plans.scratch import store, store_measured
 N_RESULTS = 10
 # The items that are broadcast at a time have at most this much text, apart from the longest of them.
 BLOCK_BYTES = 4 << 20
+# The first wave takes this many partitions of the corpus, and each further one reaches so many times as far.
+FIRST_WAVE_PARTS = 256
+WAVE_GROWTH = 32
 
 _COUNTS = "length bigint, terms array<int>, counts array<int>"
 _HITS = "item_no bigint, doc_id bigint, score bigint"
@@ -93,35 +100,53 @@ def _vectors(terms: pa.ListArray, values: np.ndarray, by_commonness: np.ndarray)
     return Vectors(offsets, by_commonness[terms.flatten().to_numpy()], values)
 
 
-def _search_counts(
-    counted: DataFrame, item_nos: list, queries: Vectors, by_commonness: np.ndarray, scorer: _Scorer, k: int
-) -> DataFrame:
-    """Give the ``_HITS`` of every task: its best ``k`` documents for each item."""
-    block = counted.sparkSession.sparkContext.broadcast((item_nos, vars(queries), by_commonness))
+def _search_wave(wave: DataFrame, block: Broadcast, floors: Broadcast, scorer: _Scorer, k: int) -> DataFrame:
+    """Give the ``_HITS`` of every task: for each item, its best ``k`` documents that reach the floor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_nos, arrays, by_commonness = block.value
-        found = DualTreeSearch(Vectors(**arrays), k)
+        found = None
         for batch in filter(len, batches):
+            found = found or DualTreeSearch(Vectors(**arrays), k, floors.value)
             impacts = scorer.impacts(batch["counts"], batch["length"].to_numpy())
             precedence = [() if doc_id is None else (-doc_id,) for doc_id in batch["doc_id"].to_pylist()]
             found.add(_vectors(batch["terms"], impacts, by_commonness), precedence)
-        hits = [(item_nos[no], -name[0] if name else None, score) for no, score, name in found.results()]
-        if hits:
+        results = found.results() if found else ()
+        if hits := [(item_nos[no], -name[0] if name else None, score) for no, score, name in results]:
             columns = [pa.array(column, pa.int64()) for column in zip(*hits, strict=True)]
             yield pa.record_batch(columns, ["item_no", "doc_id", "score"])
 
-    return counted.where("size(terms) > 0").mapInArrow(search, _HITS)
+    return wave.where("size(terms) > 0").mapInArrow(search, _HITS)
+
+
+def _waves(counted: DataFrame, n_parts: int) -> Iterator[DataFrame]:
+    """Divide a stored table by its ``part``. Each file has one, so a wave skips the files of the others."""
+    done, reach = 0, FIRST_WAVE_PARTS
+    while done < n_parts:
+        yield counted.where(f"part >= {done} AND part < {reach}").drop("part")
+        done, reach = reach, reach * WAVE_GROWTH
+
+
+def _floors(best: DataFrame | None, item_nos: list[int], k: int) -> np.ndarray:
+    """Give the lowest score that can still enter each item's ranking; an equal one may win by its id."""
+    floors = np.ones(len(item_nos), np.int64)
+    if best is not None:
+        weakest = best.where(f"rank = {k}").select("item_no", "score").toArrow()
+        floors[np.searchsorted(item_nos, weakest["item_no"].to_numpy())] = weakest["score"].to_numpy()
+    return floors
 
 
 def _search_block(docs: DataFrame, items: pa.Table, k: int, constants: Bm25) -> DataFrame:
-    """Give the ``_HITS`` of a block of ``item_no, text``, each of which has a term."""
-    texts = items["text"].combine_chunks()
+    """Give the best ``_HITS`` with their ``rank`` for ascending ``item_no, text``; each text has a term."""
+    context, texts = docs.sparkSession.sparkContext, items["text"].combine_chunks()
     vocabulary = _terms(texts).distinct
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = context.broadcast(vocabulary)
     counts = map_values(decodable_text(), lambda batch: _count_terms(batch, shared.value), _COUNTS)
     counted, totals = store_measured(
-        with_fields(docs, "doc_id", counts), "count_if(length > 0) AS documents", "sum(length) AS terms"
+        with_fields(docs, "doc_id", counts).withColumn("part", F.spark_partition_id()),
+        "count_if(length > 0) AS documents",
+        "sum(length) AS terms",
+        "coalesce(max(part), 0) + 1 AS parts",
     )
     scorer = _Scorer(constants, totals["documents"], totals["terms"])
     held = counted.selectExpr("explode(terms) AS term").groupBy("term").count().toArrow()
@@ -131,8 +156,15 @@ def _search_block(docs: DataFrame, items: pa.Table, k: int, constants: Bm25) ->
     by_commonness = np.argsort(np.argsort(-n_holders, kind="stable"))
     _, terms, repeats = _count_terms(texts, vocabulary).flatten()
     weights = scorer.weights(n_holders)[terms.flatten().to_numpy()] * repeats.flatten().to_numpy()
-    queries = _vectors(terms, weights, by_commonness)
-    return _search_counts(counted, items["item_no"].to_pylist(), queries, by_commonness, scorer, k)
+    item_nos = items["item_no"].to_pylist()
+    block = context.broadcast((item_nos, vars(_vectors(terms, weights, by_commonness)), by_commonness))
+
+    best = None
+    for wave in _waves(counted, totals["parts"]):
+        hits = _search_wave(wave, block, context.broadcast(_floors(best, item_nos, k)), scorer, k)
+        hits = hits if best is None else hits.union(best.drop("rank"))
+        best = store(top_k(hits, ["item_no"], "score DESC, doc_id NULLS LAST", k, "rank"))
+    return best
 
 
 def rank_documents(
@@ -165,7 +197,6 @@ def rank_documents(
     rankings = [docs.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)]
     for block in range(n_blocks):
         in_block = items.where(f"item_no % {n_blocks} = {block}").select("item_no", "text").toArrow()
-        hits = _search_block(docs, in_block, k, constants)
-        rankings.append(store(top_k(hits, ["item_no"], "score DESC, doc_id NULLS LAST", k, "rank")))
+        rankings.append(_search_block(docs, in_block.sort_by("item_no"), k, constants))
     ranked = reduce(DataFrame.union, rankings).join(items.drop("text"), "item_no")
     return ranked.select("item_id", "rank", "doc_id", "score")

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cotaste.llm import lexical_search
 from cotaste.llm.dual_tree import FAN_OUT, DualTreeSearch, MaximaTree, Vectors
 from cotaste.llm.lexical_search import Bm25, rank_documents
+from cotaste.plans.scratch import store_counted
 from tests.llm.support import AWKWARD_TEXTS, DOCS, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -92,6 +94,39 @@ def test_documents_on_other_topics_are_not_scored():
     assert search.n_scored < 1.01 * 256 * 8000 / 8
 
 
+def test_floors_spare_work_and_lose_no_document_that_reaches_them():
+    draw = np.random.default_rng(1)
+    queries, documents = (random_matrix(draw, n, 2000, 0.004, 99) for n in (64, 8000))
+    queries[0, -1] = 1
+    floors = np.maximum(np.sort(queries.astype(float) @ documents.T, axis=1)[:, -10], 1).astype(np.int64)
+    alone, informed = DualTreeSearch(sparse(queries), 10), DualTreeSearch(sparse(queries), 10, floors)
+    for search in (alone, informed):
+        search.add(sparse(documents[:500]), range(500))
+    assert sorted(informed.results()) == sorted(hit for hit in alone.results() if hit[1] >= floors[hit[0]])
+    assert informed.n_scored < alone.n_scored / 4
+
+
+def test_later_waves_hand_on_few_hits_and_still_win_ties(frame, monkeypatch):
+    n_hits, search_wave = [], lexical_search._search_wave
+
+    def count_hits(*arguments):
+        hits, n_rows = store_counted(search_wave(*arguments))
+        n_hits.append(n_rows)
+        return hits
+
+    monkeypatch.setattr(lexical_search, "_search_wave", count_hits)
+    monkeypatch.setattr(lexical_search, "FIRST_WAVE_PARTS", 1)
+    monkeypatch.setattr(lexical_search, "WAVE_GROWTH", 4)
+    draw, words = random.Random(2), prose(1, 40).split()
+    docs = [(no, " ".join(draw.choices(words, k=draw.randint(1, 30)))) for no in range(800)]
+    docs += [(no, "tied") for no in (None, *range(1000, 1060))] + [(no, "rare") for no in (7, 8, 9)]
+    items = [(no, " ".join(draw.choices(words, k=6))) for no in range(20)] + [(20, "tied"), (21, "rare")]
+    found = rank_documents(frame(DOCS, docs).repartition(8), frame(ITEMS, items), k=5)
+    assert_rows(found, list(ranking(docs, items, k=5)))
+    # The last wave is as large as the two before it, so about k documents per item reach their floors.
+    assert len(n_hits) == 3 and n_hits[-1] < 2 * 5 * len(items)
+
+
 @pytest.mark.parametrize(
     ("options", "constants"),
     [({}, {}), ({"k": 3, "constants": Bm25(12, 100), "block_bytes": 4000}, {"k": 3, "k1": 12, "b": 100})],
