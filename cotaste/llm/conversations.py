@@ -18,10 +18,15 @@ SEGMENT_TURNS = 16_384
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
+def plain_turns(turns: DataFrame) -> DataFrame:
+    """Give ``conv_id, turn, role, text`` of the rows with a conversation; a null role or text is empty."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
+    return turns.select("conv_id", "turn", role, whole_text().alias("text")).dropna(subset="conv_id")
+
+
 def _steps(turns: DataFrame) -> DataFrame:
     """Give ``conv_id, turn, content, n_words``, and the ``wording`` of different turns with one number."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    turns = turns.select("conv_id", "turn", role, whole_text().alias("text")).dropna(subset="conv_id")
+    turns = plain_turns(turns)
 
     def describe(rows: DataFrame, wording: str = "NULL::struct<role: string, text: string>") -> DataFrame:
         content = F.expr("unhex(sha2(concat(octet_length(role), ':', role, text), 256)) AS content")

@@ -12,9 +12,11 @@ repeated word is charged to one conversation, and a subtree's sum is a plain sum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.llm.conversations import SEGMENT_TURNS, prefix_digests
+from cotaste.llm.conversations import SEGMENT_TURNS, plain_turns, prefix_digests
 from cotaste.llm.count_min import CountMin
-from cotaste.plans.scratch import store
+from cotaste.plans.ordering import rank_within
+from cotaste.plans.scratch import store, store_counted
+from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 
 _DIGEST = ("depth", "high", "low")
@@ -36,6 +38,7 @@ class PrefixTrie:
     def __init__(
         self, turns: DataFrame, conv_ids: DataFrame | None = None, segment_turns: int = SEGMENT_TURNS
     ):
+        self._turns = plain_turns(turns)
         paths, n_prefixes = prefix_digests(turns, conv_ids, segment_turns)
         sketch = CountMin(paths.selectExpr("explode(prefixes.high)"), n_prefixes)
         # A row's first prefix is always grouped, so that every tail finds its parent in its own row.
@@ -110,3 +113,47 @@ class PrefixTrie:
         """
         forks = self._forks().where("fork_depth >= 0")
         return forks.select("conv_id", "fork_owner", "fork_depth", "fork_words")
+
+    def turns(self) -> DataFrame:
+        """Give ``conv_id, depth, role, text``: the last turn of every node but the root.
+
+        With the ``forks``, this holds all conversations, but each shared opening only once.
+        """
+        placed = store(rank_within(self._turns, "conv_id", "turn NULLS FIRST, role, text", "depth"))
+        borrowers = store(self.forks().where("fork_depth > 0"))
+        own = lookup(placed, {"conv_id": borrowers}, "left").where("depth > coalesce(fork_depth, 0)")
+        return own.select("conv_id", "depth", "role", "text")
+
+
+def _loans(forks: DataFrame) -> DataFrame:
+    """Give ``conv_id, owner, first, last`` for each stretch of depths that a conversation has from another.
+
+    An owner may have borrowed its own opening. Such chains are followed twice as far in every pass.
+    """
+    forks = store(forks.where("fork_depth > 0").selectExpr("conv_id", "fork_owner AS owner", "fork_depth"))
+    starts = forks.selectExpr("conv_id AS owner", "fork_depth + 1 AS first")
+    direct = lookup(forks, {"owner": starts}, "left").fillna(1, "first")
+    loans = furthest = store(direct.selectExpr("conv_id", "owner", "first", "fork_depth AS last"))
+
+    def through(lenders: DataFrame, their_loans: DataFrame) -> DataFrame:
+        lenders = lenders.selectExpr("conv_id", "owner AS lender")
+        return lookup(lenders, {"lender": their_loans.withColumnRenamed("conv_id", "lender")}).drop("lender")
+
+    while True:
+        indirect, n_indirect = store_counted(through(furthest, loans))
+        if not n_indirect:
+            return loans
+        loans, furthest = loans.union(indirect), store(through(furthest, furthest))
+
+
+def restore_turns(turns: DataFrame, forks: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Give ``conv_id, depth, role, text`` for all turns, from the stored ``turns`` and ``forks`` of a trie.
+
+    Depths count from 1, and a conversation without turns has no row. Further columns are not read.
+    """
+    segments = _loans(forks).selectExpr("*", f"explode(sequence(first, last, {segment_turns})) AS start")
+    depths = f"explode(sequence(start, least(start + {segment_turns - 1}, last))) AS depth"
+    wanted = store(fan_out(segments, "conv_id", "start").selectExpr("conv_id", "owner", depths))
+    turns = turns.select("conv_id", "depth", "role", "text")
+    borrowed = lookup(wanted, {("owner", "depth"): turns.withColumnRenamed("conv_id", "owner")})
+    return turns.unionByName(borrowed.drop("owner"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cotaste.llm import count_min, list_digests, prefix_trie
 from cotaste.llm.count_min import CountMin
-from cotaste.llm.prefix_trie import PrefixTrie
+from cotaste.llm.prefix_trie import PrefixTrie, restore_turns
 from cotaste.llm.queries import trie_report
+from cotaste.plans.scratch import store
 from tests.llm.definitions import ordered_conversations, trie_nodes, with_digests
 from tests.llm.support import AWKWARD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_rows, count_stored, tuples
@@ -52,6 +53,27 @@ def test_nodes_ends_and_forks_equal_brute_force(frame, as_if_large, segment_turn
     assert_rows(trie.forks(), forks)
 
 
+def test_shared_turns_are_held_once_and_restored_exactly(frame):
+    rows = branching_turns()
+    paths, trie = ordered_conversations(rows), PrefixTrie(with_clashing_columns(frame(TURNS, rows)))
+    turns = store(trie.turns())
+    assert_rows(turns, [(*node[:2], *path[-1]) for path, node in trie_nodes(paths).items() if path])
+    expected = [(no, depth, *turn) for no, path in paths.items() for depth, turn in enumerate(path, start=1)]
+    assert_rows(restore_turns(turns, trie.forks(), segment_turns=4), expected)
+
+
+@pytest.mark.parametrize("n_convs", [0, 40])
+def test_a_chain_of_borrowed_openings_takes_few_passes(frame, as_if_large, monkeypatch, n_convs):
+    """Each conversation is the one before it with one more turn."""
+    stored = count_stored(monkeypatch, prefix_trie)
+    ids = range(1, n_convs + 1)
+    turns = frame(TURNS, [(no, no, "user", f"step {no}") for no in ids]).withColumnRenamed("turn", "depth")
+    forks = turns.selectExpr("conv_id", "conv_id - 1 AS fork_owner", "depth - 1 AS fork_depth")
+    expected = [(no, depth, "user", f"step {depth}") for no in ids for depth in ids[:no]]
+    assert_rows(restore_turns(turns, forks), expected)
+    assert len(stored) < 10
+
+
 def test_a_sketch_that_proves_nothing_changes_nothing(frame, monkeypatch):
     monkeypatch.setattr(CountMin, "first_unique", lambda _, keys: F.size(keys))
     rows = branching_turns()
