@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cotaste.operators.taste_search import TileSearch
 from cotaste.plans.ordering import rank_within
-from cotaste.plans.scratch import store
+from cotaste.plans.scratch import store, store_counted
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 
@@ -130,12 +130,34 @@ def _shared_searches(seekers: DataFrame, raters: DataFrame) -> DataFrame:
     return handed_on.union(others.select("user_id", "envoy")).union(choices.select("envoy", "rater_id"))
 
 
+def _shared_upward_searches(seekers: DataFrame, raters: DataFrame) -> DataFrame:
+    """Like ``_shared_searches``, for seekers who may choose only ids above their own.
+
+    The envoy has the lowest id, so it sees all whom the others see. Its choices are theirs too, unless
+    its list is full and holds an id that is too low for one of them, who then searches alone. Ties go to
+    the higher id, so once perfect matches abound, that befalls only the highest few of each taste.
+    """
+    questions = store(seekers.groupBy(*_QUESTION).agg(F.expr("min(user_id) AS envoy")))
+    envoys, errand = questions.withColumnRenamed("envoy", "user_id"), ("envoy", "item_id", "depth", "ceiling")
+    choices = _search_down(envoys, raters, higher_only=True).toDF(*errand, "rater_id")
+    others = store(lookup(seekers, {_QUESTION: questions}).where("user_id != envoy"))
+    handed_on = lookup(others, {errand: choices}).where("rater_id > user_id").select("user_id", "rater_id")
+    found = handed_on.union(choices.select("envoy", "rater_id"))
+
+    lists = choices.groupBy(*errand).agg(F.expr("count(*) AS n"), F.expr("min(rater_id) AS lowest"))
+    too_high = lookup(others, {errand: lists.where("n = depth")}).where("user_id >= lowest")
+    alone, n_alone = store_counted(too_high.select(seekers.columns))
+    if not n_alone:
+        return found
+    return found.union(_search_down(alone, raters, higher_only=True).select("user_id", "rater_id"))
+
+
 def first_strangers(seekers: DataFrame, raters: DataFrame, higher_only: bool = False) -> DataFrame:
     """Give ``id_a, id_b``: for each seeker, the item's first ``depth`` raters by the weight of their tastes.
 
     Both tables have ``user_id, item_id, taste`` and should be stored. A seeker also has a ``depth`` and
     a ``ceiling``, which mean what ``TileSearch`` says. Those who share a search get up to two more users.
-    With ``higher_only``, the choices depend on the seeker's own id, so no search is shared.
+    With ``higher_only``, only raters with a higher id than the seeker count. Pairs may repeat.
     """
-    found = _search_down(seekers, raters, higher_only) if higher_only else _shared_searches(seekers, raters)
+    found = (_shared_upward_searches if higher_only else _shared_searches)(seekers, raters)
     return found.selectExpr("user_id AS id_a", "rater_id AS id_b").where("id_a != id_b")

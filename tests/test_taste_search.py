@@ -143,14 +143,35 @@ def test_both_modes_equal_brute_force_over_several_blocks(frame, monkeypatch, n_
     assert_rows(neighbourhood.legacy_user_cf_scores(train, frame(CELLS, wanted), 3), legacy_scores)
 
 
-def test_seekers_of_one_taste_share_a_search_and_still_find_each_other(frame, as_if_large, monkeypatch):
-    n_searches, search = [], crowds._search_blocks
+@pytest.fixture
+def n_searches(monkeypatch):
+    """A list that gets the number of searches in every pass over blocks of raters."""
+    counts, search = [], crowds._search_blocks
 
     def counted(seekers, *arguments):
-        n_searches.append(seekers.count())
+        counts.append(seekers.count())
         return search(seekers, *arguments)
 
     monkeypatch.setattr(crowds, "_search_blocks", counted)
+    return counts
+
+
+def test_in_the_legacy_mode_only_the_highest_ids_of_a_taste_search_alone(frame, n_searches):
+    kinds = random_tastes(random.Random(4), 5, 8, 1)
+    tastes = [kind for kind, n in zip(kinds, [60, 30, 30, 1, 3], strict=True) for _ in range(n)]
+    by_user = dict(enumerate(random.Random(5).sample(tastes, len(tastes))))
+    expected = []
+    for user in by_user:
+        if higher := [rater for rater in brute_force.ranked_raters(by_user, user, 0) if rater[0] > user]:
+            expected.append((user, 0, brute_force.legacy_score(by_user, user, higher, k=3)))
+    train = frame(RATINGS, [(user, *rating) for user, taste in by_user.items() for rating in taste.items()])
+    wanted = frame(CELLS, [(user, 0) for user in by_user])
+    assert_rows(neighbourhood.legacy_user_cf_scores(train, wanted, 3), expected)
+    # Every user asks two questions: for the four strongest raters, and for the one highest id.
+    assert n_searches[0] == 2 * len(kinds) and 0 < sum(n_searches[1:]) <= 4 * len(kinds)
+
+
+def test_seekers_of_one_taste_share_a_search_and_still_find_each_other(frame, as_if_large, n_searches):
     kinds = random_tastes(random.Random(4), 8, 8, 1)
     # Half of the users have one taste. The smaller groups are one short of, or just fill, a list of three.
     tastes = [kind for kind, n in zip(kinds, [30, 1, 2, 3, 4, 5, 7, 8], strict=True) for _ in range(n)]
