@@ -77,26 +77,18 @@ class CutScores:
     """The modularity after every step of a removal order, as running totals of exact changes.
 
     With ``keep_steps`` off, only the totals of whole strides are kept. That suits a search with a
-    tolerance, which seldom has to look inside a stride.
+    tolerance, which seldom has to look inside a stride, and then replays only the strides that it opens.
     """
 
     _TOTALS = ("n_components", *DENOMINATORS)
 
     def __init__(self, graph: Graph, ranked: DataFrame, keep_steps: bool = True):
         self._n_edges, self._stride_steps = graph.n_edges, graph.n_edges // N_STRIDES + 1
-        lost_inside = f"{4 * graph.n_edges} * inside"
-        changes = removal_effects(graph, ranked).selectExpr(
-            "step",
-            f"(step - 1) DIV {self._stride_steps} AS stride",
-            "vertex_squares",
-            "splits AS n_components",
-            f"left_squares - vertex_squares - {lost_inside} AS residual",
-            f"total_squares - {lost_inside} AS standard",
-        )
-        self._changes = store(changes) if keep_steps else changes
+        self._graph, self._ranked = graph, ranked
+        self._kept = store(self._replay()) if keep_steps else None
         sums = [f"sum({name}) AS {name}" for name in (*self._TOTALS, "vertex_squares")]
         rises = [f"sum(greatest({name}, 0)) AS {name}_rise" for name in DENOMINATORS]
-        self._strides = sorted(self._changes.groupBy("stride").agg(*map(F.expr, sums + rises)).collect())
+        self._strides = sorted(self._changes().groupBy("stride").agg(*map(F.expr, sums + rises)).collect())
         # After the last step every vertex is alone, which anchors all three running totals.
         at_end = {
             "n_components": graph.n_vertices,
@@ -108,6 +100,22 @@ class CutScores:
             changes = self._per_stride(name)
             self._at_borders[name] = list(accumulate(changes, initial=value - sum(changes)))
 
+    def _replay(self, strides: list[int] | None = None) -> DataFrame:
+        stride, lost_inside = f"(step - 1) DIV {self._stride_steps}", f"{4 * self._n_edges} * inside"
+        wanted = f"{stride} IN ({', '.join(map(str, strides))})" if strides else None
+        return removal_effects(self._graph, self._ranked, wanted).selectExpr(
+            "step",
+            f"{stride} AS stride",
+            "vertex_squares",
+            "splits AS n_components",
+            f"left_squares - vertex_squares - {lost_inside} AS residual",
+            f"total_squares - {lost_inside} AS standard",
+        )
+
+    def _changes(self, strides: list[int] | None = None) -> DataFrame:
+        """Give what each step adds to the totals: for at least the given strides, or else for all."""
+        return self._replay(strides) if self._kept is None else self._kept
+
     def _per_stride(self, name: str) -> list[int]:
         return [int(stride[name]) for stride in self._strides]
 
@@ -125,8 +133,8 @@ class CutScores:
             f"{name}_before + sum({name}) OVER (PARTITION BY stride ORDER BY step) AS {name}"
             for name in self._TOTALS
         )
-        chosen = F.broadcast(self._changes.sparkSession.createDataFrame(starts))
-        return self._changes.join(chosen, "stride").selectExpr("step", *running)
+        chosen = F.broadcast(self._ranked.sparkSession.createDataFrame(starts))
+        return self._changes(strides).join(chosen, "stride").selectExpr("step", *running)
 
     def by_cut(self) -> DataFrame:
         """Give ``step, n_components, residual_modularity, standard_modularity`` for all steps."""

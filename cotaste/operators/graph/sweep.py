@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.graph.components import Graph, connected_components
 from cotaste.operators.graph.replay import OUTCOME, replay
 from cotaste.plans.ordering import rank_within
-from cotaste.plans.scratch import store, store_counted
+from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import fan_out
 from cotaste.plans.skew import lookup
 
@@ -91,25 +91,28 @@ def _halve(spans: DataFrame, task_edges: int) -> DataFrame:
     return rows.where("step > 0").unionByName(waiting, allowMissingColumns=True)
 
 
-def _halve_until_they_fit(spans: DataFrame, task_edges: int) -> DataFrame:
+def _halve_until_they_fit(spans: DataFrame, task_edges: int, wanted: str) -> DataFrame:
+    """A large span without a ``wanted`` step is dropped instead."""
     key, fitting = ("component", "span"), []
     while True:
         spans = store(spans)
         sizes = spans.groupBy(*key).agg(
             F.expr(f"{SPAN_ROW_WEIGHT} * count(*) > {task_edges} AND count(step) > 1 AS is_large"),
             F.expr("(min(step) + max(step)) DIV 2 AS middle"),
+            F.expr(f"count_if({wanted}) AS n_wanted"),
         )
-        large, n_large = store_counted(sizes.where("is_large").drop("is_large"))
-        if not n_large:
-            return reduce(DataFrame.unionByName, fitting, spans)
+        large, pending = store_measured(sizes.where("is_large").drop("is_large"), "sum(n_wanted) AS steps")
         fitting.append(lookup(spans, {key: large}, "left_anti"))
-        spans = _halve(lookup(spans, {key: large}), task_edges)
+        if not pending["steps"]:
+            return reduce(DataFrame.unionByName, fitting)
+        spans = _halve(lookup(spans, {key: large.where("n_wanted > 0")}), task_edges)
 
 
-def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
+def removal_effects(graph: Graph, ranked: DataFrame, wanted: str | None = None) -> DataFrame:
     """For every ``step`` of ``ranked``, give by how much the removal changes five exact sums.
 
     ``ranked`` holds all of the graph's edges with their ``component`` and their step, from 1.
+    ``wanted`` is a SQL condition on ``step``; components and spans without such a step then cost no replay.
 
     A removal raises the number of components by ``splits``, and lowers these:
 
@@ -118,9 +121,12 @@ def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
     - ``left_squares``: the squared degree sums of all components, in what remains of the graph.
     - ``total_squares``: the same with the degrees of the uncut graph.
     """
-    spans = _whole_components(ranked)
+    if wanted:
+        touched = store(ranked.where(wanted).select("component").distinct())
+        ranked = store(lookup(ranked, {"component": touched}, "left_semi"))
+    spans, wanted = _whole_components(ranked), wanted or "step > 0"
     if SPAN_ROW_WEIGHT * graph.n_edges > graph.task_edges:
-        spans = _halve_until_they_fit(spans, graph.task_edges)
+        spans = _halve_until_they_fit(spans, graph.task_edges, wanted)
     outcomes = (
         fan_out(spans, "component", "span")
         .groupBy("component", "span")
@@ -128,7 +134,7 @@ def removal_effects(graph: Graph, ranked: DataFrame) -> DataFrame:
     )
     # Squares of degree sums outgrow 64 bits from 1.5 billion edges on.
     exact = (f"CAST({name} AS decimal(15, 0)) AS {name}" for name in OUTCOME[1:])
-    return outcomes.selectExpr("step", *exact).selectExpr(
+    return outcomes.where(wanted).selectExpr("step", *exact).selectExpr(
         "step",
         "n_splits AS splits",
         "n_links AS inside",

@@ -1,13 +1,22 @@
 """Graph operators on a worked example and against brute force, inside tasks and with joins."""
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cotaste.jobs import graph as jobs
-from cotaste.operators.graph import batched_search, communities, frontier_search, hubs, modularity, paths
+from cotaste.operators.graph import (
+    batched_search,
+    communities,
+    frontier_search,
+    hubs,
+    modularity,
+    paths,
+    sweep,
+)
 from cotaste.operators.graph.components import TASK_EDGES, Graph, connected_components
 from cotaste.operators.graph.modularity import CutScores
 from cotaste.operators.graph.sweep import SPAN_ROW_WEIGHT
@@ -15,7 +24,7 @@ from cotaste.plans.scratch import store
 from cotaste.plans.sizing import core_count
 from cotaste.sources.writers import write_communities
 from tests import brute_force
-from tests.support import EDGES, assert_rows, count_stored, write_lines, written_text
+from tests.support import EDGES, assert_rows, count_stored, tuples, write_lines, written_text
 
 # A triangle and a diamond joined by a bridge: betweenness by edge, in removal order.
 EXAMPLE = {(2, 4): 12.0, (2, 3): 5.0, (1, 2): 5.0, (4, 7): 4.5, (4, 5): 4.5, (4, 6): 4.0}
@@ -170,6 +179,30 @@ def test_every_cut_is_scored_as_defined_whether_or_not_spans_are_halved(frame, m
         assert nearly.score == values[nearly.n_removed - 1] >= max(values) - 0.02
 
 
+def test_a_search_that_keeps_no_steps_replays_the_strides_that_it_opens(frame, monkeypatch):
+    monkeypatch.setattr(modularity, "N_STRIDES", 7)
+    edges = clustered_edges(4, 6)
+    order = random.Random(2).sample(edges, len(edges))
+    ranked = frame(f"{EDGES}, step bigint", [(*edge, step) for step, edge in enumerate(order, start=1)])
+    graph = Graph.of(ranked)
+    scores = CutScores(graph, ranked.join(graph.edges, ["src", "dst"]), keep_steps=False)
+    values = [float(row[2]) for row in brute_force.modularity_by_cut(order)]
+    assert scores.best() == modularity.Cut(values.index(max(values)) + 1, max(values))
+
+
+def test_only_spans_with_a_wanted_step_are_halved(spark, monkeypatch):
+    halved, halve = [], sweep._halve
+    monkeypatch.setattr(sweep, "_halve", lambda spans, n: halved.append(spans.count()) or halve(spans, n))
+    # Two paths of sixteen edges each, which are removed from one end.
+    edges = spark.range(32).selectExpr("id + id DIV 16 AS src", "src + 1 AS dst", "id + 1 AS step")
+    graph = Graph.of(edges)
+    ranked = store(edges.join(graph.edges, ["src", "dst"]))
+    expected = tuples(sweep.removal_effects(graph, ranked).where("step = 3"))
+    assert_rows(sweep.removal_effects(replace(graph, task_edges=40), ranked, "step = 3"), expected)
+    # A half has a row for each of its eight steps, and one for each link that waits.
+    assert halved == [16, 16]
+
+
 def test_jobs_write_their_layouts_from_ratings_or_from_an_edge_table(spark, tmp_path):
     cells = [(5 * end, 10 * no + i) for no, edge in enumerate(EXAMPLE) for end in edge for i in range(7)]
     cells += [(user, item) for user in (5, 35) for item in range(900, 906)]
