@@ -8,22 +8,42 @@ from pyspark.sql.types import StructType
 
 from cotaste.sources.filesystem import Location, join_path
 
-# Every this many versions, the table is written in full, which bounds the folders a read opens.
-FULL_COPY_INTERVAL = 16
+# This many versions are merged into the last of them, as are this many of the merged ones, and so on.
+# So both the folders that a read opens and the rewrites of a row grow with the logarithm of the versions.
+MERGE_WIDTH = 4
 COMMIT_MARK = "_COMMITTED"
 
 
+def _versions_behind(version: int) -> list[int]:
+    """List, oldest first, the versions whose folders make up the table as of one of them."""
+    span = 1
+    while version and version % (span * MERGE_WIDTH) == 0:
+        span *= MERGE_WIDTH
+    is_full_copy = version == 0 or version == span > 1
+    return [version] if is_full_copy else [*_versions_behind(version - span), version]
+
+
 class KeyedTable:
     """A table with one current row per key, and one writer at a time.
 
     Each upsert writes its rows to a new ``version=N`` folder and marks it when it is complete.
     Earlier versions are never touched, so a writer that stops half-way leaves the table as it was.
     With ``n_buckets``, which must never change, a version has a folder for each hash bucket of the
-    keys, and looking up a few keys reads only theirs.
+    keys, and looking up a few keys reads only theirs. In an ``additive`` table, an upsert adds to a key's
+    values instead of replacing them, so its writer never has to look anything up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, n_buckets: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        n_buckets: int = 1,
+        additive: bool = False,
+    ):
         self._n_buckets = n_buckets
+        self._additive = additive
         self._spark = spark
         self._path = path
         self._key = list(key)
@@ -47,31 +67,37 @@ class KeyedTable:
             self._n_committed += 1
         return self._n_committed
 
-    def _live_versions(self) -> range:
+    def _live_versions(self) -> list[int]:
         end = self.next_version()
-        return range(max(end - 1, 0) // FULL_COPY_INTERVAL * FULL_COPY_INTERVAL, end)
+        return _versions_behind(end - 1) if end else []
 
     def _bucket(self) -> Column:
         types = StructType.fromDDL(self._schema)
         key = (F.col(name).cast(types[name].dataType) for name in self._key)
         return F.pmod(F.xxhash64(*key), F.lit(self._n_buckets)).alias("bucket")
 
-    def _scan(self, versions: range, buckets: list[int] | None) -> DataFrame:
+    def _scan(self, versions: list[int], buckets: list[int] | None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, version bigint, bucket bigint")
         rows = reader.option("basePath", self._path).parquet(*map(self._folder, versions))
         return (rows if buckets is None else rows.where(rows["bucket"].isin(buckets))).drop("bucket")
 
+    def _per_key(self, rows: DataFrame) -> DataFrame:
+        merge = "sum({0}) AS {0}" if self._additive else "max_by({0}, version) AS {0}"
+        values = rows.drop("version", *self._key).columns
+        return rows.groupBy(*self._key).agg(*(F.expr(merge.format(name)) for name in values))
+
+    def _merge(self, versions: list[int], buckets: list[int] | None = None) -> DataFrame:
+        oldest = self._scan(versions[:1], buckets).drop("version")
+        if len(versions) == 1:
+            return oldest
+        return self._overlay(oldest, self._per_key(self._scan(versions[1:], buckets)))
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Return the current rows, or those of some buckets."""
         versions = self._live_versions()
-        if not versions:
+        if not versions or buckets == []:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        full_copy = self._scan(versions[:1], buckets).drop("version")
-        if len(versions) == 1:
-            return full_copy
-        values = [name for name in full_copy.columns if name not in self._key]
-        latest = (F.expr(f"max_by({name}, version) AS {name}") for name in values)
-        return self._overlay(full_copy, self._scan(versions[1:], buckets).groupBy(*self._key).agg(*latest))
+        return self._merge(versions, buckets)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """Return the current rows with the keys of ``rows``; if those are few, without a shuffle."""
@@ -81,13 +107,15 @@ class KeyedTable:
         return self.read(buckets).join(rows, self._key, "left_semi")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if self._additive:
+            return self._per_key(rows.unionByName(changes))
         return rows.join(changes, self._key, "left_anti").unionByName(changes)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, all or none; ``changes`` has one row per non-null key."""
+        """Insert or update rows, all or none; ``changes`` has one row per non-null key."""
         version = self.next_version()
-        if version and version % FULL_COPY_INTERVAL == 0:
-            changes = self._overlay(self.read(), changes)
+        if absorbed := sorted(set(self._live_versions()) - set(_versions_behind(version))):
+            changes = self._overlay(self._merge(absorbed), changes)
         writer = changes.write
         if self._n_buckets > 1:
             bucketed = changes.select("*", self._bucket()).hint("rebalance", "bucket")
@@ -97,5 +125,6 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """List the folders that a retention policy may remove; the table itself removes none."""
-        oldest = self._live_versions().start
-        return [self._folder(version) for version in self._versions() if version < oldest]
+        live = self._live_versions()
+        older = (version for version in self._versions() if version < max(live, default=0))
+        return [self._folder(version) for version in older if version not in live]

@@ -1,6 +1,7 @@
 """Mean ratings that are kept current while reviews or ratings stream in.
 
-Batch N becomes version N of a keyed table, so a replayed batch is recognised and skipped.
+Batch N becomes version N of a keyed table, so a replayed batch is recognised and skipped. A batch only
+adds to the stored totals and does not read them, so its cost does not depend on how many there are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +27,12 @@ class BrandRatings:
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         self._listings = store(brand_listings(products))
         schema = "brand string, n_ratings bigint, rating_sum double"
-        self._brands = KeyedTable(spark, join_path(folder, "brands"), ["brand"], schema)
+        self._brands = KeyedTable(spark, join_path(folder, "brands"), ["brand"], schema, additive=True)
 
     def update(self, reviews: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of reviews to the totals of its brands."""
-        if self._brands.next_version() > batch_id:
-            return
-        added = rating_totals_by_brand(reviews, self._listings)
-        before = self._brands.read_matching(added).toDF("brand", "n_before", "sum_before")
-        self._brands.upsert(
-            added.join(before, "brand", "left").selectExpr(
-                "brand",
-                "n_ratings + coalesce(n_before, 0) AS n_ratings",
-                "rating_sum + coalesce(sum_before, 0) AS rating_sum",
-            )
-        )
+        if self._brands.next_version() <= batch_id:
+            self._brands.upsert(rating_totals_by_brand(reviews, self._listings))
 
     def read(self) -> DataFrame:
         """Return ``brand, n_ratings, rating_avg``."""
@@ -75,7 +67,7 @@ class ItemMeans:
     one that comes a third time is looked up there.
 
     Sums are decimal and kept per order of magnitude, so even a huge rating that is later replaced
-    leaves no trace. Both tables are read by buckets; ``n_buckets`` must never change.
+    leaves no trace. The repeated pairs are read by buckets; ``n_buckets`` must never change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
@@ -83,18 +75,16 @@ class ItemMeans:
         totals = f"item_id bigint, magnitude int, n bigint, total {_EXACT}"
         self._spark = spark
         self._repeated = KeyedTable(spark, join_path(folder, "repeated"), PAIR, ratings, n_buckets)
-        self._totals = KeyedTable(spark, join_path(folder, "items"), _TOTALS_KEY, totals, n_buckets)
+        self._totals = KeyedTable(spark, join_path(folder, "items"), _TOTALS_KEY, totals, additive=True)
 
     def _adjust_totals(self, changes: DataFrame) -> None:
-        differences = store(
+        self._totals.upsert(
             changes.selectExpr("item_id", "stack(2, 1, rating, -1, replaced) AS (sign, stars)")
             .where("stars IS NOT NULL")
             .selectExpr("*", "int(log2(greatest(abs(stars), 1)) / 15) * 15 AS magnitude")
             .groupBy(*_TOTALS_KEY)
             .agg(F.expr("sum(sign) AS n"), F.expr(f"sum((sign * stars / {_UNIT})::{_EXACT}) AS total"))
         )
-        totals = self._totals.read_matching(differences).unionByName(differences).groupBy(*_TOTALS_KEY)
-        self._totals.upsert(totals.agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")))
 
     def update(self, pairs: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of ``track_pairs``."""

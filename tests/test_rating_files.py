@@ -1,7 +1,9 @@
 """Reading, checking and merging delivered files. They are made up, some corrupted on purpose."""
 
 import gzip
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -105,7 +107,7 @@ def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(spark, frame, tmp
 
 
 def test_full_copies_bound_what_a_read_opens(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FULL_COPY_INTERVAL", 3)
+    monkeypatch.setattr(keyed_table, "MERGE_WIDTH", 3)
     schema, expected = "key bigint, value bigint", {}
     table = KeyedTable(spark, str(tmp_path), ["key"], schema)
     for version in range(6):
@@ -114,3 +116,19 @@ def test_full_copies_bound_what_a_read_opens(spark, frame, tmp_path, monkeypatch
         expected |= changes
         assert dict(tuples(table.read())) == expected
     assert table.superseded_folders() == [f"{tmp_path}/version={version}" for version in range(3)]
+
+
+@pytest.mark.parametrize("additive", [False, True])
+def test_a_large_table_is_rewritten_ever_more_rarely(spark, frame, tmp_path, monkeypatch, additive):
+    monkeypatch.setattr(keyed_table, "MERGE_WIDTH", 3)
+    schema, expected = "key bigint, value bigint", Counter() if additive else {}
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, additive=additive)
+    for version in range(10):
+        changes = {0: version, version: -1, -version: 5} if version else dict.fromkeys(range(1000), 1)
+        table.upsert(frame(schema, changes.items()))
+        expected.update(changes)
+        if version == 7:
+            assert dict(tuples(table.read())) == dict(expected)
+            assert table.superseded_folders() == [f"{tmp_path}/version={no}" for no in (0, 1, 2, 4, 5)]
+    assert dict(tuples(table.read())) == dict(expected)
+    assert [no for no in range(10) if len(pq.read_table(tmp_path / f"version={no}")) > 7] == [0, 3, 9]

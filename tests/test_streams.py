@@ -12,9 +12,10 @@ from cotaste.jobs import streams as jobs
 from cotaste.queries import streams as queries
 from cotaste.queries import streams_sql as sql
 from cotaste.queries.tables import table_path
+from cotaste.sources.keyed_table import KeyedTable
 from cotaste.streaming import feeds, posts, visitors
 from cotaste.streaming.feeds import Feed
-from cotaste.streaming.ratings import RATING_SCHEMA
+from cotaste.streaming.ratings import RATING_SCHEMA, ItemMeans
 from cotaste.streaming.windows import Windows, WindowTable
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, run_sql, tuples, write_lines
@@ -178,6 +179,14 @@ def test_item_means_are_right_however_often_and_late_a_pair_is_rated(deliver_rat
     assert_rows(deliver_ratings(*(arrivals[no::5] for no in range(5))), expected)
 
 
+def test_new_and_second_ratings_read_no_stored_table(deliver_ratings, monkeypatch):
+    monkeypatch.setattr(ItemMeans, "read", lambda means: means)
+    monkeypatch.setattr(KeyedTable, "_scan", None)
+    means = deliver_ratings([(item, 1, item, 1.0) for item in range(50)], [(50, 1, 0, 5.0), (51, 2, 1, 4.0)])
+    monkeypatch.undo()
+    assert_rows(means.read(), [(0, 1, 5.0), (1, 2, 2.5), *((item, 1, 1.0) for item in range(2, 50))])
+
+
 def test_late_and_undated_posts_are_set_aside(spark, odd_folder, tmp_path):
     feed = Feed(table_path(odd_folder, "posts"), interval=None)
     jobs.event_time_hashtags(spark, feed, str(tmp_path)).finish()
