@@ -1,7 +1,10 @@
 """Helpers for comparing results and reading written files."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -74,6 +77,23 @@ def write_lines(path, lines):
     return str(path)
 
 
+@contextmanager
+def traffic(spark):
+    """Yield an object that afterwards has the ``bytes`` and ``rows`` that the block's jobs shuffled."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {no for job in tracker.getJobIdsForGroup(group) for no in tracker.getJobInfo(job).stageIds}
+    stages = [status.lastStageAttempt(no) for no in numbers if tracker.getStageInfo(no)]
+    totals.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def count_stored(monkeypatch, *modules):
     """Return a list that gets the number of rows of every table that the modules store."""
     counts = []
