@@ -13,13 +13,15 @@ from cotaste.operators import crowds
 from cotaste.operators.overlap import intersect_lists
 from cotaste.operators.taste_search import PERFECT, SPREAD_ERROR
 from cotaste.plans.scratch import store, store_measured
-from cotaste.plans.sizing import store_if_large
-from cotaste.plans.skew import block_join, lookup
+from cotaste.plans.sizing import is_small, store_if_large
+from cotaste.plans.skew import BLOCK_ROWS, block_join, lookup, pairs_in_groups
 
 # Looking a rating up through a shuffle costs about as much as this many comparisons inside a join,
 # and up to FREE_REACH comparisons per user are not worth avoiding.
 LOOKUP_COST = 4
 FREE_REACH = 10_000
+# Items with up to this many raters may all count as equally popular. That changes no weight.
+FEW_RATERS = 64
 
 # What one point (x, y) adds to each of the sums that a correlation is made of.
 _TERMS = {"sx": "x", "sy": "y", "sxy": "x * y", "sxx": "x * x", "syy": "y * y"}
@@ -70,6 +72,14 @@ def _popularity(train: DataFrame) -> DataFrame:
     return train.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
 
 
+def _with_popularity(popularity: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Add ``n_raters`` to each table, as an upper bound for rare items if that spares it a shuffle."""
+    if not is_small(popularity) and is_small(common := store(popularity.where(f"n_raters > {FEW_RATERS}"))):
+        known = (rows.where("item_id IS NOT NULL").join(common, "item_id", "left") for rows in tables)
+        return [rows.fillna(FEW_RATERS, "n_raters") for rows in known]
+    return [store_if_large(lookup(rows, {"item_id": popularity})) for rows in tables]
+
+
 def _user_summaries(rated: DataFrame) -> DataFrame:
     """Describe the users whose ratings vary.
 
@@ -88,38 +98,41 @@ def _user_summaries(rated: DataFrame) -> DataFrame:
     return summaries.where("varies").drop("varies")
 
 
-def _through_own_items(train: DataFrame, seekers: DataFrame, others: DataFrame, condition: str) -> DataFrame:
-    """Correlate each user ``a`` with the other raters ``b`` of their items.
+def _encounters(postings: DataFrame, is_seeker: str, condition: str, *columns: str) -> DataFrame:
+    """Let seekers ``a`` meet raters ``b`` on every shared item that is not the top item of both."""
+    few = pairs_in_groups(postings.where(f"n_raters <= {BLOCK_ROWS}").drop("n_raters"), "item_id", is_seeker)
+    few = few.where(f"(a.item_id != a.top_item OR b.item_id != b.top_item) AND {condition}")
+    many = postings.where(f"n_raters > {BLOCK_ROWS}")
+    raters = many.selectExpr("*", "item_id = top_item AS on_top")
+    camps = store_if_large(raters.groupBy("item_id", "on_top").agg(F.expr("count(*) AS n_in_camp")))
+    seekers = lookup(many.where(is_seeker), {"item_id": camps}).where("item_id != top_item OR NOT on_top")
+    raters = lookup(raters, {("item_id", "on_top"): camps})
+    many = block_join(seekers, raters, ("item_id", "on_top"), "n_in_camp", condition)
+    return few.selectExpr(*columns).union(many.selectExpr(*columns))
+
 
-    A weight takes two shared items, so a user finds all partners without their top item, which is
-    then looked up for these partners alone. A bestseller's raters are thus never paired off.
-    Each user's ratings are measured from that of their top item, which keeps the sums small.
+def _through_own_items(postings: DataFrame, is_seeker: str, condition: str, *needed: str) -> DataFrame:
+    """Correlate each seeker ``a`` with the other raters ``b`` of their items.
+
+    A weight takes two shared items, so two users of one top item meet on another. A bestseller's
+    raters are thus never paired off. Each user's ratings are measured from that of their top item,
+    which keeps the sums small, and lets a shared top item count without adding to any of them.
+    ``is_seeker`` and ``condition`` are SQL, and may also read the columns named as ``needed``.
     """
-    below_top = seekers.where("item_id != top_item")
-    points = block_join(below_top, others, "item_id", "n_raters", f"{condition} AND {_MAY_SHARE_TWO}")
-    points = points.selectExpr(
-        "a.user_id AS id_a",
-        "b.user_id AS id_b",
-        "a.rating - a.top_rating AS x",
-        "b.rating - b.top_rating AS y",
-        "a.top_item",
-        "b.top_rating AS origin",
-    )
-    with_top = (f"if(y IS NULL, {name}, {name} + {term}) AS {name}" for name, term in _TERMS.items())
-    partner_ratings = train.selectExpr("user_id AS id_b", "item_id AS top_item", "rating")
-    return _weights(
-        _sums(points, "id_a", "id_b", "top_item", "origin")
-        .join(partner_ratings, ["id_b", "top_item"], "left")
-        .selectExpr("*", "0 AS x", "rating - origin AS y")
-        .selectExpr("id_a", "id_b", "n + int(y IS NOT NULL) AS n", *with_top)
-    )
+    kept = "user_id", "item_id", "rating - top_rating AS rating", "top_item", "size", "bitmap", *needed
+    same_top = "int(a.top_item = b.top_item)"
+    # Where only the top item can be shared besides, both users must have rated the two differently.
+    may_vary = f"{most_shared('a', 'b')} >= 2 + if(a.rating = 0 OR b.rating = 0, {same_top}, 0)"
+    columns = "a.user_id AS id_a", "b.user_id AS id_b", f"{same_top} AS top", "a.rating AS x", "b.rating AS y"
+    points = _encounters(postings.selectExpr(*kept), is_seeker, f"{condition} AND {may_vary}", *columns)
+    return _weights(_sums(points, "id_a", "id_b", "top").withColumn("n", F.expr("n + top")))
 
 
 def pearson_users(train: DataFrame) -> DataFrame:
     """Correlate all users over the items that both rated, as ``id_a < id_b``."""
-    rated = store_if_large(lookup(train, {"item_id": _popularity(train)}))
-    postings = store_if_large(lookup(rated, {"user_id": store(_user_summaries(rated))}))
-    return _through_own_items(train, postings, postings, "a.user_id < b.user_id")
+    (rated,) = _with_popularity(store_if_large(_popularity(train)), train)
+    postings = store(lookup(rated, {"user_id": store(_user_summaries(rated).drop("reach"))}))
+    return _through_own_items(postings, "true", "a.user_id < b.user_id")
 
 
 def _is_useful(higher_only: bool) -> str:
@@ -162,13 +175,13 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only
     Each user goes from their own items or from the wanted ones, whichever is cheaper. Several
     bestsellers among the own items are searched by taste.
     """
-    popularity = {"item_id": store(_popularity(train))}
-    rated, wishes = store_if_large(lookup(train, popularity)), store_if_large(lookup(wanted, popularity))
+    popularity = store(_popularity(train))
+    rated, wishes = _with_popularity(popularity, train, wanted)
     wish_lists = wishes.groupBy("user_id").agg(
         F.expr(f"{bitmap_of('item_id')} AS wanted"), F.expr("double(sum(n_raters)) AS wanted_reach")
     )
     users = _user_summaries(rated).join(wish_lists, "user_id", "left")
-    is_bestseller = F.col("item_id").isin(popular := crowds.bestsellers(popularity["item_id"]))
+    is_bestseller = F.col("item_id").isin(popular := crowds.bestsellers(popularity))
     if popular:
         reach = rated.groupBy("user_id").agg(F.sum(F.when(is_bestseller, 0).otherwise(rated["n_raters"])))
         users = users.drop("reach").join(reach.toDF("user_id", "reach"), "user_id")
@@ -176,7 +189,7 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only
         users.selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
         "count_if(from_wanted) AS from_wanted",
     )
-    postings = store_if_large(lookup(rated, {"user_id": users}))
+    postings = store(lookup(rated, {"user_id": users.drop("reach", "wanted_reach")}))
 
     def correlate(pairs: DataFrame) -> DataFrame:
         return _correlate_pairs(train, store(pairs.distinct()), "user_id", over="item_id")
@@ -185,8 +198,8 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only
         by_taste = store_if_large(lookup(wanted, {"user_id": users.where("NOT from_wanted")}, "left_semi"))
         weights = correlate(_crowd_pairs(train, by_taste, postings, is_bestseller, k, higher_only))
     else:
-        seekers = postings.where("NOT from_wanted")
-        weights = _through_own_items(train, seekers, postings, _is_useful(higher_only))
+        sought = "if(from_wanted, NULL, wanted) AS wanted"
+        weights = _through_own_items(postings, "wanted IS NOT NULL", _is_useful(higher_only), sought)
     if not counts["from_wanted"]:
         return weights
     seekers = lookup(wishes, {"user_id": users.where("from_wanted")})

@@ -6,6 +6,8 @@ from cotaste.plans.scratch import store
 
 # Less input than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = 256 * 1024
+# Compressed files of this size fill some hundred megabytes once their rows are sorted and grouped.
+GROUPING_TASK_BYTES = 8 * 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -16,9 +18,13 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _has_small_inputs(rows: DataFrame) -> bool:
-    inputs, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows)
-    return all(inputs.apply(no).stats().sizeInBytes() <= limit for no in range(inputs.size()))
+def _input_bytes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(no).stats().sizeInBytes() for no in range(inputs.size())]
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    return max(_input_bytes(rows)) <= _broadcast_limit(rows)
 
 
 def core_count(rows: DataFrame) -> int:
@@ -31,6 +37,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouping_tasks(rows: DataFrame) -> int:
+    """Return a number of tasks that grows with the inputs, so that what each one holds does not."""
+    size = sum(_input_bytes(rows))
+    is_known = size < rows.sparkSession._jconf.defaultSizeInBytes()
+    return max(core_count(rows), size // GROUPING_TASK_BYTES + 1 if is_known else shuffle_partitions(rows))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the optimiser's size estimate is within the session's broadcast limit."""
     return _estimated_bytes(rows) <= _broadcast_limit(rows)
@@ -38,7 +51,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def store_if_large(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers: store them, unless their inputs are cheap to read again."""
-    return rows if _has_small_inputs(rows) else store(rows)
+    return rows if has_small_inputs(rows) else store(rows)
 
 
 def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +60,7 @@ def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
     n_tasks = core_count(rows)
-    if not _has_small_inputs(rows):
+    if not has_small_inputs(rows):
         n_tasks = max(n_tasks, shuffle_partitions(rows))
     return rows.repartition(n_tasks, *columns)
 

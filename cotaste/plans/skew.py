@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.plans.sizing import is_small, shuffle_partitions
+from cotaste.plans.sizing import grouping_tasks, has_small_inputs, is_small, shuffle_partitions
 
 Key = str | tuple[str, ...]
 
@@ -155,6 +155,52 @@ def block_join(a: DataFrame, b: DataFrame, key: Key, size: str, condition: str)
     return streamed.join(held, F.expr(f"{equal} AND ({condition})"))
 
 
+def pairs_in_groups(rows: DataFrame, key: str, is_a: str = "true", is_b: str = "true") -> DataFrame:
+    """Pair off the rows of each group as structs ``a`` and ``b``; SQL says which rows take either part.
+
+    No group may exceed ``BLOCK_ROWS``. Each row is shuffled once, where a join would shuffle it twice.
+    """
+    taking_part = rows.where(f"{key} IS NOT NULL AND (({is_a}) OR ({is_b}))")
+    sides = (F.expr(f"collect_list(struct(*)) FILTER (WHERE {test})") for test in (is_a, is_b))
+    groups = taking_part.repartition(grouping_tasks(rows), key).groupBy(key).agg(*sides).toDF(key, "a", "b")
+    return groups.selectExpr("explode(a) AS a", "b").selectExpr("a", "explode(b) AS b")
+
+
+def block_self_join(
+    rows: DataFrame,
+    key: str,
+    size: str,
+    condition: str,
+    columns: Sequence[str],
+    is_a: str = "true",
+    is_b: str = "true",
+) -> DataFrame:
+    """Give the SQL ``columns`` of a ``block_join`` between two parts of one stored table."""
+
+    def joined(part: DataFrame) -> DataFrame:
+        return block_join(part.where(is_a), part.where(is_b), key, size, condition).selectExpr(*columns)
+
+    if has_small_inputs(rows):
+        return joined(rows)
+    in_one_block = pairs_in_groups(rows.where(f"{size} <= {BLOCK_ROWS}").drop(size), key, is_a, is_b)
+    in_several = joined(rows.where(f"{size} > {BLOCK_ROWS}"))
+    return in_one_block.where(condition).selectExpr(*columns).union(in_several)
+
+
+def distinct_by(rows: DataFrame, key: str) -> DataFrame:
+    """Give the distinct rows with those of a key side by side, in several stretches if the key is hot.
+
+    They compress well in that order, and sums per key are all but complete before their shuffle.
+    """
+    if has_small_inputs(rows):
+        return rows.distinct()
+    pieces, has_hot_copies = pieces_per_key(rows, key, tuple(rows.columns))
+    salted = rows.selectExpr("*", f"pmod({_hash(rows.columns)}, {pieces or 1}) AS _salt")
+    salted = salted.distinct() if has_hot_copies else salted
+    dealt = salted.repartition(grouping_tasks(rows), key, "_salt")
+    return dealt.distinct().drop("_salt").sortWithinPartitions(key)
+
+
 def cluster_by(rows: DataFrame, key: Key, n_tasks: int) -> DataFrame:
     """Bring the rows of each key to one task, or to several if the key is hot."""
     (pieces,) = [None] if is_small(rows) else pieces_per_key(rows, key)
