@@ -9,11 +9,11 @@ text and returns SQL text.
 WORDS = ("w0", "w1", "w2", "w3")
 
 
-def bitmap_of(member: str) -> str:
-    """Aggregate the members of a group into its bitmap."""
+def bitmap_of(member: str, over: str = "") -> str:
+    """Aggregate the members of a group, or of the window in an ``over`` clause, into its bitmap."""
     word = f"pmod(shiftright(xxhash64({member}), 6), {len(WORDS)})"
     bit = f"shiftleft(1L, int(xxhash64({member}) & 63))"
-    fields = (f"bit_or(if({word} = {no}, {bit}, 0L)) AS {name}" for no, name in enumerate(WORDS))
+    fields = (f"bit_or(if({word} = {no}, {bit}, 0L)) {over} AS {name}" for no, name in enumerate(WORDS))
     return f"struct({', '.join(fields)})"
 
 

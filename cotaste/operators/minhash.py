@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.indexing import dense_id_index
 from cotaste.operators.overlap import Measure, count_shared, overlap_join, set_summaries
 from cotaste.plans.scratch import store, store_measured
-from cotaste.plans.skew import block_join, lookup
+from cotaste.plans.skew import BLOCK_ROWS, block_join, block_self_join, lookup
 
 # Multiplier and offset (a, b) of the default hashes (a * x + b) mod m.
 LINEAR_HASHES = ((3, 13), (7, 11))
@@ -67,15 +67,14 @@ def random_signatures(members: DataFrame, banding: Banding, seed: int) -> DataFr
     return set_summaries(members, f"array({minima}) AS signature")
 
 
-def _shared_buckets(signatures: DataFrame, banding: Banding) -> DataFrame:
-    """Repeat each set for every ``band`` whose ``bucket`` holds another set too."""
+def _buckets(signatures: DataFrame, banding: Banding) -> tuple[DataFrame, DataFrame]:
+    """Repeat each set for every ``band`` with its ``bucket``, and give every ``bucket_size``."""
     buckets = ", ".join(
         f"xxhash64({no}, {', '.join(f'signature[{at}]' for at in band)})"
         for no, band in enumerate(banding.places())
     )
     placed = signatures.selectExpr("*", f"posexplode(array({buckets})) AS (band, bucket)")
-    sizes = placed.groupBy("bucket").agg(F.expr("count(*) AS bucket_size")).where("bucket_size > 1")
-    return lookup(placed, {"bucket": sizes})
+    return placed, placed.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
 
 
 def band_candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
@@ -83,7 +82,8 @@ def band_candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
 
     A pair is emitted by the first band that it agrees on, so the pairs need no shuffle of their own.
     """
-    placed = _shared_buckets(store(signatures.select("set_id", "signature")), banding)
+    placed, sizes = _buckets(store(signatures.select("set_id", "signature")), banding)
+    placed = lookup(placed, {"bucket": sizes.where("bucket_size > 1")})
     agreements = banding.agreements("a.signature", "b.signature")
     first_band = " ".join(f"WHEN {agrees} THEN {no}" for no, agrees in enumerate(agreements))
     condition = f"a.set_id < b.set_id AND a.band = CASE {first_band} END"
@@ -102,14 +102,16 @@ def banded_search(
     No bucket is skipped or cut short: a crowded one is searched exactly with the prefix filter.
     """
     signatures = store(signatures)
-    placed, buckets = store_measured(
-        _shared_buckets(signatures, banding).drop("signature", "band"),
-        f"count_if(bucket_size > {CROWDED_BUCKET}) AS n_crowded",
+    placed, sizes = _buckets(signatures, banding)
+    # Buckets up to this size are all treated alike, so only the few fuller ones are looked up.
+    usual = min(BLOCK_ROWS, CROWDED_BUCKET)
+    fuller, buckets = store_measured(
+        sizes.where(f"bucket_size > {usual}"), f"count_if(bucket_size > {CROWDED_BUCKET}) AS n_crowded"
     )
+    placed = lookup(placed.drop("signature", "band"), {"bucket": fuller}, "left").fillna(usual, "bucket_size")
     roomy = placed.where(f"bucket_size <= {CROWDED_BUCKET}")
-    candidates = block_join(roomy, roomy, "bucket", "bucket_size", measure.is_promising).selectExpr(
-        "a.set_id AS id_a", "b.set_id AS id_b", "a.size AS size_a", "b.size AS size_b"
-    )
+    columns = "a.set_id AS id_a", "b.set_id AS id_b", "a.size AS size_a", "b.size AS size_b"
+    candidates = block_self_join(roomy, "bucket", "bucket_size", measure.is_promising, columns)
     found = count_shared(store(candidates.distinct()), members).where(measure.is_reached)
     if not buckets["n_crowded"]:
         return found

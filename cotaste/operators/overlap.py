@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.bitmaps import bitmap_of, most_shared
 from cotaste.plans.scratch import store
 from cotaste.plans.sizing import store_if_large
-from cotaste.plans.skew import balanced_join, block_join, lookup
+from cotaste.plans.skew import balanced_join, block_self_join, lookup
 
 # A member of at most this many sets costs less to join on than to look up afterwards.
 RARE_MEMBER_SETS = 32
@@ -99,8 +99,12 @@ def _postings(members: DataFrame, measure: Measure) -> DataFrame:
     The smaller set of a pair needs a larger share of its members matched, so it can defer more.
     """
     as_smaller, as_larger = measure.needed("size", "size"), measure.needed(None, "size")
-    summaries = set_summaries(members).where(f"size >= {as_smaller}")
-    spread = members.groupBy("member").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
+    spread = members.groupBy("member").agg(F.expr("count(*) AS n_sets"))
+    # Only the exceptions are looked up. They are usually few enough to spare the members two shuffles.
+    exceptions = {
+        "member": store_if_large(spread.where(f"n_sets > {RARE_MEMBER_SETS}")),
+        "set_id": store_if_large(set_summaries(members).where(f"size > {LARGEST_SORTED_SET}")),
+    }
     of_set = "PARTITION BY set_id, piece ORDER BY n_sets DESC, member"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -109,13 +113,17 @@ def _postings(members: DataFrame, measure: Measure) -> DataFrame:
         return f"if(size > {LARGEST_SORTED_SET}, 0, least(n_widespread, {allowed}))"
 
     return (
-        lookup(members, {"member": spread, "set_id": summaries})
+        lookup(members, exceptions, "left")
+        .fillna(RARE_MEMBER_SETS, "n_sets")
         .selectExpr("*", f"pmod(xxhash64(member), ceil(size / {LARGEST_SORTED_SET})) AS piece")
         .selectExpr(
-            "*",
+            "* EXCEPT (size, bitmap)",
+            f"coalesce(size, count(*) OVER ({of_set} {whole})) AS size",
+            f"coalesce(bitmap, {bitmap_of('member', f'OVER ({of_set} {whole})')}) AS bitmap",
             f"row_number() OVER ({of_set}) AS depth",
             f"count_if(n_sets > {RARE_MEMBER_SETS}) OVER ({of_set} {whole}) AS n_widespread",
         )
+        .where(f"size >= {as_smaller} AND set_id IS NOT NULL")
         .selectExpr(
             "* EXCEPT (piece, n_widespread)",
             f"{deferred(as_smaller)} AS deferred_as_smaller",
@@ -157,19 +165,23 @@ def overlap_join(members: DataFrame, measure: Measure) -> DataFrame:
     encounters inside the join, before they reach a shuffle.
     """
     postings = store(_postings(members, measure))
-    encounters = block_join(
-        postings.where("depth > deferred_as_smaller"),
-        postings.where("depth > deferred_as_larger"),
-        key="member",
-        size="n_sets",
-        condition=measure.is_promising,
-    ).selectExpr(
+    parts = "depth > deferred_as_smaller AS as_smaller", "depth > deferred_as_larger AS as_larger"
+    columns = (
         "a.set_id AS id_a",
         "b.set_id AS id_b",
         "a.size AS size_a",
         "b.size AS size_b",
         "greatest(a.deferred_as_smaller, b.deferred_as_larger) AS n_open",
     )
+    encounters = block_self_join(
+        postings.selectExpr("* EXCEPT (depth)", *parts),
+        key="member",
+        size="n_sets",
+        condition=measure.is_promising,
+        columns=columns,
+        is_a="as_smaller",
+        is_b="as_larger",
+    )
     candidates = (
         encounters.groupBy("id_a", "id_b", "size_a", "size_b", "n_open")
         .agg(F.expr("count(*) AS n_matched"))

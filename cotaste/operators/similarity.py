@@ -1,7 +1,8 @@
 """Items with similar audiences. An item's audience is its distinct raters, whatever they gave.
 
 Searches return ``id_a < id_b`` with the exact ``n_common`` and ``similarity``. The approximate
-ones may miss a pair, but never report a false one.
+ones may miss a pair, but never report a false one. In place of the ratings, every search also takes
+their ``item_audiences``, which several searches can then share.
 """
 
 from collections.abc import Sequence
@@ -14,13 +15,16 @@ from cotaste.operators.minhash import LINEAR_HASHES, Banding
 from cotaste.operators.overlap import Measure, cosine, count_shared, jaccard, overlap_join
 from cotaste.plans.scratch import store
 from cotaste.plans.sizing import store_if_large
-from cotaste.plans.skew import lookup
+from cotaste.plans.skew import distinct_by, lookup
 
 DEFAULT_THRESHOLD = 0.5
 
 
-def _audiences(ratings: DataFrame) -> DataFrame:
-    return store(ratings.selectExpr("item_id AS set_id", "user_id AS member").distinct())
+def item_audiences(ratings: DataFrame) -> DataFrame:
+    """Store each item's distinct raters as ``set_id, member``; such a table is returned as it is."""
+    if ratings.columns == ["set_id", "member"]:
+        return ratings
+    return store(distinct_by(ratings.selectExpr("item_id AS set_id", "user_id AS member"), "set_id"))
 
 
 def _scored(overlaps: DataFrame, measure: Measure) -> DataFrame:
@@ -42,7 +46,7 @@ def minhash_signatures(
     ratings: DataFrame, hashes: Sequence[tuple[int, int]] = LINEAR_HASHES, modulus: int | None = None
 ) -> DataFrame:
     """Give ``item_id, signature`` under linear hashes of the users' gapless numbers."""
-    signatures = minhash.linear_signatures(_audiences(ratings), hashes, modulus)
+    signatures = minhash.linear_signatures(item_audiences(ratings), hashes, modulus)
     return signatures.selectExpr("set_id AS item_id", "signature")
 
 
@@ -54,7 +58,7 @@ def lsh_candidates(signatures: DataFrame, bands: int = 2, rows: int = 1) -> Data
 
 def jaccard_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Score the given pairs, without a threshold; null if neither item has a rater."""
-    audiences = _audiences(ratings)
+    audiences = item_audiences(ratings)
     sizes = audiences.groupBy("set_id").count()
     ends = {f"id_{end}": sizes.toDF(f"id_{end}", f"size_{end}") for end in "ab"}
     sized = lookup(store_if_large(unordered_pairs(pairs)), ends, "left")
@@ -71,13 +75,13 @@ def jaccard_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 def exact_jaccard_pairs(ratings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Find every pair whose Jaccard similarity reaches the threshold."""
     measure = jaccard(threshold)
-    return _scored(overlap_join(_audiences(ratings), measure), measure)
+    return _scored(overlap_join(item_audiences(ratings), measure), measure)
 
 
 def exact_cosine_pairs(ratings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Find every pair whose cosine similarity reaches the threshold."""
     measure = cosine(threshold)
-    return _scored(overlap_join(_audiences(ratings), measure), measure)
+    return _scored(overlap_join(item_audiences(ratings), measure), measure)
 
 
 def similar_items_jaccard(
@@ -86,14 +90,14 @@ def similar_items_jaccard(
     hashes: Sequence[tuple[int, int]] = LINEAR_HASHES,
 ) -> DataFrame:
     """Find the pairs that reach the Jaccard threshold and agree on one of the linear min-hashes."""
-    audiences, measure = _audiences(ratings), jaccard(threshold)
+    audiences, measure = item_audiences(ratings), jaccard(threshold)
     signatures = minhash.linear_signatures(audiences, hashes)
     found = minhash.banded_search(audiences, signatures, Banding(len(hashes)), measure)
     return _scored(found, measure)
 
 
 def _random_search(ratings: DataFrame, measure: Measure, banding: Banding, seed: int) -> DataFrame:
-    audiences = _audiences(ratings)
+    audiences = item_audiences(ratings)
     signatures = minhash.random_signatures(audiences, banding, seed)
     return _scored(minhash.banded_search(audiences, signatures, banding, measure), measure)
 

@@ -73,7 +73,8 @@ def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_quality(ratings: DataFrame, approximate: Search, exact: Search) -> DataFrame:
-    found, truth = side_by_side(ratings.sparkSession, lambda: approximate(ratings), lambda: exact(ratings))
+    raters = similarity.item_audiences(ratings)
+    found, truth = side_by_side(ratings.sparkSession, lambda: approximate(raters), lambda: exact(raters))
     return pair_precision_recall(found, truth)
 
 
