@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import is_finite
-from cotaste.plans.skew import lookup
+from cotaste.plans.sizing import grouping_tasks, is_small
+from cotaste.plans.skew import lookup, pieces_per_key
 
 PAIR = ("user_id", "item_id")
 
@@ -42,14 +43,33 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest_ratings(ratings).drop("line_id")
 
 
-def holdout_split(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Remove every row whose pair is held out, whatever its rating."""
+def _split_in_bounded_tasks(ratings: DataFrame, holdout: DataFrame, *key: str) -> DataFrame:
+    marks = holdout.selectExpr(*PAIR, "true AS _held_out").dropna()
+    marked = ratings.unionByName(marks, allowMissingColumns=True)
+    return (
+        marked.repartition(grouping_tasks(marked), *key)
+        .withColumn("_held_out", F.expr("max(_held_out) OVER (PARTITION BY user_id, item_id)"))
+        .where("_held_out IS NULL")
+        .select(*(F.col(field.name).cast(field.dataType) for field in ratings.schema))
+    )
+
+
+def holdout_split(ratings: DataFrame, holdout: DataFrame, for_grouping: bool = False) -> DataFrame:
+    """Remove every row whose pair is held out, whatever its rating.
+
+    ``for_grouping`` deals a large log over tasks of bounded size, where it can be grouped by pair
+    without another shuffle. Each user's rows then lie side by side, unless some user is hot.
+    """
+    if for_grouping and not is_small(ratings):
+        has_hot_user, has_hot_pair = pieces_per_key(ratings, "user_id", PAIR)
+        if not has_hot_pair:
+            return _split_in_bounded_tasks(ratings, holdout, *(PAIR if has_hot_user else ["user_id"]))
     return lookup(ratings, {PAIR: distinct_pairs(holdout)}, "left_anti").select(*ratings.columns)
 
 
 def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     """Give the current ratings of the pairs that are not held out."""
-    return current_ratings(holdout_split(ratings, holdout))
+    return current_ratings(holdout_split(ratings, holdout, for_grouping=True))
 
 
 def distinct_entities(ratings: DataFrame) -> DataFrame:
