@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from cotaste.functions.bitmaps import bitmap_of, most_shared
 from cotaste.functions.numeric import DECIMALS, rounded_fraction
 from cotaste.operators.overlap import intersect_lists
-from cotaste.operators.ratings import distinct_pairs
+from cotaste.operators.ratings import PAIR
 from cotaste.plans.ordering import number_rows, top_k
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import store_if_large
-from cotaste.plans.skew import block_join, lookup
+from cotaste.plans.skew import block_join, block_self_join, distinct_by, lookup
 
 LIGHT_USER_ITEMS = 1024
 # The kinds are sorted in this many ways, each by this many min-hashes of their heavy raters.
@@ -68,20 +68,29 @@ def _with_heavy_raters(pairs: DataFrame, clubs: DataFrame) -> DataFrame:
     return lookup(pairs, {ends: counts}, "left").fillna(0, "n_heavy")
 
 
+def _light_overlaps(light: DataFrame, condition: str, *columns: str) -> DataFrame:
+    """Count the light users of the pairs that may reach a floor, given as the overlap ``needed`` for it."""
+    scale = "sqrt(double(a.size) * b.size)"
+    may_reach = f"a.item_id < b.item_id AND {most_shared('a', 'b')} >= least(a.floor, b.floor) * {scale}"
+    ends = [f"{end}.item_id AS item_id_{end}" for end in "ab"]
+    ends += [f"ceil({end}.floor * {scale}) AS needed_{end}" for end in "ab"]
+    ends += ["double(a.size) * b.size AS sizes", *columns]
+    encounters = block_self_join(light, "user_id", "n_items", f"({condition}) AND {may_reach}", ends)
+    return encounters.groupBy(*encounters.columns).agg(F.expr("count(*) AS n_common"))
+
+
 def _through_light_users(light: DataFrame, clubs: DataFrame | None) -> DataFrame:
     """Give each item the partners that share a light user with it and reach its floor."""
-    may_reach = f"{most_shared('a', 'b')} >= least(a.floor, b.floor) * sqrt(double(a.size) * b.size)"
-    encounters = block_join(light, light, "user_id", "n_items", f"a.item_id < b.item_id AND {may_reach}")
-    ends = [f"{end}.{name} AS {name}_{end}" for name in ("item_id", "size", "floor", "club") for end in "ab"]
-    pairs = encounters.groupBy(*map(F.expr, ends)).agg(F.expr("count(*) AS n_common"))
+    pairs = _light_overlaps(light, "a.club IS NULL OR b.club IS NULL")
     if clubs is not None:
-        in_clubs = "club_a IS NOT NULL AND club_b IS NOT NULL"
-        completed = _with_heavy_raters(pairs.where(in_clubs), clubs)
-        completed = completed.withColumn("n_common", F.expr("n_common + n_heavy"))
-        pairs = pairs.where(f"NOT ({in_clubs})").unionByName(completed.drop("n_heavy"))
-    both_ways = "stack(2, item_id_a, floor_a, item_id_b, item_id_b, floor_b, item_id_a)"
-    directed = pairs.selectExpr(f"{both_ways} AS (item_id, floor, similar_id)", _SIMILARITY)
-    return directed.where("similarity >= floor").drop("floor")
+        in_clubs = light.where("club IS NOT NULL")
+        completed = _light_overlaps(in_clubs, "true", "a.club AS club_a", "b.club AS club_b")
+        completed = _with_heavy_raters(completed, clubs).withColumn("n_common", F.expr("n_common + n_heavy"))
+        pairs = pairs.union(completed.select(*pairs.columns))
+    both_ways = "stack(2, item_id_a, needed_a, item_id_b, item_id_b, needed_b, item_id_a)"
+    similarity = f"{rounded_fraction('(n_common / sqrt(sizes))')} AS similarity"
+    directed = pairs.selectExpr(f"{both_ways} AS (item_id, needed, similar_id)", "n_common", similarity)
+    return directed.where("n_common >= needed").drop("n_common", "needed")
 
 
 def _shortlists(kind_pairs: DataFrame, clubs: DataFrame, offered: DataFrame, length: int) -> DataFrame:
@@ -131,7 +140,7 @@ def top_similar_items(ratings: DataFrame, k: int = 10, light_user_items: int = L
     ``light_user_items`` only divides the work between two exact methods.
     """
     is_heavy = f"n_items > {light_user_items}"
-    cells = store(distinct_pairs(ratings))
+    cells = store(distinct_by(ratings.select(*PAIR), "item_id"))
     cells = store(lookup(cells, {"user_id": store(_guaranteed_sizes(cells, k))}))
     items, counts = store_measured(_item_summaries(cells, is_heavy), "count(club) AS n_in_clubs")
     cells = store_if_large(lookup(cells.where("n_items > 1").drop("partner_size"), {"item_id": items}))
@@ -146,6 +155,7 @@ def top_similar_items(ratings: DataFrame, k: int = 10, light_user_items: int = L
             top_k(close, ["item_id"], _CLOSEST_FIRST, k, "place")
             .drop("place")
             .unionByName(shortlisted.where("item_id != similar_id"))
+            .repartition("item_id")
             .groupBy("item_id", "similar_id")
             .agg(F.expr("max(similarity) AS similarity"))
         )
