@@ -14,7 +14,7 @@ from cotaste.operators.factorization import (
     als_predict_with_fallback,
     als_train,
 )
-from cotaste.operators.ratings import PAIR, current_ratings, holdout_split
+from cotaste.operators.ratings import PAIR, holdout_split, training_ratings
 from cotaste.plans.scratch import store
 from cotaste.plans.tasks import side_by_side
 from cotaste.sources.readers import read_holdout, read_item_pairs, read_ratings
@@ -43,8 +43,8 @@ def hybrid_cf(
     report has the error of the mix, and beside it the RMSE of each predictor alone.
     """
     holdout, related = read_holdout(spark, holdout_path), read_item_pairs(spark, pairs_path)
-    log = store(holdout_split(read_ratings(spark, ratings_path), holdout))
-    train = store(current_ratings(log))
+    ratings = read_ratings(spark, ratings_path)
+    log, train = store(holdout_split(ratings, holdout)), store(training_ratings(ratings, holdout))
     by_users, by_items, by_factors = side_by_side(
         spark,
         lambda: _stored_as("user_cf", neighbourhood.user_based_cf(train, holdout)),
