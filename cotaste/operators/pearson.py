@@ -189,7 +189,9 @@ def pearson_with_raters(train: DataFrame, wanted: DataFrame, k: int, higher_only
         users.selectExpr("*", f"reach > {LOOKUP_COST} * wanted_reach * size + {FREE_REACH} AS from_wanted"),
         "count_if(from_wanted) AS from_wanted",
     )
-    postings = store(lookup(rated, {"user_id": users.drop("reach", "wanted_reach")}))
+    postings = lookup(rated, {"user_id": users.drop("reach", "wanted_reach")})
+    # Going through own items reads them so often that storing pays even for a small table.
+    postings = store_if_large(postings) if popular else store(postings)
 
     def correlate(pairs: DataFrame) -> DataFrame:
         return _correlate_pairs(train, store(pairs.distinct()), "user_id", over="item_id")
