@@ -1,6 +1,6 @@
 """Jobs that write tables of suggestions, for an item, for a user and for a basket."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.jobs.outputs import replaces
@@ -9,10 +9,11 @@ from cotaste.operators import itemsets, nearest_items
 from cotaste.operators.baskets import build_baskets
 from cotaste.operators.evaluation import liked_items, list_hits
 from cotaste.operators.factor_recommendations import als_recommendations
-from cotaste.operators.factorization import als_train
+from cotaste.operators.factorization import FactorModel, als_train
 from cotaste.operators.item_recommendations import item_cf_recommendations
-from cotaste.operators.ratings import current_ratings, finite_ratings, holdout_split
+from cotaste.operators.ratings import current_ratings, training_tables
 from cotaste.plans.scratch import store, store_measured
+from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import side_by_side
 from cotaste.sources.readers import read_basket_pairs, read_holdout, read_item_pairs, read_ratings
 from cotaste.sources.writers import write_table
@@ -64,16 +65,25 @@ def compare_recommenders(
     k: int = 10,
     min_rating: float = 4.0,
 ) -> JobResult:
-    """Count how many well-rated held-out items the factor-model and the item-based lists contain."""
+    """Count how many well-rated held-out items the factor-model and the item-based lists contain.
+
+    Both recommenders learn from all training ratings, and are asked for the lists that the report shows.
+    """
     holdout = read_holdout(spark, holdout_path)
-    train = store(finite_ratings(holdout_split(read_ratings(spark, ratings_path), holdout)))
-    by_factors, by_items = side_by_side(
-        spark,
-        lambda: als_recommendations(als_train(train), train, k),
-        lambda: item_cf_recommendations(store(current_ratings(train)), read_item_pairs(spark, pairs_path), k),
-    )
-    lists, liked = {"als": by_factors, "item_cf": by_items}, store(liked_items(holdout, min_rating))
-    users = liked.groupBy("user_id").agg(F.expr("count(*) AS n_liked"))
+    train, current = training_tables(read_ratings(spark, ratings_path), holdout)
+    liked = store(liked_items(holdout, min_rating))
+    users = store(liked.groupBy("user_id").agg(F.expr("count(*) AS n_liked")))
+    histories = store(lookup(current, {"user_id": users}, "left_semi"))
+
+    def by_factors() -> DataFrame:
+        model = als_train(train)
+        judged = store(model.side("user").join(users, "user_id", "left_semi"))
+        return als_recommendations(FactorModel.of(judged, model.side("item")), histories, k)
+
+    def by_items() -> DataFrame:
+        return item_cf_recommendations(current, read_item_pairs(spark, pairs_path), k, histories)
+
+    lists = dict(zip(("als", "item_cf"), side_by_side(spark, by_factors, by_items), strict=True))
     for name, recommended in lists.items():
         hits = list_hits(recommended, liked).toDF("user_id", f"{name}_items", f"{name}_hits")
         users = users.join(hits, "user_id", "left").fillna({f"{name}_items": "", f"{name}_hits": 0})

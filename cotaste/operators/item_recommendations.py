@@ -99,19 +99,25 @@ def _scores_with_hubs(ratings: DataFrame, links: DataFrame, hubs: list, k: int)
     return individual.unionByName(_from_rankings(tastes, hub_votes, combined.where("is_ranked"), k))
 
 
-def item_cf_recommendations(ratings: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:
+def item_cf_recommendations(
+    ratings: DataFrame, related: DataFrame, k: int = 10, histories: DataFrame | None = None
+) -> DataFrame:
     """Give ``user_id, item_rank, item_id, score``; ties go to the lower item id.
 
     ``ratings`` has one finite rating per pair and should be stored. A candidate's score is the
     mean of the user's ratings of the items linked to it, weighted by their correlation.
+
+    Correlations always come from all ``ratings``. Every user gets a list, or those of ``histories``,
+    a stored table with all the ratings of some users.
     """
+    histories = ratings if histories is None else histories
     links = store(
         pearson_items(ratings, related).selectExpr("id_a AS item_id", "id_b AS candidate", "weight")
     )
-    if hubs := _hubs(ratings, links, k):
-        scores = _scores_with_hubs(ratings, links, hubs, k)
+    if hubs := _hubs(histories, links, k):
+        scores = _scores_with_hubs(histories, links, hubs, k)
     else:
-        unrated = _own_votes(ratings, links).where("NOT is_rated")
+        unrated = _own_votes(histories, links).where("NOT is_rated")
         scores = unrated.selectExpr("user_id", "candidate", _SCORE)
     return top_k(scores, ["user_id"], _BEST_FIRST, k, "item_rank").selectExpr(
         "user_id", "item_rank", "candidate AS item_id", "score"

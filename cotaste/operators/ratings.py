@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import is_finite
+from cotaste.plans.scratch import store
 from cotaste.plans.sizing import grouping_tasks, is_small
 from cotaste.plans.skew import lookup, pieces_per_key
 
@@ -72,6 +73,20 @@ def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     return current_ratings(holdout_split(ratings, holdout, for_grouping=True))
 
 
+def training_tables(ratings: DataFrame, holdout: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the finite ratings that are not held out; return all of them, and each pair's last.
+
+    Unless a pair is hot, both come from one shuffle and are views of one table.
+    """
+    train = finite_ratings(holdout_split(ratings, holdout, for_grouping=True))
+    if is_small(ratings) or any(pieces_per_key(ratings, PAIR)):
+        train = store(train)
+        return train.select(*PAIR, "rating"), store(current_ratings(train))
+    is_last = "row_number() OVER (PARTITION BY user_id, item_id ORDER BY line_id DESC) = 1 AS is_last"
+    marked = store(train.selectExpr(*PAIR, "rating", is_last))
+    return marked.drop("is_last"), marked.where("is_last").drop("is_last")
+
+
 def distinct_entities(ratings: DataFrame) -> DataFrame:
     """Give one row with the exact ``n_users, n_items, n_pairs, n_rows``."""
     cells = ratings.groupBy(*PAIR).agg(F.expr("count(*) AS n_rows"))

@@ -79,7 +79,10 @@ def write_lines(path, lines):
 
 @contextmanager
 def traffic(spark):
-    """Yield an object that afterwards has the ``bytes`` and ``rows`` that the block's jobs shuffled."""
+    """Yield an object that afterwards has the ``bytes`` and ``rows`` that the block's jobs shuffled.
+
+    Its ``rows_written`` counts those that went into files.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -92,6 +95,7 @@ def traffic(spark):
     stages = [status.lastStageAttempt(no) for no in numbers if tracker.getStageInfo(no)]
     totals.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     totals.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals.rows_written = sum(stage.outputRecords() for stage in stages)
 
 
 def count_stored(monkeypatch, *modules):
