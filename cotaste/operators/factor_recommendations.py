@@ -21,7 +21,7 @@ from cotaste.operators.factorization import FactorModel
 from cotaste.operators.ratings import PAIR
 from cotaste.plans.ordering import top_k
 from cotaste.plans.scratch import store, store_counted
-from cotaste.plans.sizing import fan_out
+from cotaste.plans.sizing import fan_out, store_if_large
 from cotaste.plans.skew import lookup
 from cotaste.plans.tasks import ship_with_tasks
 
@@ -36,6 +36,8 @@ USERS_PER_PRODUCT = 256
 ROUNDING_SLACK = 1e-9
 
 _POSITIVE_LENGTH = "greatest(user_length, 1e-300)"
+_USER = ("user_id", "user_factors", "user_length")
+_JUST_BELOW_LAST_PICK = f"coalesce(score - {ROUNDING_SLACK} * (1 + abs(score)), double('-inf')) AS to_beat"
 _PICKS = "user_id bigint, item_rank int, item_id bigint, score double"
 _ARROW_PICKS = pa.schema(
     {"user_id": pa.int64(), "item_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
@@ -83,16 +85,38 @@ def _bound(item_length: float) -> str:
     return f"user_length * {item_length * (1 + ROUNDING_SLACK)!r}d"
 
 
-def _search_shortlist(users: DataFrame, shortlist: pa.Table, rated: DataFrame, k: int) -> DataFrame:
+def _set_aside_unsettled(users: pa.Table, picks: pa.Table, k: int, last_low_id: int) -> pa.Table:
+    """Replace the picks of each user whose last one does not beat their ``bound`` by a row without a rank.
+
+    That row has the user's vector and last score. Items up to ``last_low_id`` win a tie with the bound.
+    """
+    last = picks.filter(pc.equal(picks["item_rank"], k))
+    last = last.take(pc.index_in(users["user_id"], last["user_id"], skip_nulls=True))
+    score, bound = last["score"].to_numpy(), users["bound"].to_numpy()
+    wins_ties = pc.less_equal(last["item_id"], last_low_id).fill_null(False).to_numpy()
+    aside = pa.table({"score": last["score"], **{name: users[name] for name in _USER}})
+    aside = aside.filter(~((score > bound) | (score == bound) & wins_ties))
+    settled = picks.filter(pc.invert(pc.is_in(picks["user_id"], aside["user_id"], skip_nulls=True)))
+    return pa.concat_tables([settled, aside], promote_options="permissive")
+
+
+def _search_shortlist(
+    users: DataFrame, shortlist: pa.Table, rated: DataFrame, k: int, last_low_id: int | None = None
+) -> DataFrame:
+    """Give each user's picks. With ``last_low_id``, unsettled users are set aside where they are scored."""
     ids = F.broadcast(users.sparkSession.createDataFrame(shortlist.select(["item_id"])))
     seen = rated.join(ids, "item_id").groupBy("user_id").agg(F.expr("collect_set(item_id) AS rated"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_unrated(pa.table(batch), shortlist, k).combine_chunks().to_batches()
+        for batch in map(pa.table, batches):
+            picks = _best_unrated(batch, shortlist, k)
+            if last_low_id is not None:
+                picks = _set_aside_unsettled(batch, picks, k, last_low_id)
+            yield from picks.combine_chunks().to_batches()
 
+    schema = _PICKS if last_low_id is None else f"{_PICKS}, user_factors array<double>, user_length double"
     seekers = fan_out(users, "user_id").join(seen, "user_id", "left")
-    return seekers.selectExpr("*", "double('-inf') AS to_beat").mapInArrow(pick, _PICKS)
+    return seekers.selectExpr("*", "double('-inf') AS to_beat").mapInArrow(pick, schema)
 
 
 def _with_cells(users: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -166,11 +190,10 @@ def _search_offers(
 
 def _unsettled(users: DataFrame, picks: DataFrame, k: int, is_settled: str) -> tuple[DataFrame, int]:
     """Store and count the users whose last pick does not settle them, with the score ``to_beat``."""
-    just_below_last_pick = f"coalesce(score - {ROUNDING_SLACK} * (1 + abs(score)), double('-inf'))"
     return store_counted(
         users.join(picks.where(f"item_rank = {k}"), "user_id", "left")
         .where(f"({is_settled}) IS NOT TRUE")
-        .selectExpr("user_id", "user_factors", "user_length", f"{just_below_last_pick} AS to_beat")
+        .selectExpr(*_USER, _JUST_BELOW_LAST_PICK)
     )
 
 
@@ -205,14 +228,16 @@ def als_recommendations(
     lowest = items.sort("item_id").limit(4 * k).toArrow()
     is_extra = pc.invert(pc.is_in(lowest["item_id"], longest["item_id"]))
     shortlist = pa.concat_tables([longest, lowest.filter(is_extra)])
-    picks = store(_search_shortlist(users, shortlist, rated, k))
     if len(longest) < block_items:
-        return picks
+        return store(_search_shortlist(users, shortlist, rated, k))
 
-    bound = _bound(pc.min(longest["item_length"]).as_py())
-    wins_ties = f"item_id <= {pc.max(lowest['item_id']).as_py()}L"
-    open_users, n_open = _unsettled(users, picks, k, f"score > {bound} OR score = {bound} AND {wins_ties}")
+    users = users.withColumn("bound", F.expr(_bound(pc.min(longest["item_length"]).as_py())))
+    found = store(_search_shortlist(users, shortlist, rated, k, pc.max(lowest["item_id"]).as_py()))
+    picks = found.where("item_rank IS NOT NULL").select(_ARROW_PICKS.names)
+    open_users, n_open = store_counted(
+        found.where("item_rank IS NULL").selectExpr(*_USER, _JUST_BELOW_LAST_PICK)
+    )
     if not n_open:
         return picks
-    searched = _search_cells(open_users, items, rated, k, block_items)
-    return picks.join(open_users, "user_id", "left_anti").unionByName(searched)
+    rated = store_if_large(lookup(rated, {"user_id": open_users.select("user_id")}, "left_semi"))
+    return picks.unionByName(_search_cells(open_users, items, rated, k, block_items))
