@@ -124,26 +124,40 @@ def _usable(train: DataFrame, legacy: bool) -> DataFrame:
 
 
 def user_based_cf(
-    train: DataFrame, wanted: DataFrame, k: int = N_NEIGHBOURS, legacy: bool = False
+    train: DataFrame,
+    wanted: DataFrame,
+    k: int = N_NEIGHBOURS,
+    legacy: bool = False,
+    means: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every wanted pair a ``prediction`` from its neighbours, or else from blended means."""
+    """Give every wanted pair a ``prediction`` from its neighbours, or else from blended means.
+
+    ``means`` is as for ``mean_blend``.
+    """
     train = _usable(train, legacy)
     scores, fallback = side_by_side(
         train.sparkSession,
         lambda: (legacy_user_cf_scores if legacy else user_cf_scores)(train, wanted, k),
-        lambda: store(mean_blend(train, wanted)),
+        lambda: store(mean_blend(train, wanted, means=means)),
     )
     return fill_fallback(bound_ratings(scores, legacy=legacy), fallback)
 
 
 def item_based_cf(
-    train: DataFrame, wanted: DataFrame, related: DataFrame, legacy: bool = False
+    train: DataFrame,
+    wanted: DataFrame,
+    related: DataFrame,
+    legacy: bool = False,
+    means: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every wanted pair a ``prediction`` from related items, or else from the item's mean."""
+    """Give every wanted pair a ``prediction`` from related items, or else from the item's mean.
+
+    ``means`` is as for ``mean_blend``.
+    """
     train = _usable(train, legacy)
     scores, fallback = side_by_side(
         train.sparkSession,
         lambda: item_cf_scores(train, wanted, related),
-        lambda: store(mean_blend(train, wanted, item_weight=1.0, user_weight=0.0)),
+        lambda: store(mean_blend(train, wanted, item_weight=1.0, user_weight=0.0, means=means)),
     )
     return fill_fallback(bound_ratings(scores, legacy=legacy), fallback)

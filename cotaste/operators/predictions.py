@@ -30,6 +30,26 @@ def bound_ratings(scores: DataFrame, snap_above: float = SNAP_ABOVE, legacy: boo
     return scores.withColumn("score", F.expr(_snapped("score", snap_above, "NULL" if legacy else "score")))
 
 
+def _with_means(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    means = {
+        "user_id": user_means(train).selectExpr("user_id", "mean AS user_mean"),
+        "item_id": item_means(train).selectExpr("item_id", "mean AS item_mean"),
+    }
+    return lookup(pairs, means, "left").withColumn("overall_mean", train.selectExpr("avg(rating)").scalar())
+
+
+def _blended(means: DataFrame, item_weight: float, user_weight: float) -> DataFrame:
+    blend = f"{item_weight}d * item_mean + {user_weight}d * user_mean"
+    return means.selectExpr(
+        "* EXCEPT (user_mean, item_mean, overall_mean)",
+        """CASE WHEN item_mean IS NOT NULL AND user_mean IS NOT NULL THEN 'blend'
+                WHEN item_mean IS NOT NULL THEN 'item'
+                WHEN user_mean IS NOT NULL THEN 'user'
+                ELSE 'overall' END AS basis""",
+        f"coalesce({blend}, item_mean, user_mean, overall_mean) AS estimate",
+    )
+
+
 def with_mean_estimate(
     pairs: DataFrame,
     train: DataFrame,
@@ -40,23 +60,12 @@ def with_mean_estimate(
 
     Its ``basis`` is ``blend`` if both means exist, else ``item`` or ``user``, else ``overall``.
     """
-    means = {
-        "user_id": user_means(train).selectExpr("user_id", "mean AS user_mean"),
-        "item_id": item_means(train).selectExpr("item_id", "mean AS item_mean"),
-    }
-    blend = f"{item_weight}d * item_mean + {user_weight}d * user_mean"
-    return (
-        lookup(pairs, means, "left")
-        .withColumn("overall_mean", train.selectExpr("avg(rating)").scalar())
-        .selectExpr(
-            "* EXCEPT (user_mean, item_mean, overall_mean)",
-            """CASE WHEN item_mean IS NOT NULL AND user_mean IS NOT NULL THEN 'blend'
-                    WHEN item_mean IS NOT NULL THEN 'item'
-                    WHEN user_mean IS NOT NULL THEN 'user'
-                    ELSE 'overall' END AS basis""",
-            f"coalesce({blend}, item_mean, user_mean, overall_mean) AS estimate",
-        )
-    )
+    return _blended(_with_means(pairs, train), item_weight, user_weight)
+
+
+def pair_means(train: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give every distinct wanted pair its ``user_mean``, ``item_mean`` and the ``overall_mean``."""
+    return _with_means(store_if_large(distinct_pairs(wanted)), train)
 
 
 def mean_blend(
@@ -64,10 +73,14 @@ def mean_blend(
     wanted: DataFrame,
     item_weight: float = ITEM_MEAN_WEIGHT,
     user_weight: float = USER_MEAN_WEIGHT,
+    means: DataFrame | None = None,
 ) -> DataFrame:
-    """Give ``user_id, item_id, basis, prediction`` from means, for every distinct wanted pair."""
-    pairs = store_if_large(distinct_pairs(wanted))
-    return with_mean_estimate(pairs, train, item_weight, user_weight).selectExpr(
+    """Give ``user_id, item_id, basis, prediction`` from means, for every distinct wanted pair.
+
+    Several blends can share the stored ``pair_means`` of their two tables as ``means``.
+    """
+    means = pair_means(train, wanted) if means is None else means
+    return _blended(means, item_weight, user_weight).selectExpr(
         *PAIR, "basis", f"{_snapped('estimate', HIGHEST_STARS, 'estimate')} AS prediction"
     )
 

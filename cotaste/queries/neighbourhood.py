@@ -130,10 +130,11 @@ def _compare_predictors(
 ) -> DataFrame:
     train, holdout = train_and_holdout(spark, data_dir)
     related = related_items(spark, data_dir)
+    means = store(predictions.pair_means(train, holdout))
     predictors = {
-        "user_based_cf": lambda: neighbourhood.user_based_cf(train, holdout),
-        "item_based_cf": lambda: neighbourhood.item_based_cf(train, holdout, related),
-        "mean_blend_predictions": lambda: predictions.mean_blend(train, holdout),
+        "user_based_cf": lambda: neighbourhood.user_based_cf(train, holdout, means=means),
+        "item_based_cf": lambda: neighbourhood.item_based_cf(train, holdout, related, means=means),
+        "mean_blend_predictions": lambda: predictions.mean_blend(train, holdout, means=means),
     }
 
     def report(predict: Callable[[], DataFrame]) -> DataFrame:
