@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.bitmaps import bitmap_of, most_shared
 from cotaste.functions.numeric import DECIMALS, rounded_fraction
-from cotaste.operators.overlap import intersect_lists
+from cotaste.operators.list_pairs import intersect_lists
 from cotaste.operators.ratings import PAIR
 from cotaste.plans.ordering import number_rows, top_k
 from cotaste.plans.scratch import store, store_measured

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import rounded
-from cotaste.operators.overlap import intersect_lists
+from cotaste.operators.list_pairs import intersect_lists
 from cotaste.operators.pearson import pearson_items, pearson_with_raters
 from cotaste.operators.predictions import bound_ratings, fill_fallback, mean_blend
 from cotaste.operators.ratings import PAIR, distinct_pairs, user_totals, with_other_mean

@@ -207,28 +207,3 @@ def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_common`` to distinct ``id_a, id_b, size_a, size_b``; disjoint pairs drop out."""
     shared = members_in_both(pairs, members)
     return shared.groupBy("id_a", "id_b", "size_a", "size_b").agg(F.expr("count(*) AS n_common"))
-
-
-def intersect_lists(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tuple[str, str], member: str, *kept: str
-) -> DataFrame:
-    """For each pair, join the rows of its left list and its right list that have the same member.
-
-    ``keys`` are the columns of ``pairs`` that name a list in ``left`` and one in ``right``. Each
-    pair walks the shorter of its lists and looks the members up in the longer one, whereas a
-    fixed join order would expand a hot list once for every pair that names it. Of the other
-    columns of ``pairs``, those named as ``kept`` stay.
-    """
-    left_key, right_key = keys
-    lengths = {
-        left_key: left.groupBy(left_key).agg(F.expr("count(*) AS _n_left")),
-        right_key: right.groupBy(right_key).agg(F.expr("count(*) AS _n_right")),
-    }
-    routed = store(lookup(pairs, lengths).selectExpr(*keys, *kept, "_n_left <= _n_right AS _from_left"))
-    from_left = balanced_join(routed.where("_from_left"), left, left_key)
-    from_right = balanced_join(routed.where("NOT _from_left"), right, right_key)
-    return (
-        from_left.join(right, [right_key, member])
-        .unionByName(from_right.join(left, [left_key, member]))
-        .drop("_from_left")
-    )

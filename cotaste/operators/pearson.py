@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.bitmaps import bitmap_of, may_overlap, most_shared
 from cotaste.functions.numeric import rounded_fraction
 from cotaste.operators import crowds
-from cotaste.operators.overlap import intersect_lists
+from cotaste.operators.list_pairs import intersect_lists
 from cotaste.operators.taste_search import PERFECT, SPREAD_ERROR
 from cotaste.plans.scratch import store, store_measured
 from cotaste.plans.sizing import is_small, store_if_large
