@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.indexing import dense_id_index
 from cotaste.operators.overlap import Measure, count_shared, overlap_join, set_summaries
 from cotaste.plans.scratch import store, store_measured
+from cotaste.plans.sizing import is_small
 from cotaste.plans.skew import BLOCK_ROWS, block_join, block_self_join, lookup
 
 # Multiplier and offset (a, b) of the default hashes (a * x + b) mod m.
@@ -17,6 +18,8 @@ LINEAR_HASHES = ((3, 13), (7, 11))
 
 # The sets of a fuller bucket are not compared one by one, but handed to the exact overlap join.
 CROWDED_BUCKET = 1024
+# Fetching the bitmaps of a pair costs about as much as sending this many along to their buckets.
+FETCH_COST = 2
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,17 @@ def random_signatures(members: DataFrame, banding: Banding, seed: int) -> DataFr
     return set_summaries(members, f"array({minima}) AS signature")
 
 
-def _buckets(signatures: DataFrame, banding: Banding) -> tuple[DataFrame, DataFrame]:
-    """Repeat each set for every ``band`` with its ``bucket``, and give every ``bucket_size``."""
+def _band_hashes(banding: Banding) -> str:
     buckets = ", ".join(
         f"xxhash64({no}, {', '.join(f'signature[{at}]' for at in band)})"
         for no, band in enumerate(banding.places())
     )
-    placed = signatures.selectExpr("*", f"posexplode(array({buckets})) AS (band, bucket)")
+    return f"array({buckets})"
+
+
+def _buckets(signatures: DataFrame, banding: Banding) -> tuple[DataFrame, DataFrame]:
+    """Repeat each set for every ``band`` with its ``bucket``, and give every ``bucket_size``."""
+    placed = signatures.selectExpr("*", f"posexplode({_band_hashes(banding)}) AS (band, bucket)")
     return placed, placed.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
 
 
@@ -94,6 +101,23 @@ def band_candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
+def _promising_pairs(placed: DataFrame, summaries: DataFrame, measure: Measure, are_few: bool) -> DataFrame:
+    """Give the distinct pairs that share a bucket and might qualify.
+
+    If the pairs ``are_few``, they fetch their bitmaps, which then do not travel to every band's bucket.
+    """
+    columns = "a.set_id AS id_a", "b.set_id AS id_b", "a.size AS size_a", "b.size AS size_b"
+    if is_small(summaries) or not are_few:
+        return block_self_join(placed, "bucket", "bucket_size", measure.is_promising, columns).distinct()
+    sizes_fit = measure.may_reach("a.size")
+    pairs = block_self_join(placed.drop("bitmap"), "bucket", "bucket_size", sizes_fit, columns[:2])
+    ends = {
+        f"id_{end}": summaries.selectExpr(f"set_id AS id_{end}", f"struct(set_id, size, bitmap) AS {end}")
+        for end in "ab"
+    }
+    return lookup(store(pairs.distinct()), ends).where(measure.is_promising).selectExpr(*columns)
+
+
 def banded_search(
     members: DataFrame, signatures: DataFrame, banding: Banding, measure: Measure
 ) -> DataFrame:
@@ -101,18 +125,24 @@ def banded_search(
 
     No bucket is skipped or cut short: a crowded one is searched exactly with the prefix filter.
     """
-    signatures = store(signatures)
+    if banding.rows > 1:
+        signatures = signatures.withColumn("signature", F.expr(_band_hashes(banding)))
+    signatures, banding = store(signatures), Banding(banding.bands)
     placed, sizes = _buckets(signatures, banding)
     # Buckets up to this size are all treated alike, so only the few fuller ones are looked up.
     usual = min(BLOCK_ROWS, CROWDED_BUCKET)
-    fuller, buckets = store_measured(
-        sizes.where(f"bucket_size > {usual}"), f"count_if(bucket_size > {CROWDED_BUCKET}) AS n_crowded"
+    tallies = sizes.groupBy(F.expr(f"if(bucket_size > {usual}, bucket, NULL) AS bucket")).agg(
+        F.expr(f"sum(bucket_size * (1 - {FETCH_COST} * (bucket_size - 1) / 2)) AS saving"),
+        F.expr("max(bucket_size) AS bucket_size"),
     )
-    placed = lookup(placed.drop("signature", "band"), {"bucket": fuller}, "left").fillna(usual, "bucket_size")
+    tallies, buckets = store_measured(
+        tallies, f"count_if(bucket_size > {CROWDED_BUCKET}) AS n_crowded", "sum(saving) > 0 AS few_pairs"
+    )
+    fuller = {"bucket": tallies.drop("saving")}
+    placed = lookup(placed.drop("signature", "band"), fuller, "left").fillna(usual, "bucket_size")
     roomy = placed.where(f"bucket_size <= {CROWDED_BUCKET}")
-    columns = "a.set_id AS id_a", "b.set_id AS id_b", "a.size AS size_a", "b.size AS size_b"
-    candidates = block_self_join(roomy, "bucket", "bucket_size", measure.is_promising, columns)
-    found = count_shared(store(candidates.distinct()), members).where(measure.is_reached)
+    candidates = _promising_pairs(roomy, signatures, measure, buckets["few_pairs"])
+    found = count_shared(store(candidates), members).where(measure.is_reached)
     if not buckets["n_crowded"]:
         return found
 

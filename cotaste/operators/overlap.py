@@ -46,11 +46,15 @@ class Measure:
         # The factor keeps a rounding error from pushing a whole number up to the next one.
         return f"ceil(({overlap.format(a=smaller, b=larger)}) * (1 - 1e-12))"
 
+    def may_reach(self, most_common: str) -> str:
+        """SQL for two sets ``a`` and ``b``: a is the smaller, and this overlap would qualify them."""
+        in_order = "(a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)"
+        return f"{in_order} AND {most_common} >= {self.needed('a.size', 'b.size')}"
+
     @property
     def is_promising(self) -> str:
         """SQL for two set summaries ``a`` and ``b``: a is the smaller, and they might qualify."""
-        in_order = "(a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)"
-        return f"{in_order} AND {most_shared('a', 'b')} >= {self.needed('a.size', 'b.size')}"
+        return self.may_reach(most_shared("a", "b"))
 
 
 def _check_share(threshold: float) -> None:

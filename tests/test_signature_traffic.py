@@ -1,7 +1,7 @@
 """A long min-hash signature is shuffled once per item, not once per item and task."""
 
 from cotaste.operators import minhash, similarity
-from tests.support import traffic
+from tests.support import assert_rows, traffic
 
 
 def test_signatures_are_complete_before_their_shuffle(spark, as_if_large):
@@ -10,3 +10,12 @@ def test_signatures_are_complete_before_their_shuffle(spark, as_if_large):
     with traffic(spark) as shuffled:
         assert len(minhash.random_signatures(audiences, minhash.Banding(4), seed=1).collect()) == 1000
     assert shuffled.rows == 1000
+
+
+def test_bitmaps_do_not_travel_to_buckets_where_hardly_any_items_meet(spark, as_if_large):
+    """Only the first item and the last have raters in common."""
+    ratings = spark.range(2001 * 30).selectExpr("id % 60000 AS user_id", "id DIV 30 AS item_id")
+    audiences = similarity.item_audiences(ratings)
+    with traffic(spark) as shuffled:
+        assert_rows(similarity.similar_items_high_recall(audiences), [(0, 2000, 30, 1.0)])
+    assert 0 < shuffled.bytes < 2001 * 2400
