@@ -22,6 +22,8 @@ LOOKUP_COST = 4
 FREE_REACH = 10_000
 # Items with up to this many raters may all count as equally popular. That changes no weight.
 FEW_RATERS = 64
+# A user's encounters are summed by one task for every so many items that they rated.
+ITEMS_PER_SHARE = 64
 
 # What one point (x, y) adds to each of the sums that a correlation is made of.
 _TERMS = {"sx": "x", "sy": "y", "sxy": "x * y", "sxx": "x * x", "syy": "y * y"}
@@ -124,8 +126,12 @@ def _through_own_items(postings: DataFrame, is_seeker: str, condition: str, *nee
     # Where only the top item can be shared besides, both users must have rated the two differently.
     may_vary = f"{most_shared('a', 'b')} >= 2 + if(a.rating = 0 OR b.rating = 0, {same_top}, 0)"
     columns = "a.user_id AS id_a", "b.user_id AS id_b", f"{same_top} AS top", "a.rating AS x", "b.rating AS y"
-    points = _encounters(postings.selectExpr(*kept), is_seeker, f"{condition} AND {may_vary}", *columns)
-    return _weights(_sums(points, "id_a", "id_b", "top").withColumn("n", F.expr("n + top")))
+    share = f"pmod(xxhash64(b.user_id), ceil(a.size / {ITEMS_PER_SHARE})) AS share"
+    may_count = f"{condition} AND {may_vary}"
+    points = _encounters(postings.selectExpr(*kept), is_seeker, may_count, share, *columns)
+    # Two users seldom meet twice in one task. Bare points are shorter than sums, and a seeker's compress.
+    sums = _sums(points.repartition("id_a", "share"), "id_a", "share", "id_b", "top")
+    return _weights(sums.withColumn("n", F.expr("n + top")))
 
 
 def pearson_users(train: DataFrame) -> DataFrame:

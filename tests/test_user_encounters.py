@@ -35,3 +35,13 @@ def test_a_pair_of_users_is_shuffled_once(spark, as_if_large):
     with traffic(spark) as shuffled:
         assert pearson.pearson_users(train).count() == n_pairs
     assert n_pairs <= shuffled.rows < 1.5 * n_pairs
+
+
+def test_an_encounter_is_shuffled_as_a_point_and_not_as_its_sums(spark, as_if_large):
+    """Everyone rated item -1, and one of 500 other items."""
+    ratings = "stack(2, -1L, 1d, id % 500, 2d + pmod(xxhash64(id), 7) / 2) AS (item_id, rating)"
+    train, n_pairs = store(spark.range(20_000).selectExpr("id AS user_id", ratings)), 500 * 40 * 39 // 2
+    weights = pearson.pearson_users(train)
+    with traffic(spark) as shuffled:
+        assert weights.count() == n_pairs
+    assert 0 < shuffled.bytes < 20 * n_pairs
