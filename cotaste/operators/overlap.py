@@ -1,7 +1,7 @@
 """Exact overlap of sets that are given as distinct ``set_id, member`` rows.
 
 Similar items, linked users and frequent pairs are all the same question: which sets share enough
-members? No set is ever gathered into an array, so its size is unlimited.
+members? No large set is ever gathered into one array, so its size is unlimited.
 """
 
 from dataclasses import dataclass
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.bitmaps import bitmap_of, most_shared
+from cotaste.operators.list_pairs import intersect_lists
 from cotaste.plans.scratch import store
-from cotaste.plans.sizing import store_if_large
+from cotaste.plans.sizing import is_small, store_if_large
 from cotaste.plans.skew import balanced_join, block_self_join, lookup
 
 # A member of at most this many sets costs less to join on than to look up afterwards.
@@ -209,5 +210,9 @@ def members_in_both(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_common`` to distinct ``id_a, id_b, size_a, size_b``; disjoint pairs drop out."""
-    shared = members_in_both(pairs, members)
+    if is_small(pairs) or is_small(members):
+        shared = members_in_both(pairs, members)
+    else:
+        sides = (members.selectExpr(f"set_id AS id_{end}", "member") for end in "ab")
+        shared = intersect_lists(pairs, *sides, ("id_a", "id_b"), "member", "size_a", "size_b")
     return shared.groupBy("id_a", "id_b", "size_a", "size_b").agg(F.expr("count(*) AS n_common"))

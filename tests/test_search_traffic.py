@@ -2,7 +2,7 @@
 
 import pytest
 
-from cotaste.operators import similarity
+from cotaste.operators import overlap, similarity
 from cotaste.plans import skew
 from cotaste.plans.scratch import store
 from tests.support import assert_rows, traffic, tuples
@@ -36,3 +36,13 @@ def test_a_self_join_meets_every_pair_once_in_groups_of_any_size(spark, as_if_la
 def test_distinct_rows_do_not_depend_on_hot_keys_or_copies(spark, as_if_large, value):
     rows = spark.range(4000).selectExpr("if(id % 2 = 0, 0, nullif(id % 300, 1)) AS key", f"{value} AS value")
     assert_rows(skew.distinct_by(rows, "key"), set(tuples(rows)))
+
+
+def test_verifying_many_candidates_shuffles_the_audiences_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    members = store(spark.range(3000).selectExpr("id AS set_id", "explode(sequence(id, id + 39)) AS member"))
+    columns = "id AS id_a", "id + 1 AS id_b", "40 AS size_a", "40 AS size_b"
+    pairs = store(spark.range(2999).selectExpr(*columns))
+    with traffic(spark) as shuffled:
+        assert_rows(overlap.count_shared(pairs, members), [(no, no + 1, 40, 40, 39) for no in range(2999)])
+    assert 0 < shuffled.rows < 1.3 * 3000 * 40
